@@ -1,0 +1,158 @@
+"""Scoring with forests that are stored as a table of nodes.
+
+A tree's root is node 1, and node ``n`` has the children ``2n`` (left) and ``2n + 1``. A row goes
+left if its value of ``feature`` is at most ``threshold`` (a numeric input) or among
+``left_values`` (a categorical one), and right in every other case, until ``feature`` is null. The
+``click_share`` of that leaf is the tree's vote.
+"""
+
+import math
+from collections import defaultdict
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import functions as F
+
+from clickflow import settings
+from clickflow.functions.missing import all_present
+from clickflow.functions.numeric import predicted_class
+from clickflow.operators.joins import lookup_join, measured_bytes
+from clickflow.operators.ordering import row_numbers
+from clickflow.operators.rows import union_all
+from clickflow.operators.sampling import with_row_ids
+from clickflow.workspace import materialize
+
+NODES_SCHEMA = (
+    "version_id bigint, tree_no int, node_no int, feature string, threshold double,"
+    " left_values array<string>, click_share double"
+)
+_VOTES_TYPE = "array<struct<version_id: bigint, n_trees: int, votes: double>>"
+
+
+@dataclass(frozen=True)
+class StoredForest:
+    """The nodes of one model version, and the inputs that they may test."""
+
+    nodes: DataFrame
+    numeric: Sequence[str]
+    categorical: Sequence[str]
+
+    def predict(self, df: DataFrame) -> DataFrame:
+        """Add ``rawPrediction`` (the votes), ``probability`` and ``prediction``."""
+        voted = forest_votes(df, self.nodes, self.numeric, self.categorical)
+        votes = F.col("votes").alias("rawPrediction")
+        return voted.select(*df.columns, votes, "probability", "prediction")
+
+
+def forest_votes(
+    df: DataFrame, nodes: DataFrame, numeric: Sequence[str], categorical: Sequence[str]
+) -> DataFrame:
+    """Score every row with every version in ``nodes``.
+
+    Adds ``version_id``, ``n_trees``, ``votes`` (summed over the trees), ``probability`` (their
+    mean) and ``prediction``. The last three are null in a row that lacks any numeric input.
+
+    Forests of the usual size become nested conditions that are evaluated during the scan, with no
+    shuffle. Those measured to be too large for that are descended by joins, level by level.
+    """
+    small = measured_bytes(nodes) <= settings.FOREST_BYTES.of(df.sparkSession)
+    vote = _votes_by_expression if small else _votes_by_joins
+    return (
+        vote(df, nodes, numeric, categorical)
+        .withColumn("probability", F.col("votes") / F.col("n_trees"))
+        .withColumn("prediction", predicted_class(F.col("probability")))
+    )
+
+
+def _votes_by_expression(
+    df: DataFrame, nodes: DataFrame, numeric: Sequence[str], categorical: Sequence[str]
+) -> DataFrame:
+    forests = defaultdict(lambda: defaultdict(dict))
+    for node in nodes.collect():
+        forests[node.version_id][node.tree_no][node.node_no] = node
+
+    numbers = {name: f"_number{place}" for place, name in enumerate(numeric)}
+    texts = {name: f"_text{place}" for place, name in enumerate(categorical)}
+    inputs = df.select(
+        "*",
+        *[F.col(name).cast("double").alias(alias) for name, alias in numbers.items()],
+        *[F.col(name).cast("string").alias(alias) for name, alias in texts.items()],
+        all_present(df, numeric).alias("_scorable"),
+    )
+
+    def version_votes(version_id: int) -> Column:
+        trees = [_tree_sql(tree, numbers, texts) for _, tree in sorted(forests[version_id].items())]
+        # Added with `+`, all the trees would compile to one method too long for the JVM to optimize.
+        votes = f"aggregate(array({', '.join(trees)}), 0D, (total, vote) -> total + vote)"
+        return F.struct(F.lit(version_id), F.lit(len(trees)), F.expr(f"IF(_scorable, {votes}, NULL)"))
+
+    versions = F.array(*map(version_votes, forests)).cast(_VOTES_TYPE)
+    return inputs.select(*df.columns, F.inline(versions))
+
+
+def _tree_sql(
+    tree: Mapping[int, Row], numbers: Mapping[str, str], texts: Mapping[str, str], node_no: int = 1
+) -> str:
+    """A subtree as SQL text; thousands of `Column` calls would each be a trip to the JVM."""
+    node = tree[node_no]
+    if node.feature is None:
+        return _double_sql(node.click_share)
+    if node.feature in numbers:
+        test = f"{numbers[node.feature]} <= {_double_sql(node.threshold)}"
+    elif node.feature in texts:
+        values = [_string_sql(value) for value in node.left_values or () if value is not None]
+        test = f"{texts[node.feature]} IN ({', '.join(values)})" if values else "FALSE"
+    else:
+        raise ValueError(f"A stored tree tests {node.feature}, which is not a model input.")
+    left, right = (_tree_sql(tree, numbers, texts, 2 * node_no + side) for side in (0, 1))
+    return f"IF({test}, {left}, {right})"
+
+
+def _double_sql(value: float | None) -> str:
+    if value is None:
+        return "NULL"
+    return f"{value!r}D" if math.isfinite(value) else f"DOUBLE('{value}')"
+
+
+def _string_sql(value: str) -> str:
+    # Anything but letters and digits is given as bytes, so that no value needs escaping.
+    plain = value.isascii() and value.isalnum()
+    return f"'{value}'" if plain else f"STRING(X'{value.encode().hex()}')"
+
+
+def _votes_by_joins(
+    df: DataFrame, nodes: DataFrame, numeric: Sequence[str], categorical: Sequence[str]
+) -> DataFrame:
+    tree = ["version_id", "tree_no"]
+    roots = nodes.where(F.col("node_no") == 1).select(*tree)
+    steps = materialize(nodes.join(row_numbers(roots, [], tree, "_tree"), tree))
+    rows = with_row_ids(df, "_row")
+
+    number = F.coalesce(F.lit(None), *[_if_tested(name, "double") for name in numeric])
+    text = F.coalesce(F.lit(None), *[_if_tested(name, "string") for name in categorical])
+    left = (number <= F.col("threshold")) | F.array_contains("left_values", text.cast("string"))
+    child = 2 * F.col("node_no") + F.when(left, 0).otherwise(1)
+    next_node = F.when(F.isnotnull("feature"), child).alias("node_no")
+
+    carried = ["_row", *numeric, *categorical]
+    every_tree = F.explode(F.sequence(F.lit(1), F.lit(roots.count()).cast("bigint")))
+    walks = rows.select(*carried, every_tree.alias("_tree"), F.lit(1).alias("node_no"))
+    leaves = []
+    while not leaves or not walks.isEmpty():
+        at_node = lookup_join(walks, [steps], ["_tree", "node_no"])
+        moved = materialize(at_node.select(*carried, "_tree", next_node, "version_id", "click_share"))
+        leaves.append(moved.where(F.isnull("node_no")).select("_row", "version_id", "click_share"))
+        walks = moved.where(F.isnotnull("node_no")).select(*walks.columns)
+
+    votes = (
+        union_all(*leaves)
+        .groupBy("_row", "version_id")
+        .agg(F.count("*").cast("int").alias("n_trees"), F.sum("click_share").alias("votes"))
+    )
+    if_scorable = F.when(all_present(df, numeric), F.col("votes")).alias("votes")
+    return rows.join(votes, "_row").select(*df.columns, "version_id", "n_trees", if_scorable)
+
+
+def _if_tested(name: str, data_type: str) -> Column:
+    return F.when(F.col("feature") == name, F.col(name).cast(data_type))
