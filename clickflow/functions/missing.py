@@ -1,20 +1,18 @@
 """What counts as a missing value: null, and NaN in floating-point columns, but no text."""
 
 from collections.abc import Iterable
-from functools import reduce
-from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType
 
+from clickflow.functions.sql_text import quoted
 
-def is_present(df: DataFrame, name: str) -> Column:
-    """Whether a column of ``df`` has a value."""
-    present = F.isnotnull(name)
-    if isinstance(df.schema[name].dataType, (DoubleType, FloatType)):
-        return present & ~F.isnan(name)
-    return present
+
+def null_if_missing(df: DataFrame, name: str) -> str:
+    """SQL for a column of ``df`` that is null exactly where the column's value is missing."""
+    floating = isinstance(df.schema[name].dataType, (DoubleType, FloatType))
+    return f"nanvl({quoted(name)}, NULL)" if floating else quoted(name)
 
 
 def all_present(df: DataFrame, names: Iterable[str]) -> Column:
@@ -23,4 +21,5 @@ def all_present(df: DataFrame, names: Iterable[str]) -> Column:
     Written as one test per column, which Spark pushes into Parquet scans and through outer joins.
     It can do neither with ``DataFrame.dropna``.
     """
-    return reduce(and_, (is_present(df, name) for name in names), F.lit(True))
+    tests = [f"{null_if_missing(df, name)} IS NOT NULL" for name in names]
+    return F.expr(" AND ".join(tests) or "TRUE")

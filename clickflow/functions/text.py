@@ -14,17 +14,3 @@ def is_blank(line: Column) -> Column:
 def tab_fields(line: Column, width: int) -> Column:
     """The first ``width`` tab-separated fields, then the rest of the line if there is more."""
     return F.split(line, "\t", width + 1)
-
-
-def field_at(fields: Column, position: int) -> Column:
-    """The field at a zero-based position; null if it is empty or the line ends before it."""
-    return F.nullif(F.get(fields, position), F.lit(""))
-
-
-def parse_int(text: Column) -> Column:
-    """Text as a 32-bit integer, or null if it is anything but a sign and ASCII digits in range.
-
-    Spaces and control characters around the number are ignored. The result is the same with and
-    without ANSI mode, where a plain cast would stop the job or turn ``1.5`` into 1.
-    """
-    return text.try_cast("int")

@@ -42,8 +42,9 @@ def evaluation_report(scores: DataFrame, runs: DataFrame) -> DataFrame:
     """Each run's name, parameters and tags beside its five test measures, null without scores."""
     measured = binary_metrics(valid_scores(scores), LABEL, by=BY_RUN)
     n_rows = F.zeroifnull("n_rows").alias("n_rows")
-    return runs.join(measured, "run_id", "left").select(
-        "run_id", "run_name", "params", "tags", n_rows, *holdout_metrics()
+    return runs.join(measured.select("*", *holdout_metrics()), "run_id", "left").select(
+        *("run_id", "run_name", "params", "tags", n_rows),
+        *("test_accuracy", "test_f1", "test_auc", "test_precision", "test_recall"),
     )
 
 

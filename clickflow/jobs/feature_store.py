@@ -5,13 +5,19 @@ from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from clickflow import layout
 from clickflow.features.lookups import FeatureLookup
-from clickflow.features.tables import create_feature_table, merge_feature_table
+from clickflow.features.tables import (
+    create_feature_table,
+    describe_feature_table,
+    merge_feature_table,
+)
 from clickflow.jobs.load import BOOKKEEPING
 from clickflow.operators.keys import sum_of_firsts, upsert_actions
-from clickflow.operators.rows import drop_nulls
+from clickflow.operators.profile import null_profile
+from clickflow.operators.rows import drop_nulls, stack
 from clickflow.sources.catalog import open_database, read_table, require_absent
 from clickflow.workspace import in_parallel, materialize
 
@@ -120,3 +126,20 @@ def read_feature_store(
     """The two published tables side by side."""
     left, right = (read_table(spark, each.table_in(database)) for each in FEATURES)
     return left.join(right.select(key, FEATURES[1].column), key, "full")
+
+
+def describe_feature_store(spark: SparkSession, database: str) -> DataFrame:
+    """Per published table: its keys, description and use case, its rows and its null features."""
+
+    def describe(feature: PublishedFeature) -> DataFrame:
+        table = describe_feature_table(spark, feature.table_in(database))
+        return null_profile(read_table(spark, table.name), [feature.column]).select(
+            F.lit(list(table.primary_keys)).alias("primary_keys"),
+            F.col("column_name").alias("feature"),
+            F.lit(table.description).alias("description"),
+            F.lit(table.tags.get("usecase")).cast("string").alias("usecase"),
+            "n_rows",
+            "n_null",
+        )
+
+    return stack({feature.table: describe(feature) for feature in FEATURES}, tag="table_name")

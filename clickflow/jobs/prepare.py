@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from clickflow import layout
 from clickflow.features.lookups import FeatureLookup, TrainingSet, training_set
-from clickflow.operators.cardinality import many_valued_columns
+from clickflow.operators.cardinality import screen_categories
 from clickflow.operators.columns import prune_columns, require_columns, sparse_columns
 from clickflow.operators.rows import drop_nulls, filter_label
 from clickflow.operators.sampling import balance_classes, cap_per_class, take_rows
@@ -58,6 +58,11 @@ def capped_sample(rows: DataFrame, clicks: int = SEARCH_CAP, others: int = SEARC
     return cap_per_class(rows, layout.LABEL, caps, layout.ROW_ID)
 
 
+def largest_sample(rows: DataFrame) -> DataFrame:
+    """The sample of the largest forest, whose cap on non-clicks is ten times that on clicks."""
+    return capped_sample(rows, LARGE_CAP, LARGEST_NO_CLICK_CAP)
+
+
 def balanced_sample(rows: DataFrame, cap: int = LARGE_CAP, portable: bool = False) -> DataFrame:
     """A repeatable random sample of equally many clicks and non-clicks."""
     return balance_classes(rows, layout.LABEL, layout.CLASSES, cap, layout.ROW_ID, portable=portable)
@@ -104,11 +109,13 @@ def plan_drops(
     max_categories: int = layout.MAX_CATEGORIES,
 ) -> DropPlan:
     """Profile the training log. The same plan is then applied to every log."""
-    findings = in_parallel(
+    sparse, categories = in_parallel(
         train.sparkSession,
         [
-            partial(sparse_columns, train, layout.COLUMNS, max_null_ratio),
-            partial(many_valued_columns, train, layout.CATEGORY_COLUMNS, max_categories),
+            partial(sparse_columns, train, [layout.LABEL, *layout.COUNT_COLUMNS], max_null_ratio),
+            partial(screen_categories, train, layout.CATEGORY_COLUMNS, max_categories),
         ],
     )
-    return DropPlan(*map(frozenset, findings))
+    sparse += [name for name, found in categories.items() if found.null_ratio > max_null_ratio]
+    many_valued = [name for name, found in categories.items() if found.many_valued]
+    return DropPlan(frozenset(sparse), frozenset(many_valued))

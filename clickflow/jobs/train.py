@@ -12,6 +12,7 @@ from clickflow.features.lookups import FeatureLookup, TrainingSet
 from clickflow.jobs.prepare import LARGE_CAP, capped_sample, labelled
 from clickflow.models.learners import Forest, Learner, parameters
 from clickflow.models.package import ModelPackage, load_package, save_package
+from clickflow.models.registry import RegistryStore
 from clickflow.models.runs import Run, record_runs, utc_now
 from clickflow.models.scoring import predict
 from clickflow.models.trained import TrainedModel
@@ -74,9 +75,11 @@ def train_and_evaluate(
     experiment: str,
     learner: Learner = LARGE_FOREST,
     partitions: int | None = None,
+    register_as: str | None = None,
 ) -> DataFrame:
     """Fit on ``sample``, save the model, measure it on ``test_rows`` and record the run.
 
+    With ``register_as`` the model also becomes the next version of that name, in no stage yet.
     Returns one row: the class sizes trained on, the confusion counts and five measures.
     """
     spark, started_at = sample.sparkSession, utc_now()
@@ -95,6 +98,8 @@ def train_and_evaluate(
     metrics = {name: measured[name] for name in HOLDOUT_METRICS}
     run = describe_run(experiment, learner, data, started_at, metrics, folder)
     record_runs(spark, database, [run])
+    if register_as:
+        RegistryStore(spark, database).register(register_as, folder, run.run_id)
     return small_frame(spark, [measured], report.schema)
 
 

@@ -1,0 +1,61 @@
+"""Turning a saved random forest into a table of nodes, which can be scored without ``pyspark.ml``."""
+
+from collections.abc import Iterator
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from clickflow.models.encoding import FeatureEncoder
+from clickflow.models.package import MODEL_FOLDER
+from clickflow.models.trained import saved_trees
+from clickflow.sources.frames import small_frame
+
+_NODE = ["tree_no", "node_no"]
+_INDEXED_NODES_SCHEMA = (
+    "tree_no int, node_no int, feature string, threshold double, left_indices array<int>,"
+    " click_share double"
+)
+
+
+def forest_nodes(spark: SparkSession, package: str) -> DataFrame:
+    """The forest in a package folder as the nodes that `clickflow.models.stored_forest` reads.
+
+    They give every row the same probability as the package does.
+    """
+    encoder, trees = saved_trees(spark, f"{package}/{MODEL_FOLDER}")
+    numbered = [
+        (tree_no, *node) for tree_no, tree in trees.items() for node in _walk(tree, encoder)
+    ]
+    nodes = small_frame(spark, numbered, _INDEXED_NODES_SCHEMA)
+    values = (
+        nodes.select(*_NODE, F.col("feature").alias("column_name"), F.explode("left_indices"))
+        .withColumnRenamed("col", "category_index")
+        .join(encoder.vocabulary.entries, ["column_name", "category_index"])
+        .groupBy(*_NODE)
+        .agg(F.sort_array(F.collect_list("value")).alias("left_values"))
+    )
+    return nodes.join(values, _NODE, "left").select(
+        *_NODE, "feature", "threshold", "left_values", "click_share"
+    )
+
+
+def _walk(tree: dict, encoder: FeatureEncoder, node_id: int = 0, node_no: int = 1) -> Iterator[tuple]:
+    node = tree[node_id]
+    click_share = node.impurityStats[1] / (sum(node.impurityStats) or 1)
+    if node.leftChild < 0:
+        yield node_no, None, None, None, click_share
+        return
+
+    feature = [*encoder.numeric, *encoder.vocabulary.columns][node.split.featureIndex]
+    children = [node.leftChild, node.rightChild]
+    if feature in encoder.numeric:
+        yield node_no, feature, node.split.leftCategoriesOrThreshold[0], None, click_share
+    else:
+        left = set(map(int, node.split.leftCategoriesOrThreshold))
+        unseen = encoder.vocabulary.sizes[feature]
+        if unseen in left:
+            # A stored node sends unlisted values right, so the two sides change places.
+            left, children = set(range(unseen)) - left, children[::-1]
+        yield node_no, feature, None, sorted(left), click_share
+    for side, child in enumerate(children):
+        yield from _walk(tree, encoder, child, 2 * node_no + side)

@@ -24,6 +24,7 @@ from clickflow.sources import files
 from clickflow.sources.catalog import database_folder, database_of, open_database
 from clickflow.workspace import in_parallel
 
+MODEL_FOLDER = "model"
 EXAMPLE_ROWS = 10
 
 
@@ -48,7 +49,7 @@ def save_package(package: ModelPackage, folder: str, training_rows: DataFrame) -
     in_parallel(
         spark,
         [
-            partial(model.save, spark, f"{folder}/model"),
+            partial(model.save, spark, f"{folder}/{MODEL_FOLDER}"),
             partial(example.write.parquet, f"{folder}/input_example"),
         ],
     )
@@ -63,7 +64,7 @@ def load_package(spark: SparkSession, folder: str) -> ModelPackage:
         open_database(spark, saved["database"], location=saved["database_folder"])
         table = f"{saved['database']}.{saved['table']}"
         lookups.append(FeatureLookup(table, saved["key"], saved["features"]))
-    return ModelPackage(TrainedModel.load(spark, f"{folder}/model"), lookups)
+    return ModelPackage(TrainedModel.load(spark, f"{folder}/{MODEL_FOLDER}"), lookups)
 
 
 def input_example(spark: SparkSession, folder: str) -> DataFrame:

@@ -6,7 +6,6 @@ left if its value of ``feature`` is at most ``threshold`` (a numeric input) or a
 ``click_share`` of that leaf is the tree's vote.
 """
 
-import math
 from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
@@ -17,6 +16,7 @@ from pyspark.sql import functions as F
 from clickflow import settings
 from clickflow.functions.missing import all_present
 from clickflow.functions.numeric import predicted_class
+from clickflow.functions.sql_text import double_literal, string_literal
 from clickflow.operators.joins import lookup_join, measured_bytes
 from clickflow.operators.ordering import row_numbers
 from clickflow.operators.rows import union_all
@@ -57,6 +57,8 @@ def forest_votes(
     shuffle. Those measured to be too large for that are descended by joins, level by level.
     """
     small = measured_bytes(nodes) <= settings.FOREST_BYTES.of(df.sparkSession)
+    if df.isStreaming and not small:
+        raise ValueError(f"A stream can be scored only by a forest within {settings.FOREST_BYTES.key}.")
     vote = _votes_by_expression if small else _votes_by_joins
     return (
         vote(df, nodes, numeric, categorical)
@@ -94,14 +96,13 @@ def _votes_by_expression(
 def _tree_sql(
     tree: Mapping[int, Row], numbers: Mapping[str, str], texts: Mapping[str, str], node_no: int = 1
 ) -> str:
-    """A subtree as SQL text; thousands of `Column` calls would each be a trip to the JVM."""
     node = tree[node_no]
     if node.feature is None:
-        return _double_sql(node.click_share)
+        return double_literal(node.click_share)
     if node.feature in numbers:
-        test = f"{numbers[node.feature]} <= {_double_sql(node.threshold)}"
+        test = f"{numbers[node.feature]} <= {double_literal(node.threshold)}"
     elif node.feature in texts:
-        values = [_string_sql(value) for value in node.left_values or () if value is not None]
+        values = [string_literal(value) for value in node.left_values or () if value is not None]
         test = f"{texts[node.feature]} IN ({', '.join(values)})" if values else "FALSE"
     else:
         raise ValueError(f"A stored tree tests {node.feature}, which is not a model input.")
@@ -109,18 +110,6 @@ def _tree_sql(
     return f"IF({test}, {left}, {right})"
 
 
-def _double_sql(value: float | None) -> str:
-    if value is None:
-        return "NULL"
-    return f"{value!r}D" if math.isfinite(value) else f"DOUBLE('{value}')"
-
-
-def _string_sql(value: str) -> str:
-    # Anything but letters and digits is given as bytes, so that no value needs escaping.
-    plain = value.isascii() and value.isalnum()
-    return f"'{value}'" if plain else f"STRING(X'{value.encode().hex()}')"
-
-
 def _votes_by_joins(
     df: DataFrame, nodes: DataFrame, numeric: Sequence[str], categorical: Sequence[str]
 ) -> DataFrame:

@@ -1,5 +1,6 @@
 """A fitted encoder and classifier, used and stored as one model."""
 
+from collections import defaultdict
 from functools import partial
 
 from pyspark.ml import Transformer
@@ -10,7 +11,7 @@ from pyspark.ml.classification import (
     RandomForestClassificationModel,
 )
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from clickflow.functions.missing import all_present
@@ -71,3 +72,14 @@ class TrainedModel(Transformer):
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
         return self.classifier.transform(self.encoder.transform(dataset))
+
+
+def saved_trees(spark: SparkSession, folder: str) -> tuple[FeatureEncoder, dict[int, dict[int, Row]]]:
+    """The encoder of a saved forest, and its nodes as Spark saves them, by tree and node id."""
+    kind = files.read_json(spark, f"{folder}/model.json")["classifier"]
+    if _CLASSIFIER_TYPES[kind] is not RandomForestClassificationModel:
+        raise ValueError(f"{folder} holds a {kind}, not a random forest.")
+    trees = defaultdict(dict)
+    for tree_no, node in spark.read.parquet(f"{folder}/classifier/data").collect():
+        trees[tree_no][node.id] = node
+    return FeatureEncoder.load(spark, f"{folder}/encoder"), trees

@@ -16,7 +16,7 @@ from clickflow.operators.vocabulary import index_categories
 from clickflow.workspace import in_parallel, materialize
 
 # Training keeps a whole partition in memory, so larger ones are divided further.
-MAX_PARTITION_ROWS = 1_000_000
+MAX_PARTITION_ROWS = 2_000_000
 
 # Tells the classifiers that there are two classes, even if a sample happens to hold only one.
 _BINARY_LABEL = {"ml_attr": {"type": "nominal", "num_vals": 2}}

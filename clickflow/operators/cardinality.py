@@ -1,11 +1,14 @@
 """Counting the distinct values of many columns at once."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
+from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clickflow.operators.profile import per_column, row_count
+from clickflow.functions.missing import null_if_missing
+from clickflow.functions.sql_text import quoted, string_literal
+from clickflow.operators.profile import per_column
 from clickflow.sources.frames import small_frame
 
 # 2**14 registers give a standard error of 0.8%, so an error of 5% is six standard errors away.
@@ -15,16 +18,27 @@ SKETCH_LOG_SIZE = 14
 SKETCH_MERGE_GROUPS = 512
 
 
-def column_values(df: DataFrame, cols: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
-    """One row per input row and column: ``keep``, ``column_name`` and ``value`` as text."""
-    as_text = df.select(*keep, *[F.col(name).cast("string") for name in cols])
-    return as_text.unpivot(list(keep), list(cols), "column_name", "value")
+@dataclass(frozen=True)
+class Screening:
+    """What `screen_categories` finds of a column. ``null_ratio`` is 0 in an empty table."""
 
+    null_ratio: float = 0.0
+    many_valued: bool = False
 
-def value_counts(df: DataFrame, cols: Sequence[str]) -> DataFrame:
-    """``column_name``, ``value`` and ``n_rows`` for every non-null value of the columns."""
-    values = column_values(df, cols).where(F.isnotnull("value"))
-    return row_count(values, ["column_name", "value"])
+
+def value_counts(df: DataFrame, cols: Sequence[str], id_col: str | None = None) -> DataFrame:
+    """``column_name``, ``value`` as text and ``n_rows`` for each value of the columns, null too.
+
+    With ``id_col``, ``first_row_id`` gives the lowest id among those rows.
+    """
+    texts = [f"STRING({quoted(name)})" for name in cols]
+    first_row = [F.min(id_col).alias("first_row_id")] if id_col else []
+    counts = (
+        df.select(*filter(None, [id_col]), _one_row_each(texts, "value"))
+        .groupBy("place", "value")
+        .agg(F.count("*").alias("n_rows"), *first_row)
+    )
+    return counts.select(_name_at_place(cols), *counts.columns[1:])
 
 
 def cardinality_profile(df: DataFrame, cols: Sequence[str], exact: bool = True) -> DataFrame:
@@ -36,27 +50,24 @@ def cardinality_profile(df: DataFrame, cols: Sequence[str], exact: bool = True)
     return _counted(df, cols) if exact else _estimated(df, cols)
 
 
-def many_valued_columns(df: DataFrame, cols: Sequence[str], max_distinct: int) -> list[str]:
-    """The columns with strictly more than ``max_distinct`` values, decided exactly.
+def screen_categories(df: DataFrame, cols: Sequence[str], max_distinct: int) -> dict[str, Screening]:
+    """Each column's null ratio, and whether it has more than ``max_distinct`` values, exactly.
 
     The columns that are dearest to count are those far beyond the limit. A first pass proves them
     to be so without shuffling their values; only the others, which are small, are counted.
     """
-    if not cols:
-        return []
-    beyond = _names_beyond(_lower_bounds(df, cols, n_bits=8 * (max_distinct + 1)), max_distinct)
-    if undecided := [name for name in cols if name not in beyond]:
-        beyond |= _names_beyond(_counted(df, undecided), max_distinct)
-    return [name for name in cols if name in beyond]
-
-
-def _names_beyond(profile: DataFrame, max_distinct: int) -> set[str]:
-    beyond = profile.where(F.col("n_distinct") > max_distinct).select("column_name")
-    return {row.column_name for row in beyond.collect()}
+    found = dict.fromkeys(cols, Screening())
+    if cols:
+        for name, null_ratio, at_least in _lower_bounds(df, cols, max_distinct).collect():
+            found[name] = Screening(null_ratio, at_least > max_distinct)
+    if undecided := [name for name in cols if not found[name].many_valued]:
+        for name, _, n_distinct in _counted(df, undecided).collect():
+            found[name] = replace(found[name], many_valued=n_distinct > max_distinct)
+    return found
 
 
 def _counted(df: DataFrame, cols: Sequence[str]) -> DataFrame:
-    counts = value_counts(df, cols)
+    counts = value_counts(df, cols).where(F.isnotnull("value"))
     every_column = small_frame(
         df.sparkSession, [(name, None, 0) for name in cols], counts.schema.toNullable()
     )
@@ -69,34 +80,47 @@ def _counted(df: DataFrame, cols: Sequence[str]) -> DataFrame:
 
 def _estimated(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     # Sketches are fed hashes because they would skip the empty string and accept few types.
+    hashes = df.selectExpr(
+        *[f"{_hash_of(df, name)} AS {quoted(name)}" for name in cols],
+        f"spark_partition_id() % {SKETCH_MERGE_GROUPS} AS _group",
+    )
     summaries = [
-        F.struct(
-            F.count(name).alias("n_values"),
-            F.hll_sketch_agg(F.when(F.isnotnull(name), F.xxhash64(name)), SKETCH_LOG_SIZE).alias(
-                "sketch"
-            ),
-        ).alias(name)
-        for name in cols
+        F.expr(f"struct(count({c}) AS n, hll_sketch_agg({c}, {SKETCH_LOG_SIZE}) AS sketch) AS {c}")
+        for c in map(quoted, cols)
     ]
-    grouped = df.select(*cols, (F.spark_partition_id() % SKETCH_MERGE_GROUPS).alias("_group"))
     return per_column(
-        grouped.groupBy("_group").agg(*summaries),
+        hashes.groupBy("_group").agg(*summaries),
         cols,
-        lambda name: {
-            "n_values": F.zeroifnull(F.sum(F.col(name)["n_values"])),
-            "n_distinct": F.hll_sketch_estimate(F.hll_union_agg(F.col(name)["sketch"])),
-        },
+        n_values="zeroifnull(sum({0}.n))",
+        n_distinct="hll_sketch_estimate(hll_union_agg({0}.sketch))",
     )
 
 
-def _lower_bounds(df: DataFrame, cols: Sequence[str], n_bits: int) -> DataFrame:
-    """Hash each value to one bit of a bitmap: a column has at least as many values as set bits."""
-    bits = df.select(
-        *[F.when(F.isnotnull(name), F.pmod(F.xxhash64(name), n_bits)).alias(name) for name in cols]
-    ).unpivot([], list(cols), "column_name", "bit")
+def _lower_bounds(df: DataFrame, cols: Sequence[str], of_interest: int) -> DataFrame:
+    """Hash each value to one bit of a bitmap: a column has at least as many values as set bits.
+
+    With eight bits per value, the bound falls short by about 6% around ``of_interest`` values.
+    """
+    n_words = of_interest // 8 + 1
     words = (
-        bits.where(F.isnotnull("bit"))
-        .groupBy("column_name", F.shiftright("bit", 6))
-        .agg(F.bit_or(F.expr("shiftleft(1L, int(bit % 64))")).alias("word"))
+        df.select(_one_row_each([_hash_of(df, name) for name in cols], "hash"))
+        .groupBy("place", F.expr(f"coalesce(pmod(hash >> 6, {n_words}), -1) AS word"))
+        .agg(F.expr("bit_or(1L << INT(hash & 63)) AS bits"), F.count("*").alias("n_rows"))
+    )
+    return words.groupBy(_name_at_place(cols)).agg(
+        F.expr("sum(IF(word < 0, n_rows, 0)) / sum(n_rows) AS null_ratio"),
+        F.expr("zeroifnull(sum(bit_count(bits))) AS at_least"),
     )
-    return words.groupBy("column_name").agg(F.sum(F.bit_count("word")).alias("n_distinct"))
+
+
+def _hash_of(df: DataFrame, name: str) -> str:
+    return f"IF({null_if_missing(df, name)} IS NULL, NULL, xxhash64({quoted(name)}))"
+
+
+def _one_row_each(expressions: Iterable[str], name: str) -> Column:
+    """The expressions as rows of ``place`` and ``name``; a number groups faster than a name."""
+    return F.expr(f"posexplode(array({', '.join(expressions)})) AS (place, {name})")
+
+
+def _name_at_place(cols: Sequence[str]) -> Column:
+    return F.expr(f"array({', '.join(map(string_literal, cols))})[place] AS column_name")

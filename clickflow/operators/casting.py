@@ -2,16 +2,20 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clickflow.functions.text import parse_int
+from clickflow.functions.sql_text import quoted
 from clickflow.operators.profile import per_column
 
 
 def cast_columns(df: DataFrame, cols: Sequence[str], to: str = "int") -> DataFrame:
-    """Cast the named columns in place. A value that does not convert becomes null."""
-    return df.withColumns({name: F.col(name).try_cast(to) for name in cols})
+    """Cast the named columns in place. A value that does not convert becomes null.
+
+    Text is an integer if it is a sign and ASCII digits in range, spaces and control characters
+    around them aside. A plain cast would stop the job on ``1.5`` or, without ANSI mode, give 1.
+    """
+    return df.withColumns({name: F.expr(f"try_cast({quoted(name)} AS {to})") for name in cols})
 
 
 def cast_leading(
@@ -36,15 +40,15 @@ def verify_types(df: DataFrame, expected: dict[str, str]) -> DataFrame:
 
 def cast_losses(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     """Per text column, the values that are missing, convert to an integer or would be lost."""
-
-    def measures(name: str) -> dict[str, Column]:
-        value = parse_int(F.col(name))
-        return {
-            "n_missing": F.count("*") - F.count(name),
-            "n_converted": F.count(value),
-            "n_lost": F.count(name) - F.count(value),
-            "min_value": F.min(value),
-            "max_value": F.max(value),
-        }
-
-    return per_column(df, cols, measures)
+    pairs = df.selectExpr(
+        *[f"struct({c} AS text, try_cast({c} AS INT) AS number) AS {c}" for c in map(quoted, cols)]
+    )
+    return per_column(
+        pairs,
+        cols,
+        n_missing="count(*) - count({0}.text)",
+        n_converted="count({0}.number)",
+        n_lost="count({0}.text) - count({0}.number)",
+        min_value="min({0}.number)",
+        max_value="max({0}.number)",
+    )

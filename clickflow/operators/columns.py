@@ -5,7 +5,7 @@ from collections.abc import Collection, Iterable, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clickflow.operators.cardinality import many_valued_columns
+from clickflow.operators.cardinality import screen_categories
 from clickflow.operators.profile import null_profile
 
 
@@ -54,4 +54,5 @@ def drop_high_cardinality(
 ) -> DataFrame:
     """Drop those of ``cols`` that have too many values, except those in ``keep``."""
     candidates = [name for name in cols if name in df.columns and name not in keep]
-    return prune_columns(df, many_valued_columns(df, candidates, max_distinct))
+    found = screen_categories(df, candidates, max_distinct)
+    return prune_columns(df, [name for name in candidates if found[name].many_valued])

@@ -32,18 +32,24 @@ def measured_bytes(df: DataFrame) -> int:
     return df.agg(F.sum(size)).collect()[0][0] or 0
 
 
-def lookup_join(rows: DataFrame, tables: Sequence[DataFrame], keys: Sequence[str]) -> DataFrame:
+def lookup_join(
+    rows: DataFrame,
+    tables: Sequence[DataFrame],
+    keys: Sequence[str],
+    same_keys: DataFrame | None = None,
+) -> DataFrame:
     """Add the columns of ``tables``, which hold each key at most once, to every row.
 
     No row is added or lost: a null or unknown key gets nulls. A table that is measured to fit the
     broadcast limit is joined without moving ``rows``. The larger ones share one shuffle of
     ``rows``, in which each frequent key, null included, is spread over as many tasks as it needs.
+    Those keys are found in ``same_keys``, if that is a cheaper way to read them than ``rows``.
     """
     spark, keys = rows.sparkSession, list(keys)
     limit = settings.BROADCAST_BYTES.of(spark)
     sizes = in_parallel(spark, [partial(measured_bytes, table) for table in tables])
     large = [table for table, size in zip(tables, sizes) if size > limit]
-    joined = _shuffle_join(rows, large, keys) if large else rows
+    joined = _shuffle_join(rows, large, keys, same_keys or rows) if large else rows
     for table, size in zip(tables, sizes):
         if size <= limit:
             joined = joined.join(F.broadcast(table), keys, "left")
@@ -61,11 +67,13 @@ def _field_bytes(field: StructField) -> Column:
     return FIELD_BYTES * (1 + F.zeroifnull(F.octet_length(as_text)).cast("bigint"))
 
 
-def _shuffle_join(rows: DataFrame, tables: Sequence[DataFrame], keys: list[str]) -> DataFrame:
+def _shuffle_join(
+    rows: DataFrame, tables: Sequence[DataFrame], keys: list[str], same_keys: DataFrame
+) -> DataFrame:
     if rows.isStreaming:
         # A stream cannot be counted ahead. Adaptive execution splits each batch's large partitions.
         return reduce(lambda joined, table: joined.join(table, keys, "left"), tables, rows)
-    splits = F.broadcast(_key_splits(rows, keys))
+    splits = F.broadcast(_key_splits(same_keys, keys))
 
     def with_parts(df: DataFrame) -> DataFrame:
         return df.join(splits, F.xxhash64(*keys) == F.col("_key_hash"), "left")

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from clickflow.functions.text import is_blank, parse_int, tab_fields
+from clickflow.functions.text import is_blank, tab_fields
 from clickflow.operators.joins import lookup_join
 from clickflow.workspace import materialize
 
@@ -50,7 +50,8 @@ def audit_lines(
     fields = F.when(~is_blank(F.col(line)), tab_fields(F.col(line), width))
     n_fields = F.array_size("_fields")
     bad_number = F.exists(
-        F.slice("_fields", 1, n_integers), lambda text: (text != "") & F.isnull(parse_int(text))
+        F.slice("_fields", 1, n_integers),
+        lambda text: (text != "") & text.try_cast("int").isNull(),
     )
     return (
         lines.withColumn("_fields", fields)

@@ -18,9 +18,9 @@ CONFUSION = ("tp", "fp", "fn", "tn")
 HOLDOUT_METRICS = {
     "test_accuracy": "accuracy",
     "test_f1": "weighted_f1",
-    "test_auc": "auc",
     "test_precision": "weighted_precision",
     "test_recall": "weighted_recall",
+    "test_auc": "auc",
 }
 
 

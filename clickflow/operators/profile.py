@@ -1,25 +1,27 @@
 """Counting rows and missing values. Each profile takes one pass and shuffles only counters."""
 
-from collections.abc import Callable, Sequence
-from functools import reduce
-from operator import add
+from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clickflow.functions.missing import all_present, is_present
+from clickflow.functions.missing import all_present, null_if_missing
+from clickflow.functions.sql_text import string_literal
 
 
-def per_column(
-    df: DataFrame, cols: Sequence[str], measures: Callable[[str], dict[str, Column]]
-) -> DataFrame:
-    """One row per column, with its name in ``column_name`` and the aggregates of ``measures``."""
+def per_column(df: DataFrame, cols: Sequence[str], **measures: str) -> DataFrame:
+    """One row per column: its ``column_name`` and each of ``measures``.
+
+    A measure is a SQL aggregate in which ``{0}`` stands for the column, null where it is missing.
+    """
 
-    def entry(name: str) -> Column:
-        values = [value.alias(measure) for measure, value in measures(name).items()]
-        return F.struct(F.lit(name).alias("column_name"), *values)
+    def entry(name: str) -> str:
+        column = null_if_missing(df, name)
+        values = [f"{sql.format(column)} AS {measure}" for measure, sql in measures.items()]
+        return f"struct({string_literal(name)} AS column_name, {', '.join(values)})"
 
-    return df.agg(F.array(*map(entry, cols)).alias("entries")).select(F.inline("entries"))
+    entries = df.selectExpr(f"array({', '.join(map(entry, cols))}) AS entries")
+    return entries.select(F.inline("entries"))
 
 
 def row_count(df: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -35,10 +37,7 @@ def class_shares(df: DataFrame, label: str) -> DataFrame:
 
 def null_profile(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     """``n_rows``, ``n_null`` and ``null_ratio`` per column. Works on streams too."""
-    n_rows = F.count("*")
-    counts = per_column(
-        df, cols, lambda name: {"n_rows": n_rows, "n_null": F.count_if(~is_present(df, name))}
-    )
+    counts = per_column(df, cols, n_rows="count(*)", n_null="count(*) - count({0})")
     return counts.withColumn("null_ratio", F.try_divide("n_null", "n_rows"))
 
 
@@ -57,11 +56,11 @@ def null_losses(df: DataFrame, cols: Sequence[str]) -> DataFrame:
 
     ``n_only`` is how many complete rows leaving the column out would win back.
     """
-    flags = df.select(*[(~is_present(df, name)).alias(name) for name in cols])
-    flags = flags.withColumn("_alone", reduce(add, [F.col(name).cast("int") for name in cols]) == 1)
-    alone = F.col("_alone")
+    n_missing = " + ".join(f"INT({null_if_missing(df, name)} IS NULL)" for name in cols)
+    incomplete = df.where(~all_present(df, cols)).withColumn("_n_missing", F.expr(n_missing))
     return per_column(
-        flags,
+        incomplete,
         cols,
-        lambda name: {"n_null": F.count_if(name), "n_only": F.count_if(F.col(name) & alone)},
+        n_null="count(*) - count({0})",
+        n_only="count(IF({0} IS NULL AND _n_missing = 1, 1, NULL))",
     )

@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from clickflow import settings
-from clickflow.operators.cardinality import column_values, value_counts
+from clickflow.functions.sql_text import quoted
+from clickflow.operators.cardinality import value_counts
 from clickflow.operators.joins import lookup_join
 from clickflow.operators.ordering import row_numbers
 from clickflow.sources.frames import small_frame
@@ -59,13 +60,14 @@ class Vocabulary:
         small = self.n_bytes <= settings.BROADCAST_BYTES.of(df.sparkSession)
         joined = self._join_broadcast(df) if small else self._join_by_column(df)
         indices = [
-            F.coalesce(f"_index{place}", F.lit(float(size))).alias(
+            F.expr(f"coalesce(_index{place}, {size}D)").alias(
                 index_column(name),
                 metadata={"ml_attr": {"type": "nominal", "num_vals": max(size + 1, 2)}},
             )
             for place, (name, size) in enumerate(self.sizes.items())
         ]
-        return joined.select(*df.columns, *indices)
+        working = set(joined.columns) - set(df.columns)
+        return joined.select("*", *indices).drop(*working)
 
     def unseen_values(self, df: DataFrame, id_col: str) -> DataFrame:
         """The values of ``df`` outside the vocabulary, null among them.
@@ -73,11 +75,7 @@ class Vocabulary:
         Each comes with its ``column_name``, ``n_rows`` and ``first_row_id``. The values are counted
         before they meet the vocabulary, so the join sees a frequent value only once.
         """
-        counts = (
-            column_values(df, self.columns, keep=[id_col])
-            .groupBy(*ENTRY)
-            .agg(F.count("*").alias("n_rows"), F.min(id_col).alias("first_row_id"))
-        )
+        counts = value_counts(df, self.columns, id_col)
         return counts.join(self.entries.select(*ENTRY), ENTRY, "left_anti")
 
     def coverage(self, df: DataFrame, id_col: str) -> DataFrame:
@@ -105,18 +103,19 @@ class Vocabulary:
             self.entries.select(F.concat_ws(":", position, "value"), "category_index")
         )
         for place, name in enumerate(self.columns):
-            key = F.concat(F.lit(f"{place + 1}:"), F.col(name).cast("string"))
-            known = table.toDF(f"_key{place}", f"_index{place}")
-            df = df.join(known, key == F.col(f"_key{place}"), "left")
+            matches = F.expr(f"_key{place} = concat('{place + 1}:', STRING({quoted(name)}))")
+            df = df.join(table.toDF(f"_key{place}", f"_index{place}"), matches, "left")
         return df
 
     def _join_by_column(self, df: DataFrame) -> DataFrame:
+        joined = df
         for place, name in enumerate(self.columns):
             entries = self.entries.where(F.col("column_name") == name)
             known = entries.select("value", "category_index").toDF("_value", f"_index{place}")
-            keyed = df.withColumn("_value", F.col(name).cast("string"))
-            df = lookup_join(keyed, [known], ["_value"]).drop("_value")
-        return df
+            value = F.expr(f"STRING({quoted(name)}) AS _value")
+            joined = lookup_join(joined.select("*", value), [known], ["_value"], df.select(value))
+            joined = joined.drop("_value")
+        return joined
 
 
 def index_categories(train: DataFrame, cols: Sequence[str]) -> Vocabulary:
@@ -127,7 +126,7 @@ def index_categories(train: DataFrame, cols: Sequence[str]) -> Vocabulary:
     spark = train.sparkSession
     if not cols:
         return Vocabulary(small_frame(spark, [], VOCABULARY_SCHEMA), {}, 0)
-    counts = materialize(value_counts(train, cols))
+    counts = materialize(value_counts(train, cols).where(F.isnotnull("value")))
     entry_bytes = F.octet_length("value") + ENTRY_OVERHEAD_BYTES
     totals = counts.groupBy("column_name").agg(F.count("*"), F.sum(entry_bytes)).collect()
     sizes = dict.fromkeys(cols, 0) | {name: size for name, size, _ in totals}

@@ -20,6 +20,13 @@ def build_feature_store(spark: SparkSession, data_dir: str) -> DataFrame:
     return feature_store.read_feature_store(spark, inputs.database)
 
 
+def feature_table_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the catalog holds about each published feature table, and how complete the table is."""
+    inputs = Inputs(spark, data_dir)
+    feature_store.build_feature_store(spark, inputs.train, inputs.database)
+    return feature_store.describe_feature_store(spark, inputs.database)
+
+
 def feature_key_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """The null and repeated keys that stop the training log itself from being a feature table."""
     inputs, keys = Inputs(spark, data_dir), [layout.FEATURE_KEY]

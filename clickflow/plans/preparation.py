@@ -6,9 +6,11 @@ from pyspark.sql import functions as F
 from clickflow import layout
 from clickflow.features.lookups import training_set
 from clickflow.jobs import prepare
-from clickflow.operators.partitioning import rebalance_with_sizes
+from clickflow.models.package import EXAMPLE_ROWS
+from clickflow.operators.columns import select_features
+from clickflow.operators.partitioning import partition_profile, rebalance, rebalance_with_sizes
 from clickflow.operators.rows import stack
-from clickflow.operators.sampling import thin_classes
+from clickflow.operators.sampling import take_rows, thin_classes
 from clickflow.plans.inputs import Inputs
 from clickflow.sources.catalog import publish_tables
 
@@ -69,3 +71,28 @@ def rebalance_training_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each usable training row lies once spread over 128 partitions, and how full that is."""
     rows = Inputs(spark, data_dir).usable_train.select(layout.ROW_ID, layout.FEATURE_KEY)
     return rebalance_with_sizes(rows, TRAINING_PARTITIONS, layout.ROW_ID)
+
+
+def partition_balance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many partitions hold training rows, and how evenly, after each step of preparation."""
+    inputs = Inputs(spark, data_dir)
+    sample = prepare.capped_sample(inputs.usable_train, prepare.LARGE_CAP, prepare.LARGE_CAP)
+    steps = {
+        "looked_up": prepare.click_training_set(inputs.train, inputs.lookups).rows,
+        "usable": inputs.usable_train,
+        "sampled": sample,
+        "rebalanced": rebalance(sample, TRAINING_PARTITIONS, layout.ROW_ID),
+    }
+    partitions = stack({step: partition_profile(rows) for step, rows in steps.items()}, tag="step")
+    return partitions.groupBy("step").agg(
+        F.count("*").alias("n_partitions"),
+        F.sum("n_rows").alias("n_rows"),
+        F.min("n_rows").alias("fewest_rows"),
+        F.max("n_rows").alias("most_rows"),
+    )
+
+
+def model_input_example(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What a model is given: the 21 inputs of the first ten usable training rows."""
+    first = take_rows(Inputs(spark, data_dir).usable_train, EXAMPLE_ROWS, [layout.ROW_ID])
+    return select_features(first, layout.NUMERIC_INPUTS, layout.CATEGORICAL_INPUTS)

@@ -5,11 +5,12 @@ from pyspark.sql import functions as F
 
 from clickflow import layout
 from clickflow.jobs import prepare, search, train
-from clickflow.jobs.score import MODEL_NAME, score_log
+from clickflow.jobs.score import MODEL_NAME, forest_inputs, score_log
 from clickflow.jobs.timings import time_training
+from clickflow.models.export import forest_nodes
 from clickflow.models.learners import BoostedTrees, Forest, Logistic
 from clickflow.models.package import ModelPackage
-from clickflow.models.scoring import predict, score_batch
+from clickflow.models.scoring import predict, score_batch, score_version
 from clickflow.models.training import NoTrainingRowsError
 from clickflow.plans.inputs import Inputs
 from clickflow.sources.frames import small_frame
@@ -50,8 +51,7 @@ def logistic_fit_predict(spark: SparkSession, data_dir: str) -> DataFrame:
 def forest_large_training(spark: SparkSession, data_dir: str) -> DataFrame:
     """Holdout measures of a saved forest on up to 14 million clicks and 140 million non-clicks."""
     inputs = Inputs(spark, data_dir, publish=True)
-    caps = prepare.LARGE_CAP, prepare.LARGEST_NO_CLICK_CAP
-    return _evaluated(inputs, prepare.capped_sample(inputs.usable_train, *caps), "large_forest")
+    return _evaluated(inputs, prepare.largest_sample(inputs.usable_train), "large_forest")
 
 
 def forest_balanced_training(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -112,6 +112,21 @@ def packaged_model_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def exported_forest_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The usable test rows, scored by a new forest and by its nodes as stored in the registry."""
+    inputs = Inputs(spark, data_dir, publish=True)
+    data = train.training_data(inputs.usable_train)
+    model = data.fit(Forest())
+    folder = train.save_model(model, data, inputs.lookups, inputs.database)
+    store = inputs.copy_registry()
+    version = store.register(MODEL_NAME, forest_nodes(spark, folder))
+
+    rows = predict(model, inputs.usable_test).withColumnRenamed("probability", "probability_trained")
+    registry = store.read(forest_inputs(lookups=[]))
+    scored = score_version(registry, version, rows.drop("rawPrediction", "prediction"))
+    return scored.select(*ROW, "version", "probability_trained", "probability", "prediction")
+
+
 def training_scale_timings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Seconds to index, vectorize and train at several sample sizes and partition counts."""
     return time_training(Inputs(spark, data_dir).usable_train)

@@ -11,6 +11,7 @@ uses it to find the tables that earlier sessions wrote. One job at a time should
 from collections.abc import Mapping
 from dataclasses import asdict, dataclass
 from functools import partial
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -58,7 +59,7 @@ def scratch_database(spark: SparkSession, purpose: str) -> str:
 
 def database_folder(spark: SparkSession, database: str) -> str:
     """Where a database keeps its files."""
-    return spark.catalog.getDatabase(database).locationUri.rstrip("/")
+    return unquote(spark.catalog.getDatabase(database).locationUri).rstrip("/")
 
 
 def database_of(spark: SparkSession, table: str) -> str:

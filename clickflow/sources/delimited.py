@@ -6,7 +6,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from clickflow.functions.text import field_at, is_blank, tab_fields
+from clickflow.functions.sql_text import quoted
+from clickflow.functions.text import is_blank, tab_fields
 
 LINE = "value"
 
@@ -33,8 +34,10 @@ def split_tsv(lines: DataFrame, schema: StructType, keep: Sequence[Column | str]
     other text is kept as it is. Works on streams too.
     """
     cut = lines.withColumn("_fields", tab_fields(F.col(LINE), len(schema)))
-    fields = F.col("_fields")
-    columns = [field_at(fields, place).alias(name) for place, name in enumerate(schema.names)]
+    columns = [
+        F.expr(f"nullif(get(_fields, {place}), '') AS {quoted(name)}")
+        for place, name in enumerate(schema.names)
+    ]
     return cut.select(*columns, *keep)
 
 
