@@ -68,7 +68,7 @@ class Commands:
         sample = prepare.balanced_sample(rows) if balanced else prepare.largest_sample(rows)
         return train.train_and_evaluate(
             sample,
-            self._holdout(test),
+            self._usable(test),
             self.lookups,
             self.database,
             experiment=model,
@@ -98,7 +98,8 @@ class Commands:
 
     def compare(self, test: str) -> DataFrame:
         """Measure every registered version on the same holdout."""
-        return evaluate.compare_versions(self._registry(), self._holdout(test))
+        held_out = prepare.holdout(prepare.labelled(self._usable(test)))
+        return evaluate.compare_versions(self._registry(), held_out)
 
     def promote(self, model: str, version: int | None, stage: str) -> DataFrame:
         """Move a version, by default the newest, to a stage."""
@@ -137,9 +138,6 @@ class Commands:
     def _usable(self, table: str) -> DataFrame:
         return prepare.usable_rows(self._table(table), self.lookups)
 
-    def _holdout(self, table: str) -> DataFrame:
-        return prepare.holdout(prepare.labelled(self._usable(table)))
-
     def _store(self) -> RegistryStore:
         return RegistryStore(self.spark, self.database)
 

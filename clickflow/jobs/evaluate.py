@@ -11,7 +11,7 @@ from clickflow import layout
 from clickflow.functions.numeric import at_nine_decimals
 from clickflow.models.registry import PRODUCTION, ModelVersion, Registry, RegistryStore
 from clickflow.models.scoring import predict
-from clickflow.models.stored_forest import forest_votes
+from clickflow.models.forests.stored import forest_votes
 from clickflow.operators.keys import upsert
 from clickflow.operators.metrics import binary_metrics, holdout_metrics, is_valid, log_loss
 from clickflow.operators.rows import union_all

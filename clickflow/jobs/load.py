@@ -20,13 +20,16 @@ from clickflow.operators.profile import null_profile
 from clickflow.operators.rows import stack
 from clickflow.sources.catalog import open_database, read_table, require_absent, save_table
 from clickflow.sources.delimited import read_csv, read_tsv, source_file_id, source_folder
-from clickflow.sources.landing import file_manifest, holds_files
+from clickflow.sources.landing import file_manifest, largest_file_bytes
 from clickflow.workspace import in_parallel
 
 log = logging.getLogger(__name__)
 
 CLICK_FOLDER, TAXI_FOLDER = "clicks", "taxi"
 
+# A gzip file can be read by only one task. The rows of a larger one are written by many.
+LARGE_GZIP_BYTES = 32 * 1024 * 1024
+
 # The columns of a taxi table for which no file has landed to name them.
 EMPTY_TAXI_SCHEMA = (
     "trip_key string, fare_amount string, pickup_time string, pickup_zone string,"
@@ -121,7 +124,9 @@ def load_taxi_files(
         _require_all_absent(spark, database, taxi_table)
 
     def read(path: str) -> DataFrame:
-        return read_csv(spark, path, None if holds_files(spark, path) else EMPTY_TAXI_SCHEMA)
+        largest = largest_file_bytes(spark, path)
+        trips = read_csv(spark, path, None if largest else EMPTY_TAXI_SCHEMA)
+        return trips.hint("rebalance") if largest > LARGE_GZIP_BYTES else trips
 
     def load(split: str) -> DataFrame:
         return _finish(spark, f"{database}.{taxi_table(split)}", partial(read, f"{folder}/{split}"))

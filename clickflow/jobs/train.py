@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from clickflow import layout
 from clickflow.features.lookups import FeatureLookup, TrainingSet
-from clickflow.jobs.prepare import LARGE_CAP, capped_sample, labelled
+from clickflow.jobs.prepare import LARGE_CAP, capped_sample, holdout, labelled
 from clickflow.models.learners import Forest, Learner, parameters
 from clickflow.models.package import ModelPackage, load_package, save_package
 from clickflow.models.registry import RegistryStore
@@ -77,15 +77,17 @@ def train_and_evaluate(
     partitions: int | None = None,
     register_as: str | None = None,
 ) -> DataFrame:
-    """Fit on ``sample``, save the model, measure it on ``test_rows`` and record the run.
+    """Fit on ``sample``, save the model, measure it on the holdout of ``test_rows``, record it.
 
     With ``register_as`` the model also becomes the next version of that name, in no stage yet.
     Returns one row: the class sizes trained on, the confusion counts and five measures.
     """
     spark, started_at = sample.sparkSession, utc_now()
-    data = training_data(sample, partitions)
+    data, held_out = in_parallel(
+        spark, [partial(training_data, sample, partitions), partial(holdout, labelled(test_rows))]
+    )
     model = data.fit(learner)
-    report = binary_metrics(predict(model, test_rows), layout.LABEL).select(
+    report = binary_metrics(predict(model, held_out), layout.LABEL).select(
         F.lit(data.class_sizes[layout.CLICK]).cast("bigint").alias("n_clicks"),
         F.lit(data.class_sizes[layout.NO_CLICK]).cast("bigint").alias("n_others"),
         F.col("n_rows").alias("n_test"),

@@ -23,8 +23,8 @@ CANDIDATES = (
     Forest(max_depth=8),
     Forest(num_trees=50, max_depth=8),
     Logistic(),
+    Logistic(penalty=0.003),
     Logistic(penalty=0.001),
-    Logistic(penalty=0.0001),
 )
 
 

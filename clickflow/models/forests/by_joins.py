@@ -1,0 +1,52 @@
+"""Votes of forests of any size, by joining rows to the nodes that they have reached."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from clickflow.operators.joins import lookup_join
+from clickflow.operators.ordering import row_numbers
+from clickflow.operators.rows import union_all
+from clickflow.operators.sampling import with_row_ids
+from clickflow.workspace import materialize
+
+
+def votes_by_joins(
+    df: DataFrame, nodes: DataFrame, numeric: Sequence[str], categorical: Sequence[str]
+) -> DataFrame:
+    """Each row's ``version_id``, ``n_trees`` and ``votes``, from one join per level of the trees."""
+    tree = ["version_id", "tree_no"]
+    roots = nodes.where(F.col("node_no") == 1).select(*tree)
+    steps = materialize(nodes.join(row_numbers(roots, [], tree, "_tree"), tree))
+    rows = with_row_ids(df, "_row")
+
+    goes_left = (_tested(numeric, "double") <= F.col("threshold")) | F.array_contains(
+        "left_values", _tested(categorical, "string")
+    )
+    child = 2 * F.col("node_no") + F.when(goes_left, 0).otherwise(1)
+    next_node = F.when(F.isnotnull("feature"), child).alias("node_no")
+
+    carried = ["_row", *numeric, *categorical]
+    every_tree = F.explode(F.sequence(F.lit(1), F.lit(roots.count()).cast("bigint")))
+    walks = rows.select(*carried, every_tree.alias("_tree"), F.lit(1).alias("node_no"))
+    leaves = []
+    while not leaves or not walks.isEmpty():
+        reached = lookup_join(walks, [steps], ["_tree", "node_no"])
+        moved = reached.select(*carried, "_tree", next_node, "version_id", "click_share")
+        moved = materialize(moved)
+        leaves.append(moved.where(F.isnull("node_no")).select("_row", "version_id", "click_share"))
+        walks = moved.where(F.isnotnull("node_no")).select(*walks.columns)
+
+    votes = (
+        union_all(*leaves)
+        .groupBy("_row", "version_id")
+        .agg(F.count("*").cast("int").alias("n_trees"), F.sum("click_share").alias("votes"))
+    )
+    return rows.join(votes, "_row").drop("_row")
+
+
+def _tested(names: Sequence[str], data_type: str) -> Column:
+    """The row's value of the node's ``feature``, or null if that is not among ``names``."""
+    values = [F.when(F.col("feature") == name, F.col(name).cast(data_type)) for name in names]
+    return F.coalesce(*values, F.lit(None).cast(data_type))

@@ -18,7 +18,7 @@ _INDEXED_NODES_SCHEMA = (
 
 
 def forest_nodes(spark: SparkSession, package: str) -> DataFrame:
-    """The forest in a package folder as the nodes that `clickflow.models.stored_forest` reads.
+    """The forest in a package folder as the nodes that `clickflow.models.forests.stored` reads.
 
     They give every row the same probability as the package does.
     """

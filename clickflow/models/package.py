@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from clickflow.features.lookups import FeatureLookup
-from clickflow.models.stored_forest import StoredForest
+from clickflow.models.forests.stored import StoredForest
 from clickflow.models.trained import TrainedModel
 from clickflow.operators.columns import select_features
 from clickflow.operators.sampling import take_rows

@@ -17,7 +17,7 @@ from pyspark.sql.types import StructType
 from clickflow.features.lookups import FeatureLookup
 from clickflow.models.package import ModelPackage, load_package
 from clickflow.models.runs import new_id, utc_now
-from clickflow.models.stored_forest import NODES_SCHEMA, StoredForest
+from clickflow.models.forests.stored import NODES_SCHEMA, StoredForest
 from clickflow.sources.catalog import ensure_table, read_table, save_table
 from clickflow.sources.frames import small_frame
 from clickflow.workspace import in_parallel

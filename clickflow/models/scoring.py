@@ -7,7 +7,7 @@ from pyspark.sql.types import NumericType
 from clickflow.features.lookups import apply_lookups
 from clickflow.models.package import ModelPackage, load_package
 from clickflow.models.registry import ModelVersion, Registry
-from clickflow.models.stored_forest import StoredForest
+from clickflow.models.forests.stored import StoredForest
 from clickflow.models.trained import TrainedModel
 from clickflow.operators.columns import require_columns
 

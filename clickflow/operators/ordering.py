@@ -10,6 +10,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from clickflow.operators.joins import lookup_join
 from clickflow.workspace import materialize
 
 SLICE = "_slice"
@@ -23,6 +24,15 @@ def with_slices(df: DataFrame, by: Sequence[str], order: Sequence[Column | str])
     return df.repartitionByRange(*by, *order).withColumn(SLICE, F.spark_partition_id())
 
 
+def task_per_slice(sliced: DataFrame) -> DataFrame:
+    """Give each slice a partition of its own, which windows and aggregates by slice then keep.
+
+    Left to hash the slice numbers, Spark would give some tasks several slices and a third none.
+    """
+    partitions = int(sliced.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return sliced.repartitionById(partitions, SLICE)
+
+
 def running_totals(
     df: DataFrame, by: Sequence[str], order: Sequence[Column | str], sums: Mapping[str, Column]
 ) -> DataFrame:
@@ -31,20 +41,24 @@ def running_totals(
     Beside every such column ``name``, the column ``name_total`` holds the whole group's total.
     ``order`` must tell the rows of a group apart, and the summed values must not be null.
     """
-    sliced = materialize(with_slices(df, by, order)).withColumn("_place", F.struct(*by, SLICE))
+    sliced = materialize(with_slices(df, by, order))
+    # A struct as the join key lets a group whose key is null find its offsets too.
+    place = F.struct(*by, SLICE).alias("_place")
 
-    group = Window.partitionBy(*[F.col("_place")[name] for name in by])
-    earlier_slices = group.orderBy(f"_place.{SLICE}").rowsBetween(Window.unboundedPreceding, -1)
-    totals = sliced.groupBy("_place").agg(*[F.sum(sums[name]).alias(name) for name in sums])
+    group = Window.partitionBy(*by)
+    earlier = group.orderBy(SLICE).rowsBetween(Window.unboundedPreceding, -1)
+    totals = sliced.groupBy(*by, SLICE).agg(*[F.sum(sums[name]).alias(name) for name in sums])
     offsets = totals.select(
-        "_place",
-        *[F.zeroifnull(F.sum(name).over(earlier_slices)).alias(f"_before_{name}") for name in sums],
+        place,
+        *[F.zeroifnull(F.sum(name).over(earlier)).alias(f"_before_{name}") for name in sums],
         *[F.sum(name).over(group).alias(f"{name}_total") for name in sums],
     )
 
-    so_far = Window.partitionBy("_place").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    within = sliced.withColumns({name: F.sum(value).over(so_far) for name, value in sums.items()})
-    return within.join(offsets, "_place").select(
+    so_far = Window.partitionBy(SLICE, *by).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    within = task_per_slice(sliced).select(
+        "*", place, *[F.sum(value).over(so_far).alias(name) for name, value in sums.items()]
+    )
+    return lookup_join(within, [materialize(offsets)], ["_place"], sliced.select(place)).select(
         *df.columns,
         *[(F.col(f"_before_{name}") + F.col(name)).alias(name) for name in sums],
         *[f"{name}_total" for name in sums],

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from clickflow.functions.numeric import log_odds
 from clickflow.operators.joins import lookup_join
-from clickflow.operators.ordering import SLICE, running_totals, with_slices
+from clickflow.operators.ordering import SLICE, running_totals, task_per_slice, with_slices
 from clickflow.workspace import materialize
 
 # Steps per unit of log odds. Typical scores fill a thousand or so, and none can fill 18,000.
@@ -32,7 +32,7 @@ def roc_auc(
     """
     totals = totals or {}
     counts = _class_counts(scored, label, [*by, score], totals)
-    sliced = with_slices(counts, by, [score]).withColumn("wins", _pairs() / 2)
+    sliced = task_per_slice(with_slices(counts, by, [score])).withColumn("wins", _pairs() / 2)
     slices = _merge_ranges(sliced, [*by, SLICE], score, list(totals))
     groups = _merge_ranges(slices, by, SLICE, list(totals))
     auc = _share_of_pairs("wins").alias("auc")

@@ -1,6 +1,6 @@
 """The tables of a data folder, and what most plans derive from them first."""
 
-from functools import cached_property
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -14,6 +14,7 @@ from clickflow.operators.rows import stack
 from clickflow.operators.vocabulary import Vocabulary, index_categories
 from clickflow.sources.catalog import scratch_database
 from clickflow.sources.frames import read_dataset
+from clickflow.workspace import in_parallel
 
 
 class Inputs:
@@ -79,8 +80,9 @@ class Inputs:
     @cached_property
     def registry(self) -> Registry:
         """The folder's model registry, for reading."""
-        tables = map(self.table, ("model_versions", "stage_requests", "model_nodes"))
-        return Registry(*tables, forest_inputs(self.lookups))
+        names = ("model_versions", "stage_requests", "model_nodes")
+        parts = [*(partial(self.table, name) for name in names), lambda: forest_inputs(self.lookups)]
+        return Registry(*in_parallel(self.spark, parts))
 
     def copy_registry(self, *more: str) -> RegistryStore:
         """A copy of the versions, their requests and ``more`` tables, which the run may change."""

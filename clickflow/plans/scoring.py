@@ -6,7 +6,7 @@ from clickflow import layout
 from clickflow.jobs import evaluate, score
 from clickflow.jobs.prepare import labelled
 from clickflow.models.registry import current_stages
-from clickflow.models.stored_forest import forest_votes
+from clickflow.models.forests.stored import forest_votes
 from clickflow.plans.inputs import Inputs
 
 PINNED_VERSION = 3

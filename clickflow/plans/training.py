@@ -7,7 +7,7 @@ from clickflow import layout
 from clickflow.jobs import prepare, search, train
 from clickflow.jobs.score import MODEL_NAME, forest_inputs, score_log
 from clickflow.jobs.timings import time_training
-from clickflow.models.export import forest_nodes
+from clickflow.models.forests.export import forest_nodes
 from clickflow.models.learners import BoostedTrees, Forest, Logistic
 from clickflow.models.package import ModelPackage
 from clickflow.models.scoring import predict, score_batch, score_version
@@ -133,5 +133,6 @@ def training_scale_timings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _evaluated(inputs: Inputs, sample: DataFrame, experiment: str) -> DataFrame:
-    test_rows = prepare.holdout(prepare.labelled(inputs.usable_test))
-    return train.train_and_evaluate(sample, test_rows, inputs.lookups, inputs.database, experiment)
+    return train.train_and_evaluate(
+        sample, inputs.usable_test, inputs.lookups, inputs.database, experiment
+    )

@@ -27,4 +27,4 @@ BROADCAST_BYTES = Limit("spark.clickflow.broadcastBytes", 64 * 1024 * 1024)
 GROUP_ROWS = Limit("spark.clickflow.groupRows", 300_000)
 
 # Largest set of stored forests, in measured bytes, that is written out as column expressions.
-FOREST_BYTES = Limit("spark.clickflow.forestBytes", 8 * 1024 * 1024)
+FOREST_BYTES = Limit("spark.clickflow.forestBytes", 512 * 1024)

@@ -23,6 +23,6 @@ def file_manifest(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
-def holds_files(spark: SparkSession, path: str) -> bool:
-    """Whether any file has landed under ``path``."""
-    return bool(spark.read.text(path, recursiveFileLookup=True).inputFiles())
+def largest_file_bytes(spark: SparkSession, path: str) -> int:
+    """The size of the largest file under ``path``, or 0 if nothing has landed there."""
+    return file_manifest(spark, path).agg(F.max("n_bytes")).collect()[0][0] or 0

@@ -7,7 +7,7 @@ from pyspark.sql.types import StructType
 
 from clickflow.operators.lines import number_lines
 from clickflow.sources.delimited import read_csv, read_tsv, source_file_id, source_folder
-from clickflow.sources.landing import file_manifest, holds_files
+from clickflow.sources.landing import file_manifest, largest_file_bytes
 from tests.support import plan_of, rows_of, session_settings
 
 THREE = StructType.fromJson(
@@ -74,10 +74,10 @@ def test_csv_files_with_different_headers_are_refused(spark, tmp_path):
 def test_manifest_gives_relative_paths_and_leaves_out_markers(spark, tmp_path):
     landing = tmp_path / "my landing é"
     (landing / "train" / "day=1").mkdir(parents=True)
-    assert not holds_files(spark, str(landing))
+    assert largest_file_bytes(spark, str(landing)) == 0
     for name in ("top.tsv", "train/a b.tsv", "train/day=1/2.tsv", "train/_SUCCESS", "train/.x"):
         (landing / name).write_text("é\n", encoding="utf-8")
-    assert holds_files(spark, str(landing))
+    assert largest_file_bytes(spark, str(landing)) == 3
     assert rows_of(file_manifest(spark, f"{landing}/")) == [
         ("top.tsv", None, 3),
         ("train/a b.tsv", "train", 3),

@@ -11,11 +11,11 @@ from clickflow.features.tables import create_feature_table, merge_feature_table
 from clickflow.models import training
 from clickflow.models.auto import auto_classify
 from clickflow.models.encoding import FeatureEncoder, assemble_features, nominal_slots
-from clickflow.models.export import forest_nodes
+from clickflow.models.forests.export import forest_nodes
 from clickflow.models.learners import BoostedTrees, Forest, Logistic
 from clickflow.models.package import ModelPackage, input_example, save_package
 from clickflow.models.scoring import predict, score_batch
-from clickflow.models.stored_forest import StoredForest
+from clickflow.models.forests.stored import StoredForest
 from clickflow.models.training import NoTrainingRowsError, TrainingData, fit_pipeline
 from clickflow.models.tuning import Trial, best_trial, grid_search, random_search
 from clickflow.operators.vocabulary import index_categories
