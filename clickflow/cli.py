@@ -12,6 +12,7 @@ from clickflow.jobs import evaluate, feature_store, load, prepare, score, search
 from clickflow.models.registry import PRODUCTION, STAGES, Registry, RegistryStore
 from clickflow.models.runs import read_runs
 from clickflow.operators.profile import row_count
+from clickflow.operators.vocabulary import index_categories
 from clickflow.plans import (
     encoding,
     evaluation,
@@ -24,9 +25,14 @@ from clickflow.plans import (
 )
 from clickflow.session import get_session
 from clickflow.sources.catalog import open_database, read_table, save_table
+from clickflow.streaming import monitoring
+from clickflow.streaming.features import maintain_features
 from clickflow.streaming.ingest import TYPED_TABLE, ingest_click_stream
+from clickflow.streaming.scoring import score_stream
+from clickflow.streaming.sinks import file_stream
 
 PLAN_MODULES = (loading, profiling, features, preparation, encoding, training, scoring, evaluation)
+STREAM_JOBS = ("features", "live_scores", "null_profile", "daily_metrics", "unseen_categories")
 SHOWN_ROWS = 40
 
 
@@ -48,6 +54,27 @@ class Commands:
             self.spark.streams.awaitAnyTermination()
         return row_count(self._table(TYPED_TABLE), ["split"])
 
+    def follow(self, job: str, arrivals: str, source: str, every: str | None) -> DataFrame:
+        """Keep a table current from typed rows, or logged predictions, that arrive in a folder."""
+        schema = self.spark.read.parquet(arrivals).schema
+        rows, table = file_stream(self.spark).schema(schema).parquet(arrivals), self._name(job)
+        if job == "features":
+            maintain_features(rows, self.database, every=every)
+        elif job == "live_scores":
+            score_stream(rows, self._registry_with(score.MODEL_NAME), table, every=every)
+        elif job == "null_profile":
+            monitoring.track_null_profile(rows, table, every)
+        elif job == "daily_metrics":
+            monitoring.track_daily_metrics(rows, table, every)
+        else:
+            vocabulary = index_categories(self._usable(source), layout.CATEGORICAL_INPUTS)
+            monitoring.track_unseen_categories(rows, vocabulary, table, every)
+        if every:
+            self.spark.streams.awaitAnyTermination()
+        if job == "features":
+            return feature_store.describe_feature_store(self.spark, self.database)
+        return self._table(table)
+
     def profile(self, source: str) -> DataFrame:
         """Show which columns of a typed log are too sparse or have too many values."""
         return prepare.plan_drops(self._table(source)).to_frame(self.spark)
@@ -111,9 +138,7 @@ class Commands:
 
     def score(self, test: str, output: str, model: str, stage: str) -> DataFrame:
         """Score a typed log into a new table, with the version that is in a stage."""
-        registry = self._registry()
-        if registry.find(model, stage=stage) is None:
-            raise SystemExit(f"No version of {model} is in {stage}.")
+        registry = self._registry_with(model, stage)
         save_table(score.score_log(registry, self._table(test), model, stage), self._name(output))
         return row_count(self._table(output), ["version", "prediction"])
 
@@ -144,6 +169,12 @@ class Commands:
     def _registry(self) -> Registry:
         return self._store().read(score.forest_inputs(self.lookups))
 
+    def _registry_with(self, model: str, stage: str = PRODUCTION) -> Registry:
+        registry = self._registry()
+        if registry.find(model, stage=stage) is None:
+            raise SystemExit(f"No version of {model} is in {stage}.")
+        return registry
+
 
 def plans() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
     """The ready-made plans by name."""
@@ -169,10 +200,12 @@ def build_parser() -> argparse.ArgumentParser:
         "version": {"type": int},
         "stage": {"default": PRODUCTION, "choices": STAGES},
         "balanced": {"action": "store_true", "help": "use equally many clicks and non-clicks"},
-        "partitions": {"type": int, "help": "training partitions; by default one per core"},
+        "partitions": {"type": int, "help": "training partitions; by default set by size"},
         "trials": {"type": int, "help": "draw this many settings at random instead of the grid"},
         "minutes": {"type": float, "default": search.SEARCH_MINUTES, "help": "time budget"},
-        "name": {"required": True, "choices": sorted(plans()), "metavar": "NAME", "help": "%(choices)s"},
+        "job": {"required": True, "choices": STREAM_JOBS},
+        "arrivals": {"required": True, "help": "folder in which Parquet files arrive"},
+        "name": {"required": True, "choices": plans(), "metavar": "NAME"},
         "data_dir": {"required": True, "help": "folder of <table>.parquet"},
     }
     parser = argparse.ArgumentParser(prog="clickflow", description=__doc__)
@@ -187,6 +220,11 @@ def build_parser() -> argparse.ArgumentParser:
             for option in list(inspect.signature(method).parameters)[1:]:
                 command.add_argument(f"--{option.replace('_', '-')}", **options[option])
     commands.choices["score"].set_defaults(output=workflow.SCORES_TABLE)
+    listing = commands.choices["plan"]
+    listing.formatter_class = argparse.RawDescriptionHelpFormatter
+    listing.epilog = "plans:\n" + "\n".join(
+        f"  {name}\n      {plan.__doc__.splitlines()[0]}" for name, plan in sorted(plans().items())
+    )
     return parser
 
 

@@ -105,4 +105,4 @@ def _packaged_versions(registry: Registry) -> list[ModelVersion]:
     if "package" not in registry.versions.columns:
         return []
     packaged = registry.versions.where(F.isnotnull("package"))
-    return [ModelVersion(*row) for row in packaged.select("version_id", "version", "package").collect()]
+    return [ModelVersion(row.version_id, row.version, row.package) for row in packaged.collect()]

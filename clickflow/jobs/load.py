@@ -113,7 +113,7 @@ def load_click_files(
         raw = _finish(spark, f"{database}.{raw_table(split)}", read)
         return _finish(spark, f"{database}.{typed_table(split)}", partial(typed_clicks, raw))
 
-    return _for_each_split(spark, load)
+    return _load_splits(spark, load)
 
 
 def load_taxi_files(
@@ -131,7 +131,7 @@ def load_taxi_files(
     def load(split: str) -> DataFrame:
         return _finish(spark, f"{database}.{taxi_table(split)}", partial(read, f"{folder}/{split}"))
 
-    return _for_each_split(spark, load)
+    return _load_splits(spark, load)
 
 
 def load_datasets(
@@ -158,7 +158,7 @@ def load_datasets(
             partial(load_taxi_files, spark, f"{landing}/{TAXI_FOLDER}", database, resume=True),
         ],
     )
-    names = [name(split) for name in (raw_table, typed_table, taxi_table) for split in layout.SPLITS]
+    names = _table_names(raw_table, typed_table, taxi_table)
     return {name: read_table(spark, f"{database}.{name}") for name in names}
 
 
@@ -176,8 +176,12 @@ def summarize_tables(tables: Mapping[str, DataFrame]) -> DataFrame:
     return stack({name: summary(table) for name, table in tables.items()}, tag="table_name")
 
 
-def _require_all_absent(spark: SparkSession, database: str, *names: Callable[[str], str]) -> None:
-    require_absent(spark, *[f"{database}.{name(split)}" for name in names for split in layout.SPLITS])
+def _table_names(*tables: Callable[[str], str]) -> list[str]:
+    return [table(split) for table in tables for split in layout.SPLITS]
+
+
+def _require_all_absent(spark: SparkSession, database: str, *tables: Callable[[str], str]) -> None:
+    require_absent(spark, *[f"{database}.{name}" for name in _table_names(*tables)])
 
 
 def _finish(spark: SparkSession, name: str, rows: Callable[[], DataFrame]) -> DataFrame:
@@ -188,6 +192,6 @@ def _finish(spark: SparkSession, name: str, rows: Callable[[], DataFrame]) -> Da
     return read_table(spark, name)
 
 
-def _for_each_split(spark: SparkSession, load: Callable[[str], DataFrame]) -> dict[str, DataFrame]:
+def _load_splits(spark: SparkSession, load: Callable[[str], DataFrame]) -> dict[str, DataFrame]:
     tables = in_parallel(spark, [partial(load, split) for split in layout.SPLITS])
     return dict(zip(layout.SPLITS, tables))

@@ -65,7 +65,9 @@ def largest_sample(rows: DataFrame) -> DataFrame:
 
 def balanced_sample(rows: DataFrame, cap: int = LARGE_CAP, portable: bool = False) -> DataFrame:
     """A repeatable random sample of equally many clicks and non-clicks."""
-    return balance_classes(rows, layout.LABEL, layout.CLASSES, cap, layout.ROW_ID, portable=portable)
+    return balance_classes(
+        rows, layout.LABEL, layout.CLASSES, cap, layout.ROW_ID, portable=portable
+    )
 
 
 def holdout(rows: DataFrame, n: int = HOLDOUT_CAP) -> DataFrame:

@@ -54,12 +54,10 @@ def keep_search(
 ) -> Run:
     """Save the winning model and record every trial as a run. Returns the winner's run."""
     folder, now = save_model(search.model, data, lookups, database), utc_now()
-    runs = [
-        describe_run(
-            experiment, trial.learner, data, now, trial.metrics, folder if trial is search.best else None
-        )
-        for trial in search.trials
-    ]
+    runs = []
+    for trial in search.trials:
+        package = folder if trial is search.best else None
+        runs.append(describe_run(experiment, trial.learner, data, now, trial.metrics, package))
     record_runs(data.spark, database, runs)
     return next(run for run in runs if run.package)
 
@@ -104,9 +102,9 @@ def family_leaders(search: Search, data: TrainingData) -> DataFrame:
     for family in sorted({trial.learner.family for trial in search.trials}):
         own = [trial for trial in search.trials if trial.learner.family == family]
         leader = best_trial(own, "log_loss")
-        params, measured = json.dumps(parameters(leader.learner)), leader.metrics
-        is_best = leader is search.best
-        rows.append((family, data.n_rows, measured["n_rows"], params, measured["log_loss"], is_best))
+        params = json.dumps(parameters(leader.learner))
+        n_validation, loss = leader.metrics["n_rows"], leader.metrics["log_loss"]
+        rows.append((family, data.n_rows, n_validation, params, loss, leader is search.best))
     schema = (
         "family string, n_rows bigint, n_validation bigint, params string, log_loss double,"
         " is_best boolean"

@@ -15,7 +15,7 @@ from clickflow.workspace import materialize
 def votes_by_joins(
     df: DataFrame, nodes: DataFrame, numeric: Sequence[str], categorical: Sequence[str]
 ) -> DataFrame:
-    """Each row's ``version_id``, ``n_trees`` and ``votes``, from one join per level of the trees."""
+    """Each row's ``version_id``, ``n_trees`` and ``votes``, from one join per tree level."""
     tree = ["version_id", "tree_no"]
     roots = nodes.where(F.col("node_no") == 1).select(*tree)
     steps = materialize(nodes.join(row_numbers(roots, [], tree, "_tree"), tree))

@@ -1,8 +1,8 @@
-"""Turning a saved random forest into a table of nodes, which can be scored without ``pyspark.ml``."""
+"""Turning a saved random forest into a table of nodes, the form that SQL tools can read."""
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from clickflow.models.encoding import FeatureEncoder
@@ -39,7 +39,9 @@ def forest_nodes(spark: SparkSession, package: str) -> DataFrame:
     )
 
 
-def _walk(tree: dict, encoder: FeatureEncoder, node_id: int = 0, node_no: int = 1) -> Iterator[tuple]:
+def _walk(
+    tree: Mapping[int, Row], encoder: FeatureEncoder, node_id: int = 0, node_no: int = 1
+) -> Iterator[tuple]:
     node = tree[node_id]
     click_share = node.impurityStats[1] / (sum(node.impurityStats) or 1)
     if node.leftChild < 0:

@@ -34,7 +34,7 @@ def votes_by_expression(
             test = f"{aliases[node.feature]} IN ({values})" if values else "FALSE"
         return f"IF({test}, {subtree(tree, 2 * node_no)}, {subtree(tree, 2 * node_no + 1)})"
 
-    # Added with `+`, the trees would compile to one method that is too long for the JVM to optimize.
+    # Added with `+`, the trees would compile to one method too long for the JVM to optimize.
     votes = [
         F.expr(f"aggregate(array({', '.join(map(subtree, trees))}), 0D, (sum, vote) -> sum + vote)")
         for trees in forests.values()

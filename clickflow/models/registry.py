@@ -99,7 +99,7 @@ class Registry:
         return row and ModelVersion(row.version_id, row.version, row.asDict().get("package"))
 
     def package_of(self, found: ModelVersion | None) -> ModelPackage:
-        """The model of a version. That of no version is a forest of no trees, which gives no rows."""
+        """The model of a version. No version gives a forest of no trees, which scores no rows."""
         if found and found.package:
             return load_package(self.versions.sparkSession, found.package)
         inputs = self.forest_inputs

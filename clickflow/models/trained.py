@@ -74,7 +74,9 @@ class TrainedModel(Transformer):
         return self.classifier.transform(self.encoder.transform(dataset))
 
 
-def saved_trees(spark: SparkSession, folder: str) -> tuple[FeatureEncoder, dict[int, dict[int, Row]]]:
+def saved_trees(
+    spark: SparkSession, folder: str
+) -> tuple[FeatureEncoder, dict[int, dict[int, Row]]]:
     """The encoder of a saved forest, and its nodes as Spark saves them, by tree and node id."""
     kind = files.read_json(spark, f"{folder}/model.json")["classifier"]
     if _CLASSIFIER_TYPES[kind] is not RandomForestClassificationModel:

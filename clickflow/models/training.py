@@ -1,10 +1,10 @@
 """Preparing training rows once and fitting any number of models on them."""
 
+import math
 from collections.abc import Sequence
 from threading import Lock
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from clickflow.models.encoding import FEATURES, FeatureEncoder, vector_size
 from clickflow.models.learners import Learner
@@ -15,7 +15,10 @@ from clickflow.operators.sampling import with_row_ids
 from clickflow.operators.vocabulary import index_categories
 from clickflow.workspace import in_parallel, materialize
 
-# Training keeps a whole partition in memory, so larger ones are divided further.
+# Each task of a fit builds and ships its own statistics, so on a large cluster a small sample is
+# not spread over every core. A task also holds its whole partition, which bounds that from above.
+MIN_PARTITIONS = 8
+MIN_PARTITION_ROWS = 50_000
 MAX_PARTITION_ROWS = 2_000_000
 
 # Tells the classifiers that there are two classes, even if a sample happens to hold only one.
@@ -31,7 +34,7 @@ class TrainingData:
 
     A fit reads its input many times. Storing the rows keeps it from repeating the scans, lookups
     and sampling behind them, and lets it go on after losing an executor. Learners that encode
-    their inputs alike also share the encoded rows.
+    their inputs alike also share the encoded rows. ``partitions`` overrides `fitting_partitions`.
     """
 
     def __init__(
@@ -46,12 +49,12 @@ class TrainingData:
         self.spark = df.sparkSession
         self.numeric, self.label = tuple(numeric), label
         self.id_col = id_col or "_row_id"
+        chosen = df.select(*filter(None, [id_col]), label, *numeric, *categorical)
+        self._partitions = partitions or self.spark.sparkContext.defaultParallelism
         if id_col:
-            chosen = df.select(id_col, label, *numeric, *categorical)
-            self.rows = materialize(rebalance(chosen, partitions, id_col).sortWithinPartitions(id_col))
+            self.rows = materialize(self._spread(chosen, self._partitions))
         else:
-            chosen = df.select(label, *numeric, *categorical)
-            self.rows = with_row_ids(rebalance(chosen, partitions), self.id_col)
+            self.rows = with_row_ids(rebalance(chosen, self._partitions), self.id_col)
 
         counts, self.vocabulary = in_parallel(
             self.spark,
@@ -66,7 +69,7 @@ class TrainingData:
             raise NoTrainingRowsError("There are no rows to train on.")
         if len(self.class_sizes) > 2:
             raise ValueError(f"{label} must be 0 or 1 in every training row.")
-        self._partitions = partitions or self.spark.sparkContext.defaultParallelism
+        self._fit_partitions = partitions or fitting_partitions(self.n_rows, self._partitions)
         self._encoded: dict[tuple, DataFrame] = {}
         self._locks: dict[tuple, Lock] = {}
 
@@ -84,17 +87,26 @@ class TrainingData:
         encoder, encoded = self.encode(learner)
         return TrainedModel(encoder, learner.fit(encoded, self.label))
 
+    def _spread(self, rows: DataFrame, partitions: int) -> DataFrame:
+        # Trees draw their rows by position in the partition, so the order is fixed too.
+        return rebalance(rows, partitions, self.id_col).sortWithinPartitions(self.id_col)
+
     def _vectors(self, encoder: FeatureEncoder) -> DataFrame:
         rows = self.rows
-        waves = -(-self.n_rows // (self._partitions * MAX_PARTITION_ROWS))
-        if waves > 1:
-            rows = rebalance(rows, waves * self._partitions, self.id_col)
-            rows = rows.sortWithinPartitions(self.id_col)
-        encoded = encoder.transform(rows).withMetadata(self.label, _BINARY_LABEL)
+        if self._fit_partitions != self._partitions:
+            rows = self._spread(rows, self._fit_partitions)
+        encoded = encoder.transform(rows).select(self.id_col, self.label, FEATURES)
         if encoder.linear:
             # The names of thousands of indicators would be sent along with every task.
-            encoded = encoded.withMetadata(FEATURES, {"ml_attr": {"num_attrs": vector_size(encoded)}})
-        return encoded.select(self.id_col, self.label, F.col(FEATURES))
+            size_only = {"ml_attr": {"num_attrs": vector_size(encoded)}}
+            encoded = encoded.withMetadata(FEATURES, size_only)
+        return encoded.withMetadata(self.label, _BINARY_LABEL)
+
+
+def fitting_partitions(n_rows: int, cores: int) -> int:
+    """How many partitions to fit on: one per core, fewer for few rows, whole waves for many."""
+    waves = math.ceil(n_rows / (cores * MAX_PARTITION_ROWS))
+    return min(waves * cores, max(MIN_PARTITIONS, n_rows // MIN_PARTITION_ROWS))
 
 
 def fit_pipeline(

@@ -96,8 +96,8 @@ def cross_validate(
         .groupBy("trial")
         .agg(F.struct(*[F.avg(name).alias(name) for name in METRIC_SIGNS]))
     )
-    measured = dict(means.collect())
-    trials = tuple(Trial(number, learner, measured[number].asDict()) for number, learner in numbered)
+    measured = {number: metrics.asDict() for number, metrics in means.collect()}
+    trials = tuple(Trial(number, learner, measured[number]) for number, learner in numbered)
     best = best_trial(trials, metric)
     return Search(trials, best, data.fit(best.learner))
 

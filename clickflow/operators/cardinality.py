@@ -50,7 +50,9 @@ def cardinality_profile(df: DataFrame, cols: Sequence[str], exact: bool = True)
     return _counted(df, cols) if exact else _estimated(df, cols)
 
 
-def screen_categories(df: DataFrame, cols: Sequence[str], max_distinct: int) -> dict[str, Screening]:
+def screen_categories(
+    df: DataFrame, cols: Sequence[str], max_distinct: int
+) -> dict[str, Screening]:
     """Each column's null ratio, and whether it has more than ``max_distinct`` values, exactly.
 
     The columns that are dearest to count are those far beyond the limit. A first pass proves them

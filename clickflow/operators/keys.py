@@ -72,5 +72,7 @@ def upsert_actions(stored: DataFrame, changes: DataFrame, keys: Sequence[str]) -
     """What `upsert` does to each key: ``action`` is ``inserted``, ``updated`` or ``kept``."""
     old = stored.select(*keys, F.lit(True).alias("_old"))
     new = changes.select(*keys, F.lit(True).alias("_new"))
-    action = F.when(F.isnull("_old"), "inserted").when(F.isnull("_new"), "kept").otherwise("updated")
+    action = (
+        F.when(F.isnull("_old"), "inserted").when(F.isnull("_new"), "kept").otherwise("updated")
+    )
     return old.join(new, list(keys), "full").select(*keys, action.alias("action"))

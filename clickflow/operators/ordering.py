@@ -54,7 +54,8 @@ def running_totals(
         *[F.sum(name).over(group).alias(f"{name}_total") for name in sums],
     )
 
-    so_far = Window.partitionBy(SLICE, *by).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    in_slice = Window.partitionBy(SLICE, *by).orderBy(*order)
+    so_far = in_slice.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     within = task_per_slice(sliced).select(
         "*", place, *[F.sum(value).over(so_far).alias(name) for name, value in sums.items()]
     )

@@ -20,10 +20,14 @@ from pyspark.sql import functions as F
 
 from clickflow import settings
 from clickflow.functions.numeric import signed_log
+from clickflow.workspace import materialize
 
 # Bands per factor e of the position. 64-bit positions span at most 45,000 bands per group.
 BAND_RESOLUTION = 512
 
+# Below this share of the rows, storing the candidates costs less than reading the table once more.
+SMALL_SHARE = 0.25
+
 
 @dataclass(frozen=True, order=True)
 class _Band:
@@ -62,11 +66,15 @@ def first_rows(
     cuts = _narrow(df, group, position, cuts)
 
     below = [(group == key) & (position < cut.band.low) for key, cut in cuts.items()]
+    certain = reduce(or_, below, ~group.isin(*cuts))
+    undecided = _in_cut_band(group, position, cuts)
+    if sum(min(wanted[key], sizes[key]) for key in sizes) < SMALL_SHARE * sum(sizes.values()):
+        df = materialize(df.where(certain | undecided))
+
     rank = F.row_number().over(Window.partitionBy(group).orderBy(position, *ties))
-    ranked = df.where(_in_cut_band(group, position, cuts)).withColumn("_rank", rank)
     still_wanted = _by_group(group, {key: cut.wanted for key, cut in cuts.items()})
-    edge = ranked.where(F.col("_rank") <= still_wanted).drop("_rank")
-    return df.where(reduce(or_, below, ~group.isin(*cuts))).union(edge)
+    edge = df.where(undecided).withColumn("_rank", rank).where(F.col("_rank") <= still_wanted)
+    return df.where(certain).union(edge.drop("_rank"))
 
 
 def _count_bands(

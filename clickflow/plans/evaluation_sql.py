@@ -2,7 +2,8 @@
 
 IS_VALID = "label IN (0, 1) AND prediction IN (0, 1) AND probability BETWEEN 0 AND 1"
 VALID_SCORES = f"(SELECT * FROM run_scores WHERE {IS_VALID})"
-LOG_LOSS = "avg(-ln(least(greatest(if(label = 1, probability, 1 - probability), 1e-15), 1 - 1e-15)))"
+LOG_LOSS = """
+    avg(-ln(least(greatest(if(label = 1, probability, 1 - probability), 1e-15), 1 - 1e-15)))"""
 
 
 def auc_by_ranks(scores: str, group: str, score: str = "probability") -> str:
@@ -58,8 +59,8 @@ RUN_LOSSES = f"""
 
 LOG_LOSS_RANKING = f"""
     SELECT run_id, experiment, n_rows, log_loss,
-           (row_number() OVER (PARTITION BY experiment ORDER BY round(log_loss, 9), run_id))::INTEGER
-               AS loss_rank
+           (row_number() OVER (
+               PARTITION BY experiment ORDER BY round(log_loss, 9), run_id))::INTEGER AS loss_rank
     FROM training_runs JOIN ({RUN_LOSSES}) USING (run_id)"""
 
 EVALUATION_REPORT = f"""

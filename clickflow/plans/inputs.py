@@ -9,7 +9,7 @@ from clickflow.features.lookups import FeatureLookup
 from clickflow.jobs.feature_store import build_feature_store, unpublished_lookups
 from clickflow.jobs.prepare import usable_rows
 from clickflow.jobs.score import forest_inputs
-from clickflow.models.registry import Registry, RegistryStore
+from clickflow.models.registry import TABLE_SCHEMAS, Registry, RegistryStore
 from clickflow.operators.rows import stack
 from clickflow.operators.vocabulary import Vocabulary, index_categories
 from clickflow.sources.catalog import scratch_database
@@ -80,12 +80,13 @@ class Inputs:
     @cached_property
     def registry(self) -> Registry:
         """The folder's model registry, for reading."""
-        names = ("model_versions", "stage_requests", "model_nodes")
-        parts = [*(partial(self.table, name) for name in names), lambda: forest_inputs(self.lookups)]
-        return Registry(*in_parallel(self.spark, parts))
+        reads = [partial(self.table, name) for name in TABLE_SCHEMAS]
+        *tables, lookups = in_parallel(self.spark, [*reads, lambda: self.lookups])
+        return Registry(*tables, forest_inputs(lookups))
 
     def copy_registry(self, *more: str) -> RegistryStore:
         """A copy of the versions, their requests and ``more`` tables, which the run may change."""
         store = RegistryStore(self.spark, self.database)
-        store.add(**{name: self.table(name) for name in ("model_versions", "stage_requests", *more)})
+        names = ("model_versions", "stage_requests", *more)
+        store.add(**{name: self.table(name) for name in names})
         return store

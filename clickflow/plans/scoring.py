@@ -16,7 +16,9 @@ def predict_stored_forest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Votes, probability and class of every usable test row, from the newest click model."""
     inputs = Inputs(spark, data_dir)
     nodes = inputs.registry.nodes_of(inputs.registry.find(score.MODEL_NAME))
-    voted = forest_votes(inputs.usable_test, nodes, layout.NUMERIC_INPUTS, layout.CATEGORICAL_INPUTS)
+    voted = forest_votes(
+        inputs.usable_test, nodes, layout.NUMERIC_INPUTS, layout.CATEGORICAL_INPUTS
+    )
     return voted.select(layout.ROW_ID, "n_trees", "votes", "probability", "prediction")
 
 

@@ -42,7 +42,7 @@ _DELIVERED_ROWS = f"""
 
 
 def forest_scores(rows: str, versions: str) -> str:
-    """Each of ``rows`` under each of ``versions``, by walking down every tree one node at a time."""
+    """Each of ``rows`` under each of ``versions``, by walking down the trees node by node."""
     return f"""
         WITH RECURSIVE inputs AS MATERIALIZED ({rows}), chosen AS MATERIALIZED ({versions}),
         walk(row_id, version_id, tree_no, node_no) AS (
@@ -54,7 +54,8 @@ def forest_scores(rows: str, versions: str) -> str:
                 {each(NUMERIC_INPUTS, "WHEN '#' THEN # <= threshold", " ")}
                 {each(CATEGORICAL_INPUTS, "WHEN '#' THEN contains(left_values, #::VARCHAR)", " ")}
                 END, 0, 1)
-            FROM walk JOIN model_nodes USING (version_id, tree_no, node_no) JOIN inputs USING (row_id)
+            FROM walk JOIN model_nodes USING (version_id, tree_no, node_no)
+            JOIN inputs USING (row_id)
             WHERE feature IS NOT NULL),
         leaves AS (
             SELECT row_id, version_id, count(*)::INTEGER AS n_trees,
@@ -88,7 +89,8 @@ RESCORED_PREDICTIONS = f"""
 BEST_VERSION_PROMOTIONS = f"""
     WITH ranked AS (
         SELECT *, log_loss IS NOT NULL AND row_number() OVER (
-            PARTITION BY model_name ORDER BY round(log_loss, 9) NULLS LAST, version DESC) = 1 AS wins
+            PARTITION BY model_name ORDER BY round(log_loss, 9) NULLS LAST, version DESC
+        ) = 1 AS wins
         FROM ({MODEL_STAGES})
         JOIN (SELECT version_id, run_id FROM model_versions) USING (version_id)
         LEFT JOIN ({RUN_LOSSES}) USING (run_id))
@@ -113,4 +115,5 @@ VERSION_METRICS = f"""
     SELECT model_name, version, coalesce(n_rows, 0) AS n_rows, accuracy, auc, log_loss
     FROM model_versions
     LEFT JOIN means USING (version_id)
-    LEFT JOIN ({auc_by_ranks("scores", "version_id", "round(probability, 9)")}) USING (version_id)"""
+    LEFT JOIN ({auc_by_ranks("scores", "version_id", "round(probability, 9)")})
+        USING (version_id)"""

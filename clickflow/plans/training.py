@@ -9,7 +9,6 @@ from clickflow.jobs.score import MODEL_NAME, forest_inputs, score_log
 from clickflow.jobs.timings import time_training
 from clickflow.models.forests.export import forest_nodes
 from clickflow.models.learners import BoostedTrees, Forest, Logistic
-from clickflow.models.package import ModelPackage
 from clickflow.models.scoring import predict, score_batch, score_version
 from clickflow.models.training import NoTrainingRowsError
 from clickflow.plans.inputs import Inputs
@@ -104,12 +103,11 @@ def packaged_model_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = train.save_model(model, data, inputs.lookups, inputs.database)
 
     rows = prepare.pruned(inputs.test).drop(layout.LABEL)
-    before = score_batch(ModelPackage(model, inputs.lookups), rows)
-    before = before.select(layout.ROW_ID, F.col("probability").alias("probability_before"))
-    after = score_batch(folder, rows, result_type="string")
-    return after.join(before, layout.ROW_ID).select(
-        layout.ROW_ID, layout.FIRST_SUM, "probability_before", "probability", "prediction"
-    )
+    reloaded = score_batch(folder, rows, result_type="string")
+    reloaded = reloaded.withColumn("reloaded", F.struct("probability", "prediction"))
+    both = predict(model, reloaded.drop("probability", "prediction"))
+    before = F.col("probability").alias("probability_before")
+    return both.select(layout.ROW_ID, layout.FIRST_SUM, before, "reloaded.*")
 
 
 def exported_forest_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -121,9 +119,9 @@ def exported_forest_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     store = inputs.copy_registry()
     version = store.register(MODEL_NAME, forest_nodes(spark, folder))
 
-    rows = predict(model, inputs.usable_test).withColumnRenamed("probability", "probability_trained")
-    registry = store.read(forest_inputs(lookups=[]))
-    scored = score_version(registry, version, rows.drop("rawPrediction", "prediction"))
+    rows = predict(model, inputs.usable_test).drop("rawPrediction", "prediction")
+    rows = rows.withColumnRenamed("probability", "probability_trained")
+    scored = score_version(store.read(forest_inputs(lookups=[])), version, rows)
     return scored.select(*ROW, "version", "probability_trained", "probability", "prediction")
 
 

@@ -7,6 +7,10 @@ from pyspark.sql import SparkSession
 DEFAULTS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
+    # Spark removes a checkpoint's files once nothing uses them any more.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # One workflow compiles far more stages than the default of 100, many of them repeatedly.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site makes every column expression ten times dearer to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -8,6 +8,7 @@ Each finished edition also holds the table's definition. A session whose catalog
 uses it to find the tables that earlier sessions wrote. One job at a time should write to a table.
 """
 
+import time
 from collections.abc import Mapping
 from dataclasses import asdict, dataclass
 from functools import partial
@@ -78,6 +79,12 @@ def table_properties(spark: SparkSession, name: str) -> dict[str, str]:
     return dict(spark.sql("SHOW TBLPROPERTIES IDENTIFIER(:name)", {"name": name}).collect())
 
 
+def superseded_editions(spark: SparkSession, name: str) -> list[str]:
+    """The folders of a table's earlier editions, which may be removed once nobody reads them."""
+    folder, _, current = _current_edition(spark, name).rpartition("/")
+    return [f"{folder}/{edition}" for edition in _editions(spark, folder) if edition < current]
+
+
 def require_absent(spark: SparkSession, *names: str) -> None:
     """Raise `TableExistsError` if any of the tables exists."""
     present = [name for name in names if spark.catalog.tableExists(name)]
@@ -96,7 +103,7 @@ def ensure_table(
     if not spark.catalog.tableExists(name):
         columns = schema if isinstance(schema, str) else _columns(schema)
         definition = _Definition(columns, "parquet", comment, dict(properties or {}))
-        folder = _next_edition(spark, name)
+        folder = _first_edition(spark, name)
         files.write_json(spark, f"{folder}/{DEFINITION_FILE}", asdict(definition))
         _create(spark, name, folder, definition)
 
@@ -120,7 +127,9 @@ def save_table(
     spark = df.sparkSession
     if not spark.catalog.tableExists(name):
         definition = _Definition(_columns(df.schema), format, comment, dict(properties or {}))
-        _create(spark, name, _write_edition(df, name, definition), definition)
+        folder = _first_edition(spark, name)
+        _write_edition(df, folder, definition)
+        _create(spark, name, folder, definition)
     elif mode == "error":
         raise TableExistsError(f"Already in the catalog: {name}.")
     elif mode == "append":
@@ -170,25 +179,30 @@ def _editions(spark: SparkSession, table_folder: str) -> list[str]:
     return [name for name in files.subfolders(spark, table_folder) if name.startswith("edition_")]
 
 
-def _next_edition(spark: SparkSession, name: str) -> str:
+def _edition_after(table_folder: str, previous: str | None) -> str:
+    """A new folder whose name sorts after that of ``previous`` and of any failed attempt since."""
+    number = int(previous.split("_")[1]) + 1 if previous else 1
+    return f"{table_folder}/" + unique_name(f"edition_{number:09d}_{time.time_ns()}")
+
+
+def _first_edition(spark: SparkSession, name: str) -> str:
     folder = _table_folder(spark, name)
-    last = max((int(edition.split("_")[1]) for edition in _editions(spark, folder)), default=0)
-    return f"{folder}/{unique_name(f'edition_{last + 1:09d}')}"
+    return _edition_after(folder, max(_editions(spark, folder), default=None))
+
+
+def _current_edition(spark: SparkSession, name: str) -> str:
+    described = spark.sql("DESCRIBE TABLE EXTENDED IDENTIFIER(:name)", {"name": name}).collect()
+    return {item: value for item, value, _ in described}["Location"]
 
 
-def _last_finished(spark: SparkSession, table_folder: str) -> tuple[str, _Definition] | None:
-    for edition in reversed(_editions(spark, table_folder)):
-        folder = f"{table_folder}/{edition}"
-        if files.exists(spark, f"{folder}/{DEFINITION_FILE}"):
-            return folder, _Definition(**files.read_json(spark, f"{folder}/{DEFINITION_FILE}"))
-    return None
+def _read_definition(spark: SparkSession, folder: str) -> _Definition | None:
+    path = f"{folder}/{DEFINITION_FILE}"
+    return _Definition(**files.read_json(spark, path)) if files.exists(spark, path) else None
 
 
-def _write_edition(df: DataFrame, name: str, definition: _Definition) -> str:
-    folder = _next_edition(df.sparkSession, name)
+def _write_edition(df: DataFrame, folder: str, definition: _Definition) -> None:
     df.write.format(definition.format).save(folder)
     files.write_json(df.sparkSession, f"{folder}/{DEFINITION_FILE}", asdict(definition))
-    return folder
 
 
 def _create(spark: SparkSession, name: str, folder: str, definition: _Definition) -> None:
@@ -208,10 +222,13 @@ def _create(spark: SparkSession, name: str, folder: str, definition: _Definition
 
 def _replace(df: DataFrame, name: str) -> None:
     spark = df.sparkSession
-    current = _last_finished(spark, _table_folder(spark, name))
-    if current is None:
+    current = _current_edition(spark, name)
+    definition = _read_definition(spark, current)
+    if definition is None:
         raise ValueError(f"{name} was not written by save_table, so it cannot be replaced by it.")
-    folder = _write_edition(df, name, current[1])
+    table_folder, _, edition = current.rpartition("/")
+    folder = _edition_after(table_folder, edition)
+    _write_edition(df, folder, definition)
     spark.sql("ALTER TABLE IDENTIFIER(:name) SET LOCATION :to", {"name": name, "to": folder})
     spark.catalog.refreshTable(name)
 
@@ -219,5 +236,8 @@ def _replace(df: DataFrame, name: str) -> None:
 def _adopt_finished_tables(spark: SparkSession, database: str) -> None:
     root = database_folder(spark, database)
     for table in files.subfolders(spark, root):
-        if finished := _last_finished(spark, f"{root}/{table}"):
-            _create(spark, f"{database}.{table}", *finished)
+        for edition in reversed(_editions(spark, f"{root}/{table}")):
+            folder = f"{root}/{table}/{edition}"
+            if definition := _read_definition(spark, folder):
+                _create(spark, f"{database}.{table}", folder, definition)
+                break

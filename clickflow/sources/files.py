@@ -32,12 +32,6 @@ def subfolders(spark: SparkSession, path: str) -> list[str]:
     return sorted(entry.getPath().getName() for entry in entries if entry.isDirectory())
 
 
-def matching(spark: SparkSession, pattern: str) -> list[str]:
-    """The paths that match a glob pattern."""
-    file_system, location = _resolve(spark, pattern)
-    return [entry.getPath().toString() for entry in file_system.globStatus(location) or ()]
-
-
 def move(spark: SparkSession, source: str, target: str) -> None:
     """Give a file its final name, creating the target's folder if needed."""
     file_system, origin = _resolve(spark, source)

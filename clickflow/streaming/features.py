@@ -8,8 +8,9 @@ from pyspark.sql.streaming import StreamingQuery
 from clickflow import layout
 from clickflow.features.tables import ensure_feature_table, merge_feature_table
 from clickflow.jobs.feature_store import FEATURES, TAGS, first_occurrences
+from clickflow.sources.catalog import read_table
 from clickflow.streaming.sinks import update_table
-from clickflow.workspace import in_parallel
+from clickflow.workspace import in_parallel, materialize
 
 FIRST_ROW_ID = "first_row_id"
 
@@ -35,16 +36,15 @@ def maintain_features(
         table = each.table_in(database)
         schema = firsts(rows).select(columns[table]).schema
         ensure_feature_table(spark, table, schema, [key], each.description, TAGS)
+        if FIRST_ROW_ID not in read_table(spark, table).columns:
+            raise ValueError(f"{table} was published in one go and cannot be kept up by a stream.")
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        features = firsts(batch).persist()
-        try:
-            merges = [
-                partial(merge_feature_table, features.select(names), table, FIRST_ROW_ID)
-                for table, names in columns.items()
-            ]
-            in_parallel(batch.sparkSession, merges)
-        finally:
-            features.unpersist()
+        features = materialize(firsts(batch))
+        merges = [
+            partial(merge_feature_table, features.select(names), table, FIRST_ROW_ID)
+            for table, names in columns.items()
+        ]
+        in_parallel(batch.sparkSession, merges)
 
     return update_table(rows, FEATURES[0].table_in(database), merge, every=every)

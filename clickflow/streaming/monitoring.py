@@ -7,15 +7,10 @@ from pyspark.sql.streaming import StreamingQuery
 from clickflow import layout
 from clickflow.functions.numeric import row_log_loss
 from clickflow.jobs.evaluate import valid_scores
-from clickflow.operators.keys import upsert
 from clickflow.operators.profile import null_profile
 from clickflow.operators.vocabulary import ENTRY, Vocabulary
-from clickflow.sources.catalog import ensure_table, read_table, save_table
-from clickflow.streaming.sinks import update_table
-
-UNSEEN_SCHEMA = (
-    "column_name string, value string, n_rows bigint, first_row_id bigint, last_batch bigint"
-)
+from clickflow.sources.catalog import ensure_table, save_table
+from clickflow.streaming.sinks import accumulate_table, update_table
 
 
 def track_null_profile(rows: DataFrame, table: str, every: str | None = None) -> StreamingQuery:
@@ -38,52 +33,37 @@ def track_null_profile(rows: DataFrame, table: str, every: str | None = None) ->
 def track_daily_metrics(scores: DataFrame, table: str, every: str | None = None) -> StreamingQuery:
     """Keep accuracy and log loss per run and day of ``scored_at``, from logged predictions.
 
-    There is no watermark, since a late row still belongs to its day; the state is one small row
-    per run and day. Each batch puts the new totals of the days it touched into the table.
+    There is no watermark, since a row belongs to its own day however late it comes. Beside the two
+    means the table holds the sums behind them, ``n_right`` and ``total_loss``.
     """
-    label = F.col("label")
-    daily = (
-        valid_scores(scores)
-        .where(F.isnotnull("scored_at"))
-        .groupBy("run_id", F.to_date("scored_at").alias("day"))
-        .agg(
-            F.count("*").alias("n_rows"),
-            F.count_if(label == layout.CLICK).alias("n_clicks"),
-            F.avg((F.col("prediction") == label).cast("int")).alias("accuracy"),
-            F.avg(row_log_loss(label, F.col("probability"))).alias("log_loss"),
-        )
+    keys, label = ["run_id", "day"], F.col("label")
+    totals = [
+        *[F.sum(name).alias(name) for name in ("n_rows", "n_clicks", "n_right", "total_loss")],
+        (F.sum("n_right") / F.sum("n_rows")).alias("accuracy"),
+        (F.sum("total_loss") / F.sum("n_rows")).alias("log_loss"),
+    ]
+    dated = valid_scores(scores).where(F.isnotnull("scored_at"))
+    terms = dated.select(
+        "run_id",
+        F.to_date("scored_at").alias("day"),
+        F.lit(1).alias("n_rows"),
+        (label == layout.CLICK).cast("int").alias("n_clicks"),
+        (label == F.col("prediction")).cast("int").alias("n_right"),
+        row_log_loss(label, F.col("probability")).alias("total_loss"),
+    )
+    return accumulate_table(
+        terms, table, lambda batch: batch.groupBy(*keys).agg(*totals), keys, totals, every
     )
-    ensure_table(scores.sparkSession, table, daily.schema)
-
-    def merge(changed: DataFrame, batch_id: int) -> None:
-        stored = read_table(changed.sparkSession, table)
-        save_table(upsert(stored, changed, ["run_id", "day"]), table, mode="replace")
-
-    return update_table(daily, table, merge, "update", every)
 
 
 def track_unseen_categories(
     impressions: DataFrame, vocabulary: Vocabulary, table: str, every: str | None = None
 ) -> StreamingQuery:
-    """Collect the values that the training vocabulary lacks, with their counts and first rows.
-
-    There may be any number of them, so the table itself is the state. Each of its rows notes the
-    last batch that added to it, and takes nothing from that batch a second time.
-    """
-    ensure_table(impressions.sparkSession, table, UNSEEN_SCHEMA)
+    """Collect the values that the training vocabulary lacks, with their counts and first rows."""
 
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        unseen = vocabulary.unseen_values(batch, layout.ROW_ID).where(F.isnotnull("value"))
-        arrived = unseen.toDF(*ENTRY, "n_arrived", "first_arrived")
-        is_new = F.isnotnull("n_arrived") & ~F.col("last_batch").eqNullSafe(batch_id)
-        added = F.when(is_new, F.col("n_arrived")).otherwise(0)
-        merged = read_table(batch.sparkSession, table).join(arrived, ENTRY, "full").select(
-            *ENTRY,
-            (F.zeroifnull("n_rows") + added).alias("n_rows"),
-            F.least("first_row_id", "first_arrived").alias("first_row_id"),
-            F.when(is_new, batch_id).otherwise(F.col("last_batch")).alias("last_batch"),
-        )
-        save_table(merged, table, mode="replace")
+    def unseen(batch: DataFrame) -> DataFrame:
+        return vocabulary.unseen_values(batch, layout.ROW_ID).where(F.isnotnull("value"))
 
+    totals = [F.sum("n_rows").alias("n_rows"), F.min("first_row_id").alias("first_row_id")]
     needed = impressions.select(layout.ROW_ID, *vocabulary.columns)
-    return update_table(needed, table, merge, every=every)
+    return accumulate_table(needed, table, unseen, ENTRY, totals, every)

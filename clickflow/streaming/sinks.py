@@ -1,15 +1,24 @@
 """Reading folders as streams, and writing streams to catalog tables exactly once."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQuery
 
-from clickflow.sources.catalog import database_folder, database_of, ensure_table
+from clickflow.sources.catalog import (
+    database_folder,
+    database_of,
+    ensure_table,
+    read_table,
+    save_table,
+)
 
 # By default Spark skips a file that is dated a week before the newest one it has seen.
 ANY_FILE_AGE = "36500d"
 
+LAST_BATCH = "last_batch"
+
 
 def file_stream(spark: SparkSession, files_per_batch: int | None = None) -> DataStreamReader:
     """A reader that takes every new file, however late, at most ``files_per_batch`` at a time."""
@@ -38,6 +47,35 @@ def update_table(
     return _finish(writer.start(), every)
 
 
+def accumulate_table(
+    stream: DataFrame,
+    table: str,
+    summarize: Callable[[DataFrame], DataFrame],
+    keys: Sequence[str],
+    combine: Sequence[Column],
+    every: str | None = None,
+) -> StreamingQuery:
+    """Keep totals per key for all time, with the table itself as the state.
+
+    ``summarize`` reduces a batch to one row per key, and the aggregates in ``combine`` merge those
+    rows with the stored ones. The table notes in ``last_batch`` which batches it has taken in. As
+    it is replaced in one step, a batch that is given again is recognized and skipped.
+    """
+
+    def stamped(batch: DataFrame, batch_id: int) -> DataFrame:
+        return summarize(batch).withColumn(LAST_BATCH, F.lit(batch_id).cast("bigint"))
+
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        stored = read_table(batch.sparkSession, table)
+        if stored.where(F.col(LAST_BATCH) == batch_id).isEmpty():
+            both = stored.unionByName(stamped(batch, batch_id))
+            merged = both.groupBy(*keys).agg(*combine, F.max(LAST_BATCH).alias(LAST_BATCH))
+            save_table(merged, table, mode="replace")
+
+    ensure_table(stream.sparkSession, table, stamped(stream, 0).schema)
+    return update_table(stream, table, merge, every=every)
+
+
 def progress_folder(spark: SparkSession, table: str) -> str:
     """Where the stream that feeds a table saves its progress: beside the table's own files."""
     database = database_folder(spark, database_of(spark, table))

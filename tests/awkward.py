@@ -71,7 +71,9 @@ def _log(rng: random.Random, n_rows: int, more_tokens: list[str] | None = None)
             return None
         if name == layout.FEATURE_KEY and rng.random() < 1 / 3:
             return "hot"
-        return rng.choice(NUMBERS if name in layout.INTEGER_COLUMNS else TOKENS + (more_tokens or []))
+        return rng.choice(
+            NUMBERS if name in layout.INTEGER_COLUMNS else TOKENS + (more_tokens or [])
+        )
 
     ids = [-(2**63), 2**63 - 1, 0, *rng.sample(range(1, 10**15), n_rows - 3)]
     rng.shuffle(ids)
@@ -125,7 +127,9 @@ def _nodes(rng: random.Random, versions: int) -> list[tuple]:
         feature = rng.choice(layout.NUMERIC_INPUTS + layout.CATEGORICAL_INPUTS)
         threshold = rng.choice([2.0, 9.5, -1.0, 1e10, float("inf")])
         values = rng.sample([*TOKENS, None], rng.choice([0, 3, 12]))
-        return [(node_no, feature, threshold, values, share), *tree(2 * node_no), *tree(2 * node_no + 1)]
+        return [
+            (node_no, feature, threshold, values, share), *tree(2 * node_no), *tree(2 * node_no + 1)
+        ]
 
     nodes = [(v, t, *node) for v in range(versions + 1) for t in range(3) for node in tree(1)]
     return [(node_id, *node) for node_id, node in enumerate(nodes)]
@@ -133,8 +137,9 @@ def _nodes(rng: random.Random, versions: int) -> list[tuple]:
 
 def _requests(rng: random.Random) -> list[tuple]:
     stages = ["Production", "Production", "Staging", "Archived", "None"]
+    versions = [*range(7), 99]
     rows = [
-        (number, rng.choice([*range(7), 99]), rng.choice(stages), START + timedelta(rng.randrange(4)))
+        (number, rng.choice(versions), rng.choice(stages), START + timedelta(rng.randrange(4)))
         for number in range(20)
     ]
     rows.append((-1, 1, "Production", START + timedelta(days=5)))

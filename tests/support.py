@@ -106,7 +106,9 @@ def large_scale_plans(spark: SparkSession) -> AbstractContextManager[None]:
 
 
 def _sort_key(row: tuple) -> tuple:
-    return tuple((0,) if v is None else (1, round(v, 9) if isinstance(v, float) else v) for v in row)
+    return tuple(
+        (0,) if v is None else (1, round(v, 9) if isinstance(v, float) else v) for v in row
+    )
 
 
 def _same(got: object, wanted: object) -> bool:

@@ -13,6 +13,7 @@ from clickflow.sources.catalog import (
     publish_tables,
     read_table,
     save_table,
+    superseded_editions,
     table_properties,
 )
 from clickflow.workspace import in_parallel, shared_folder, unique_name
@@ -44,6 +45,8 @@ def test_save_modes(spark, database):
     save_table(earlier.select((F.col("id") + 10).alias("id")), name, mode="replace")
     assert rows_of(read_table(spark, name)) == [(10,), (11,)]
     assert rows_of(earlier) == [(0,), (1,)]
+    (superseded,) = superseded_editions(spark, name)
+    assert rows_of(spark.read.parquet(superseded)) == [(0,), (1,)]
     with pytest.raises(ValueError, match="columns"):
         save_table(spark.range(1).toDF("other"), name, mode="replace")
     with pytest.raises(ValueError, match="mode"):
@@ -79,7 +82,8 @@ def test_publishing_creates_the_database_and_writes_nothing_if_a_table_exists(sp
     name, location = unique_name("published"), str(tmp_path / "a folder")
     stored = publish_tables({"a": spark.range(2)}, name, "spark_catalog", location)
     assert rows_of(stored["a"]) == [(0,), (1,)]
-    assert (tmp_path / "a folder" / "a").is_dir()
+    save_table(spark.range(1), f"{name}.a", mode="replace")
+    assert len(list((tmp_path / "a folder" / "a").iterdir())) == 2
     with pytest.raises(TableExistsError):
         publish_tables({"b": spark.range(1), "a": spark.range(1)}, name)
     assert not spark.catalog.tableExists(f"{name}.b")

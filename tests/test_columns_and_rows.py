@@ -21,10 +21,14 @@ NAN = float("nan")
 
 @pytest.mark.parametrize("ansi", [True, False])
 def test_only_whole_numbers_in_range_are_cast(spark, ansi):
-    converts = {"7": 7, " 7 ": 7, "-1": -1, "+12": 12, "007": 7, "\t-0\n": 0, "-2147483648": -(2**31)}
+    converts = {
+        "7": 7, " 7 ": 7, "-1": -1, "+12": 12, "007": 7, "\t-0\n": 0, "-2147483648": -(2**31)
+    }
     lost = ["1.5", "3.0", "1e3", "0x10", "1_000", "abc", "", "-", "2147483648", "１２", None]
     expected = converts | dict.fromkeys(lost)
-    raw = small_frame(spark, [("x", text, text) for text in expected], "id string, a string, b string")
+    raw = small_frame(
+        spark, [("x", text, text) for text in expected], "id string, a string, b string"
+    )
     with session_settings(spark, {"spark.sql.ansi.enabled": ansi}):
         typed = cast_leading(raw, 1, skip=["id"])
         assert typed.dtypes == [("id", "string"), ("a", "int"), ("b", "string")]
@@ -67,7 +71,9 @@ def test_estimates_are_within_five_percent_and_count_the_empty_string(spark):
     df = spark.range(0, 300_000, 1, 6).selectExpr(
         "STRING(id) AS many", "INT(id % 9000) AS some", "'' AS empty", "STRING(NULL) AS none"
     )
-    found = {name: rest for name, *rest in cardinality_profile(df, df.columns, exact=False).collect()}
+    found = {
+        name: rest for name, *rest in cardinality_profile(df, df.columns, exact=False).collect()
+    }
     assert found == {
         "many": [300_000, pytest.approx(300_000, rel=0.05)],
         "some": [300_000, pytest.approx(9000, rel=0.05)],
@@ -96,6 +102,10 @@ def test_filtering_stacking_and_counting(spark):
 def test_firsts_come_from_one_row_and_keep_its_nulls(spark, partitions):
     rows = [("a", 2, 5, 5), ("a", 1, None, 7), ("b", 4, 1, 1), ("b", 3, 2**31 - 1, 1)]
     df = small_frame(spark, rows, "key string, at int, x int, y int").repartition(partitions)
-    assert rows_of(first_per_key(df, ["key"], ["x", "y"], ["at"])) == [("a", None, 7), ("b", 2**31 - 1, 1)]
-    assert rows_of(sum_of_firsts(df, ["key"], ["x", "y"], "s", ["at"])) == [("a", None), ("b", 2**31)]
+    assert rows_of(first_per_key(df, ["key"], ["x", "y"], ["at"])) == [
+        ("a", None, 7), ("b", 2**31 - 1, 1)
+    ]
+    assert rows_of(sum_of_firsts(df, ["key"], ["x", "y"], "s", ["at"])) == [
+        ("a", None), ("b", 2**31)
+    ]
     assert set(rows_of(first_per_key(df, ["key"], ["at", "x", "y"]))) <= set(rows)

@@ -25,7 +25,10 @@ KEYS = st.sampled_from(["a", "A", "", " ", "é"])
 
 @pytest.mark.parametrize(
     "rows, violation",
-    [([("a", 1), ("a", 1)], ("repeated_key", "a", 2)), ([(None, 1), ("", 2)], ("null_key", None, 1))],
+    [
+        ([("a", 1), ("a", 1)], ("repeated_key", "a", 2)),
+        ([(None, 1), ("", 2)], ("null_key", None, 1)),
+    ],
 )
 def test_bad_keys_are_listed_and_nothing_is_written(spark, database, rows, violation):
     with pytest.raises(InvalidKeysError) as refusal:
@@ -45,12 +48,16 @@ def test_merging_replaces_and_inserts_and_keeps_the_description(spark, database)
     with pytest.raises(InvalidKeysError):
         merge_feature_table(small_frame(spark, [("d", 1), ("d", 2)], KEYED), name)
     assert rows_of(read_table(spark, name)) == [("a", 1), ("b", None), ("c", 3)]
-    assert describe_feature_table(spark, name) == FeatureTable(name, ("key",), "About", {"usecase": "test"})
+    assert describe_feature_table(spark, name) == FeatureTable(
+        name, ("key",), "About", {"usecase": "test"}
+    )
 
 
 def test_a_composite_key_is_matched_under_the_inputs_own_names(spark, database):
     name = f"{database}.f"
-    table = small_frame(spark, [("a", 1, 10, 11), ("a", 2, 20, 21)], "k string, n int, x int, y int")
+    table = small_frame(
+        spark, [("a", 1, 10, 11), ("a", 2, 20, 21)], "k string, n int, x int, y int"
+    )
     create_feature_table(table, name, ["k", "n"])
     rows = small_frame(spark, [(2, "a"), (3, "a"), (None, "a")], "slot int, site string")
     looked_up = lookup_features(rows, name, ["site", "slot"], features=["y"])
@@ -77,7 +84,9 @@ def test_a_training_set_remembers_its_lookups_and_label(spark):
     assert rows_of(prepared.usable_rows()) == [(1, "a", 1)]
 
 
-@given(st.lists(st.none() | KEYS, max_size=40), st.dictionaries(KEYS, st.none() | st.integers(0, 9)))
+@given(
+    st.lists(st.none() | KEYS, max_size=40), st.dictionaries(KEYS, st.none() | st.integers(0, 9))
+)
 def test_the_shuffled_join_gives_each_row_its_keys_value(spark, keys, values):
     rows = small_frame(spark, enumerate(keys), "id int, key string")
     with large_scale_plans(spark):

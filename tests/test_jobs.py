@@ -47,7 +47,9 @@ def landing(tmp_path) -> Path:
 def test_a_stopped_load_completes_only_the_unfinished_tables(spark, landing, tmp_path, monkeypatch):
     arguments = (spark, str(landing), unique_name("load"), "spark_catalog", str(tmp_path / "db"))
     with monkeypatch.context() as patch:
-        patch.setattr(load, "typed_clicks", lambda raw: raw.select(F.raise_error("stopped").cast("int")))
+        patch.setattr(
+            load, "typed_clicks", lambda raw: raw.select(F.raise_error("stopped").cast("int"))
+        )
         with pytest.raises(Exception, match="stopped"):
             load.load_datasets(*arguments)
     finished = {
@@ -75,7 +77,9 @@ def test_a_stopped_load_completes_only_the_unfinished_tables(spark, landing, tmp
         (load.load_taxi_files, "taxi", "taxi_test"),
     ],
 )
-def test_a_first_load_changes_nothing_if_a_target_exists(spark, database, landing, loader, folder, table):
+def test_a_first_load_changes_nothing_if_a_target_exists(
+    spark, database, landing, loader, folder, table
+):
     save_table(spark.range(1), f"{database}.{table}")
     with pytest.raises(TableExistsError):
         loader(spark, str(landing / folder), database)
@@ -103,7 +107,9 @@ def test_the_workflow_resumes_after_each_stop_without_redoing_a_stage(
         with monkeypatch.context() as patch, pytest.raises(InterruptedError):
             patch.setattr(owner, step, stop)
             run()
-    for owner, finished in [(load, "save_table"), (feature_store, "materialize"), (workflow, "training_data")]:
+    for owner, finished in [
+        (load, "save_table"), (feature_store, "materialize"), (workflow, "training_data")
+    ]:
         monkeypatch.setattr(owner, finished, lambda *args: pytest.fail("A stage was redone."))
     for owner, step in [(RegistryStore, "promote"), (workflow, "score_log")]:
         with monkeypatch.context() as patch, pytest.raises(InterruptedError):
@@ -121,7 +127,8 @@ def test_the_workflow_resumes_after_each_stop_without_redoing_a_stage(
 
 def test_promoting_and_evaluating_again_change_nothing(spark, awkward_dir):
     inputs = Inputs(spark, awkward_dir)
-    store, scores, runs = inputs.copy_registry(), inputs.table("run_scores"), inputs.table("training_runs")
+    store = inputs.copy_registry()
+    scores, runs = inputs.table("run_scores"), inputs.table("training_runs")
     first = evaluate.promote_best_versions(store, scores).collect()
     n_requests = store.read().requests.count()
     again = evaluate.promote_best_versions(store, scores).collect()
@@ -131,7 +138,9 @@ def test_promoting_and_evaluating_again_change_nothing(spark, awkward_dir):
 
     table = f"{inputs.database}.run_metrics"
     report = rows_of(evaluate.record_evaluation(scores, runs, table))
-    assert_same_rows(rows_of(evaluate.record_evaluation(scores, runs.where("run_id < 3"), table)), report)
+    assert_same_rows(
+        rows_of(evaluate.record_evaluation(scores, runs.where("run_id < 3"), table)), report
+    )
 
 
 def test_rescoring_part_of_a_log_leaves_the_other_predictions(spark, awkward_dir):
@@ -146,21 +155,33 @@ def test_rescoring_part_of_a_log_leaves_the_other_predictions(spark, awkward_dir
         score.score_log(inputs.registry, inputs.test.drop("_c3"))
 
 
-def test_the_command_line_goes_from_files_to_scores(spark, landing, tmp_path, awkward_dir, capsys):
-    name = unique_name("cli")
+@pytest.fixture
+def command(spark, database, capsys):
+    """Runs a command on the test's database, and returns what it printed."""
 
     def run(*arguments: str) -> str:
-        cli.main(["--database", name, "--location", str(tmp_path / "db"), *arguments])
+        cli.main(["--database", database, *arguments])
         return capsys.readouterr().out
 
-    assert "ads_click_train_silver" in run("load", "--landing", str(landing))
-    assert "ads_features_numerical" in run("features")
-    assert "test_auc" in run("train", "--balanced", "--partitions", "2")
+    return run
+
+
+def test_the_command_line_goes_from_files_to_scores(spark, database, landing, command):
+    assert "ads_click_train_silver" in command("load", "--landing", str(landing))
+    assert "ads_features_numerical" in command("features")
+    assert "test_auc" in command("train", "--balanced", "--partitions", "2")
     with pytest.raises(SystemExit, match="No version"):
-        run("score")
-    assert "Production" in run("promote")
-    assert "click_model" in run("compare")
-    assert "inserted" in run("features", "--source", "ads_click_test", "--refresh")
-    run("score", "--output", "scores")
-    assert read_table(spark, f"{name}.scores").where("prediction IS NOT NULL").count() == 31
-    assert "n_invalid" in run("plan", "--name", "confusion_counts", "--data-dir", awkward_dir)
+        command("score")
+    assert "Production" in command("promote")
+    assert "click_model" in command("compare")
+    assert "inserted" in command("features", "--source", "ads_click_test", "--refresh")
+    command("score", "--output", "scores")
+    assert read_table(spark, f"{database}.scores").where("prediction IS NOT NULL").count() == 31
+
+
+def test_the_command_line_runs_plans_and_streams(spark, awkward_dir, tmp_path, command):
+    assert "n_invalid" in command("plan", "--name", "confusion_counts", "--data-dir", awkward_dir)
+    arrivals = str(tmp_path / "arrivals")
+    Inputs(spark, awkward_dir).train.write.parquet(arrivals)
+    assert "too_sparse" in command("follow", "--job", "null_profile", "--arrivals", arrivals)
+    assert "_c89" in command("follow", "--job", "features", "--arrivals", arrivals)

@@ -91,7 +91,9 @@ def test_categorical_slots_are_marked_and_a_null_number_is_refused(data, held_ou
         assemble_features(held_out, ["amount"], []).collect()
 
 
-@pytest.mark.parametrize("learner", [Forest(), BoostedTrees(), Logistic(), Forest(max_bins=16)], ids=repr)
+@pytest.mark.parametrize(
+    "learner", [Forest(), BoostedTrees(), Logistic(), Forest(max_bins=16)], ids=repr
+)
 def test_every_learner_finds_the_signal_and_scores_odd_rows(data, held_out, learner):
     scored = {row.id: row for row in predict(data.fit(learner), held_out).collect()}
     assert brute_force_auc([(row.y, row.probability) for row in scored.values()]) > 0.8
@@ -102,13 +104,16 @@ def test_every_learner_finds_the_signal_and_scores_odd_rows(data, held_out, lear
 
 
 def test_logistic_regression_reaches_the_minimum_that_newtons_method_finds(data, train, held_out):
-    train_rows, test_rows = train.collect(), held_out.where("amount IS NOT NULL").sort("id").collect()
+    train_rows = train.collect()
+    test_rows = held_out.where("amount IS NOT NULL").sort("id").collect()
     known = sorted({(name, str(row[name])) for row in train_rows for name in ROLES[1]})
 
     def design(rows):
         numbers = np.array([[row[name] for name in ROLES[0]] for row in rows], dtype=float)
         indicators = [[str(row[name]) == value for name, value in known] for row in rows]
-        return np.column_stack([np.ones(len(rows)), np.sign(numbers) * np.log1p(abs(numbers)), indicators])
+        return np.column_stack(
+            [np.ones(len(rows)), np.sign(numbers) * np.log1p(abs(numbers)), indicators]
+        )
 
     x, y = design(train_rows), np.array([row.y for row in train_rows])
     penalty = np.diag([0.0] + [0.01] * (x.shape[1] - 1))
@@ -125,7 +130,9 @@ def test_logistic_regression_reaches_the_minimum_that_newtons_method_finds(data,
 
 
 def test_a_forest_does_not_depend_on_how_rows_are_stored(train, held_out, forest):
-    shuffled = fit_pipeline(train.sort(F.desc("site")).repartition(3), *ROLES, Forest(), id_col="id")
+    shuffled = fit_pipeline(
+        train.sort(F.desc("site")).repartition(3), *ROLES, Forest(), id_col="id"
+    )
     assert probabilities(predict(shuffled, held_out)) == probabilities(predict(forest, held_out))
 
 
@@ -134,10 +141,12 @@ def test_a_model_fits_without_ids_or_categories_and_suits_sparks_evaluators(trai
     assert BinaryClassificationEvaluator(labelCol="y").evaluate(model.transform(train)) > 0.7
 
 
-def test_large_partitions_are_divided_before_fitting(train, monkeypatch):
-    monkeypatch.setattr(training, "MAX_PARTITION_ROWS", 300)
-    _, encoded = TrainingData(train, *ROLES, id_col="id", partitions=2).encode(Forest())
-    assert (encoded.rdd.getNumPartitions(), encoded.count()) == (6, 1500)
+def test_partitions_follow_the_sample_and_the_cluster(train, monkeypatch):
+    sizes = [(100_000, 8000), (154_000_000, 8000), (154_000_000, 48), (1000, 4)]
+    assert [training.fitting_partitions(*size) for size in sizes] == [8, 3080, 96, 4]
+    monkeypatch.setattr(training, "MIN_PARTITIONS", 1)
+    _, encoded = TrainingData(train, *ROLES, id_col="id").encode(Forest())
+    assert (encoded.rdd.getNumPartitions(), encoded.count()) == (1, 1500)
 
 
 def test_training_needs_rows_with_binary_labels_but_not_both_classes(train, held_out):
@@ -214,7 +223,9 @@ def test_a_package_fetches_current_features_from_its_folder_alone(
 
 def test_only_published_lookups_can_be_saved(tmp_path, data, forest):
     with pytest.raises(ValueError, match="published"):
-        save_package(ModelPackage(forest, [FeatureLookup(data.rows, "id")]), str(tmp_path), data.rows)
+        save_package(
+            ModelPackage(forest, [FeatureLookup(data.rows, "id")]), str(tmp_path), data.rows
+        )
 
 
 @pytest.mark.parametrize("learner", [Forest(), Forest(max_bins=8)], ids=["whole", "pooled"])

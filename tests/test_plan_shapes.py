@@ -30,5 +30,7 @@ def test_null_tests_reach_the_scan_and_pruned_columns_are_not_read(spark, awkwar
 
 
 def test_coverage_reads_only_the_key_and_the_feature_columns(spark, awkward_dir):
-    schemas = "".join(re.findall(r"ReadSchema: .*", plan_of(profiling.lookup_coverage(spark, awkward_dir))))
+    schemas = "".join(
+        re.findall(r"ReadSchema: .*", plan_of(profiling.lookup_coverage(spark, awkward_dir)))
+    )
     assert set(re.findall(r"_c\d+", schemas)) == {"_c8", "_c9", "_c17", "_c19"}

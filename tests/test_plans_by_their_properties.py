@@ -40,7 +40,8 @@ def assert_good_scores(rows) -> None:
 
 def test_estimated_cardinalities_are_close(spark, data_dir):
     exact = sql_rows(profiling_sql.CARDINALITY_PROFILE, data_dir)
-    assert rows_of(profiling.cardinality_profile_approx(spark, data_dir).drop("too_many_values")) == [
+    estimated = profiling.cardinality_profile_approx(spark, data_dir)
+    assert rows_of(estimated.drop("too_many_values")) == [
         (name, n_values, pytest.approx(n_distinct, rel=0.05, abs=2))
         for name, n_values, n_distinct in exact
     ]
@@ -104,11 +105,29 @@ def test_fitted_models_rank_every_usable_test_row_well(spark, sample_dir, plan):
         assert all(math.isclose(row.probability_trained, row.probability) for row in rows)
 
 
-def test_logistic_regression_gives_no_rows_without_training_rows(spark, empty_dir):
-    assert training.logistic_fit_predict(spark, empty_dir).isEmpty()
+@pytest.mark.parametrize(
+    "plan",
+    [
+        preparation.cap_per_class,
+        preparation.balanced_class_sample_approx,
+        preparation.rebalance_training_rows,
+        preparation.partition_balance,
+        evaluation.roc_auc_approx,
+        training.logistic_fit_predict,
+    ],
+)
+def test_empty_tables_give_no_rows(spark, empty_dir, plan):
+    assert plan(spark, empty_dir).collect() == []
 
 
-@pytest.mark.parametrize("plan", [training.forest_large_training, training.forest_balanced_training])
+def test_an_empty_log_has_no_values_to_estimate(spark, empty_dir):
+    estimated = profiling.cardinality_profile_approx(spark, empty_dir)
+    assert rows_of(estimated.drop("column_name")) == [(0, 0, False)] * 28
+
+
+@pytest.mark.parametrize(
+    "plan", [training.forest_large_training, training.forest_balanced_training]
+)
 def test_large_forests_report_their_sample_and_holdout(spark, sample_dir, plan):
     (run,) = plan(spark, sample_dir).collect()
     train, test = class_sizes(sample_dir), class_sizes(sample_dir, "test")
@@ -140,7 +159,9 @@ def test_forest_searches_name_their_best_setting(spark, sample_dir, plan, n_sett
 
 def test_the_winning_family_beats_always_predicting_the_click_rate(spark, sample_dir):
     leaders = training.auto_classify_trials(spark, sample_dir).collect()
-    assert [json.loads(row.params)["family"] for row in leaders] == ["boosted_trees", "forest", "logistic"]
+    assert [json.loads(row.params)["family"] for row in leaders] == [
+        "boosted_trees", "forest", "logistic"
+    ]
     (winner,) = (row for row in leaders if row.is_best)
     rate = class_sizes(sample_dir)[1] / winner.n_rows
     assert winner.log_loss == min(row.log_loss for row in leaders)
@@ -153,7 +174,8 @@ def test_the_promoted_winner_scores_the_complete_test_rows(spark, sample_dir):
         SELECT row_id, _c89 IS NULL,
                (SELECT max(version) + 1 FROM model_versions WHERE model_name = 'click_model')
         FROM looked_up WHERE split = 'test' AND {IS_COMPLETE}"""
-    assert [(r.row_id, r.prediction is None, r.version) for r in rows] == prepared(expected, sample_dir)
+    found = [(row.row_id, row.prediction is None, row.version) for row in rows]
+    assert found == prepared(expected, sample_dir)
     assert_good_scores(rows)
 
 
@@ -161,7 +183,8 @@ def test_a_reloaded_package_scores_awkward_rows_as_before(spark, awkward_dir):
     rows = sorted(training.packaged_model_scoring(spark, awkward_dir).collect())
     unscorable = each(NUMERIC_INPUTS, "# IS NULL", " OR ")
     expected = f"SELECT row_id, _c89, {unscorable} FROM looked_up WHERE split = 'test'"
-    assert [(r.row_id, r._c89, r.prediction is None) for r in rows] == prepared(expected, awkward_dir)
+    found = [(row.row_id, row._c89, row.prediction is None) for row in rows]
+    assert found == prepared(expected, awkward_dir)
     assert all(row.probability == row.probability_before for row in rows)
 
 

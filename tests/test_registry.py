@@ -6,7 +6,13 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from clickflow.models.registry import STAGES, TABLE_SCHEMAS, ForestInputs, RegistryStore, current_stages
+from clickflow.models.registry import (
+    STAGES,
+    TABLE_SCHEMAS,
+    ForestInputs,
+    RegistryStore,
+    current_stages,
+)
 from clickflow.models.runs import Run, read_runs, record_runs
 from clickflow.models.scoring import score_stage
 from clickflow.sources.frames import small_frame
@@ -27,7 +33,9 @@ def one_leaf(spark, click_share):
 
 @given(REQUESTS)
 def test_stages_equal_replaying_the_log(spark, drawn):
-    log = [(n, version, stage, START + timedelta(day)) for n, (version, stage, day) in enumerate(drawn)]
+    log = [
+        (n, version, stage, START + timedelta(day)) for n, (version, stage, day) in enumerate(drawn)
+    ]
     stages = dict.fromkeys(MODEL_OF, "None")
     for _, version, stage, _ in sorted(log, key=lambda request: (request[3], request[0])):
         if version not in MODEL_OF:

@@ -26,12 +26,15 @@ def class_sizes(df):
     return Counter(row.y for row in df.collect())
 
 
-@given(st.dictionaries(ANY_LONG, st.sampled_from([0, 0, 1, 2, None]), max_size=40), st.integers(0, 12))
+@given(
+    st.dictionaries(ANY_LONG, st.sampled_from([0, 0, 1, 2, None]), max_size=40), st.integers(0, 12)
+)
 def test_a_portable_sample_is_the_head_of_each_class_in_md5_order(spark, labels, cap):
     order = sorted(labels, key=lambda id: hashlib.md5(f"42:{id}".encode()).hexdigest())
     expected = [(id, y) for y in (0, 1) for id in [id for id in order if labels[id] == y][:cap]]
     df = small_frame(spark, labels.items(), "id bigint, y int")
-    assert rows_of(cap_per_class(df, "y", {0: cap, 1: cap}, "id", portable=True)) == sorted(expected)
+    sample = cap_per_class(df, "y", {0: cap, 1: cap}, "id", portable=True)
+    assert rows_of(sample) == sorted(expected)
 
 
 def test_a_sample_depends_on_the_seed_and_not_on_partitions_or_limits(spark):
@@ -40,7 +43,8 @@ def test_a_sample_depends_on_the_seed_and_not_on_partitions_or_limits(spark):
     assert class_sizes(sample) == {1: 2000, 0: 5000}
     assert "SinglePartition" not in plan_of(sample)
     with large_scale_plans(spark):
-        assert rows_of(cap_per_class(skewed(spark, partitions=7), "y", caps, "id")) == rows_of(sample)
+        again = cap_per_class(skewed(spark, partitions=7), "y", caps, "id")
+        assert rows_of(again) == rows_of(sample)
     assert rows_of(cap_per_class(skewed(spark), "y", caps, "id", seed=1)) != rows_of(sample)
 
 
@@ -76,7 +80,8 @@ def test_the_first_rows_are_found_among_ids_with_wide_gaps(spark, starts, n):
 
 def test_taking_rows_by_ties_by_text_and_in_no_order(spark):
     df = spark.range(1000).selectExpr("id", "id % 2 AS parity", "STRING(id) AS text")
-    assert [row[0] for row in rows_of(take_rows(df, 200, ["parity", "id"]))] == list(range(0, 400, 2))
+    even_first = take_rows(df, 200, ["parity", "id"])
+    assert [row[0] for row in rows_of(even_first)] == list(range(0, 400, 2))
     assert {row.text for row in take_rows(df, 200, ["text"]).collect()} == set(
         sorted(map(str, range(1000)))[:200]
     )
@@ -99,4 +104,6 @@ def test_reported_partitions_are_where_the_rows_lie(spark):
     rows = placed.withColumn("actual", F.spark_partition_id()).collect()
     sizes = Counter(row.actual for row in rows)
     assert len(rows) == 500
-    assert all((row.partition_no, row.partition_rows) == (row.actual, sizes[row.actual]) for row in rows)
+    assert all(
+        (row.partition_no, row.partition_rows) == (row.actual, sizes[row.actual]) for row in rows
+    )

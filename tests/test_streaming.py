@@ -1,4 +1,4 @@
-"""Streams end with the batch result, across restarts, late files and a batch that is given twice."""
+"""Streams end with the batch result, across restarts, late files and a batch given twice."""
 
 import os
 from pathlib import Path
@@ -34,7 +34,7 @@ def deliver(spark, tmp_path, monkeypatch):
 
     A stream that updates a table is also stopped once, between applying a batch and noting it.
     """
-    stops = [1]
+    stops, update_table = [1], sinks.update_table
 
     def stopping_once(stream, table, apply_batch, *args, **kwargs):
         def apply_then_stop(batch, batch_id):
@@ -42,9 +42,9 @@ def deliver(spark, tmp_path, monkeypatch):
             if batch_id in stops:
                 raise InterruptedError(f"stopped after batch {stops.pop()}")
 
-        return sinks.update_table(stream, table, apply_then_stop, *args, **kwargs)
+        return update_table(stream, table, apply_then_stop, *args, **kwargs)
 
-    for module in (features, monitoring):
+    for module in (features, monitoring, sinks):
         monkeypatch.setattr(module, "update_table", stopping_once)
 
     def run(table, start) -> bool:
@@ -108,8 +108,11 @@ def test_the_null_profile_counts_every_row_once(spark, inputs, deliver):
     table = f"{inputs.database}.profile"
     assert deliver(inputs.train, lambda rows: monitoring.track_null_profile(rows, table))
     profile = read_table(spark, table)
-    assert rows_of(profile.drop("too_sparse")) == rows_of(null_profile(inputs.train, layout.COLUMNS))
-    assert {row.column_name for row in profile.where("too_sparse").collect()} == set(layout.SPARSE_COLUMNS)
+    assert rows_of(profile.drop("too_sparse")) == rows_of(
+        null_profile(inputs.train, layout.COLUMNS)
+    )
+    sparse = {row.column_name for row in profile.where("too_sparse").collect()}
+    assert sparse == set(layout.SPARSE_COLUMNS)
 
 
 def test_daily_measures_count_every_row_on_its_own_day(spark, inputs, deliver):
@@ -120,12 +123,15 @@ def test_daily_measures_count_every_row_on_its_own_day(spark, inputs, deliver):
     expected = binary_metrics(dated, "label", ["run_id", "day"]).selectExpr(
         "run_id", "day", "n_rows", "tp + fn", "accuracy", "log_loss"
     )
-    assert_same_rows(rows_of(read_table(spark, table)), rows_of(expected))
+    stored = read_table(spark, table).drop("n_right", "total_loss", "last_batch")
+    assert_same_rows(rows_of(stored), rows_of(expected))
 
 
 def test_unseen_categories_are_counted_once(spark, inputs, deliver):
     table, vocabulary = f"{inputs.database}.unseen", inputs.vocabulary
-    assert deliver(inputs.test, lambda rows: monitoring.track_unseen_categories(rows, vocabulary, table))
+    assert deliver(
+        inputs.test, lambda rows: monitoring.track_unseen_categories(rows, vocabulary, table)
+    )
     expected = vocabulary.unseen_values(inputs.test, layout.ROW_ID).where("value IS NOT NULL")
     assert rows_of(read_table(spark, table).drop("last_batch")) == rows_of(expected) != []
 
@@ -141,6 +147,8 @@ def test_each_impression_is_scored_once(spark, inputs, deliver, broadcast_bytes)
     written.with_name("part-uncommitted.parquet").write_bytes(written.read_bytes())
 
     scores = read_table(spark, table)
-    expected = score_stage(inputs.registry, "click_model", "Production", pruned(inputs.test), "string")
+    expected = score_stage(
+        inputs.registry, "click_model", "Production", pruned(inputs.test), "string"
+    )
     assert_same_rows(rows_of(scores), rows_of(expected.select(scores.columns)))
     assert scores.count() == inputs.test.count()
