@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 
 from clickflow import layout
 from clickflow.functions.numeric import at_nine_decimals
+from clickflow.models.forests.stored import forest_votes
 from clickflow.models.registry import PRODUCTION, ModelVersion, Registry, RegistryStore
 from clickflow.models.scoring import predict
-from clickflow.models.forests.stored import forest_votes
 from clickflow.operators.keys import upsert
 from clickflow.operators.metrics import binary_metrics, holdout_metrics, is_valid, log_loss
 from clickflow.operators.rows import union_all
@@ -42,9 +42,9 @@ def evaluation_report(scores: DataFrame, runs: DataFrame) -> DataFrame:
     """Each run's name, parameters and tags beside its five test measures, null without scores."""
     measured = binary_metrics(valid_scores(scores), LABEL, by=BY_RUN)
     n_rows = F.zeroifnull("n_rows").alias("n_rows")
+    measures = ["test_accuracy", "test_f1", "test_auc", "test_precision", "test_recall"]
     return runs.join(measured.select("*", *holdout_metrics()), "run_id", "left").select(
-        *("run_id", "run_name", "params", "tags", n_rows),
-        *("test_accuracy", "test_f1", "test_auc", "test_precision", "test_recall"),
+        "run_id", "run_name", "params", "tags", n_rows, *measures
     )
 
 

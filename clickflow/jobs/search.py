@@ -11,7 +11,7 @@ from clickflow.jobs.train import describe_run, save_model, training_data
 from clickflow.models.auto import auto_classify
 from clickflow.models.learners import Forest, parameters
 from clickflow.models.registry import ModelVersion, RegistryStore
-from clickflow.models.runs import Run, record_runs, utc_now
+from clickflow.models.runs import Run, record_runs
 from clickflow.models.training import TrainingData
 from clickflow.models.tuning import Search, best_trial, grid_search, random_search
 from clickflow.sources.frames import small_frame
@@ -53,11 +53,11 @@ def keep_search(
     experiment: str,
 ) -> Run:
     """Save the winning model and record every trial as a run. Returns the winner's run."""
-    folder, now = save_model(search.model, data, lookups, database), utc_now()
+    folder = save_model(search.model, data, lookups, database)
     runs = []
     for trial in search.trials:
         package = folder if trial is search.best else None
-        runs.append(describe_run(experiment, trial.learner, data, now, trial.metrics, package))
+        runs.append(describe_run(experiment, trial.learner, data, trial.metrics, package))
     record_runs(data.spark, database, runs)
     return next(run for run in runs if run.package)
 

@@ -1,7 +1,6 @@
 """Training click models, saving them with their lookups and recording the runs."""
 
 from collections.abc import Mapping, Sequence
-from datetime import datetime
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -13,7 +12,7 @@ from clickflow.jobs.prepare import LARGE_CAP, capped_sample, holdout, labelled
 from clickflow.models.learners import Forest, Learner, parameters
 from clickflow.models.package import ModelPackage, load_package, save_package
 from clickflow.models.registry import RegistryStore
-from clickflow.models.runs import Run, record_runs, utc_now
+from clickflow.models.runs import Run, record_runs
 from clickflow.models.scoring import predict
 from clickflow.models.trained import TrainedModel
 from clickflow.models.training import TrainingData, fit_pipeline
@@ -54,7 +53,6 @@ def describe_run(
     experiment: str,
     learner: Learner,
     data: TrainingData,
-    started_at: datetime,
     metrics: Mapping[str, float | None],
     package: str | None = None,
 ) -> Run:
@@ -64,7 +62,8 @@ def describe_run(
         "n_clicks": str(data.class_sizes[layout.CLICK]),
         "n_others": str(data.class_sizes[layout.NO_CLICK]),
     }
-    return Run(experiment, repr(learner), parameters(learner), metrics, tags, package, started_at)
+    params = parameters(learner)
+    return Run(experiment, repr(learner), params, metrics, tags, package, data.started_at)
 
 
 def train_and_evaluate(
@@ -82,7 +81,7 @@ def train_and_evaluate(
     With ``register_as`` the model also becomes the next version of that name, in no stage yet.
     Returns one row: the class sizes trained on, the confusion counts and five measures.
     """
-    spark, started_at = sample.sparkSession, utc_now()
+    spark = sample.sparkSession
     data, held_out = in_parallel(
         spark, [partial(training_data, sample, partitions), partial(holdout, labelled(test_rows))]
     )
@@ -98,7 +97,7 @@ def train_and_evaluate(
         spark, [partial(save_model, model, data, lookups, database), report.collect]
     )
     metrics = {name: measured[name] for name in HOLDOUT_METRICS}
-    run = describe_run(experiment, learner, data, started_at, metrics, folder)
+    run = describe_run(experiment, learner, data, metrics, folder)
     record_runs(spark, database, [run])
     if register_as:
         RegistryStore(spark, database).register(register_as, folder, run.run_id)
@@ -113,7 +112,7 @@ def compare_bin_limits(
     Each row gives the rows left at each step of preparation and, for the model as it was read back
     from its folder, its number of trees and its AUC on the sample.
     """
-    spark, started_at = train.rows.sparkSession, utc_now()
+    spark = train.rows.sparkSession
     data, ((n_initial, n_usable),) = in_parallel(
         spark,
         [
@@ -127,7 +126,7 @@ def compare_bin_limits(
         folder = save_model(data.fit(learner), data, train.lookups, database)
         saved = load_package(spark, folder).model
         auc = roc_auc(predict(saved, data.rows), layout.LABEL, "probability").collect()[0].auc
-        run = describe_run("bin_limits", learner, data, started_at, {"train_auc": auc}, folder)
+        run = describe_run("bin_limits", learner, data, {"train_auc": auc}, folder)
         return run, (max_bins, n_initial, n_usable, data.n_rows, saved.classifier.getNumTrees, auc)
 
     runs, rows = zip(*in_parallel(spark, [partial(attempt, limit) for limit in bin_limits]))

@@ -13,7 +13,7 @@ from clickflow.jobs.score import MODEL_NAME, forest_inputs, score_log
 from clickflow.jobs.train import describe_run, save_model, training_data
 from clickflow.models.learners import Forest, Learner
 from clickflow.models.registry import PRODUCTION, RegistryStore
-from clickflow.models.runs import read_runs, record_runs, utc_now
+from clickflow.models.runs import read_runs, record_runs
 from clickflow.sources.catalog import open_database, read_table, save_table
 
 EXPERIMENT = "files_to_scores"
@@ -58,9 +58,8 @@ def _trained_package(
     spark = train.sparkSession
     run = read_runs(spark, database).where(F.col("experiment") == EXPERIMENT).first()
     if run is None:
-        started_at = utc_now()
         data = training_data(usable_rows(train, lookups))
         package = save_model(data.fit(learner), data, lookups, database)
-        run = describe_run(EXPERIMENT, learner, data, started_at, {}, package)
+        run = describe_run(EXPERIMENT, learner, data, {}, package)
         record_runs(spark, database, [run])
     return run.run_id, run.package

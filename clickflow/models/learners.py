@@ -1,5 +1,6 @@
 """The classifier families: their settings, how each wants its inputs, and how it is fitted."""
 
+import math
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass
 from typing import Any, ClassVar
@@ -34,7 +35,8 @@ def train_forest(
 ) -> RandomForestClassificationModel:
     """Fit a random forest on ``features``. ``params`` go to ``RandomForestClassifier``."""
     bins = max_bins or _bins_needed(df)
-    return RandomForestClassifier(labelCol=label, maxBins=bins, seed=seed, **params).fit(df)
+    forest = RandomForestClassifier(labelCol=label, maxBins=bins, seed=seed, **params)
+    return forest.fit(_with_a_row_per_category(df))
 
 
 def train_boosted_trees(
@@ -42,7 +44,8 @@ def train_boosted_trees(
 ) -> GBTClassificationModel:
     """Fit gradient-boosted trees for log loss. ``params`` go to ``GBTClassifier``."""
     bins = max_bins or _bins_needed(df)
-    return GBTClassifier(labelCol=label, maxBins=bins, seed=seed, **params).fit(df)
+    boosting = GBTClassifier(labelCol=label, maxBins=bins, seed=seed, **params)
+    return boosting.fit(_with_a_row_per_category(df))
 
 
 def train_logistic(df: DataFrame, label: str, penalty: float) -> LogisticRegressionModel:
@@ -78,6 +81,16 @@ def _with_ballast(df: DataFrame, label: str, variance: float) -> DataFrame:
     return df.select(label, FEATURES, F.lit(1.0).alias("weight")).union(ballast)
 
 
+def _with_a_row_per_category(df: DataFrame) -> DataFrame:
+    """Spark's trees refuse fewer rows than an input has categories, so repeat such rows evenly."""
+    needed = max(nominal_slots(df).values(), default=0)
+    n_rows = len(df.select().take(needed))
+    if n_rows in (0, needed):
+        return df
+    copies = F.array_repeat(F.lit(0), math.ceil(needed / n_rows))
+    return df.withColumn("_copy", F.explode(copies)).drop("_copy")
+
+
 def _bins_needed(df: DataFrame) -> int:
     return max([MIN_DERIVED_BINS, *nominal_slots(df).values()])
 

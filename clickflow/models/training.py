@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 
 from clickflow.models.encoding import FEATURES, FeatureEncoder, vector_size
 from clickflow.models.learners import Learner
+from clickflow.models.runs import utc_now
 from clickflow.models.trained import TrainedModel
 from clickflow.operators.partitioning import rebalance
 from clickflow.operators.profile import row_count
@@ -46,7 +47,7 @@ class TrainingData:
         id_col: str | None = None,
         partitions: int | None = None,
     ):
-        self.spark = df.sparkSession
+        self.spark, self.started_at = df.sparkSession, utc_now()
         self.numeric, self.label = tuple(numeric), label
         self.id_col = id_col or "_row_id"
         chosen = df.select(*filter(None, [id_col]), label, *numeric, *categorical)

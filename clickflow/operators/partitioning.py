@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clickflow.operators.profile import row_count
+from clickflow.workspace import materialize
 
 
 def rebalance(df: DataFrame, n: int | None = None, id_col: str | None = None) -> DataFrame:
@@ -21,15 +22,15 @@ def partition_profile(df: DataFrame) -> DataFrame:
     return row_count(df.select(F.spark_partition_id().alias("partition_no")), ["partition_no"])
 
 
-def rebalance_with_sizes(df: DataFrame, n: int, id_col: str) -> DataFrame:
-    """`rebalance`, adding each row's ``partition_no`` and that partition's ``partition_rows``.
+def with_partition_sizes(df: DataFrame) -> DataFrame:
+    """Add each row's ``partition_no`` and that partition's ``partition_rows``, moving no row.
 
-    The sizes are at most ``n`` short rows and are broadcast, so the rows stay where they were put.
-    They are counted from the ids with the partitioner's own hash, which needs no second shuffle.
+    The rows are stored first, so that they are counted and returned in the very same partitions.
+    What is broadcast is one count per partition.
     """
-    target = F.pmod(F.hash(id_col), n).alias("partition_no")
-    sizes = df.groupBy(target).agg(F.count("*").alias("partition_rows"))
-    placed = rebalance(df, n, id_col).withColumn("partition_no", F.spark_partition_id())
+    stored = materialize(df)
+    sizes = partition_profile(stored).toDF("partition_no", "partition_rows")
+    placed = stored.withColumn("partition_no", F.spark_partition_id())
     return placed.join(F.broadcast(sizes), "partition_no", "left").select(
-        *df.columns, "partition_no", "partition_rows"
+        *df.columns, *sizes.columns
     )

@@ -65,16 +65,17 @@ def first_rows(
         return df
     cuts = _narrow(df, group, position, cuts)
 
-    below = [(group == key) & (position < cut.band.low) for key, cut in cuts.items()]
-    certain = reduce(or_, below, ~group.isin(*cuts))
-    undecided = _in_cut_band(group, position, cuts)
+    low = _by_group(group, {key: cut.band.low for key, cut in cuts.items()})
+    high = _by_group(group, {key: cut.band.high for key, cut in cuts.items()})
+    whole_group = F.isnull(low)
     if sum(min(wanted[key], sizes[key]) for key in sizes) < SMALL_SHARE * sum(sizes.values()):
-        df = materialize(df.where(certain | undecided))
+        df = materialize(df.where(whole_group | (position <= high)).hint("rebalance"))
 
     rank = F.row_number().over(Window.partitionBy(group).orderBy(position, *ties))
+    ranked = df.where(_in_cut_band(group, position, cuts)).withColumn("_rank", rank)
     still_wanted = _by_group(group, {key: cut.wanted for key, cut in cuts.items()})
-    edge = df.where(undecided).withColumn("_rank", rank).where(F.col("_rank") <= still_wanted)
-    return df.where(certain).union(edge.drop("_rank"))
+    edge = ranked.where(F.col("_rank") <= still_wanted).drop("_rank")
+    return df.where(whole_group | (position < low)).union(edge)
 
 
 def _count_bands(

@@ -8,7 +8,7 @@ from clickflow.features.lookups import training_set
 from clickflow.jobs import prepare
 from clickflow.models.package import EXAMPLE_ROWS
 from clickflow.operators.columns import select_features
-from clickflow.operators.partitioning import partition_profile, rebalance, rebalance_with_sizes
+from clickflow.operators.partitioning import partition_profile, rebalance, with_partition_sizes
 from clickflow.operators.rows import stack
 from clickflow.operators.sampling import take_rows, thin_classes
 from clickflow.plans.inputs import Inputs
@@ -70,7 +70,7 @@ def holdout_subset(spark: SparkSession, data_dir: str) -> DataFrame:
 def rebalance_training_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each usable training row lies once spread over 128 partitions, and how full that is."""
     rows = Inputs(spark, data_dir).usable_train.select(layout.ROW_ID, layout.FEATURE_KEY)
-    return rebalance_with_sizes(rows, TRAINING_PARTITIONS, layout.ROW_ID)
+    return with_partition_sizes(rebalance(rows, TRAINING_PARTITIONS, layout.ROW_ID))
 
 
 def partition_balance(spark: SparkSession, data_dir: str) -> DataFrame:

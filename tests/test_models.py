@@ -12,10 +12,10 @@ from clickflow.models import training
 from clickflow.models.auto import auto_classify
 from clickflow.models.encoding import FeatureEncoder, assemble_features, nominal_slots
 from clickflow.models.forests.export import forest_nodes
+from clickflow.models.forests.stored import StoredForest
 from clickflow.models.learners import BoostedTrees, Forest, Logistic
 from clickflow.models.package import ModelPackage, input_example, save_package
 from clickflow.models.scoring import predict, score_batch
-from clickflow.models.forests.stored import StoredForest
 from clickflow.models.training import NoTrainingRowsError, TrainingData, fit_pipeline
 from clickflow.models.tuning import Trial, best_trial, grid_search, random_search
 from clickflow.operators.vocabulary import index_categories
@@ -158,6 +158,13 @@ def test_training_needs_rows_with_binary_labels_but_not_both_classes(train, held
     assert {p for _, p in probabilities(predict(model, held_out))} == {0.0, None}
 
 
+@pytest.mark.parametrize("learner", [Forest(num_trees=3), BoostedTrees(num_trees=2)], ids=repr)
+def test_trees_fit_on_fewer_rows_than_they_have_categories(train, learner):
+    few = train.where("id < 30").withColumn("site", F.col("id").cast("string"))
+    search = grid_search(TrainingData(few, *ROLES, id_col="id"), learner, {"max_depth": [2]})
+    assert predict(search.model, few).where("probability BETWEEN 0 AND 1").count() == 30
+
+
 def test_rows_without_the_models_inputs_are_refused(forest, held_out):
     with pytest.raises(ValueError, match="lacks the columns noise, site"):
         predict(forest, held_out.drop("site", "noise"))

@@ -9,7 +9,7 @@ from hypothesis import given
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from clickflow.operators.partitioning import partition_profile, rebalance, rebalance_with_sizes
+from clickflow.operators.partitioning import partition_profile, rebalance, with_partition_sizes
 from clickflow.operators.sampling import balance_classes, cap_per_class, take_rows, thin_classes
 from clickflow.sources.frames import small_frame
 from tests.support import large_scale_plans, plan_of, rows_of
@@ -100,7 +100,7 @@ def test_rebalancing_evens_out_partitions_and_keeps_the_rows(spark, id_col):
 
 
 def test_reported_partitions_are_where_the_rows_lie(spark):
-    placed = rebalance_with_sizes(skewed(spark, 500), 128, "id")
+    placed = with_partition_sizes(rebalance(skewed(spark, 500), 128, "id"))
     rows = placed.withColumn("actual", F.spark_partition_id()).collect()
     sizes = Counter(row.actual for row in rows)
     assert len(rows) == 500
