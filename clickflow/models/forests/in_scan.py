@@ -60,7 +60,8 @@ def votes_in_batches(
             test = math.nan if node.threshold is None else float(np.fmin(node.threshold, math.inf))
         else:
             known = codes[node.feature]
-            test = [known.setdefault(value, len(known)) for value in _left_values(node)]
+            left_codes = [known.setdefault(value, len(known)) for value in _left_values(node)]
+            test = np.array(left_codes, dtype=np.intp)
         return node.feature, test, subtree(tree, 2 * node_no), subtree(tree, 2 * node_no + 1)
 
     versions = [[subtree(tree) for tree in trees] for trees in forests.values()]

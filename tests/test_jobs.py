@@ -1,21 +1,29 @@
 """The jobs that start from files or change stored state: what they write, and how they resume."""
 
 import gzip
+import json
 from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
 from clickflow import cli, layout
-from clickflow.jobs import evaluate, feature_store, load, score, workflow
+from clickflow.jobs import evaluate, feature_store, load, score, search, workflow
 from clickflow.models.learners import Forest
+from clickflow.models.package import input_example
 from clickflow.models.registry import RegistryStore
 from clickflow.models.runs import read_runs
 from clickflow.plans.inputs import Inputs
 from clickflow.sources.catalog import TableExistsError, read_table, save_table
 from clickflow.workspace import unique_name
 from tests.awkward import TAXI_HEADER
-from tests.support import assert_same_rows, brute_force_auc, rows_of, session_settings
+from tests.support import (
+    assert_same_rows,
+    brute_force_auc,
+    large_scale_plans,
+    rows_of,
+    session_settings,
+)
 
 
 def click_line(**fields: object) -> str:
@@ -86,6 +94,17 @@ def test_a_first_load_changes_nothing_if_a_target_exists(
     assert [each.name for each in spark.catalog.listTables(database)] == [table]
 
 
+def test_a_large_gzip_file_is_written_by_several_tasks(spark, database, tmp_path, monkeypatch):
+    trips = "".join(f"{n},1.5\n" for n in range(2000))
+    for split in layout.SPLITS:
+        write(tmp_path / f"{split}/1.csv.gz", f"{TAXI_HEADER}\n{trips}")
+    monkeypatch.setattr(load, "LARGE_GZIP_BYTES", 100)
+    with large_scale_plans(spark):
+        table = load.load_taxi_files(spark, str(tmp_path), database)["train"]
+    assert len(table.inputFiles()) > 1
+    assert sorted(int(row.trip_key) for row in table.collect()) == list(range(2000))
+
+
 def test_loaded_rows_keep_the_order_of_files_and_lines(spark, database, tmp_path):
     for file_id, n_lines in [(9, 300), (10, 900)]:
         lines = [click_line(_c17=n // 100, _c19=f"{file_id}:{n}") for n in range(n_lines)]
@@ -125,6 +144,25 @@ def test_the_workflow_resumes_after_each_stop_without_redoing_a_stage(
     assert read_runs(spark, database).count() == registry.requests.count() == 1
 
 
+def test_a_search_records_its_trials_and_displaces_the_production_version(spark, awkward_dir):
+    inputs = Inputs(spark, awkward_dir, publish=True)
+    store = inputs.copy_registry()
+    holder = store.read().find(score.MODEL_NAME, stage="Production")
+    winner = search.search_and_promote(
+        inputs.usable_train, inputs.lookups, store, score.MODEL_NAME, minutes=0
+    )
+    stages = {row.version_id: row.stage for row in store.read().stages().collect()}
+    assert (stages[holder.version_id], stages[winner.version_id]) == ("Archived", "Production")
+    assert winner.version == 11
+
+    runs = read_runs(spark, inputs.database).collect()
+    assert len({json.loads(run.params)["family"] for run in runs}) == len(runs) == 3
+    assert min(runs, key=lambda run: run.metrics["log_loss"]).package == winner.package
+    example = input_example(spark, winner.package)
+    assert example.columns == [*layout.NUMERIC_INPUTS, *layout.CATEGORICAL_INPUTS]
+    assert example.count() == 10
+
+
 def test_promoting_and_evaluating_again_change_nothing(spark, awkward_dir):
     inputs = Inputs(spark, awkward_dir)
     store = inputs.copy_registry()
