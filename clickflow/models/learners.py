@@ -126,14 +126,17 @@ class Forest:
 
 @dataclass(frozen=True)
 class BoostedTrees:
-    """Gradient-boosted trees. Every level of every tree is one pass, so the trees are shallow."""
+    """Gradient-boosted trees. Every level of every tree is one pass, so the trees are shallow.
+
+    Given a bin for each rare category, boosting learns their noise; few bins validate far better.
+    """
 
     family: ClassVar[str] = "boosted_trees"
 
     num_trees: int = 10
     max_depth: int = 3
     step_size: float = 0.3
-    max_bins: int | None = None
+    max_bins: int | None = 64
     seed: int = DEFAULT_SEED
 
     def encoder(self, numeric: Sequence[str], vocabulary: Vocabulary) -> FeatureEncoder:

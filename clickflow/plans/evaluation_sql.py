@@ -1,6 +1,10 @@
 """DuckDB statements of the results in `clickflow.plans.evaluation`."""
 
-IS_VALID = "label IN (0, 1) AND prediction IN (0, 1) AND probability BETWEEN 0 AND 1"
+# A file's minimum and maximum ignore NaN, and DuckDB answers range tests, and even `isnan`, from
+# them where it can. Looking at the value's text makes it read the value.
+IS_VALID = """
+    label IN (0, 1) AND prediction IN (0, 1)
+    AND probability BETWEEN 0 AND 1 AND probability::VARCHAR NOT LIKE '%nan'"""
 VALID_SCORES = f"(SELECT * FROM run_scores WHERE {IS_VALID})"
 LOG_LOSS = """
     avg(-ln(least(greatest(if(label = 1, probability, 1 - probability), 1e-15), 1 - 1e-15)))"""

@@ -4,8 +4,6 @@ import os
 from collections.abc import Iterator
 from pathlib import Path
 
-import pyarrow as pa
-import pyarrow.parquet as pq
 import pytest
 from hypothesis import HealthCheck
 from hypothesis import settings as hypothesis_settings
@@ -14,8 +12,7 @@ from pyspark.sql import SparkSession
 from clickflow.session import get_session
 from clickflow.sources.catalog import scratch_database
 from tests import awkward
-
-pytest.register_assert_rewrite("tests.support")
+from tests.support import write_tables
 
 hypothesis_settings.register_profile(
     "spark",
@@ -63,12 +60,3 @@ def awkward_dir(tmp_path_factory, sample_dir) -> str:
 def empty_dir(tmp_path_factory, sample_dir) -> str:
     no_rows = {name: [] for name in awkward.tables()}
     return write_tables(no_rows, sample_dir, tmp_path_factory.mktemp("empty"))
-
-
-def write_tables(tables: dict[str, list[tuple]], like: str, folder: Path) -> str:
-    """Write rows as Parquet tables with the schemas of those in the folder ``like``."""
-    for name, rows in tables.items():
-        schema = pq.read_schema(f"{like}/{name}.parquet").remove_metadata()
-        table = pa.Table.from_pylist([dict(zip(schema.names, row)) for row in rows], schema)
-        pq.write_table(table, folder / f"{name}.parquet")
-    return str(folder)

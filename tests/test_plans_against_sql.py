@@ -18,7 +18,7 @@ from clickflow.plans import (
     scoring,
     scoring_sql,
 )
-from tests.support import assert_matches_sql, large_scale_plans
+from tests.support import assert_matches_sql, large_scale_plans, rows_of, write_tables
 
 PLANS = [
     (loading.click_file_audit, loading_sql.CLICK_FILE_AUDIT),
@@ -80,3 +80,13 @@ def test_on_awkward_rows_with_the_plans_for_large_data(spark, awkward_dir, plan,
 @every_plan
 def test_on_empty_tables(spark, empty_dir, plan, sql):
     assert_matches_sql(plan(spark, empty_dir), sql, empty_dir)
+
+
+def test_nan_is_invalid_in_a_file_whose_other_probabilities_are_in_range(
+    spark, sample_dir, tmp_path
+):
+    scores = [(1, 1, 1, probability, 1.0, None) for probability in (0.2, float("nan"), 0.9)]
+    folder = write_tables({"run_scores": scores}, sample_dir, tmp_path)
+    counts = evaluation.confusion_counts(spark, folder)
+    assert rows_of(counts) == [(1, 2, 0, 0, 0, 1)]
+    assert_matches_sql(counts, evaluation_sql.CONFUSION_COUNTS, folder)
