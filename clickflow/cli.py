@@ -8,9 +8,11 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from clickflow import layout
+from clickflow.features.tables import InvalidKeysError
 from clickflow.jobs import evaluate, feature_store, load, prepare, score, search, train, workflow
 from clickflow.models.registry import PRODUCTION, STAGES, Registry, RegistryStore
 from clickflow.models.runs import read_runs
+from clickflow.models.training import NoTrainingRowsError
 from clickflow.operators.profile import row_count
 from clickflow.operators.vocabulary import index_categories
 from clickflow.plans import (
@@ -24,7 +26,7 @@ from clickflow.plans import (
     training,
 )
 from clickflow.session import get_session
-from clickflow.sources.catalog import open_database, read_table, save_table
+from clickflow.sources.catalog import TableExistsError, open_database, read_table, save_table
 from clickflow.streaming import monitoring
 from clickflow.streaming.features import maintain_features
 from clickflow.streaming.ingest import TYPED_TABLE, ingest_click_stream
@@ -219,7 +221,7 @@ def build_parser() -> argparse.ArgumentParser:
             command = commands.add_parser(name, help=method.__doc__, description=method.__doc__)
             for option in list(inspect.signature(method).parameters)[1:]:
                 command.add_argument(f"--{option.replace('_', '-')}", **options[option])
-    commands.choices["score"].set_defaults(output=workflow.SCORES_TABLE)
+    commands.choices["score"].set_defaults(output="scores")
     listing = commands.choices["plan"]
     listing.formatter_class = argparse.RawDescriptionHelpFormatter
     listing.epilog = "plans:\n" + "\n".join(
@@ -236,4 +238,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     spark = get_session(given.pop("master"))
     database = open_database(spark, *map(given.pop, ("database", "catalog", "location")))
     command = getattr(Commands(spark, database), given.pop("command"))
-    command(**given).show(SHOWN_ROWS, truncate=100)
+    try:
+        command(**given).show(SHOWN_ROWS, truncate=100)
+    except (TableExistsError, InvalidKeysError, NoTrainingRowsError) as refusal:
+        raise SystemExit(str(refusal)) from refusal

@@ -9,7 +9,7 @@ from clickflow.features.lookups import FeatureLookup
 from clickflow.jobs.feature_store import build_feature_store
 from clickflow.jobs.load import load_click_files
 from clickflow.jobs.prepare import usable_rows
-from clickflow.jobs.score import MODEL_NAME, forest_inputs, score_log
+from clickflow.jobs.score import MODEL_NAME, score_log
 from clickflow.jobs.train import describe_run, save_model, training_data
 from clickflow.models.learners import Forest, Learner
 from clickflow.models.registry import PRODUCTION, RegistryStore
@@ -39,15 +39,14 @@ def files_to_scores(
     if not spark.catalog.tableExists(scores):
         logs = load_click_files(spark, folder, database, resume=True)
         lookups = build_feature_store(spark, logs["train"], database, resume=True)
+        run_id, package = _trained_package(logs["train"], lookups, database, learner)
         store = RegistryStore(spark, database)
-        registry = store.read()
-        version = registry.find(model_name)
+        version = store.read().find(model_name, run_id=run_id)
         if version is None:
-            run_id, package = _trained_package(logs["train"], lookups, database, learner)
             store.promote(store.register(model_name, package, run_id))
-        elif registry.find(model_name, stage=PRODUCTION) is None:
+        elif version != store.read().find(model_name, stage=PRODUCTION):
             store.promote(version)
-        save_table(score_log(store.read(forest_inputs(lookups)), logs["test"], model_name), scores)
+        save_table(score_log(store.read(), logs["test"], model_name), scores)
     return read_table(spark, scores)
 
 

@@ -86,15 +86,20 @@ class Registry:
         return current_stages(self.versions, self.requests)
 
     def find(
-        self, name: str, stage: str | None = None, version: int | None = None
+        self,
+        name: str,
+        stage: str | None = None,
+        version: int | None = None,
+        run_id: int | None = None,
     ) -> ModelVersion | None:
-        """A model's highest version, among those with the stage and number, if these are given."""
+        """A model's highest version among those that match whatever else is given."""
         matches = self.versions.where(F.col("model_name") == name)
         if stage is not None:
             _require_stage(stage)
-            matches = current_stages(matches, self.requests).where(F.col("stage") == stage)
-        if version is not None:
-            matches = matches.where(F.col("version") == version)
+            matches = current_stages(matches, self.requests)
+        for column, wanted in {"stage": stage, "version": version, "run_id": run_id}.items():
+            if wanted is not None:
+                matches = matches.where(F.col(column) == wanted)
         row = matches.orderBy(F.desc("version"), F.desc("version_id")).first()
         return row and ModelVersion(row.version_id, row.version, row.asDict().get("package"))
 
@@ -149,6 +154,7 @@ class RegistryStore:
         log = self._read("stage_requests")
         last_id, last_time = log.agg(F.max("request_id"), F.max("requested_at")).collect()[0]
         moment = max(filter(None, [utc_now(), last_time]))
+        # A handful of rows, written as one file so that they take effect together.
         requests = versions.repartition(1).select(
             (F.monotonically_increasing_id() + (last_id or 0) + 1).alias("request_id"),
             "version_id",

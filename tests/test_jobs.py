@@ -122,6 +122,7 @@ def test_the_workflow_resumes_after_each_stop_without_redoing_a_stage(
     def run():
         return workflow.files_to_scores(spark, str(landing / "clicks"), database, learner=Forest())
 
+    unrelated = RegistryStore(spark, database).register(score.MODEL_NAME, "another/model")
     for owner, step in [(workflow, "training_data"), (RegistryStore, "register")]:
         with monkeypatch.context() as patch, pytest.raises(InterruptedError):
             patch.setattr(owner, step, stop)
@@ -140,7 +141,8 @@ def test_the_workflow_resumes_after_each_stop_without_redoing_a_stage(
     assert [row._c17 for row in scores if row.prediction is None] == ["unknown"]
     assert brute_force_auc([(row._c0, row.probability) for row in scores]) == 1
     registry = RegistryStore(spark, database).read()
-    assert rows_of(registry.stages().select("version", "stage")) == [(1, "Production")]
+    stages = rows_of(registry.stages().select("version", "stage"))
+    assert stages == [(unrelated.version, "None"), (2, "Production")]
     assert read_runs(spark, database).count() == registry.requests.count() == 1
 
 

@@ -12,7 +12,10 @@ from clickflow import layout, settings
 from clickflow.jobs.evaluate import valid_scores
 from clickflow.jobs.feature_store import first_occurrences, read_feature_store
 from clickflow.jobs.prepare import pruned
-from clickflow.models.scoring import score_stage
+from clickflow.jobs.train import save_model, training_data
+from clickflow.models.learners import Forest, Logistic
+from clickflow.models.registry import RegistryStore
+from clickflow.models.scoring import score_batch, score_stage
 from clickflow.operators.metrics import binary_metrics
 from clickflow.operators.profile import null_profile
 from clickflow.plans.inputs import Inputs
@@ -152,3 +155,20 @@ def test_each_impression_is_scored_once(spark, inputs, deliver, broadcast_bytes)
     )
     assert_same_rows(rows_of(scores), rows_of(expected.select(scores.columns)))
     assert scores.count() == inputs.test.count()
+
+
+@pytest.mark.parametrize("learner", [Forest(num_trees=2), Logistic()], ids=["forest", "logistic"])
+def test_a_stream_waits_for_a_model_and_uses_a_trained_one(spark, awkward_dir, tmp_path, learner):
+    inputs = Inputs(spark, awkward_dir, publish=True)
+    store, table = RegistryStore(spark, inputs.database), f"{inputs.database}.scores"
+    inputs.test.write.parquet(str(tmp_path / "arrivals"))
+    stream = sinks.file_stream(spark).schema(inputs.test.schema).parquet(str(tmp_path / "arrivals"))
+    assert score_stream(stream, store.read(), table) is None
+
+    data = training_data(inputs.usable_train, partitions=2)
+    folder = save_model(data.fit(learner), data, inputs.lookups, inputs.database)
+    store.promote(store.register("click_model", folder))
+    score_stream(stream, store.read(), table)
+    scores = read_table(spark, table).drop("version")
+    expected = score_batch(folder, pruned(inputs.test), "string").select(scores.columns)
+    assert rows_of(scores) == rows_of(expected)
