@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from clickflow.functions.sql_text import quoted
-from clickflow.functions.text import is_blank, tab_fields
+from clickflow.functions.text import is_blank, is_unprintable, tab_fields
 
 LINE = "value"
 
@@ -70,6 +70,18 @@ def read_csv(spark: SparkSession, path: str, schema: StructType | str | None = N
     surplus fields are dropped. A file whose header differs from the others, or from ``schema``,
     stops the read instead of putting its values under the wrong names.
     """
-    return spark.read.csv(
-        path, schema=schema, header=True, escape='"', enforceSchema=False, recursiveFileLookup=True
+    rows = spark.read.csv(
+        path,
+        schema=schema,
+        header=True,
+        enforceSchema=False,
+        recursiveFileLookup=True,
+        # Only a doubled quote is an escape. The defaults would swallow backslashes and NULs.
+        escape='"',
+        charToEscapeQuoteEscaping='"',
     )
+    # The CSV reader takes a line of nothing but control characters for blank. A plain scan, which
+    # costs little beside parsing, brings those lines back.
+    lines = without_blank_lines(spark.read.text(path, recursiveFileLookup=True))
+    skipped = lines.where(is_unprintable(F.col(LINE))).toDF(rows.columns[0])
+    return rows.unionByName(skipped, allowMissingColumns=True)

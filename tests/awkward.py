@@ -30,6 +30,7 @@ TAXI_LINES = [
     ",,,,,,,,",
     "",
     " \t ",
+    "\x01",
     TAXI_HEADER,
 ]
 START = datetime(2024, 3, 9, 23, 30)

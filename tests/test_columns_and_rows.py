@@ -1,5 +1,8 @@
 """Casting, pruning, filtering and profiling."""
 
+import random
+import re
+
 import pytest
 
 from clickflow.operators.cardinality import cardinality_profile, screen_categories
@@ -36,6 +39,21 @@ def test_only_whole_numbers_in_range_are_cast(spark, ansi):
         assert rows_of(cast_leading(typed, 1, skip=["id"])) == rows_of(typed)
 
 
+def test_random_text_is_cast_exactly_when_it_spells_an_integer(spark):
+    # Made-up corrupted numbers: signs, padding, other scripts' digits and parts of other notations.
+    pieces = [*"07+- \t\x00\x1f\x7f\x85\xa0.e_L٣７", "2147483647", "2147483648"]
+    rng = random.Random(3)
+    texts = {"".join(rng.choices(pieces, k=rng.randint(1, 4))) for _ in range(20_000)}
+
+    def by_rule(text: str) -> int | None:
+        match = re.fullmatch(r"[\x00-\x20\x7f]*([+-]?[0-9]+)[\x00-\x20\x7f]*", text)
+        return int(match[1]) if match and -(2**31) <= int(match[1]) < 2**31 else None
+
+    raw = small_frame(spark, [(text, text) for text in texts], "number string, text string")
+    cast = {row.text: row.number for row in cast_leading(raw, 1).collect()}
+    assert cast == {text: by_rule(text) for text in texts}
+
+
 def test_wrong_and_absent_types_are_named(spark):
     with pytest.raises(TypeError, match="id is bigint, not int; b is absent"):
         verify_types(spark.range(1), {"id": "int", "b": "string"})

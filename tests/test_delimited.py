@@ -1,6 +1,8 @@
 """Reading and listing landed files. The malformed lines are made up for the tests."""
 
 import gzip
+import random
+import string
 
 import pytest
 from pyspark.sql.types import StructType
@@ -8,11 +10,20 @@ from pyspark.sql.types import StructType
 from clickflow.operators.lines import number_lines
 from clickflow.sources.delimited import read_csv, read_tsv, source_file_id, source_folder
 from clickflow.sources.landing import file_manifest, largest_file_bytes
-from tests.support import plan_of, rows_of, session_settings
+from tests.support import assert_same_rows, plan_of, rows_of, session_settings
 
 THREE = StructType.fromJson(
     {"fields": [{"name": n, "type": "string", "nullable": True, "metadata": {}} for n in "abc"]}
 )
+ODD_CHARACTERS = "aZ0 #\\'\x00\x01\x0b\x1f\x7f\x85\xa0é\u2028\ufeff\U0001f600"
+
+
+def odd_text(rng: random.Random, characters: str) -> str:
+    return "".join(rng.choices(characters, k=rng.randrange(6)))
+
+
+def padded(fields: list[str]) -> tuple:
+    return tuple(field or None for field in [*fields, "", ""][:3])
 
 
 def test_tsv_width_comes_from_the_first_line_without_a_schema(spark, tmp_path):
@@ -31,6 +42,30 @@ def test_tsv_keeps_text_as_it_is_and_skips_only_blank_lines(spark, tmp_path):
     ]
 
 
+def test_any_tsv_line_reads_as_splitting_it_by_hand_does(spark, tmp_path):
+    rng = random.Random(1)
+    lines = ["first", *(odd_text(rng, ODD_CHARACTERS + '\t\t\t",') for _ in range(5000))]
+    (tmp_path / "1.tsv").write_bytes("".join(f"{line}\n" for line in lines).encode())
+    expected = [padded(line.split("\t")) for line in lines if line.strip(string.whitespace)]
+    assert_same_rows(rows_of(read_tsv(spark, str(tmp_path), THREE)), expected)
+
+
+def test_any_csv_field_survives_a_write_and_a_read(spark, tmp_path):
+    rng = random.Random(2)
+
+    def written(field: str) -> str:
+        return f'"{field}"' if "," in field or rng.random() < 0.3 else field
+
+    records = [
+        [odd_text(rng, ODD_CHARACTERS + "\t,") for _ in range(rng.randint(1, 4))]
+        for _ in range(5000)
+    ]
+    lines = [",".join(map(written, record)) for record in records]
+    (tmp_path / "1.csv.gz").write_bytes(gzip.compress("\n".join(["a,b,c", *lines]).encode()))
+    expected = [padded(r) for r, line in zip(records, lines) if line.strip(string.whitespace)]
+    assert_same_rows(rows_of(read_csv(spark, str(tmp_path))), expected)
+
+
 def test_tsv_rows_know_their_file(spark, tmp_path):
     (tmp_path / "train").mkdir()
     (tmp_path / "train" / "12.tsv").write_text("x\n")
