@@ -20,7 +20,8 @@ _INDEXED_NODES_SCHEMA = (
 def forest_nodes(spark: SparkSession, package: str) -> DataFrame:
     """The forest in a package folder as the nodes that `clickflow.models.forests.stored` reads.
 
-    They give every row the same probability as the package does.
+    They give every row the same probability as the package does. The work is bounded by the
+    forest's settings: so many nodes per tree, and at most ``max_bins`` values per node.
     """
     encoder, trees = saved_trees(spark, f"{package}/{MODEL_FOLDER}")
     numbered = [

@@ -79,6 +79,7 @@ def _shuffle_join(
         return df.join(splits, F.xxhash64(*keys) == F.col("_key_hash"), "left")
 
     # The part comes from the row's content, so a retried task sends each row where it went before.
+    # An id among the columns is what spreads rows that are otherwise copies of each other.
     content = [field.name for field in rows.schema if isinstance(field.dataType, AtomicType)]
     part = F.when(F.isnotnull("_parts"), F.pmod(F.xxhash64(*content), "_parts")).otherwise(0)
     every_part = F.explode(F.sequence(F.lit(0), F.coalesce("_parts", F.lit(1)) - 1))

@@ -92,7 +92,9 @@ def test_a_running_ingest_picks_up_new_files(spark, database, tmp_path):
     (tmp_path / "train").mkdir()
     queries = ingest_click_stream(spark, str(tmp_path), database, every="100 milliseconds")
     try:
-        (tmp_path / "train" / "1.tsv").write_text("1\n0\n")
+        upload = tmp_path / "train" / "_1.tsv"
+        upload.write_text("1\n0\n")
+        upload.rename(upload.with_name("1.tsv"))
         for query in queries * 2:
             query.processAllAvailable()
     finally:
