@@ -37,6 +37,7 @@ def lookup_join(
     tables: Sequence[DataFrame],
     keys: Sequence[str],
     same_keys: DataFrame | None = None,
+    broadcast_bytes: int | None = None,
 ) -> DataFrame:
     """Add the columns of ``tables``, which hold each key at most once, to every row.
 
@@ -44,9 +45,10 @@ def lookup_join(
     broadcast limit is joined without moving ``rows``. The larger ones share one shuffle of
     ``rows``, in which each frequent key, null included, is spread over as many tasks as it needs.
     Those keys are found in ``same_keys``, if that is a cheaper way to read them than ``rows``.
+    ``broadcast_bytes`` replaces the session's broadcast limit.
     """
     spark, keys = rows.sparkSession, list(keys)
-    limit = settings.BROADCAST_BYTES.of(spark)
+    limit = settings.BROADCAST_BYTES.of(spark) if broadcast_bytes is None else broadcast_bytes
     sizes = in_parallel(spark, [partial(measured_bytes, table) for table in tables])
     large = [table for table, size in zip(tables, sizes) if size > limit]
     joined = _shuffle_join(rows, large, keys, same_keys or rows) if large else rows

@@ -6,26 +6,27 @@ from typing import Any
 from pyspark.sql import SparkSession
 
 
-def _resolve(spark: SparkSession, path: str):
+def resolve(spark: SparkSession, path: str):
+    """Hadoop's file system for a path, and the path in Hadoop's form."""
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
 def qualified(spark: SparkSession, path: str) -> str:
     """A path in absolute form with its scheme, as Spark's listings give it."""
-    file_system, location = _resolve(spark, path)
+    file_system, location = resolve(spark, path)
     return file_system.makeQualified(location).toString()
 
 
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder exists."""
-    file_system, location = _resolve(spark, path)
+    file_system, location = resolve(spark, path)
     return file_system.exists(location)
 
 
 def subfolders(spark: SparkSession, path: str) -> list[str]:
     """The sorted names of the folders directly under ``path``; none if it does not exist."""
-    file_system, location = _resolve(spark, path)
+    file_system, location = resolve(spark, path)
     if not file_system.exists(location):
         return []
     entries = file_system.listStatus(location)
@@ -34,8 +35,8 @@ def subfolders(spark: SparkSession, path: str) -> list[str]:
 
 def move(spark: SparkSession, source: str, target: str) -> None:
     """Give a file its final name, creating the target's folder if needed."""
-    file_system, origin = _resolve(spark, source)
-    _, destination = _resolve(spark, target)
+    file_system, origin = resolve(spark, source)
+    _, destination = resolve(spark, target)
     if file_system.exists(destination):
         raise FileExistsError(target)
     file_system.mkdirs(destination.getParent())
@@ -47,7 +48,7 @@ def write_json(spark: SparkSession, path: str, content: dict[str, Any]) -> None:
     """Write a new JSON file that readers see either whole or not at all."""
     folder, _, name = path.rpartition("/")
     draft = f"{folder}/_{name}.draft"
-    file_system, location = _resolve(spark, draft)
+    file_system, location = resolve(spark, draft)
     stream = file_system.create(location, False)
     try:
         stream.write(json.dumps(content).encode())
@@ -58,7 +59,7 @@ def write_json(spark: SparkSession, path: str, content: dict[str, Any]) -> None:
 
 def read_json(spark: SparkSession, path: str) -> dict[str, Any]:
     """Read a file written by `write_json`."""
-    file_system, location = _resolve(spark, path)
+    file_system, location = resolve(spark, path)
     stream = file_system.open(location)
     try:
         return json.loads(bytes(stream.readAllBytes()))

@@ -3,17 +3,21 @@
 import re
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import TypeVar
 from urllib.parse import urlparse
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.util import inheritable_thread_target
 
+from clickflow.sources.files import resolve
+
 T = TypeVar("T")
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -51,6 +55,46 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+@contextmanager
+def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have Spark free the shuffle files of the queries built in this block as soon as they end.
+
+    Otherwise they stay on the executors' disks until a garbage collection happens to find them.
+    """
+    before = spark.conf.get(SHUFFLE_CLEANUP_SETTING)
+    spark.conf.set(SHUFFLE_CLEANUP_SETTING, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(SHUFFLE_CLEANUP_SETTING, before)
+
+
+class ScratchTable:
+    """A DataFrame computed once into a new Parquet folder under the shared one.
+
+    Unlike a checkpoint it can be read column by column, and its space can be given back at once.
+    As a context manager it gives its rows and is discarded at the end of the block.
+    """
+
+    def __init__(self, df: DataFrame, purpose: str):
+        self._spark = df.sparkSession
+        self._folder = scratch_folder(self._spark, purpose)
+        with releasing_shuffles(self._spark):
+            df.select("*").write.parquet(self._folder, compression="zstd")
+        self.rows = self._spark.read.schema(df.schema).parquet(self._folder)
+
+    def discard(self) -> None:
+        """Remove the folder that this object wrote. Its rows cannot be read afterwards."""
+        file_system, location = resolve(self._spark, self._folder)
+        file_system.delete(location, True)
+
+    def __enter__(self) -> DataFrame:
+        return self.rows
+
+    def __exit__(self, *error: object) -> None:
+        self.discard()
+
+
 def in_parallel(spark: SparkSession, calls: Iterable[Callable[[], T]], width: int = 8) -> list[T]:
     """Run calls that start Spark jobs, ``width`` at a time, and return their results in order.
 
