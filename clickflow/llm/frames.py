@@ -2,6 +2,8 @@
 
 import os
 from collections.abc import Callable, Iterator
+from itertools import chain, groupby, pairwise
+from operator import itemgetter
 from pathlib import Path
 
 import pyarrow as pa
@@ -9,7 +11,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickflow import settings
-from clickflow.llm.arrays import BATCH_BYTES, text_slices
+from clickflow.functions.sql_text import quoted
+from clickflow.llm.arrays import BATCH_BYTES, run_bounds, text_slices
 from clickflow.operators.joins import lookup_join
 from clickflow.workspace import ScratchTable, materialize, releasing_shuffles, unique_name
 
@@ -21,7 +24,7 @@ BROADCAST_PARTS = 8
 
 def column(name: str) -> Column:
     """The column with exactly this name, even if it holds dots or backticks."""
-    return F.col("`" + name.replace("`", "``") + "`")
+    return F.col(quoted(name))
 
 
 def text_of(name: str) -> Column:
@@ -63,29 +66,59 @@ def bounded(batches: Batches, text_col: str, max_bytes: int = BATCH_BYTES) -> Ba
             yield batch[part]
 
 
+def text_udf(
+    spark: SparkSession, function: Callable[..., pa.Array], schema: str
+) -> Callable[..., Column]:
+    """A column function that gives ``function`` bounded batches of a text and of further inputs."""
+
+    def apply(*inputs):
+        parts = text_slices(inputs[0])
+        return pa.concat_arrays([function(*(array[part] for array in inputs)) for part in parts])
+
+    _share_library(spark)
+    # The mark keeps Spark from copying the call into filters on its result.
+    return F.arrow_udf(apply, schema).asNondeterministic()
+
+
 def with_fields(
-    df: DataFrame,
-    function: Callable[..., pa.StructArray],
-    schema: str,
-    text: Column,
-    *more: Column,
+    df: DataFrame, function: Callable[..., pa.StructArray], schema: str, *inputs: Column
 ) -> DataFrame:
-    """Add the fields that ``function`` computes from bounded batches of ``text`` and ``more``.
+    """Add the fields of a `text_udf` as columns, replacing any of the same names."""
+    result = unique_name("result")
+    computed = df.withColumn(result, text_udf(df.sparkSession, function, schema)(*inputs))
+    names = computed.schema[result].dataType.names
+    return computed.withColumns({name: F.col(result)[name] for name in names}).drop(result)
 
-    Only these inputs travel to Python. Columns named like a field are replaced.
-    """
 
-    def apply(texts: pa.Array, *others: pa.Array) -> pa.Array:
-        inputs = (texts, *others)
-        parts = [function(*(array[part] for array in inputs)) for part in text_slices(texts)]
-        return pa.concat_arrays(parts)
+def map_homes(
+    df: DataFrame, function: Callable[[pa.RecordBatch, Batches], Batches], schema: str
+) -> DataFrame:
+    """Call ``function(residents, visitors)`` for each value of the whole-number column ``home``.
 
-    _share_library(df.sparkSession)
-    # The mark keeps Spark from copying the call into filters on its result.
-    udf = F.arrow_udf(lambda *arrays: apply(*arrays), schema).asNondeterministic()
-    result = unique_name("result")
-    fields = {name: F.col(result)[name] for name in udf.returnType.names}
-    return df.withColumn(result, udf(text, *more)).withColumns(fields).drop(result)
+    The residents, rows whose ``resident`` is true, must be of bounded size and come as one batch.
+    The visitors can be any number and are streamed. Homes without residents are skipped.
+    """
+
+    def runs(batches: Batches) -> Iterator[tuple[int, bool, pa.RecordBatch]]:
+        for batch in batches:
+            home, resident = batch["home"].to_numpy(), batch["resident"].to_numpy(False)
+            for start, stop in pairwise(run_bounds(home, resident)):
+                yield home[start], resident[start], batch[start:stop]
+
+    def apply(batches: Batches) -> Batches:
+        for _, own in groupby(runs(batches), itemgetter(0)):
+            residents, first_visitors = [], []
+            for _, resident, batch in own:
+                (residents if resident else first_visitors).append(batch)
+                if not resident:
+                    break
+            if residents:
+                visitors = chain(first_visitors, map(itemgetter(2), own))
+                yield from function(pa.concat_batches(residents), visitors)
+
+    partitions = shuffle_partitions(df.sparkSession)
+    dealt = df.repartitionById(partitions, F.pmod("home", F.lit(partitions)).cast("int"))
+    return map_batches(dealt.sortWithinPartitions("home", F.desc("resident")), apply, schema)
 
 
 def attach(rows: DataFrame, key: Column, table: DataFrame) -> DataFrame:

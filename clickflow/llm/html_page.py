@@ -114,7 +114,7 @@ class Page:
         self._open = [("body", 0, False)]
         self._open_names: Counter[str] = Counter()
         self._runs: list[str] = []
-        parts = MARKUP.split(html.removeprefix("﻿"))
+        parts = MARKUP.split(html.removeprefix("\ufeff"))
         self._text(parts[0])
         for slash, name, attributes, text in zip(*(parts[k::5] for k in (2, 3, 4, 5))):
             if slash:
@@ -129,7 +129,7 @@ class Page:
         _, element, muted = self._open[-1]
         if not muted:
             if "&" in text:
-                text = unescape(OVERLONG_REFERENCE.sub("�", text))
+                text = unescape(OVERLONG_REFERENCE.sub("\ufffd", text))
             self._runs.append(text)
             if self._open_names["a"]:
                 self.elements[element].link_chars += len(text.strip())

@@ -5,11 +5,20 @@ embedding), ``benchmark`` (item_id, text) and ``labels`` (doc_id, quality). Wher
 output is as large as the corpus, the plan returns checksums of it.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from clickflow.llm.crf import ChainCrf
+from clickflow.llm.decontamination import flag_contamination
+from clickflow.llm.embedding_dedup import embedding_duplicates
 from clickflow.llm.html_extraction import extract_main_text
+from clickflow.llm.jaccard_join import jaccard_components
 from clickflow.llm.packing import pack_along_curve
+from clickflow.llm.quality import fit_quality_model, score_quality
+from clickflow.llm.secret_candidates import BASE_RULES
+from clickflow.llm.secret_examples import starter_findings
+from clickflow.llm.secret_scan import fit_secret_model, scan_secrets
+from clickflow.llm.substring_dedup import remove_repeated_windows
 from clickflow.llm.token_files import read_token_files, write_token_files
 from clickflow.llm.tokenizing import DocumentTokenizer
 from clickflow.llm.warc import read_warc, write_warc
@@ -22,6 +31,17 @@ def training_tokenizer() -> DocumentTokenizer:
     return DocumentTokenizer.load("byte_bpe_50k.json", end_id=1)
 
 
+def is_held_out() -> Column:
+    """Whether a ``doc_id`` is in the quarter whose labels are kept for evaluation."""
+    return (F.crc32(F.col("doc_id").cast("string")) % 4).eqNullSafe(2)
+
+
+def quality_model(spark: SparkSession, data_dir: str) -> ChainCrf:
+    """The line model of a folder's documents, fitted without the held-out labels."""
+    labels = read_dataset(spark, data_dir, "labels").where(~is_held_out())
+    return fit_quality_model(read_dataset(spark, data_dir, "documents"), labels)
+
+
 def page_main_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """The article text of every page, found by the consensus of its host."""
     pages = read_dataset(spark, data_dir, "pages")
@@ -35,6 +55,69 @@ def page_main_text(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each document holds a benchmark item, as it is or with other parameters."""
+    docs, benchmark = (read_dataset(spark, data_dir, name) for name in ("documents", "benchmark"))
+    return flag_contamination(docs, benchmark).select(
+        "doc_id", "contaminated", "n_items", "item_id", "item_share", "match_kind"
+    )
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The quality of every document, and whether its label was held out of training."""
+    docs = read_dataset(spark, data_dir, "documents")
+    return score_quality(docs, quality_model(spark, data_dir)).select(
+        "doc_id",
+        is_held_out().alias("held_out"),
+        "score",
+        "predicted",
+        "n_lines",
+        F.size("bad_lines").cast("bigint").alias("n_bad_lines"),
+    )
+
+
+def embedding_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The group of every embedding under links of cosine 0.95 or more."""
+    vectors = read_dataset(spark, data_dir, "embeddings")
+    return embedding_duplicates(vectors).select("vec_id", "n_links", "component_id", "kept")
+
+
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The group of every document under links of Jaccard 0.75 or more on five-word shingles."""
+    docs = read_dataset(spark, data_dir, "documents")
+    return jaccard_components(docs).select("doc_id", "n_shingles", "component_id")
+
+
+def repeated_passage_removal(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of every document without the runs of 35 words that occur more than once."""
+    return remove_repeated_windows(read_dataset(spark, data_dir, "documents")).select(
+        "doc_id",
+        "n_words",
+        "n_removed",
+        F.sha2("kept_text", 256).alias("kept_sha256"),
+        "repeat_length",
+    )
+
+
+def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The secrets of every document as ``kind:start:end``, with a digest of the rules' own."""
+    docs = read_dataset(spark, data_dir, "documents")
+
+    def of_kinds(*kinds: str) -> Column:
+        return F.filter("findings", lambda finding: finding.kind.isin(*kinds))
+
+    def listed(findings: Column) -> Column:
+        spans = F.transform(findings, lambda f: F.concat_ws(":", f.kind, f.start, f.end))
+        return F.array_join(spans, ",")
+
+    return scan_secrets(docs, fit_secret_model(starter_findings(docs))).select(
+        "doc_id",
+        *[F.size(of_kinds(kind)).cast("bigint").alias(f"n_{kind}") for kind in BASE_RULES],
+        F.sha2(listed(of_kinds(*BASE_RULES)), 256).alias("base_sha256"),
+        listed(F.col("findings")).alias("spans"),
+    )
+
+
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of every document lies in sequences of 2,048 tokens."""
     pieces = pack_along_curve(read_dataset(spark, data_dir, "documents"), training_tokenizer())

@@ -15,7 +15,7 @@ from clickflow.llm.pieces import PieceCache
 PIECES_PER_CALL = 256
 
 # A text with every kind of cut. A tokenizer that merges across one of them gets whole texts.
-PROBE = "It's a test.  Of the, and in the.\n\nNew  \n line...\tx,\"y\".   é 1,000.5 a.b c.\nd "
+PROBE = "It's a test.  Of the, and in the.\n\nNew  \n line...\tx,\"y\". \xa0 é 1,000.5 a.b c.\nd "
 
 
 @dataclass(frozen=True)
