@@ -24,19 +24,25 @@ class ChainCrf:
         features: np.ndarray,
         labels: np.ndarray,
         bounds: np.ndarray,
-        penalty: float = 1.0,
+        weight_spreads: np.ndarray,
         prior_bias: float = 0.0,
     ) -> "ChainCrf":
-        """Maximize the likelihood of the labels, with a Gaussian prior around ``prior_bias``."""
+        """Maximize the likelihood of the labels under a Gaussian prior.
+
+        Its standard deviations are ``weight_spreads`` for the weights, and 1 for the transitions
+        and for the bias, which alone is centred away from 0.
+        """
+        spreads = np.append(weight_spreads, np.ones(5))
 
         def model_at(point: np.ndarray) -> ChainCrf:
-            return cls(point[:-5], prior_bias + point[-5], point[-4:].reshape(2, 2))
+            values = point * spreads
+            return cls(values[:-5], prior_bias + values[-5], values[-4:].reshape(2, 2))
 
         def objective(point: np.ndarray) -> tuple[float, np.ndarray]:
             loss, gradient = model_at(point).loss(features, labels, bounds)
-            return loss + penalty * point @ point / 2, gradient + penalty * point
+            return loss + point @ point / 2, gradient * spreads + point
 
-        return model_at(minimize(objective, np.zeros(features.shape[1] + 5)))
+        return model_at(minimize(objective, np.zeros(len(spreads))))
 
     def marginals(self, features: np.ndarray, bounds: np.ndarray) -> np.ndarray:
         """The probability of label 1 at each position, given its whole chain."""

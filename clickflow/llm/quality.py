@@ -18,6 +18,14 @@ SCORE_SCHEMA = "score double, predicted int, n_lines bigint, bad_lines array<big
 # The log-odds of a good line before any training. A model without examples keeps every text.
 PRIOR_LOG_ODDS = 2.0
 
+# How large the weights of a line's own features and of its two neighbours' are expected to be. The
+# lines of a training document share one label, so the data alone would overrate the neighbours.
+WEIGHT_SPREADS = (10.0, 0.3, 0.3)
+
+# Training chains are spliced from runs of consecutive lines.
+RUN_LINES = 6
+CHAIN_LINES = 24
+
 
 def fit_quality_model(
     docs: DataFrame,
@@ -31,8 +39,8 @@ def fit_quality_model(
     """Fit the line model on the documents that ``labels`` marks as good (1) or bad (0).
 
     The sample is bounded: ``sample_docs`` labelled documents, chosen by a hash of their id, each
-    with a run of at most ``sample_lines`` lines from its middle. Lines take their document's label.
-    Documents are chained in pairs, so that the model also sees quality change within a text.
+    with at most ``sample_lines`` lines from its middle. Lines take their document's label.
+    Runs of them are spliced at random, so that the model also sees quality change within a text.
 
     Labels that are null, neither 0 nor 1, contradictory or without a document are ignored, and
     repeated ones count once. Without any, the model accepts every text that has a word.
@@ -56,13 +64,7 @@ def fit_quality_model(
         .limit(sample_docs)
         .toArrow()
     )
-    data, byte_bounds = arrays.byte_view(sample["lines"].combine_chunks())
-    features = data.view(np.float32).reshape(-1, N_FEATURES)
-    bounds = byte_bounds // (N_FEATURES * features.itemsize)
-    line_labels = np.repeat(sample["label"].to_numpy(), np.diff(bounds))
-    chains = np.append(bounds[:-1:2], bounds[-1])
-    features = with_neighbours(features, chains)
-    return ChainCrf.fit(features, line_labels, chains, prior_bias=PRIOR_LOG_ODDS)
+    return _fit(sample["lines"].combine_chunks(), sample["label"].to_numpy())
 
 
 def score_quality(
@@ -96,6 +98,23 @@ def _middle_lines(most: int, texts: pa.Array) -> pa.Array:
     return arrays.binaries(features.ravel(), arrays.bounds_of(taken) * N_FEATURES)
 
 
+def _fit(lines: pa.Array, labels: np.ndarray) -> ChainCrf:
+    data, byte_bounds = arrays.byte_view(lines)
+    features = data.view(np.float32).reshape(-1, N_FEATURES)
+    bounds = byte_bounds // (N_FEATURES * features.itemsize)
+    runs = np.union1d(bounds, np.arange(0, bounds[-1], RUN_LINES))
+    order = np.random.default_rng(0).permutation(len(runs) - 1)
+    spliced = arrays.ranges(runs[order], np.diff(runs)[order])
+    chains = np.append(np.arange(0, len(spliced), CHAIN_LINES), len(spliced))
+    return ChainCrf.fit(
+        with_neighbours(features[spliced], chains),
+        np.repeat(labels, np.diff(bounds))[spliced],
+        chains,
+        np.repeat(WEIGHT_SPREADS, N_FEATURES),
+        PRIOR_LOG_ODDS,
+    )
+
+
 def _score(model: ChainCrf, threshold: float, texts: pa.Array) -> pa.StructArray:
     features, lengths, bounds = measure_lines(texts)
     good = model.marginals(with_neighbours(features, bounds), bounds)
