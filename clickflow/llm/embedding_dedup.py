@@ -17,7 +17,16 @@ from pyspark.sql import functions as F
 from clickflow.llm import arrays
 from clickflow.llm.cell_search import BLOCK_PAIRS, FINDING_SCHEMA, search_shard, unit_vectors
 from clickflow.llm.components import connected_components
-from clickflow.llm.frames import Batches, attach, column, map_batches, map_homes, settle, total
+from clickflow.llm.frames import (
+    Batches,
+    attach,
+    column,
+    lowest_draws,
+    map_batches,
+    map_homes,
+    settle,
+    total,
+)
 from clickflow.llm.multi_index import MultiIndex
 from clickflow.sources.frames import small_frame
 from clickflow.workspace import unique_name
@@ -65,8 +74,10 @@ def embedding_duplicates(
     lengths = distinct.groupBy(F.size("vector")).count().where("count > 1")
     for length, count in lengths.collect():
         same = distinct.where(F.size("vector") == length)
-        sample = _sample(same, count, sample_rows, seed)
-        findings.append(_search(same, MultiIndex.fit(sample, count, threshold, target_recall, seed)))
+        drawn = lowest_draws(same, F.xxhash64(F.lit(seed), "key"), sample_rows).toArrow()
+        sample = unit_vectors(drawn["vector"].combine_chunks())
+        index = MultiIndex.fit(sample, count, threshold, target_recall, seed)
+        findings.append(_search(same, index))
 
     found = unique_name("links")
     summary = _summarize(distinct, settle(reduce(DataFrame.union, findings)))
@@ -112,14 +123,6 @@ def _key_of(vector: Column) -> Column:
     return F.when(finite & F.exists(vector, lambda value: value != 0), F.unhex(F.concat(*halves)))
 
 
-def _sample(distinct: DataFrame, count: int, sample_rows: int, seed: int) -> np.ndarray:
-    """At most ``sample_rows`` unit vectors, which depend on the seed and the data alone."""
-    draw = F.xxhash64(F.lit(seed), "key")
-    likely = distinct.where(F.pmod(draw, F.lit(count)) < 2 * sample_rows + 100)
-    chosen = likely.orderBy(draw).limit(sample_rows).select("vector").toArrow()
-    return unit_vectors(chosen["vector"].combine_chunks())
-
-
 def _search(distinct: DataFrame, index: MultiIndex) -> DataFrame:
     """The findings among distinct vectors of one length."""
     spark = distinct.sparkSession

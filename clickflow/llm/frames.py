@@ -47,6 +47,15 @@ def total(df: DataFrame, name: str) -> int:
     return df.agg(F.sum(name)).first()[0] or 0
 
 
+def lowest_draws(df: DataFrame, draw: Column, n: int) -> DataFrame:
+    """A sample of at most ``n`` rows: those with the lowest 64-bit hash ``draw``, in that order.
+
+    A filter first leaves about twice as many, so the ranking does not grow with the table.
+    """
+    share = min(1.0, (2 * n + 100) / max(1, df.count()))
+    return df.where(draw <= (2 * share - 1) * 2.0**63).orderBy(draw).limit(n)
+
+
 def settle(df: DataFrame) -> DataFrame:
     """Checkpoint ``df`` in the shared folder and free the shuffle files that made it."""
     with releasing_shuffles(df.sparkSession):
@@ -121,18 +130,18 @@ def map_homes(
     return map_batches(dealt.sortWithinPartitions("home", F.desc("resident")), apply, schema)
 
 
-def attach(rows: DataFrame, key: Column, table: DataFrame) -> DataFrame:
+def attach(rows: DataFrame, key: Column, table: DataFrame, may_broadcast: bool = True) -> DataFrame:
     """Add the other columns of a stored ``table`` to the rows whose ``key`` equals its first one.
 
-    The table holds each key once; rows without a match get nulls. It is broadcast if it is measured
-    to be small, and otherwise frequent keys are split over many tasks. Columns of ``rows`` that are
-    named like an added one are replaced, and no other name can clash.
+    The table holds each key once; rows without a match get nulls. It may be broadcast if it is
+    measured to be small, and otherwise frequent keys are split over many tasks. Columns of ``rows``
+    that are named like an added one are replaced, and no other name can clash.
     """
     added = table.columns[1:]
     kept = rows.drop(*added).columns
     neutral = [f"_{position}" for position in range(len(kept))]
     keyed = rows.select(key, *map(column, kept)).toDF("_key", *neutral)
-    limit = settings.BROADCAST_BYTES.of(rows.sparkSession) // BROADCAST_PARTS
+    limit = settings.BROADCAST_BYTES.of(rows.sparkSession) // BROADCAST_PARTS if may_broadcast else 0
     joined = lookup_join(keyed, [table.toDF("_key", *added)], ["_key"], broadcast_bytes=limit)
     return joined.drop("_key").toDF(*kept, *added)
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from clickflow.llm import arrays
 from clickflow.llm.crf import ChainCrf
-from clickflow.llm.frames import column, text_of, text_udf, with_fields
+from clickflow.llm.frames import column, lowest_draws, settle, text_of, text_udf, with_fields
 from clickflow.llm.line_features import N_FEATURES, measure_lines, with_neighbours
 
 THRESHOLD = 0.7
@@ -46,15 +46,14 @@ def fit_quality_model(
     repeated ones count once. Without any, the model accepts every text that has a word.
     """
     label = column(label_col)
-    chosen = (
+    usable = (
         labels.where(label.isin(0, 1))
         .groupBy(column(id_col).alias("id"))
         .agg(F.min(label).cast("int").alias("label"), F.max(label).alias("highest"))
         .where("label = highest")
         .join(docs.select(column(id_col).alias("id")).distinct(), "id", "left_semi")
-        .orderBy(F.xxhash64("id"))
-        .limit(sample_docs)
     )
+    chosen = lowest_draws(settle(usable), F.xxhash64("id"), sample_docs)
     measure = text_udf(docs.sparkSession, partial(_middle_lines, sample_lines), "binary")
     sample = (
         docs.select(column(id_col).alias("id"), text_of(text_col).alias("text"))
