@@ -22,12 +22,14 @@ MESSAGE_SCHEMA = "bucket int, n_records bigint, payload binary"
 
 # A task holds a whole bucket in memory, which takes about 60 bytes a record.
 MOST_BUCKET_RECORDS = 2_000_000
-FEWEST_BUCKET_RECORDS = 10_000
+
+# Every bucket writes to every other, and a message is only worth packing with so many records.
+MESSAGE_RECORDS = 1_000
 
 
 def bucket_count(spark: SparkSession, n_records: int) -> int:
-    """Enough buckets for each to fit a task, and to use the session's shuffle partitions."""
-    worthwhile = min(shuffle_partitions(spark), n_records // FEWEST_BUCKET_RECORDS)
+    """Enough buckets for each to fit a task, and as many of the shuffle partitions as pay."""
+    worthwhile = min(shuffle_partitions(spark), math.isqrt(n_records // MESSAGE_RECORDS))
     return max(1, worthwhile, math.ceil(n_records / MOST_BUCKET_RECORDS))
 
 
