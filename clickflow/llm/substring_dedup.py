@@ -72,7 +72,8 @@ def remove_repeated_windows(docs: DataFrame, window: int = 35, text_col: str = "
         found = unique_name("repeats")
         affected = repeats.where((F.col("copies") > 1) | F.isnotnull("spans"))
         table = settle(affected.select("digest", F.struct("copies", "spans", "length").alias(found)))
-    informed = attach(docs, digest_of(text_of(text_col)), table)
+    # A fixed share of any corpus has repeats, so this table grows with it.
+    informed = attach(docs, digest_of(text_of(text_col)), table, may_broadcast=False)
     fields = "n_words bigint, n_removed bigint, kept_text string, repeat_length bigint"
     remove = partial(_remove, window)
     return with_fields(informed, remove, fields, text_of(text_col), F.col(found)).drop(found)
