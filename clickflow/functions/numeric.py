@@ -28,8 +28,9 @@ def log_odds(probability: Column) -> Column:
 
 
 def row_log_loss(label: Column, probability: Column) -> Column:
-    """``-ln(p)``, where ``p`` is the clipped probability given to the row's true class."""
-    return -F.log(clip_probability(F.when(label == 1, probability).otherwise(1 - probability)))
+    """``-ln`` of the clipped probability given to the true class; null unless that is 0 or 1."""
+    of_true_class = F.when(label == 1, probability).when(label == 0, 1 - probability)
+    return -F.log(clip_probability(of_true_class))
 
 
 def predicted_class(probability: Column) -> Column:

@@ -24,7 +24,7 @@ BY_RUN = ("run_id",)
 
 def valid_scores(scores: DataFrame) -> DataFrame:
     """The logged predictions that can be evaluated; repeats all count."""
-    return scores.where(is_valid(LABEL))
+    return scores.where(is_valid(scores, LABEL))
 
 
 def rank_runs(scores: DataFrame, runs: DataFrame) -> DataFrame:

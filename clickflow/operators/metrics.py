@@ -1,7 +1,8 @@
 """Quality measures of binary predictions.
 
 Scored rows have a label, a ``prediction`` of 0 or 1 and the ``probability`` of a click. Every
-measure can be taken per group, so that many runs or models are evaluated in one pass.
+measure can be taken per group, so that many runs or models are evaluated in one pass. Rows that
+cannot be evaluated, such as those that a model left unscored, are left out of every measure.
 """
 
 from collections.abc import Sequence
@@ -24,23 +25,28 @@ HOLDOUT_METRICS = {
 }
 
 
-def is_valid(label: str) -> Column:
-    """Whether a scored row can be evaluated. Nulls, NaN and values out of range cannot."""
-    in_range = F.col(label).isin(0, 1) & F.col("prediction").isin(0, 1)
-    return in_range & F.col("probability").between(0, 1)
+def is_valid(scored: DataFrame, label: str, probability: str = "probability") -> Column:
+    """Whether a row can be evaluated, by those of its three values that ``scored`` has.
+
+    Label and prediction must be 0 or 1, and the probability from 0 to 1, so not null or NaN.
+    """
+    valid = F.col(label).isin(0, 1)
+    if "prediction" in scored.columns:
+        valid &= F.col("prediction").try_cast("double").isin(0, 1)
+    if probability in scored.columns:
+        valid &= F.col(probability).between(0, 1)
+    return valid
 
 
 def confusion_counts(scored: DataFrame, label: str, by: Sequence[str] = ()) -> DataFrame:
     """``tp``, ``fp``, ``fn`` and ``tn`` among the valid rows, and ``n_invalid`` for the others."""
-    checked = scored.withColumn(label, F.when(is_valid(label), F.col(label)))
-    counts = {**_confusion(label), "n_invalid": F.count_if(F.isnull(label))}
-    return checked.groupBy(*by).agg(*[count.alias(name) for name, count in counts.items()])
+    counts = [count.alias(name) for name, count in _confusion(label).items()]
+    return _unlabel_invalid(scored, label).groupBy(*by).agg(*counts)
 
 
 def class_metrics(scored: DataFrame, label: str, by: Sequence[str] = ()) -> DataFrame:
     """``n_rows``, ``accuracy`` and the weighted F1, precision and recall."""
-    counts = [count.alias(name) for name, count in _confusion(label).items()]
-    return scored.groupBy(*by).agg(*counts).select(*by, *_class_measures())
+    return confusion_counts(scored, label, by).select(*by, *_class_measures())
 
 
 def accuracy(scored: DataFrame, label: str, by: Sequence[str] = ()) -> DataFrame:
@@ -67,8 +73,9 @@ def log_loss(
     scored: DataFrame, label: str, probability: str = "probability", by: Sequence[str] = ()
 ) -> DataFrame:
     """``n_rows`` and ``log_loss``, the mean of ``-ln(probability given to the true class)``."""
-    loss = row_log_loss(F.col(label), F.col(probability))
-    return scored.groupBy(*by).agg(F.count("*").alias("n_rows"), F.avg(loss).alias("log_loss"))
+    valid = is_valid(scored, label, probability)
+    loss = F.when(valid, row_log_loss(F.col(label), F.col(probability)))
+    return scored.groupBy(*by).agg(F.count_if(valid).alias("n_rows"), F.avg(loss).alias("log_loss"))
 
 
 def binary_metrics(
@@ -76,12 +83,14 @@ def binary_metrics(
 ) -> DataFrame:
     """The confusion counts, `class_metrics`, ``auc`` by ``score`` and ``log_loss``, in one pass.
 
-    The predictions are computed once, so they need not be stored first.
+    ``n_invalid`` counts the rows that were left out. The predictions are computed once, so they
+    need not be stored first.
     """
     loss = F.sum(row_log_loss(F.col(label), F.col("probability")))
-    totals = roc_auc(scored, label, score, by, {**_confusion(label), "loss": loss})
-    mean_loss = F.try_divide(F.col("loss"), F.col("n_clicks") + F.col("n_others"))
-    return totals.select(*by, *CONFUSION, *_class_measures(), "auc", mean_loss.alias("log_loss"))
+    counted = {**_confusion(label), "loss": loss}
+    totals = roc_auc(_unlabel_invalid(scored, label), label, score, by, counted)
+    mean_loss = F.try_divide(F.col("loss"), sum(map(F.col, CONFUSION))).alias("log_loss")
+    return totals.select(*by, *CONFUSION, *_class_measures(), "auc", mean_loss, "n_invalid")
 
 
 def holdout_metrics() -> list[Column]:
@@ -89,12 +98,18 @@ def holdout_metrics() -> list[Column]:
     return [F.col(measure).alias(name) for name, measure in HOLDOUT_METRICS.items()]
 
 
+def _unlabel_invalid(scored: DataFrame, label: str) -> DataFrame:
+    return scored.withColumn(label, F.when(is_valid(scored, label), F.col(label)))
+
+
 def _confusion(label: str) -> dict[str, Column]:
     cells = {"tp": (1, 1), "fp": (0, 1), "fn": (1, 0), "tn": (0, 0)}
-    return {
-        name: F.count_if((F.col(label) == actual) & (F.col("prediction") == predicted))
+    prediction = F.col("prediction").try_cast("double")
+    counts = {
+        name: F.count_if((F.col(label) == actual) & (prediction == predicted))
         for name, (actual, predicted) in cells.items()
     }
+    return counts | {"n_invalid": F.count_if(F.isnull(label))}
 
 
 def _class_measures() -> list[Column]:

@@ -1,4 +1,4 @@
-"""ROC curves and the area under them, for a label of 0 or 1 and a score that is never null.
+"""ROC curves and the area under them, over the rows that have a label of 0 or 1 and a score.
 
 Rows are first counted per distinct score, so ties cost nothing, and the counts are then ranked in
 slices, so a group that holds most of the log is still spread over the cluster.
@@ -9,6 +9,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from clickflow.functions.missing import all_present
 from clickflow.functions.numeric import log_odds
 from clickflow.operators.joins import lookup_join
 from clickflow.operators.ordering import SLICE, running_totals, task_per_slice, with_slices
@@ -31,7 +32,7 @@ def roc_auc(
     half. It is null if a class is absent. ``totals`` names counts or sums to take in the same pass.
     """
     totals = totals or {}
-    counts = _class_counts(scored, label, [*by, score], totals)
+    counts = _class_counts(scored, label, score, [*by, score], totals)
     sliced = task_per_slice(with_slices(counts, by, [score])).withColumn("wins", _pairs() / 2)
     slices = _merge_ranges(sliced, [*by, SLICE], score, list(totals))
     groups = _merge_ranges(slices, by, SLICE, list(totals))
@@ -48,9 +49,11 @@ def roc_auc_estimate(
     can be misjudged, each by a half, so the counts also bound the error. A group whose scores are
     too crowded to meet ``tolerance`` that way is ranked exactly.
     """
+    scored = scored.where(_is_ranked(scored, label, probability))
     step = F.floor(log_odds(F.col(probability)) * ESTIMATE_STEPS)
     mixed = {"mixed": F.min(probability) < F.max(probability)}
-    steps = _class_counts(scored.withColumn("_step", step), label, [*by, "_step"], mixed)
+    stepped = scored.withColumn("_step", step)
+    steps = _class_counts(stepped, label, probability, [*by, "_step"], mixed)
     half = _pairs() / 2
     steps = steps.withColumns({"wins": half, "doubt": F.when(F.col("mixed"), half).otherwise(0)})
     groups = materialize(_merge_ranges(steps, by, "_step", ["doubt"]))
@@ -72,7 +75,8 @@ def roc_curve(scored: DataFrame, label: str, score: str, by: Sequence[str] = ())
     ``tp`` and ``fp`` count the clicks and non-clicks that score at or above the threshold. A rate
     is null if its class is absent.
     """
-    counts = _class_counts(scored, label, [*by, score], {})
+    ranked = scored.where(_is_ranked(scored, label, score))
+    counts = _class_counts(ranked, label, score, [*by, score], {})
     sums = {"tp": F.col("n_clicks"), "fp": F.col("n_others")}
     return running_totals(counts, by, [F.desc(score)], sums).select(
         *by,
@@ -84,12 +88,17 @@ def roc_curve(scored: DataFrame, label: str, score: str, by: Sequence[str] = ())
     )
 
 
+def _is_ranked(scored: DataFrame, label: str, score: str) -> Column:
+    return F.col(label).isin(0, 1) & all_present(scored, [score])
+
+
 def _class_counts(
-    scored: DataFrame, label: str, by: Sequence[str], also: Mapping[str, Column]
+    scored: DataFrame, label: str, score: str, by: Sequence[str], also: Mapping[str, Column]
 ) -> DataFrame:
+    has_score = all_present(scored, [score])
     return scored.groupBy(*by).agg(
-        F.count_if(F.col(label) == 1).alias("n_clicks"),
-        F.count_if(F.col(label) == 0).alias("n_others"),
+        F.count_if(has_score & (F.col(label) == 1)).alias("n_clicks"),
+        F.count_if(has_score & (F.col(label) == 0)).alias("n_others"),
         *[aggregate.alias(name) for name, aggregate in also.items()],
     )
 

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from clickflow.jobs import evaluate
 from clickflow.jobs.evaluate import BY_RUN, LABEL
-from clickflow.operators import metrics, roc
+from clickflow.operators import calibration, metrics, roc
 from clickflow.plans.inputs import Inputs
 
 
@@ -47,5 +47,10 @@ def evaluation_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return evaluate.record_evaluation(scores, runs, f"{inputs.database}.run_metrics")
 
 
+def calibrate_run_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each run's probabilities mapped to the click rates observed at them, in the same order."""
+    return calibration.calibrate(Inputs(spark, data_dir).table("run_scores"), LABEL, by=BY_RUN)
+
+
 def _valid_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return evaluate.valid_scores(Inputs(spark, data_dir).table("run_scores"))

@@ -1,11 +1,13 @@
 """Shared storage for intermediate results, and running independent Spark jobs side by side."""
 
+import os
 import re
 import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from pathlib import Path
 from typing import TypeVar
 from urllib.parse import urlparse
 
@@ -95,6 +97,15 @@ class ScratchTable:
         self.discard()
 
 
+def share_library(spark: SparkSession) -> None:
+    """Let Python workers also look for this package where the application found it."""
+    environment = spark.sparkContext.environment
+    paths = environment.get("PYTHONPATH", "").split(os.pathsep)
+    root = str(Path(__file__).resolve().parents[1])
+    if root not in paths:
+        environment["PYTHONPATH"] = os.pathsep.join(filter(None, [*paths, root]))
+
+
 def in_parallel(spark: SparkSession, calls: Iterable[Callable[[], T]], width: int = 8) -> list[T]:
     """Run calls that start Spark jobs, ``width`` at a time, and return their results in order.
 

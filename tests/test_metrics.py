@@ -10,6 +10,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import functions as F
 
 from clickflow.operators import metrics
+from clickflow.operators.calibration import calibrate
 from clickflow.operators.ordering import SLICE, row_numbers, with_slices
 from clickflow.operators.profile import row_count
 from clickflow.operators.roc import roc_auc, roc_auc_estimate, roc_curve
@@ -48,8 +49,8 @@ def test_one_pass_gives_all_measures(spark):
     df = scored(spark, TINY)
     auc = BinaryClassificationEvaluator(rawPredictionCol="probability", numBins=0).evaluate(df)
     expected = (2, 2, 1, 2, 7, 0.571429, 0.571429, 0.595238, 0.571429, auc, 0.609847)
-    assert rows_of(metrics.binary_metrics(df, "label")) == [pytest.approx(expected, abs=1e-6)]
-    assert rows_of(metrics.binary_metrics(df.limit(0), "label")) == [(0,) * 5 + (None,) * 6]
+    assert rows_of(metrics.binary_metrics(df, "label")) == [pytest.approx((*expected, 0), abs=1e-6)]
+    assert rows_of(metrics.binary_metrics(df.limit(0), "label")) == [(0,) * 5 + (None,) * 6 + (0,)]
 
 
 @given(st.lists(st.tuples(st.integers(0, 1), SCORES), min_size=1, max_size=40))
@@ -91,3 +92,38 @@ def test_a_large_group_is_ranked_in_many_slices(spark):
         ranked = rows_of(row_numbers(df, ["key"], [F.desc("id")], "rank"))
     assert max(n_rows for *_, n_rows in sizes) < 2000
     assert [rank for *_, rank in ranked] == [*range(900, 0, -1), *range(8100, 0, -1)]
+
+
+def test_rows_that_cannot_be_evaluated_change_no_measure_and_are_counted(spark):
+    clean = scored(spark, TINY)
+    odd = [(1, None, None), (1, None, None), (0, float("nan"), 1.0), (2, 0.9, 1.0), (None, 0.1, 0.0)]
+    mixed = clean.union(small_frame(spark, odd, clean.schema))
+    for measure in (
+        lambda df: metrics.binary_metrics(df, "label").drop("n_invalid"),
+        lambda df: metrics.class_metrics(df, "label"),
+        lambda df: metrics.log_loss(df, "label"),
+        lambda df: roc_auc(df, "label", "probability"),
+        lambda df: roc_auc_estimate(df, "label", "probability", []),
+        lambda df: roc_curve(df, "label", "probability"),
+    ):
+        assert_same_rows(rows_of(measure(mixed)), rows_of(measure(clean)))
+    assert metrics.binary_metrics(mixed, "label").first().n_invalid == len(odd)
+
+
+def test_calibration_equals_the_min_max_formula_when_a_run_spans_many_slices(spark):
+    rng = random.Random(3)
+    chances = [(run, rng.randrange(40) / 39) for run in [1] * 600 + [2] * 60 + [None] * 30]
+    rows = [(run, int(rng.random() < (1 - p if run == 2 else p)), p) for run, p in chances]
+    rows += [(3, 0, 0.2), (3, 0, 0.7), (4, 1, 0.5), (4, 0, 0.5)]
+    expected = []
+    for run in {row[0] for row in rows}:
+        points = sorted({p for own, _, p in rows if own == run})
+        labels = [[label for own, label, q in rows if (own, q) == (run, p)] for p in points]
+        for k, p in enumerate(points):
+            pooled = [[sum(labels[i:j], []) for j in range(k + 1, len(points) + 1)] for i in range(k + 1)]
+            value = max(min(sum(pool) / len(pool) for pool in pools) for pools in pooled)
+            expected.append((run, p, len(labels[k]), sum(labels[k]), value))
+    df = small_frame(spark, rows + [(1, 2, 0.5), (5, 1, None)], "run int, label int, probability double")
+    with large_scale_plans(spark):
+        assert_same_rows(rows_of(calibrate(df, "label", by=["run"])), expected)
+    assert rows_of(calibrate(df.where("run = 4"), "label")) == [(0.5, 2, 1, 0.5)]
