@@ -7,7 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from clickflow.operators.keys import first_per_key, key_violations, upsert
+from clickflow.operators.keys import key_violations
 from clickflow.sources.catalog import (
     ensure_table,
     read_table,
@@ -15,6 +15,7 @@ from clickflow.sources.catalog import (
     save_table,
     table_properties,
 )
+from clickflow.sources.segments import Resolver, merge_rows, take_new
 
 KEYS_PROPERTY = "clickflow.primary_keys"
 TAG_PREFIX = "clickflow.tag."
@@ -62,26 +63,21 @@ def ensure_feature_table(
     description: str = "",
     tags: Mapping[str, str] | None = None,
 ) -> None:
-    """Create an empty feature table to merge into, unless the table exists."""
-    ensure_table(spark, name, schema, description, _properties(primary_keys, tags))
+    """Create an empty feature table for frequent merges, which rewrite only parts of it."""
+    ensure_table(spark, name, schema, description, _properties(primary_keys, tags), segmented=True)
 
 
-def merge_feature_table(df: DataFrame, name: str, keep_first_by: str | None = None) -> None:
-    """Replace the features of known keys and insert new keys, all in one step.
+def merge_feature_table(
+    df: DataFrame, name: str, resolve: Resolver = take_new, check_keys: bool = True
+) -> None:
+    """Insert new keys, and give known keys the features that ``resolve`` picks: the new ones.
 
-    With ``keep_first_by`` a known key keeps whichever of its two rows is lower in that column.
-    Either way, merging the same rows again changes nothing.
+    ``check_keys`` may be turned off for rows that were grouped by their non-null keys.
     """
-    spark = df.sparkSession
-    keys = describe_feature_table(spark, name).primary_keys
-    _require_valid_keys(df, name, keys)
-    stored = read_table(spark, name)
-    if keep_first_by is None:
-        merged = upsert(stored, df, keys)
-    else:
-        values = [column for column in stored.columns if column not in keys]
-        merged = first_per_key(stored.unionByName(df), keys, values, [keep_first_by])
-    save_table(merged, name, mode="replace")
+    keys = describe_feature_table(df.sparkSession, name).primary_keys
+    if check_keys:
+        _require_valid_keys(df, name, keys)
+    merge_rows(df, name, keys, resolve)
 
 
 def describe_feature_table(spark: SparkSession, name: str) -> FeatureTable:

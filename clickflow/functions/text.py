@@ -4,7 +4,6 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 ASCII_WHITE_SPACE = " \t\n\v\f\r"
-SPACE_AND_CONTROLS = "".join(map(chr, range(ord(" ") + 1)))
 
 
 def is_blank(line: Column) -> Column:
@@ -12,11 +11,6 @@ def is_blank(line: Column) -> Column:
     return F.ltrim(line, F.lit(ASCII_WHITE_SPACE)) == ""
 
 
-def is_unprintable(line: Column) -> Column:
-    """Whether a line holds nothing but spaces and the control characters below the space."""
-    return F.ltrim(line, F.lit(SPACE_AND_CONTROLS)) == ""
-
-
 def tab_fields(line: Column, width: int) -> Column:
     """The first ``width`` tab-separated fields, then the rest of the line if there is more."""
     return F.split(line, "\t", width + 1)

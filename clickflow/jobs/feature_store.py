@@ -14,11 +14,12 @@ from clickflow.features.tables import (
     describe_feature_table,
     merge_feature_table,
 )
-from clickflow.jobs.load import BOOKKEEPING
+from clickflow.jobs.load import row_order
 from clickflow.operators.keys import sum_of_firsts, upsert_actions
 from clickflow.operators.profile import null_profile
 from clickflow.operators.rows import drop_nulls, stack
 from clickflow.sources.catalog import open_database, read_table, require_absent
+from clickflow.sources.segments import Resolver, keep_old, take_new
 from clickflow.workspace import in_parallel, materialize
 
 
@@ -53,13 +54,12 @@ def first_occurrences(
 
     ``carry`` names further columns to take from that row.
     """
-    order = [name for name in BOOKKEEPING if name in log.columns]
     return sum_of_firsts(
         drop_nulls(log, [key]),
         [key],
         layout.SUMMED_COUNTS,
         layout.FIRST_SUM,
-        order,
+        row_order(log),
         carry=[*carry, layout.FIRST_CATEGORY],
     )
 
@@ -112,12 +112,26 @@ def refresh_feature_store(
     spark = delivery.sparkSession
     changes = materialize(first_occurrences(delivery, key))
     before = read_table(spark, FEATURES[0].table_in(database))
-    merges = [
-        partial(merge_feature_table, changes.select(key, each.column), each.table_in(database))
-        for each in FEATURES
-    ]
-    in_parallel(spark, merges)
-    return upsert_actions(before, changes, [key])
+    actions = materialize(upsert_actions(before, changes, [key]))
+    merge_features(changes, database, [key], take_new)
+    return actions
+
+
+def extend_feature_store(delivery: DataFrame, database: str, key: str = layout.FEATURE_KEY) -> None:
+    """Add the keys that first occur in a typed delivery to both tables; known keys stay as is."""
+    merge_features(materialize(first_occurrences(delivery, key)), database, [key], keep_old)
+
+
+def merge_features(
+    features: DataFrame, database: str, shared: Sequence[str], resolve: Resolver
+) -> None:
+    """Merge stored `first_occurrences` into both tables, each of which has the ``shared`` columns."""
+
+    def merge(feature: PublishedFeature) -> None:
+        rows = features.select(*shared, feature.column)
+        merge_feature_table(rows, feature.table_in(database), resolve, check_keys=False)
+
+    in_parallel(features.sparkSession, [partial(merge, feature) for feature in FEATURES])
 
 
 def read_feature_store(

@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 
 from clickflow import layout
 from clickflow.operators.casting import cast_leading, verify_types
-from clickflow.operators.lines import audit_lines, number_lines
+from clickflow.operators.columns import require_columns
+from clickflow.operators.lines import audit_lines, file_block, number_lines
 from clickflow.operators.profile import null_profile
 from clickflow.operators.rows import stack
 from clickflow.sources.catalog import open_database, read_table, require_absent, save_table
@@ -37,9 +38,13 @@ EMPTY_TAXI_SCHEMA = (
     " passenger_count string"
 )
 
-# The click log has no id or time of its own, so loaded rows get these. Together they sort the rows
-# by file and then by line, and the last is unique on its own.
-BOOKKEEPING = ("file_id", "file_name", "block_start", layout.ROW_ID)
+# The click log has no id or time of its own, so loaded rows get these. The first three sort the
+# rows by file and then by line; see `identified` for the last.
+FILE_ORDER = ("file_id", "file_name", "row_no")
+BOOKKEEPING = (*FILE_ORDER, layout.ROW_ID)
+
+# The low bits of a row id hold the row's number in its file, and the others the file's number.
+ROW_NO_BITS = 32
 
 
 def raw_table(split: str) -> str:
@@ -62,6 +67,43 @@ def file_identity() -> list[Column]:
     return [source_folder().alias("split"), source_file_id().alias("file_id")]
 
 
+def source_file() -> list[Column]:
+    """The columns that `identified` needs of the file that a scanned line comes from."""
+    name = F.col("_metadata.file_name").cast("string")
+    return [source_file_id().alias("file_id"), name.alias("file_name"), file_block().alias("block")]
+
+
+def identified(rows: DataFrame) -> DataFrame:
+    """Give the rows of a scan that kept `source_file` their ``row_no`` and ``row_id``.
+
+    An id follows from the file's name and the row's place in it alone, so batch and stream loads
+    agree at any split size; file names must be unique within a split. For files named by a number
+    below 2**31, ids rise in file order. Rows of other files get a negative hash, which has no order.
+    """
+    numbered = number_lines(rows, block=F.col("block")).drop("block")
+    file_id, row_no = F.col("file_id"), F.col("row_no")
+    fits = file_id.between(0, 2 ** (63 - ROW_NO_BITS) - 1) & (row_no < 2**ROW_NO_BITS)
+    hashed = F.xxhash64("file_name", row_no).bitwiseOR(-(2**63))
+    row_id = F.when(fits, F.shiftleft(file_id, ROW_NO_BITS) + row_no).otherwise(hashed)
+    return numbered.withColumn(layout.ROW_ID, row_id)
+
+
+def row_order(log: DataFrame) -> list[str]:
+    """The columns that put a log's rows in file order. A log without any is refused."""
+    order = FILE_ORDER if set(FILE_ORDER) <= set(log.columns) else [layout.ROW_ID]
+    require_columns(log, order)
+    return list(order)
+
+
+def ordered_row_id(log: DataFrame) -> Column:
+    """``row_id`` for a job that goes by it alone. It raises on loaded ids that have no order."""
+    row_id = F.col(layout.ROW_ID)
+    if row_order(log) == [layout.ROW_ID]:
+        return row_id
+    refusal = F.raise_error("Row ids are in file order only for files that are named by number.")
+    return F.when(row_id >= 0, row_id).otherwise(refusal).alias(layout.ROW_ID)
+
+
 def typed_clicks(raw: DataFrame) -> DataFrame:
     """A raw click table with its leading columns as integers; other text there becomes null."""
     extra = [name for name in raw.columns if name not in layout.COLUMNS]
@@ -101,16 +143,12 @@ def load_click_files(
     """
     if not resume:
         _require_all_absent(spark, database, raw_table, typed_table)
-    bookkeeping = [
-        source_file_id().alias("file_id"),
-        F.col("_metadata.file_name").cast("string").alias("file_name"),
-        F.col("_metadata.file_block_start").cast("bigint").alias("block_start"),
-        F.monotonically_increasing_id().alias(layout.ROW_ID),
-    ]
+
+    def read(path: str) -> DataFrame:
+        return identified(read_tsv(spark, path, layout.RAW_SCHEMA, source_file()))
 
     def load(split: str) -> DataFrame:
-        read = partial(read_tsv, spark, f"{folder}/{split}", layout.RAW_SCHEMA, bookkeeping)
-        raw = _finish(spark, f"{database}.{raw_table(split)}", read)
+        raw = _finish(spark, f"{database}.{raw_table(split)}", partial(read, f"{folder}/{split}"))
         return _finish(spark, f"{database}.{typed_table(split)}", partial(typed_clicks, raw))
 
     return _load_splits(spark, load)

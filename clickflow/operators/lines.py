@@ -9,28 +9,41 @@ from clickflow.functions.text import is_blank, tab_fields
 from clickflow.operators.joins import lookup_join
 from clickflow.workspace import materialize
 
+PARALLELISM_SETTING = "spark.sql.files.minPartitionNum"
 
-def number_lines(scan: DataFrame, name: str = "row_no") -> DataFrame:
+
+def file_block() -> Column:
+    """The file of a scanned row, and the range of its bytes that the row's task reads."""
+    fields = ("file_path", "file_block_start", "file_block_length")
+    return F.struct(*[f"_metadata.{field}" for field in fields])
+
+
+def number_lines(scan: DataFrame, name: str = "row_no", block: Column | None = None) -> DataFrame:
     """Number the rows of a file scan 1, 2, 3, ... within each file, in the file's own order.
 
-    A large file is read in blocks by many tasks, each of which numbers its rows consecutively.
-    Only one count per block is shuffled, to shift those numbers; the rows do not move. The scan is
-    stored first because a second one might cut the files into other blocks.
+    A large file is read in blocks by many tasks, each of which numbers its rows consecutively. A
+    narrow first pass counts the rows of each block, to shift those numbers; the rows are neither
+    moved nor stored. ``block`` is the rows' `file_block`, if that was taken earlier.
+
+    Both passes must cut the files alike. The session's number of read partitions is therefore fixed
+    if it still follows the cluster's size, and a changed split size is an error.
     """
-    block = ["_file", "_block"]
-    rows = materialize(
-        scan.select(
-            "*",
-            F.col("_metadata.file_path").alias("_file"),
-            F.col("_metadata.file_block_start").alias("_block"),
-            F.monotonically_increasing_id().alias("_serial"),
-        )
+    spark = scan.sparkSession
+    if spark.conf.get(PARALLELISM_SETTING, None) is None:
+        spark.conf.set(PARALLELISM_SETTING, spark.sparkContext.defaultParallelism)
+    rows = scan.select(
+        "*",
+        (file_block() if block is None else block).alias("_block"),
+        F.monotonically_increasing_id().alias("_serial"),
+    )
+    blocks = rows.groupBy("_block").agg(F.count("*").alias("_n"), F.max("_serial").alias("_last"))
+    in_file = Window.partitionBy("_block.file_path").orderBy("_block.file_block_start")
+    counted = materialize(blocks.withColumn("_up_to_here", F.sum("_n").over(in_file)))
+    from_end = F.col("_last") - F.col("_serial")
+    number = F.when(from_end.between(0, F.col("_n") - 1), F.col("_up_to_here") - from_end).otherwise(
+        F.raise_error("The files are no longer split as they were when their lines were counted.")
     )
-    blocks = rows.groupBy(*block).agg(F.count("*").alias("n"), F.max("_serial").alias("last"))
-    rows_up_to_here = F.sum("n").over(Window.partitionBy("_file").orderBy("_block"))
-    shifts = materialize(blocks.select(*block, (rows_up_to_here - F.col("last")).alias("_shift")))
-    number = F.col("_serial") + F.col("_shift")
-    return lookup_join(rows, [shifts], block).select(*scan.columns, number.alias(name))
+    return lookup_join(rows, [counted], ["_block"]).select(*scan.columns, number.alias(name))
 
 
 def audit_lines(

@@ -6,11 +6,14 @@ a job stops. Nothing is ever deleted, so a reader of an earlier edition is not d
 
 Each finished edition also holds the table's definition. A session whose catalog lives in memory
 uses it to find the tables that earlier sessions wrote. One job at a time should write to a table.
+
+A segmented table is partitioned by a hidden column, and an edition of it holds only the partitions
+that changed; see `clickflow.sources.segments`.
 """
 
 import time
 from collections.abc import Mapping
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, field, replace
 from functools import partial
 from urllib.parse import unquote
 
@@ -22,6 +25,7 @@ from clickflow.workspace import in_parallel, scratch_folder, unique_name
 
 DEFINITION_FILE = "_table.json"
 SAVE_MODES = ("error", "ignore", "append", "replace")
+SEGMENT = "clickflow_segment"
 
 
 class TableExistsError(RuntimeError):
@@ -29,11 +33,19 @@ class TableExistsError(RuntimeError):
 
 
 @dataclass(frozen=True)
-class _Definition:
+class Definition:
+    """What an edition says of its table.
+
+    A segmented table has the edition and the row count of each of its ``segments``, and ``notes``
+    that change together with its rows.
+    """
+
     columns: str
     format: str
     comment: str
     properties: dict[str, str]
+    segments: list[tuple[str, int]] | None = None
+    notes: dict = field(default_factory=dict)
 
 
 def open_database(
@@ -71,7 +83,8 @@ def database_of(spark: SparkSession, table: str) -> str:
 def read_table(spark: SparkSession, name: str) -> DataFrame:
     """A table as it is now, including what streams and other sessions have written to it."""
     spark.catalog.refreshTable(name)
-    return spark.read.table(name)
+    table = spark.read.table(name)
+    return table.drop(SEGMENT) if SEGMENT in table.columns else table
 
 
 def table_properties(spark: SparkSession, name: str) -> dict[str, str]:
@@ -82,7 +95,9 @@ def table_properties(spark: SparkSession, name: str) -> dict[str, str]:
 def superseded_editions(spark: SparkSession, name: str) -> list[str]:
     """The folders of a table's earlier editions, which may be removed once nobody reads them."""
     folder, _, current = _current_edition(spark, name).rpartition("/")
-    return [f"{folder}/{edition}" for edition in _editions(spark, folder) if edition < current]
+    in_use = dict(_read_definition(spark, f"{folder}/{current}").segments or ())
+    earlier = [edition for edition in _editions(spark, folder) if edition < current]
+    return [f"{folder}/{edition}" for edition in earlier if edition not in in_use]
 
 
 def require_absent(spark: SparkSession, *names: str) -> None:
@@ -98,11 +113,13 @@ def ensure_table(
     schema: StructType | str,
     comment: str = "",
     properties: Mapping[str, str] | None = None,
+    segmented: bool = False,
 ) -> None:
     """Create an empty Parquet table unless the table exists."""
     if not spark.catalog.tableExists(name):
         columns = schema if isinstance(schema, str) else _columns(schema)
-        definition = _Definition(columns, "parquet", comment, dict(properties or {}))
+        segments = [] if segmented else None
+        definition = Definition(columns, "parquet", comment, dict(properties or {}), segments)
         folder = _first_edition(spark, name)
         files.write_json(spark, f"{folder}/{DEFINITION_FILE}", asdict(definition))
         _create(spark, name, folder, definition)
@@ -126,7 +143,7 @@ def save_table(
         raise ValueError(f"mode must be one of {SAVE_MODES}, not {mode!r}.")
     spark = df.sparkSession
     if not spark.catalog.tableExists(name):
-        definition = _Definition(_columns(df.schema), format, comment, dict(properties or {}))
+        definition = Definition(_columns(df.schema), format, comment, dict(properties or {}))
         folder = _first_edition(spark, name)
         _write_edition(df, folder, definition)
         _create(spark, name, folder, definition)
@@ -160,12 +177,38 @@ def publish_tables(
     return {table: read_table(spark, name) for table, name in names.items()}
 
 
+def current_definition(spark: SparkSession, name: str) -> Definition:
+    """The definition of a table's last finished edition, which the catalog is made to show."""
+    current = _current_edition(spark, name)
+    folder, definition = _last_finished(spark, current.rpartition("/")[0])
+    if folder != current:
+        _point_to(spark, name, folder, definition)
+    return definition
+
+
+def write_segments(df: DataFrame, name: str, sizes: Mapping[int, int], notes: dict) -> None:
+    """Replace or add the segments that ``sizes`` names, by the rows' `SEGMENT`, and set notes."""
+    spark = df.sparkSession
+    table_folder, _, current = _current_edition(spark, name).rpartition("/")
+    definition = _read_definition(spark, f"{table_folder}/{current}")
+    folder = _edition_after(table_folder, current)
+    if sizes:
+        df.write.partitionBy(SEGMENT).format(definition.format).save(folder)
+    segments = dict(enumerate(definition.segments))
+    segments |= {number: (folder.rpartition("/")[2], sizes[number]) for number in sorted(sizes)}
+    definition = replace(definition, segments=list(segments.values()), notes=notes)
+    files.write_json(spark, f"{folder}/{DEFINITION_FILE}", asdict(definition))
+    _point_to(spark, name, folder, definition)
+
+
 def _columns(schema: StructType) -> str:
     return schema.toNullable().toDDL()
 
 
 def _shaped_like(df: DataFrame, name: str) -> DataFrame:
     stored = df.sparkSession.read.table(name)
+    if SEGMENT in stored.columns:
+        raise ValueError(f"{name} is segmented: change it with append_rows or merge_rows.")
     if sorted(df.dtypes) != sorted(stored.dtypes):
         raise ValueError(f"{name} has the columns {stored.dtypes}, not {df.dtypes}.")
     return df.to(stored.schema)
@@ -195,22 +238,22 @@ def _current_edition(spark: SparkSession, name: str) -> str:
     return {item: value for item, value, _ in described}["Location"]
 
 
-def _read_definition(spark: SparkSession, folder: str) -> _Definition | None:
+def _read_definition(spark: SparkSession, folder: str) -> Definition | None:
     path = f"{folder}/{DEFINITION_FILE}"
-    return _Definition(**files.read_json(spark, path)) if files.exists(spark, path) else None
+    return Definition(**files.read_json(spark, path)) if files.exists(spark, path) else None
 
 
-def _write_edition(df: DataFrame, folder: str, definition: _Definition) -> None:
+def _write_edition(df: DataFrame, folder: str, definition: Definition) -> None:
     df.write.format(definition.format).save(folder)
     files.write_json(df.sparkSession, f"{folder}/{DEFINITION_FILE}", asdict(definition))
 
 
-def _create(spark: SparkSession, name: str, folder: str, definition: _Definition) -> None:
+def _create(spark: SparkSession, name: str, folder: str, definition: Definition) -> None:
     arguments = {"name": name, "folder": folder, "comment": definition.comment}
-    statement = (
-        f"CREATE TABLE IDENTIFIER(:name) ({definition.columns}) USING {definition.format}"
-        " LOCATION :folder COMMENT :comment"
-    )
+    statement = f"CREATE TABLE IDENTIFIER(:name) ({definition.columns}) USING {definition.format}"
+    if definition.segments is not None:
+        statement += f" PARTITIONED BY ({SEGMENT} int)"
+    statement += " LOCATION :folder COMMENT :comment"
     pairs = []
     for number, (key, value) in enumerate(definition.properties.items()):
         arguments |= {f"key{number}": key, f"value{number}": value}
@@ -218,6 +261,25 @@ def _create(spark: SparkSession, name: str, folder: str, definition: _Definition
     if pairs:
         statement += f" TBLPROPERTIES ({', '.join(pairs)})"
     spark.sql(statement, arguments)
+    _place_segments(spark, name, folder, dict(enumerate(definition.segments or ())))
+
+
+def _place_segments(
+    spark: SparkSession, name: str, folder: str, segments: Mapping[int, tuple[str, int]]
+) -> None:
+    for number, (edition, _) in segments.items():
+        arguments = {"name": name, "to": f"{folder.rpartition('/')[0]}/{edition}/{SEGMENT}={number}"}
+        partition = f"PARTITION ({SEGMENT} = {number})"
+        for change in (f"ADD IF NOT EXISTS {partition}", f"{partition} SET"):
+            spark.sql(f"ALTER TABLE IDENTIFIER(:name) {change} LOCATION :to", arguments)
+
+
+def _point_to(spark: SparkSession, name: str, folder: str, definition: Definition) -> None:
+    """Move the table to an edition. Its own location comes last, so a stop can be made up for."""
+    segments = enumerate(definition.segments or ())
+    _place_segments(spark, name, folder, {n: at for n, at in segments if folder.endswith(at[0])})
+    spark.sql("ALTER TABLE IDENTIFIER(:name) SET LOCATION :to", {"name": name, "to": folder})
+    spark.catalog.refreshTable(name)
 
 
 def _replace(df: DataFrame, name: str) -> None:
@@ -229,15 +291,18 @@ def _replace(df: DataFrame, name: str) -> None:
     table_folder, _, edition = current.rpartition("/")
     folder = _edition_after(table_folder, edition)
     _write_edition(df, folder, definition)
-    spark.sql("ALTER TABLE IDENTIFIER(:name) SET LOCATION :to", {"name": name, "to": folder})
-    spark.catalog.refreshTable(name)
+    _point_to(spark, name, folder, definition)
+
+
+def _last_finished(spark: SparkSession, table_folder: str) -> tuple[str, Definition] | None:
+    for edition in reversed(_editions(spark, table_folder)):
+        if definition := _read_definition(spark, f"{table_folder}/{edition}"):
+            return f"{table_folder}/{edition}", definition
+    return None
 
 
 def _adopt_finished_tables(spark: SparkSession, database: str) -> None:
     root = database_folder(spark, database)
     for table in files.subfolders(spark, root):
-        for edition in reversed(_editions(spark, f"{root}/{table}")):
-            folder = f"{root}/{table}/{edition}"
-            if definition := _read_definition(spark, folder):
-                _create(spark, f"{database}.{table}", folder, definition)
-                break
+        if finished := _last_finished(spark, f"{root}/{table}"):
+            _create(spark, f"{database}.{table}", *finished)

@@ -1,16 +1,20 @@
 """Readers for delimited text files. Every field is read as a string."""
 
+import csv
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 from clickflow.functions.sql_text import quoted
-from clickflow.functions.text import is_blank, is_unprintable, tab_fields
+from clickflow.functions.text import is_blank, tab_fields
 
 LINE = "value"
 
+# Unicode noncharacters, which switch off the CSV reader's own splitting and quoting.
+UNUSED_CHARACTERS = {"sep": "\ufdd0", "quote": "\ufdd1", "escape": "\ufdd1"}
+
 
 def source_folder() -> Column:
     """The name of the folder that holds a scanned line's file."""
@@ -49,16 +53,15 @@ def read_tsv(
 ) -> DataFrame:
     """Read headerless tab-separated files, one row for every line that is not blank.
 
-    Without ``schema`` the columns are ``_c0``, ``_c1``, ... for as many fields as the first line
-    has. ``keep`` adds columns that describe a line's source, such as `source_file_id`.
+    Without ``schema`` the columns are ``_c0``, ``_c1``, ... for as many fields as the widest line
+    has, which takes a scan of its own. ``keep`` adds columns that describe a line's source.
 
     The files are read as text because the CSV reader cannot tell a line of nothing but tabs from
     a row whose only values lie beyond the last column.
     """
     lines = without_blank_lines(spark.read.text(path, recursiveFileLookup=True))
     if schema is None:
-        first = lines.first()
-        width = first[LINE].count("\t") + 1 if first else 1
+        width = lines.agg(F.max(F.size(F.split(LINE, "\t")))).first()[0] or 1
         schema = StructType.fromDDL(", ".join(f"_c{place} string" for place in range(width)))
     return split_tsv(lines, schema, keep)
 
@@ -68,20 +71,34 @@ def read_csv(spark: SparkSession, path: str, schema: StructType | str | None = N
 
     Double quotes protect commas. Blank lines give no row, empty and missing fields are null and
     surplus fields are dropped. A file whose header differs from the others, or from ``schema``,
-    stops the read instead of putting its values under the wrong names.
+    stops the read instead of putting its values under the wrong names. Each file is read once, by
+    one task.
     """
-    rows = spark.read.csv(
+    listing = spark.read.text(path, recursiveFileLookup=True)
+    first = listing.first()
+    if schema is None and first is None:
+        raise ValueError(f"There is no file under {path} to take the column names from.")
+    header = first[LINE].removeprefix("\ufeff") if first else ""
+    names = next(csv.reader([header]))
+    if schema is None:
+        schema = StructType([StructField(name, StringType()) for name in names])
+    elif isinstance(schema, str):
+        schema = StructType.fromDDL(schema)
+    if first and names != schema.names:
+        raise ValueError(f"The header under {path} is {header!r}, not {schema.names}.")
+
+    # Line by line, the CSV reader takes lines of control characters for blank; file by file, it
+    # lets a cut-off quote swallow the lines after it. So it reads whole files as one column of raw
+    # lines, named by the header, which it checks and drops. Each line is then parsed alone.
+    lines = spark.read.csv(
         path,
-        schema=schema,
+        schema=StructType([StructField(header, StringType())]),
         header=True,
         enforceSchema=False,
         recursiveFileLookup=True,
-        # Only a doubled quote is an escape. The defaults would swallow backslashes and NULs.
-        escape='"',
-        charToEscapeQuoteEscaping='"',
-    )
-    # The CSV reader takes a line of nothing but control characters for blank. A plain scan, which
-    # costs little beside parsing, brings those lines back.
-    lines = without_blank_lines(spark.read.text(path, recursiveFileLookup=True))
-    skipped = lines.where(is_unprintable(F.col(LINE))).toDF(rows.columns[0])
-    return rows.unionByName(skipped, allowMissingColumns=True)
+        multiLine=True,
+        **UNUSED_CHARACTERS,
+    ).toDF(LINE)
+    # Only a doubled quote is an escape. The defaults would swallow backslashes and NULs.
+    fields = F.from_csv(LINE, schema.toDDL(), {"escape": '"', "charToEscapeQuoteEscaping": '"'})
+    return without_blank_lines(lines).select(F.inline(F.array(fields)))

@@ -1,16 +1,16 @@
 """Keeping the first-occurrence features current while training rows arrive in any order."""
 
-from functools import partial
-
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from clickflow import layout
-from clickflow.features.tables import ensure_feature_table, merge_feature_table
-from clickflow.jobs.feature_store import FEATURES, TAGS, first_occurrences
+from clickflow.features.tables import ensure_feature_table
+from clickflow.jobs.feature_store import FEATURES, TAGS, first_occurrences, merge_features
+from clickflow.jobs.load import ordered_row_id
 from clickflow.sources.catalog import read_table
 from clickflow.streaming.sinks import update_table
-from clickflow.workspace import in_parallel, materialize
+from clickflow.workspace import materialize
 
 FIRST_ROW_ID = "first_row_id"
 
@@ -25,26 +25,24 @@ def maintain_features(
     repeated batch can change the outcome.
     """
     spark = rows.sparkSession
-    rows = rows.select(layout.ROW_ID, key, layout.FIRST_CATEGORY, *layout.SUMMED_COUNTS)
+    rows = rows.select(ordered_row_id(rows), key, layout.FIRST_CATEGORY, *layout.SUMMED_COUNTS)
 
     def firsts(log: DataFrame) -> DataFrame:
         features = first_occurrences(log, key, carry=[layout.ROW_ID])
         return features.withColumnRenamed(layout.ROW_ID, FIRST_ROW_ID)
 
-    columns = {each.table_in(database): [key, FIRST_ROW_ID, each.column] for each in FEATURES}
     for each in FEATURES:
         table = each.table_in(database)
-        schema = firsts(rows).select(columns[table]).schema
+        schema = firsts(rows).select(key, FIRST_ROW_ID, each.column).schema
         ensure_feature_table(spark, table, schema, [key], each.description, TAGS)
         if FIRST_ROW_ID not in read_table(spark, table).columns:
             raise ValueError(f"{table} was published in one go and cannot be kept up by a stream.")
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        features = materialize(firsts(batch))
-        merges = [
-            partial(merge_feature_table, features.select(names), table, FIRST_ROW_ID)
-            for table, names in columns.items()
-        ]
-        in_parallel(batch.sparkSession, merges)
+        merge_features(materialize(firsts(batch)), database, [key, FIRST_ROW_ID], _earlier)
 
     return update_table(rows, FEATURES[0].table_in(database), merge, every=every)
+
+
+def _earlier(old: Column, new: Column) -> Column:
+    return F.when(new[FIRST_ROW_ID] < old[FIRST_ROW_ID], new).otherwise(old)

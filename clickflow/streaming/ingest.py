@@ -1,15 +1,23 @@
 """Loading click files as they land."""
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from clickflow import layout
-from clickflow.jobs.load import file_identity, typed_clicks
-from clickflow.sources.delimited import split_tsv, without_blank_lines
-from clickflow.streaming.sinks import append_to_table, file_stream
+from clickflow.jobs.load import identified, source_file, typed_clicks
+from clickflow.sources.catalog import ensure_table
+from clickflow.sources.delimited import source_folder, split_tsv, without_blank_lines
+from clickflow.sources.frames import small_frame
+from clickflow.sources.segments import append_rows
+from clickflow.streaming.sinks import file_stream, once_per_batch, update_table
+from clickflow.workspace import materialize
 
 RAW_TABLE = "ads_click_stream"
 TYPED_TABLE = "ads_click_stream_silver"
+RAW_COLUMNS = (
+    f"split string, file_id bigint, {', '.join(f'{name} string' for name in layout.COLUMNS)},"
+    " file_name string, row_no bigint, row_id bigint"
+)
 
 
 def ingest_click_stream(
@@ -18,16 +26,27 @@ def ingest_click_stream(
     database: str,
     files_per_batch: int | None = None,
     every: str | None = None,
-) -> list[StreamingQuery]:
-    """Append new files under ``folder`` to a raw table, and new raw rows to a typed table.
+) -> StreamingQuery:
+    """Append the rows of new files under ``folder`` to a raw table and to a typed table.
 
-    Both tables carry the ``split`` and ``file_id`` of each row. Each has a stream of its own, so
-    each gets every line exactly once even if a stop falls between the two.
+    Rows carry their ``split``, and the same ids as a batch load gives them. Each table notes the
+    last batch that it took, so each gets every line once even if a stop falls between the two.
     """
-    lines = file_stream(spark, files_per_batch).text(folder, recursiveFileLookup=True)
-    rows = split_tsv(without_blank_lines(lines), layout.RAW_SCHEMA, keep=file_identity())
     raw, typed = f"{database}.{RAW_TABLE}", f"{database}.{TYPED_TABLE}"
-    return [
-        append_to_table(rows.select("split", "file_id", *layout.COLUMNS), raw, every),
-        append_to_table(typed_clicks(file_stream(spark).table(raw)), typed, every),
+    no_rows = small_frame(spark, [], RAW_COLUMNS)
+    ensure_table(spark, raw, no_rows.schema, segmented=True)
+    ensure_table(spark, typed, typed_clicks(no_rows).schema, segmented=True)
+    appends = [
+        once_per_batch(raw, lambda rows, notes: append_rows(rows, raw, notes)),
+        once_per_batch(typed, lambda rows, notes: append_rows(typed_clicks(rows), typed, notes), raw),
     ]
+
+    def load(batch: DataFrame, batch_id: int) -> None:
+        rows = materialize(identified(batch))
+        for append in appends:
+            append(rows, batch_id)
+
+    lines = file_stream(spark, files_per_batch).text(folder, recursiveFileLookup=True)
+    origin = [source_folder().alias("split"), *source_file()]
+    rows = split_tsv(without_blank_lines(lines), layout.RAW_SCHEMA, origin)
+    return update_table(rows, raw, load, every=every)

@@ -1,6 +1,8 @@
 """Tables that watch data quality, model quality and drift while rows arrive."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable, Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -10,7 +12,31 @@ from clickflow.jobs.evaluate import valid_scores
 from clickflow.operators.profile import null_profile
 from clickflow.operators.vocabulary import ENTRY, Vocabulary
 from clickflow.sources.catalog import ensure_table, save_table
-from clickflow.streaming.sinks import accumulate_table, update_table
+from clickflow.sources.segments import Resolver, merge_rows
+from clickflow.streaming.sinks import once_per_batch, update_table
+
+DAILY_SUMS = ("n_rows", "n_clicks", "n_right", "total_loss")
+
+
+def accumulate_table(
+    stream: DataFrame,
+    table: str,
+    summarize: Callable[[DataFrame], DataFrame],
+    keys: Sequence[str],
+    combine: Resolver,
+    every: str | None = None,
+) -> StreamingQuery:
+    """Keep totals per key for all time, with the table itself as the state.
+
+    ``summarize`` reduces a batch to one row per key, and ``combine`` adds such a row to the stored
+    one. Each batch counts once, and only the parts of the table that it changes are written.
+    """
+
+    def merge(batch: DataFrame, notes: dict) -> None:
+        merge_rows(summarize(batch), table, keys, combine, notes)
+
+    ensure_table(stream.sparkSession, table, summarize(stream).schema, segmented=True)
+    return update_table(stream, table, once_per_batch(table, merge), every=every)
 
 
 def track_null_profile(rows: DataFrame, table: str, every: str | None = None) -> StreamingQuery:
@@ -37,11 +63,6 @@ def track_daily_metrics(scores: DataFrame, table: str, every: str | None = None)
     means the table holds the sums behind them, ``n_right`` and ``total_loss``.
     """
     keys, label = ["run_id", "day"], F.col("label")
-    totals = [
-        *[F.sum(name).alias(name) for name in ("n_rows", "n_clicks", "n_right", "total_loss")],
-        (F.sum("n_right") / F.sum("n_rows")).alias("accuracy"),
-        (F.sum("total_loss") / F.sum("n_rows")).alias("log_loss"),
-    ]
     dated = valid_scores(scores).where(F.isnotnull("scored_at"))
     terms = dated.select(
         "run_id",
@@ -51,9 +72,21 @@ def track_daily_metrics(scores: DataFrame, table: str, every: str | None = None)
         (label == F.col("prediction")).cast("int").alias("n_right"),
         row_log_loss(label, F.col("probability")).alias("total_loss"),
     )
-    return accumulate_table(
-        terms, table, lambda batch: batch.groupBy(*keys).agg(*totals), keys, totals, every
-    )
+
+    def totals(total: Callable[[str], Column]) -> list[Column]:
+        return [
+            *[total(name).alias(name) for name in DAILY_SUMS],
+            (total("n_right") / total("n_rows")).alias("accuracy"),
+            (total("total_loss") / total("n_rows")).alias("log_loss"),
+        ]
+
+    def summarize(batch: DataFrame) -> DataFrame:
+        return batch.groupBy(*keys).agg(*totals(F.sum))
+
+    def combine(old: Column, new: Column) -> Column:
+        return F.struct(*totals(lambda name: old[name] + new[name]))
+
+    return accumulate_table(terms, table, summarize, keys, combine, every)
 
 
 def track_unseen_categories(
@@ -64,6 +97,9 @@ def track_unseen_categories(
     def unseen(batch: DataFrame) -> DataFrame:
         return vocabulary.unseen_values(batch, layout.ROW_ID).where(F.isnotnull("value"))
 
-    totals = [F.sum("n_rows").alias("n_rows"), F.min("first_row_id").alias("first_row_id")]
+    def combine(old: Column, new: Column) -> Column:
+        first_row_id = F.least(old.first_row_id, new.first_row_id).alias("first_row_id")
+        return F.struct((old.n_rows + new.n_rows).alias("n_rows"), first_row_id)
+
     needed = impressions.select(layout.ROW_ID, *vocabulary.columns)
-    return accumulate_table(needed, table, unseen, ENTRY, totals, every)
+    return accumulate_table(needed, table, unseen, ENTRY, combine, every)

@@ -1,15 +1,19 @@
 """Scoring impressions as they arrive."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from clickflow import layout
 from clickflow.jobs.prepare import pruned
 from clickflow.jobs.score import MODEL_NAME
 from clickflow.models.registry import PRODUCTION, Registry
-from clickflow.models.scoring import score_version
+from clickflow.models.scoring import score_batch
 from clickflow.sources.catalog import ensure_table
-from clickflow.streaming.sinks import append_to_table
+from clickflow.sources.segments import append_rows
+from clickflow.streaming.sinks import once_per_batch, update_table
+
+SCORES_SCHEMA = "row_id bigint, version int, probability double, prediction string"
 
 
 def score_stream(
@@ -22,13 +26,18 @@ def score_stream(
 ) -> StreamingQuery | None:
     """Append one prediction per typed impression to a table; it is null if a number is missing.
 
-    The version is the one in ``stage`` when the stream starts. If there is none, no stream starts,
-    so the impressions wait for a model instead of being passed over.
+    Each batch is scored like a table, with the features that are current then, so forests and
+    feature tables of any size will do. The version is the one in ``stage`` when the stream starts.
+    If there is none, no stream starts, so the impressions wait instead of being passed over.
     """
+    ensure_table(impressions.sparkSession, table, SCORES_SCHEMA, segmented=True)
     found = registry.find(name, stage=stage)
-    scored = score_version(registry, found, pruned(impressions), result_type="string")
-    scores = scored.select(layout.ROW_ID, "version", "probability", "prediction")
     if found is None:
-        ensure_table(impressions.sparkSession, table, scores.schema)
         return None
-    return append_to_table(scores, table, every)
+    package = registry.package_of(found)
+
+    def append(batch: DataFrame, notes: dict) -> None:
+        scored = score_batch(package, batch, result_type="string")
+        append_rows(scored.withColumn("version", F.lit(found.version)), table, notes)
+
+    return update_table(pruned(impressions), table, once_per_batch(table, append), every=every)

@@ -1,23 +1,20 @@
 """Reading folders as streams, and writing streams to catalog tables exactly once."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
+from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQuery
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
-from clickflow.sources.catalog import (
-    database_folder,
-    database_of,
-    ensure_table,
-    read_table,
-    save_table,
-)
+from clickflow.sources import files
+from clickflow.sources.catalog import current_definition, database_folder, database_of
 
 # By default Spark skips a file that is dated a week before the newest one it has seen.
 ANY_FILE_AGE = "36500d"
 
-LAST_BATCH = "last_batch"
+
+class LostProgressError(RuntimeError):
+    """A table was fed by a stream whose saved progress is gone, so its batches cannot be told."""
 
 
 def file_stream(spark: SparkSession, files_per_batch: int | None = None) -> DataStreamReader:
@@ -26,12 +23,6 @@ def file_stream(spark: SparkSession, files_per_batch: int | None = None) -> Data
     return reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader
 
 
-def append_to_table(stream: DataFrame, table: str, every: str | None = None) -> StreamingQuery:
-    """Append a stream to a table. Readers see only the files of committed batches."""
-    ensure_table(stream.sparkSession, table, stream.schema)
-    return _finish(_writer(stream, table, every).format("parquet").toTable(table), every)
-
-
 def update_table(
     stream: DataFrame,
     table: str,
@@ -43,37 +34,26 @@ def update_table(
 
     After a stop the last batch may be given again, so applying it twice must change nothing.
     """
-    writer = _writer(stream, table, every).outputMode(output_mode).foreachBatch(apply_batch)
-    return _finish(writer.start(), every)
+    _last_batch(stream.sparkSession, table, table)
+    progress = progress_folder(stream.sparkSession, table)
+    writer = stream.writeStream.queryName(table).option("checkpointLocation", progress)
+    writer = writer.outputMode(output_mode).foreachBatch(apply_batch)
+    if every:
+        return writer.trigger(processingTime=every).start()
+    query = writer.trigger(availableNow=True).start()
+    query.awaitTermination()
+    return query
 
 
-def accumulate_table(
-    stream: DataFrame,
-    table: str,
-    summarize: Callable[[DataFrame], DataFrame],
-    keys: Sequence[str],
-    combine: Sequence[Column],
-    every: str | None = None,
-) -> StreamingQuery:
-    """Keep totals per key for all time, with the table itself as the state.
+def once_per_batch(
+    table: str, change: Callable[..., None], stream_of: str | None = None
+) -> Callable[[DataFrame, int], None]:
+    """An ``apply_batch`` that calls ``change(batch, notes)`` unless the table has that batch.
 
-    ``summarize`` reduces a batch to one row per key, and the aggregates in ``combine`` merge those
-    rows with the stored ones. The table notes in ``last_batch`` which batches it has taken in. As
-    it is replaced in one step, a batch that is given again is recognized and skipped.
+    ``change`` must store the notes in the same step as its rows. They name the batch and the
+    stream, which is the one started for the table ``stream_of``, by default for ``table`` itself.
     """
-
-    def stamped(batch: DataFrame, batch_id: int) -> DataFrame:
-        return summarize(batch).withColumn(LAST_BATCH, F.lit(batch_id).cast("bigint"))
-
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        stored = read_table(batch.sparkSession, table)
-        if stored.where(F.col(LAST_BATCH) == batch_id).isEmpty():
-            both = stored.unionByName(stamped(batch, batch_id))
-            merged = both.groupBy(*keys).agg(*combine, F.max(LAST_BATCH).alias(LAST_BATCH))
-            save_table(merged, table, mode="replace")
-
-    ensure_table(stream.sparkSession, table, stamped(stream, 0).schema)
-    return update_table(stream, table, merge, every=every)
+    return partial(_apply_once, table, change, stream_of or table)
 
 
 def progress_folder(spark: SparkSession, table: str) -> str:
@@ -82,13 +62,23 @@ def progress_folder(spark: SparkSession, table: str) -> str:
     return f"{database}/_streams/{table.rpartition('.')[2]}"
 
 
-def _writer(stream: DataFrame, table: str, every: str | None) -> DataStreamWriter:
-    progress = progress_folder(stream.sparkSession, table)
-    writer = stream.writeStream.queryName(table).option("checkpointLocation", progress)
-    return writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
+def _apply_once(
+    table: str, change: Callable[..., None], stream_of: str, batch: DataFrame, batch_id: int
+) -> None:
+    spark = batch.sparkSession
+    if _last_batch(spark, table, stream_of) < batch_id:
+        change(batch, {"stream": _stream_id(spark, stream_of), "batch": batch_id})
 
 
-def _finish(query: StreamingQuery, every: str | None) -> StreamingQuery:
-    if not every:
-        query.awaitTermination()
-    return query
+def _last_batch(spark: SparkSession, table: str, stream_of: str) -> int:
+    """The last batch that a table has taken in, or -1. It must come from the present stream."""
+    notes = current_definition(spark, table).notes
+    if "stream" in notes and notes["stream"] != _stream_id(spark, stream_of):
+        folder = progress_folder(spark, stream_of)
+        raise LostProgressError(f"{table} was fed by another stream than the one saved in {folder}.")
+    return notes.get("batch", -1)
+
+
+def _stream_id(spark: SparkSession, table: str) -> str | None:
+    path = f"{progress_folder(spark, table)}/metadata"
+    return files.read_json(spark, path)["id"] if files.exists(spark, path) else None

@@ -5,6 +5,8 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
+from clickflow import settings
+from clickflow.sources import catalog
 from clickflow.sources.catalog import (
     TableExistsError,
     database_folder,
@@ -16,8 +18,9 @@ from clickflow.sources.catalog import (
     superseded_editions,
     table_properties,
 )
-from clickflow.workspace import in_parallel, shared_folder, unique_name
-from tests.support import rows_of
+from clickflow.sources.segments import append_rows, merge_rows, take_new
+from clickflow.workspace import ScratchTable, in_parallel, shared_folder, unique_name
+from tests.support import rows_of, session_settings
 
 
 def failing(spark):
@@ -104,3 +107,45 @@ def test_parallel_calls_keep_their_order_and_the_callers_properties(spark):
     context.setLocalProperty("clickflow.test", "inherited")
     calls = [lambda: context.getLocalProperty("clickflow.test"), spark.range(3).count]
     assert in_parallel(spark, calls) == ["inherited", 3]
+
+
+def test_a_small_merge_writes_only_a_part_of_a_large_table(spark, database):
+    name = f"{database}.t"
+    ensure_table(spark, name, "id bigint, n int", segmented=True)
+
+    def merge(start, stop, n):
+        """The number of rows that merging these writes."""
+        before = set(read_table(spark, name).inputFiles())
+        with session_settings(spark, {settings.GROUP_ROWS.key: 100}):
+            merge_rows(spark.range(start, stop).withColumn("n", F.lit(n)), name, ["id"], take_new)
+        written = set(read_table(spark, name).inputFiles()) - before
+        return spark.read.parquet(*written, recursiveFileLookup=True).count() if written else 0
+
+    assert merge(0, 500, 0) == 500
+    assert merge(0, 500, 0) == 0
+    assert 0 < merge(7, 8, 1) < 150
+    assert merge(500, 510, 2) == 10
+    expected = [(id, 2 if id >= 500 else int(id == 7)) for id in range(510)]
+    assert rows_of(read_table(spark, name)) == expected
+    reopened = open_database(spark, unique_name("again"), location=database_folder(spark, database))
+    assert rows_of(read_table(spark, f"{reopened}.t")) == expected
+    assert len(superseded_editions(spark, name)) == 1
+
+
+def test_a_finished_append_that_the_catalog_missed_is_made_up_for(spark, database, monkeypatch):
+    name = f"{database}.t"
+    ensure_table(spark, name, "id bigint", segmented=True)
+    with monkeypatch.context() as patch:
+        patch.setattr(catalog, "_point_to", lambda *arguments: None)
+        append_rows(spark.range(2), name, {"batch": 0})
+    assert read_table(spark, name).isEmpty()
+    assert catalog.current_definition(spark, name).notes == {"batch": 0}
+    append_rows(spark.range(2, 3), name, {"batch": 1})
+    assert rows_of(read_table(spark, name)) == [(0,), (1,), (2,)]
+
+
+def test_a_scratch_table_is_gone_after_its_block(spark):
+    with ScratchTable(spark.range(5), "numbers") as rows:
+        assert rows.count() == 5
+        written = rows.inputFiles()
+    assert not any(catalog.files.exists(spark, path) for path in written)

@@ -26,11 +26,11 @@ def padded(fields: list[str]) -> tuple:
     return tuple(field or None for field in [*fields, "", ""][:3])
 
 
-def test_tsv_width_comes_from_the_first_line_without_a_schema(spark, tmp_path):
-    (tmp_path / "1.tsv").write_text("1\t\tx\n2\t3\n4\t5\t6\t7\n")
+def test_a_short_first_line_loses_no_column_without_a_schema(spark, tmp_path):
+    (tmp_path / "1.tsv").write_text("2\t3\n1\t\tx\n4\t5\t6\t7\n")
     rows = read_tsv(spark, str(tmp_path))
-    assert rows.columns == ["_c0", "_c1", "_c2"]
-    assert rows_of(rows) == [("1", None, "x"), ("2", "3", None), ("4", "5", "6")]
+    assert rows.columns == ["_c0", "_c1", "_c2", "_c3"]
+    assert rows_of(rows) == [("1", None, "x", None), ("2", "3", None, None), ("4", "5", "6", "7")]
 
 
 def test_tsv_keeps_text_as_it_is_and_skips_only_blank_lines(spark, tmp_path):
@@ -81,9 +81,11 @@ def test_lines_are_numbered_across_the_blocks_of_a_file_without_a_shuffle(spark,
         scan = read_tsv(spark, str(tmp_path), THREE)
         assert scan.rdd.getNumPartitions() > 10
         numbered = number_lines(scan)
-    assert "hashpartitioning" not in plan_of(numbered)
-    rows = numbered.collect()
+        assert "hashpartitioning" not in plan_of(numbered) and "Scan text" in plan_of(numbered)
+        rows = numbered.collect()
     assert len(rows) == 3005 and all(int(row.a) == row.row_no for row in rows)
+    with pytest.raises(Exception, match="no longer split"):
+        numbered.select("row_no").collect()
 
 
 def test_gzip_csv_takes_its_names_from_the_header(spark, tmp_path):
@@ -91,6 +93,7 @@ def test_gzip_csv_takes_its_names_from_the_header(spark, tmp_path):
         file.write('key,zone,n\n02,"a, b", 1\n\n  \n3,""\n4,z,5,surplus\nkey,zone,n\n')
     rows = read_csv(spark, str(tmp_path))
     assert rows.dtypes == [("key", "string"), ("zone", "string"), ("n", "string")]
+    assert plan_of(rows).count(") Scan ") == 1
     assert rows_of(rows) == [
         ("02", "a, b", " 1"),
         ("3", None, None),

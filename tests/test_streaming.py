@@ -1,6 +1,7 @@
 """Streams end with the batch result, across restarts, late files and a batch given twice."""
 
 import os
+import shutil
 from pathlib import Path
 from urllib.parse import urlparse
 
@@ -10,8 +11,9 @@ from pyspark.sql import functions as F
 
 from clickflow import layout, settings
 from clickflow.jobs.evaluate import valid_scores
-from clickflow.jobs.feature_store import first_occurrences, read_feature_store
-from clickflow.jobs.prepare import pruned
+from clickflow.jobs.feature_store import first_occurrences, published_lookups, read_feature_store
+from clickflow.jobs.load import load_click_files
+from clickflow.jobs.prepare import pruned, usable_rows
 from clickflow.jobs.train import save_model, training_data
 from clickflow.models.learners import Forest, Logistic
 from clickflow.models.registry import RegistryStore
@@ -20,7 +22,7 @@ from clickflow.operators.metrics import binary_metrics
 from clickflow.operators.profile import null_profile
 from clickflow.plans.inputs import Inputs
 from clickflow.sources.catalog import read_table
-from clickflow.streaming import features, monitoring, sinks
+from clickflow.streaming import features, monitoring, scoring, sinks
 from clickflow.streaming.ingest import RAW_TABLE, TYPED_TABLE, ingest_click_stream
 from clickflow.streaming.scoring import score_stream
 from tests.support import assert_same_rows, rows_of, session_settings
@@ -47,7 +49,7 @@ def deliver(spark, tmp_path, monkeypatch):
 
         return update_table(stream, table, apply_then_stop, *args, **kwargs)
 
-    for module in (features, monitoring, sinks):
+    for module in (features, monitoring, scoring):
         monkeypatch.setattr(module, "update_table", stopping_once)
 
     def run(table, start) -> bool:
@@ -90,19 +92,52 @@ def test_files_are_loaded_once_however_late_they_are(spark, database, tmp_path):
 
 def test_a_running_ingest_picks_up_new_files(spark, database, tmp_path):
     (tmp_path / "train").mkdir()
-    queries = ingest_click_stream(spark, str(tmp_path), database, every="100 milliseconds")
+    query = ingest_click_stream(spark, str(tmp_path), database, every="100 milliseconds")
     try:
         upload = tmp_path / "train" / "_1.tsv"
         upload.write_text("1\n0\n")
         upload.rename(upload.with_name("1.tsv"))
-        for query in queries * 2:
+        for _ in range(2):
             query.processAllAvailable()
     finally:
-        for query in queries:
-            query.stop()
+        query.stop()
     assert read_table(spark, f"{database}.{TYPED_TABLE}").count() == 2
 
 
+def test_streamed_rows_get_the_ids_of_a_batch_load_and_can_be_trained_on(spark, database, tmp_path):
+    (tmp_path / "in/test").mkdir(parents=True)
+    (tmp_path / "in/train").mkdir()
+    for file_id in (10, 9):
+        lines = ["\t".join([str(n % 2), *[f"{file_id}{n}"] * 16, str(n % 7), *"x" * 22]) for n in range(200)]
+        (tmp_path / f"in/train/{file_id}.tsv").write_text("\n".join(lines))
+    loaded = load_click_files(spark, str(tmp_path / "in"), database)["train"]
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": 5000}):
+        ingest_click_stream(spark, str(tmp_path / "in"), database, files_per_batch=1)
+    streamed = read_table(spark, f"{database}.{TYPED_TABLE}").where("split = 'train'")
+    assert rows_of(streamed.select(loaded.columns)) == rows_of(loaded)
+    in_order = [int(f"{file_id}{n}") for file_id in (9, 10) for n in range(200)]
+    assert [row._c1 for row in loaded.orderBy(layout.ROW_ID).collect()] == in_order
+
+    streamed.write.parquet(str(tmp_path / "rows"))
+    arriving = sinks.file_stream(spark).schema(streamed.schema).parquet(str(tmp_path / "rows"))
+    features.maintain_features(arriving, database)
+    stored = read_feature_store(spark, database).drop(features.FIRST_ROW_ID)
+    assert rows_of(stored) == rows_of(first_occurrences(loaded))
+    assert training_data(usable_rows(streamed, published_lookups(database))).n_rows == 400
+    with pytest.raises(ValueError, match="row_id"):
+        first_occurrences(streamed.select("file_id", *layout.COLUMNS))
+
+
+def test_lost_progress_is_noticed(spark, inputs, tmp_path, monkeypatch):
+    scores, table = inputs.table("run_scores"), f"{inputs.database}.daily"
+    scores.write.parquet(str(tmp_path / "arrivals"))
+    stream = sinks.file_stream(spark).schema(scores.schema).parquet(str(tmp_path / "arrivals"))
+    monitoring.track_daily_metrics(stream, table)
+    monkeypatch.setattr(sinks, "progress_folder", lambda *_: str(tmp_path / "fresh"))
+    with pytest.raises(sinks.LostProgressError):
+        monitoring.track_daily_metrics(stream, table)
+
+
 def test_features_end_as_the_first_occurrences(spark, inputs, deliver):
     assert deliver(inputs.train, lambda rows: features.maintain_features(rows, inputs.database))
     expected = first_occurrences(inputs.train, carry=[layout.ROW_ID])
@@ -128,7 +163,7 @@ def test_daily_measures_count_every_row_on_its_own_day(spark, inputs, deliver):
     expected = binary_metrics(dated, "label", ["run_id", "day"]).selectExpr(
         "run_id", "day", "n_rows", "tp + fn", "accuracy", "log_loss"
     )
-    stored = read_table(spark, table).drop("n_right", "total_loss", "last_batch")
+    stored = read_table(spark, table).drop("n_right", "total_loss")
     assert_same_rows(rows_of(stored), rows_of(expected))
 
 
@@ -138,18 +173,19 @@ def test_unseen_categories_are_counted_once(spark, inputs, deliver):
         inputs.test, lambda rows: monitoring.track_unseen_categories(rows, vocabulary, table)
     )
     expected = vocabulary.unseen_values(inputs.test, layout.ROW_ID).where("value IS NOT NULL")
-    assert rows_of(read_table(spark, table).drop("last_batch")) == rows_of(expected) != []
+    assert rows_of(read_table(spark, table)) == rows_of(expected) != []
 
 
 @pytest.mark.parametrize("broadcast_bytes", [0, settings.BROADCAST_BYTES.default])
 def test_each_impression_is_scored_once(spark, inputs, deliver, broadcast_bytes):
     table = f"{inputs.database}.scores"
-    with session_settings(spark, {settings.BROADCAST_BYTES.key: broadcast_bytes}):
-        deliver(inputs.test, lambda rows: score_stream(rows, inputs.registry, table))
+    limits = dict.fromkeys([settings.BROADCAST_BYTES.key, settings.FOREST_BYTES.key], broadcast_bytes)
+    with session_settings(spark, limits):
+        assert deliver(inputs.test, lambda rows: score_stream(rows, inputs.registry, table))
 
-    # A file such as a lost task leaves behind, which no batch has committed.
-    written = Path(urlparse(read_table(spark, table).inputFiles()[0]).path)
-    written.with_name("part-uncommitted.parquet").write_bytes(written.read_bytes())
+    # What a stopped write leaves behind, which no batch has committed.
+    written = Path(urlparse(read_table(spark, table).inputFiles()[0]).path).parent
+    shutil.copytree(written, written.parents[1] / "edition_999999999_0_stopped" / written.name)
 
     scores = read_table(spark, table)
     expected = score_stage(
