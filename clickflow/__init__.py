@@ -9,10 +9,12 @@ from clickflow.models.auto import auto_classify
 from clickflow.models.encoding import assemble_features
 from clickflow.models.learners import BoostedTrees, Forest, Logistic, train_forest
 from clickflow.models.package import ModelPackage, load_package, save_package
+from clickflow.models.portable import fit_portable_forest
 from clickflow.models.registry import RegistryStore
 from clickflow.models.scoring import predict, score_batch, score_stage
 from clickflow.models.training import TrainingData, fit_pipeline
 from clickflow.models.tuning import grid_search, random_search
+from clickflow.operators.calibration import calibrate
 from clickflow.operators.cardinality import cardinality_profile
 from clickflow.operators.casting import cast_leading
 from clickflow.operators.columns import (
@@ -55,6 +57,7 @@ __all__ = [
     "auto_classify",
     "balance_classes",
     "binary_metrics",
+    "calibrate",
     "cap_per_class",
     "cardinality_profile",
     "cast_leading",
@@ -66,6 +69,7 @@ __all__ = [
     "filter_label",
     "first_per_key",
     "fit_pipeline",
+    "fit_portable_forest",
     "grid_search",
     "index_categories",
     "load_package",

@@ -9,9 +9,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from clickflow import layout
 from clickflow.features.tables import InvalidKeysError
-from clickflow.jobs import evaluate, feature_store, load, prepare, score, search, train, workflow
-from clickflow.models.registry import PRODUCTION, STAGES, Registry, RegistryStore
-from clickflow.models.runs import read_runs
+from clickflow.jobs import evaluate, feature_store, load, prepare, retrain, score, search, workflow
+from clickflow.jobs.experiments import RunPlan, train_and_evaluate
+from clickflow.jobs.fares import predict_fares
+from clickflow.jobs.train import LARGE_FOREST
+from clickflow.models.learners import Forest
+from clickflow.models.registry import PRODUCTION, STAGES, MissingModelError, Registry, RegistryStore
+from clickflow.models.runs import read_runs, read_scores
 from clickflow.models.training import NoTrainingRowsError
 from clickflow.operators.profile import row_count
 from clickflow.operators.vocabulary import index_categories
@@ -31,12 +35,21 @@ from clickflow.streaming import monitoring
 from clickflow.streaming.features import maintain_features
 from clickflow.streaming.ingest import TYPED_TABLE, ingest_click_stream
 from clickflow.streaming.scoring import score_stream
-from clickflow.streaming.sinks import file_stream
+from clickflow.streaming.sinks import LostProgressError, file_stream
 
 PLAN_MODULES = (loading, profiling, features, preparation, encoding, training, scoring, evaluation)
 STREAM_JOBS = ("features", "live_scores", "null_profile", "daily_metrics", "unseen_categories")
 SHOWN_ROWS = 40
 
+# Errors that a user can put right, which are shown without a traceback.
+REFUSALS = (
+    InvalidKeysError,
+    LostProgressError,
+    MissingModelError,
+    NoTrainingRowsError,
+    TableExistsError,
+)
+
 
 class Commands:
     """The commands. Each is a method that takes its options and returns a table to show."""
@@ -90,20 +103,38 @@ class Commands:
         return feature_store.describe_feature_store(self.spark, self.database)
 
     def train(
-        self, source: str, test: str, model: str, balanced: bool, partitions: int | None
+        self,
+        source: str,
+        test: str,
+        model: str,
+        run_name: str,
+        tag: list[tuple[str, str]],
+        max_clicks: int,
+        max_others: int,
+        balanced: bool,
+        bins: int,
+        partitions: int | None,
+        holdout: int | None,
     ) -> DataFrame:
-        """Train a large forest, measure it on a holdout and register it."""
+        """Train a forest, log and measure its test predictions, and register it."""
+        learner = Forest(max_bins=bins)
+        plan = RunPlan(run_name, learner, max_clicks, max_others, balanced, dict(tag), partitions)
+        test_rows = prepare.labelled(self._usable(test))
+        test_rows = prepare.holdout(test_rows, holdout) if holdout else test_rows
         rows = self._usable(source)
-        sample = prepare.balanced_sample(rows) if balanced else prepare.largest_sample(rows)
-        return train.train_and_evaluate(
-            sample,
-            self._usable(test),
-            self.lookups,
-            self.database,
-            experiment=model,
-            partitions=partitions,
-            register_as=model,
-        )
+        outcome = train_and_evaluate(plan, rows, test_rows, self.lookups, self.database, model)
+        self._store().register(model, outcome.run.package, outcome.run.run_id)
+        return outcome.report
+
+    def retrain(self, delivery: str, source: str, test: str, model: str) -> DataFrame:
+        """Add a delivery to the training log, retrain, and promote the model if it is better."""
+        retrain.start_training_log(self._table(source), self.database)
+        compared = retrain.retrain(self._table(delivery), model, self._table(test), self._store())
+        return row_count(compared, ["version", "n_train", "promoted"])
+
+    def fares(self, landing: str) -> DataFrame:
+        """Predict the fares of the landed test trips from the training trips."""
+        return predict_fares(self.spark, f"{landing}/{load.TAXI_FOLDER}", self.database)
 
     def tune(self, source: str, model: str, trials: int | None) -> DataFrame:
         """Cross-validate forest settings on a sample, and register the best forest."""
@@ -125,10 +156,18 @@ class Commands:
         """List the recorded training runs."""
         return read_runs(self.spark, self.database).orderBy("started_at")
 
+    def report(self) -> DataFrame:
+        """Compare the runs by the test predictions that they logged."""
+        scores = read_scores(self.spark, self.database)
+        return evaluate.evaluation_report(scores, read_runs(self.spark, self.database))
+
+    def choose(self) -> DataFrame:
+        """Put each model's version with the lowest logged log loss in Production."""
+        return evaluate.promote_best_versions(self._store(), read_scores(self.spark, self.database))
+
     def compare(self, test: str) -> DataFrame:
-        """Measure every registered version on the same holdout."""
-        held_out = prepare.holdout(prepare.labelled(self._usable(test)))
-        return evaluate.compare_versions(self._registry(), held_out)
+        """Measure every registered version on all usable test rows."""
+        return evaluate.compare_versions(self._registry(), prepare.labelled(self._usable(test)))
 
     def promote(self, model: str, version: int | None, stage: str) -> DataFrame:
         """Move a version, by default the newest, to a stage."""
@@ -188,6 +227,11 @@ def plans() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
     }
 
 
+def _tag(text: str) -> tuple[str, str]:
+    key, _, value = text.partition("=")
+    return key, value
+
+
 def build_parser() -> argparse.ArgumentParser:
     """The parser of all commands. A command's options are the parameters of its method."""
     options = {
@@ -201,6 +245,13 @@ def build_parser() -> argparse.ArgumentParser:
         "model": {"default": score.MODEL_NAME, "help": "name in the registry"},
         "version": {"type": int},
         "stage": {"default": PRODUCTION, "choices": STAGES},
+        "delivery": {"required": True, "help": "raw or typed table of new rows"},
+        "run_name": {"default": "forest", "help": "name in the log of runs"},
+        "tag": {"action": "append", "default": [], "type": _tag, "metavar": "KEY=VALUE"},
+        "max_clicks": {"type": int, "default": prepare.LARGE_CAP},
+        "max_others": {"type": int, "default": prepare.LARGEST_NO_CLICK_CAP},
+        "bins": {"type": int, "default": LARGE_FOREST.max_bins, "help": "most bins of one input"},
+        "holdout": {"type": int, "help": "measure on only the first so many test rows"},
         "balanced": {"action": "store_true", "help": "use equally many clicks and non-clicks"},
         "partitions": {"type": int, "help": "training partitions; by default set by size"},
         "trials": {"type": int, "help": "draw this many settings at random instead of the grid"},
@@ -240,5 +291,5 @@ def main(argv: Sequence[str] | None = None) -> None:
     command = getattr(Commands(spark, database), given.pop("command"))
     try:
         command(**given).show(SHOWN_ROWS, truncate=100)
-    except (TableExistsError, InvalidKeysError, NoTrainingRowsError) as refusal:
+    except REFUSALS as refusal:
         raise SystemExit(str(refusal)) from refusal

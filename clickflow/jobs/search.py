@@ -15,6 +15,7 @@ from clickflow.models.runs import Run, record_runs
 from clickflow.models.training import TrainingData
 from clickflow.models.tuning import Search, best_trial, grid_search, random_search
 from clickflow.sources.frames import small_frame
+from clickflow.workspace import materialize
 
 # The settings that the grid search compares, and the space that the random search draws from.
 GRID_FOREST = Forest(max_bins=10_000)
@@ -26,8 +27,8 @@ SEARCH_MINUTES = 15
 
 
 def search_data(rows: DataFrame) -> TrainingData:
-    """The sample of usable rows on which settings are compared."""
-    return training_data(capped_sample(rows))
+    """The sample of usable rows on which settings are compared, stored since it is small."""
+    return training_data(materialize(capped_sample(rows)))
 
 
 def search_forest_grid(data: TrainingData) -> Search:

@@ -12,6 +12,7 @@ from clickflow import layout
 from clickflow.jobs.prepare import capped_sample, labelled
 from clickflow.jobs.train import LARGE_FOREST, training_data
 from clickflow.models.learners import Learner
+from clickflow.models.training import fitting_partitions
 from clickflow.operators.profile import row_count
 from clickflow.sources.frames import small_frame
 
@@ -31,13 +32,14 @@ def time_training(
 ) -> DataFrame:
     """Train once per share of the usable ``rows`` and partition count, one run at a time.
 
-    Both classes are cut to the same share. By default the partition counts are half the cluster's
-    cores and all of them. ``index_seconds`` covers storing the sample and learning its vocabulary;
-    ``rows_per_second`` is over all three steps.
+    Both classes are cut to the same share. By default the partition counts are the one that suits
+    all the rows and twice that. ``index_seconds`` covers learning the vocabulary,
+    ``vectorize_seconds`` encoding and storing the sample; ``rows_per_second`` is over all steps.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    partition_counts = partition_counts or sorted({max(cores // 2, 1), max(cores, 2)})
     sizes = dict(row_count(labelled(rows), [layout.LABEL]).collect())
+    suited = max(1, fitting_partitions(sum(sizes.values()), cores))
+    partition_counts = partition_counts or (suited, 2 * suited)
 
     def measure(share: float, partitions: int) -> tuple:
         caps = [math.ceil(share * sizes.get(value, 0)) for value in layout.CLASSES]
@@ -46,7 +48,7 @@ def time_training(
         _, vectorizing = _timed(lambda: data.encode(learner))
         _, training = _timed(lambda: data.fit(learner))
         speed = data.n_rows / (indexing + vectorizing + training)
-        return share, partitions, data.n_rows, indexing, vectorizing, training, speed
+        return share, data.partitions, data.n_rows, indexing, vectorizing, training, speed
 
     timings = itertools.starmap(measure, itertools.product(shares, partition_counts))
     return small_frame(rows.sparkSession, timings, TIMINGS_SCHEMA)

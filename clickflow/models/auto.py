@@ -53,10 +53,9 @@ def auto_classify(
     def validate(learner: Learner, optional: bool) -> dict[str, float | None] | None:
         if optional and time.monotonic() >= deadline:
             return None
-        encoder, encoded = data.encode(learner)
-        classifier = learner.fit(encoded.where(~held_out), data.label)
-        models[learner] = TrainedModel(encoder, classifier)
-        measures = binary_metrics(classify(classifier, encoded.where(held_out)), data.label)
+        _, encoded = data.encode(learner)
+        model = models[learner] = data.fit_part(learner, ~held_out, 1 - validation_share)
+        measures = binary_metrics(classify(model.classifier, encoded.where(held_out)), data.label)
         return measures.select("n_rows", *METRIC_SIGNS).collect()[0].asDict()
 
     def leader_after(learners: Sequence[Learner], optional: bool) -> Trial:

@@ -1,14 +1,15 @@
 """Turning numeric and categorical columns into the feature vector that a classifier reads."""
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.ml import Transformer
 from pyspark.ml.feature import OneHotEncoder, VectorAssembler
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickflow.functions.numeric import signed_log
-from clickflow.operators.vocabulary import VOCABULARY_SCHEMA, Vocabulary, index_column
+from clickflow.operators.vocabulary import VOCABULARY_SCHEMA, Vocabulary, index_column, nominal
 from clickflow.sources import files
 
 FEATURES = "features"
@@ -41,19 +42,44 @@ def nominal_slots(df: DataFrame) -> dict[int, int]:
     return {slot["idx"]: slot.get("num_vals") or len(slot["vals"]) for slot in slots}
 
 
+class Slot(NamedTuple):
+    """A place in the vector for the ``size`` values of a column from the index ``first`` on.
+
+    It holds their index less ``first``, and ``size`` for every other value.
+    """
+
+    column: str
+    first: int
+    size: int
+
+
 class FeatureEncoder(Transformer):
     """Adds ``features`` to rows, using what was learned from the training rows.
 
-    For trees, numbers enter as they are and each category as its index. With ``linear``, numbers
-    enter as their signed logarithm and each known category as an indicator of its own; an unseen
-    category sets none.
+    For trees, numbers enter as they are and each category as its index. A column with too many
+    values for ``max_bins`` is spread over several slots, so no two values are ever merged. With
+    ``linear``, numbers enter as their signed logarithm and each known category as an indicator of
+    its own; an unseen category sets none.
     """
 
-    def __init__(self, numeric: Sequence[str], vocabulary: Vocabulary, linear: bool = False):
+    def __init__(
+        self,
+        numeric: Sequence[str],
+        vocabulary: Vocabulary,
+        linear: bool = False,
+        max_bins: int | None = None,
+    ):
         super().__init__()
         self.numeric = tuple(numeric)
         self.vocabulary = vocabulary
         self.linear = linear
+        self.max_bins = max_bins
+        room = (max_bins or 2**31) - 1
+        self.slots = tuple(
+            Slot(name, first, min(room, size - first))
+            for name, size in vocabulary.sizes.items()
+            for first in range(0, max(size, 1), room)
+        )
 
     def save(self, folder: str) -> None:
         """Write the encoder to a new folder."""
@@ -62,6 +88,7 @@ class FeatureEncoder(Transformer):
         description = {
             "numeric": self.numeric,
             "linear": self.linear,
+            "max_bins": self.max_bins,
             "sizes": self.vocabulary.sizes,
             "n_bytes": self.vocabulary.n_bytes,
         }
@@ -73,7 +100,7 @@ class FeatureEncoder(Transformer):
         saved = files.read_json(spark, f"{folder}/encoder.json")
         entries = spark.read.schema(VOCABULARY_SCHEMA).parquet(f"{folder}/vocabulary")
         vocabulary = Vocabulary(entries, saved["sizes"], saved["n_bytes"])
-        return cls(saved["numeric"], vocabulary, saved["linear"])
+        return cls(saved["numeric"], vocabulary, saved["linear"], saved.get("max_bins"))
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
         rows = self.vocabulary.transform(dataset)
@@ -87,5 +114,13 @@ class FeatureEncoder(Transformer):
             # The last index stands for unseen values. Fitting only reads the columns' metadata.
             one_hot = OneHotEncoder(inputCols=categories, outputCols=indicators, dropLast=True)
             rows, categories = one_hot.fit(rows).transform(rows), indicators
+        elif len(self.slots) > len(categories):
+            categories = [f"{index_column(slot.column)}_{slot.first}" for slot in self.slots]
+            rows = rows.select("*", *map(_slot_value, self.slots, categories))
         assembled = assemble_features(rows, numbers, categories, allow_missing=True)
         return assembled.select(*dataset.columns, FEATURES)
+
+
+def _slot_value(slot: Slot, name: str) -> Column:
+    place = F.col(index_column(slot.column)) - slot.first
+    return nominal(F.when(place.between(0, slot.size - 1), place), slot.size, name)

@@ -49,16 +49,16 @@ def _walk(
         yield node_no, None, None, None, click_share
         return
 
-    feature = [*encoder.numeric, *encoder.vocabulary.columns][node.split.featureIndex]
-    children = [node.leftChild, node.rightChild]
-    if feature in encoder.numeric:
-        yield node_no, feature, node.split.leftCategoriesOrThreshold[0], None, click_share
+    place, children = node.split.featureIndex, [node.leftChild, node.rightChild]
+    if place < len(encoder.numeric):
+        threshold = node.split.leftCategoriesOrThreshold[0]
+        yield node_no, encoder.numeric[place], threshold, None, click_share
     else:
+        slot = encoder.slots[place - len(encoder.numeric)]
         left = set(map(int, node.split.leftCategoriesOrThreshold))
-        unseen = encoder.vocabulary.sizes[feature]
-        if unseen in left:
+        if slot.size in left:
             # A stored node sends unlisted values right, so the two sides change places.
-            left, children = set(range(unseen)) - left, children[::-1]
-        yield node_no, feature, None, sorted(left), click_share
+            left, children = set(range(slot.size)) - left, children[::-1]
+        yield node_no, slot.column, None, sorted(slot.first + k for k in left), click_share
     for side, child in enumerate(children):
         yield from _walk(tree, encoder, child, 2 * node_no + side)

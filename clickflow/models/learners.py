@@ -1,6 +1,5 @@
 """The classifier families: their settings, how each wants its inputs, and how it is fitted."""
 
-import math
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass
 from typing import Any, ClassVar
@@ -21,9 +20,10 @@ from clickflow.functions.draws import DEFAULT_SEED
 from clickflow.models.encoding import FEATURES, FeatureEncoder, nominal_slots, vector_size
 from clickflow.operators.vocabulary import Vocabulary
 
-# The range within which the number of bins follows the vocabulary when none is asked for.
+# The range within which the number of bins follows the vocabulary when none is asked for. Spark's
+# split search grows with the square of a slot's categories, so wider columns take several slots.
 MIN_DERIVED_BINS = 32
-MAX_DERIVED_BINS = 30_000
+MAX_DERIVED_BINS = 4096
 
 # See `_with_ballast`.
 BALLAST_MAGNITUDE = 1e7
@@ -31,21 +31,31 @@ BALLAST_VARIANCE_PER_PENALTY = 10
 
 
 def train_forest(
-    df: DataFrame, label: str, max_bins: int | None = None, seed: int = DEFAULT_SEED, **params: Any
+    df: DataFrame,
+    label: str,
+    max_bins: int | None = None,
+    seed: int = DEFAULT_SEED,
+    known_rows: int = 0,
+    **params: Any,
 ) -> RandomForestClassificationModel:
-    """Fit a random forest on ``features``. ``params`` go to ``RandomForestClassifier``."""
-    bins = max_bins or _bins_needed(df)
-    forest = RandomForestClassifier(labelCol=label, maxBins=bins, seed=seed, **params)
-    return forest.fit(_with_a_row_per_category(df))
+    """Fit a random forest on ``features``. ``params`` go to ``RandomForestClassifier``.
+
+    ``known_rows`` is a number of rows that ``df`` is sure to have; see `_fit_trees`.
+    """
+    forest = RandomForestClassifier(labelCol=label, seed=seed, **params)
+    return _fit_trees(forest, df, max_bins, known_rows)
 
 
 def train_boosted_trees(
-    df: DataFrame, label: str, max_bins: int | None = None, seed: int = DEFAULT_SEED, **params: Any
+    df: DataFrame,
+    label: str,
+    max_bins: int | None = None,
+    seed: int = DEFAULT_SEED,
+    known_rows: int = 0,
+    **params: Any,
 ) -> GBTClassificationModel:
     """Fit gradient-boosted trees for log loss. ``params`` go to ``GBTClassifier``."""
-    bins = max_bins or _bins_needed(df)
-    boosting = GBTClassifier(labelCol=label, maxBins=bins, seed=seed, **params)
-    return boosting.fit(_with_a_row_per_category(df))
+    return _fit_trees(GBTClassifier(labelCol=label, seed=seed, **params), df, max_bins, known_rows)
 
 
 def train_logistic(df: DataFrame, label: str, penalty: float) -> LogisticRegressionModel:
@@ -81,30 +91,35 @@ def _with_ballast(df: DataFrame, label: str, variance: float) -> DataFrame:
     return df.select(label, FEATURES, F.lit(1.0).alias("weight")).union(ballast)
 
 
-def _with_a_row_per_category(df: DataFrame) -> DataFrame:
-    """Spark's trees refuse fewer rows than an input has categories, so repeat such rows evenly."""
-    needed = max(nominal_slots(df).values(), default=0)
-    n_rows = len(df.select().take(needed))
-    if n_rows in (0, needed):
-        return df
-    copies = F.array_repeat(F.lit(0), math.ceil(needed / n_rows))
-    return df.withColumn("_copy", F.explode(copies)).drop("_copy")
-
-
-def _bins_needed(df: DataFrame) -> int:
-    return max([MIN_DERIVED_BINS, *nominal_slots(df).values()])
+def _fit_trees(
+    trees: RandomForestClassifier | GBTClassifier,
+    df: DataFrame,
+    max_bins: int | None,
+    known_rows: int,
+) -> RandomForestClassificationModel | GBTClassificationModel:
+    """Spark's trees refuse fewer rows than a slot has categories. Rows of no weight fill them up."""
+    widest = max(nominal_slots(df).values(), default=0)
+    trees.setMaxBins(max_bins or max(MIN_DERIVED_BINS, widest))
+    if known_rows >= widest:
+        return trees.fit(df)
+    weight = F.col(trees.getWeightCol()) if trees.isSet(trees.weightCol) else F.lit(1.0)
+    zeros = array_to_vector(F.array_repeat(F.lit(0.0), vector_size(df)))
+    filler = df.sparkSession.range(known_rows, widest, numPartitions=1)
+    filled = df.select(trees.getLabelCol(), FEATURES, weight.alias("_weight")).union(
+        filler.select(F.lit(0), zeros, F.lit(0.0))
+    )
+    return trees.setWeightCol("_weight").fit(filled)
 
 
 def _tree_encoder(
     numeric: Sequence[str], vocabulary: Vocabulary, max_bins: int | None
 ) -> FeatureEncoder:
-    """Each category gets a bin. Should there be too few, the rarest share the bin of the unseen."""
-    return FeatureEncoder(numeric, vocabulary.most_frequent((max_bins or MAX_DERIVED_BINS) - 1))
+    return FeatureEncoder(numeric, vocabulary, max_bins=max_bins or MAX_DERIVED_BINS)
 
 
 @dataclass(frozen=True)
 class Forest:
-    """A random forest. Without ``max_bins`` it takes as many bins as its categories need."""
+    """A random forest. Whatever ``max_bins`` is, every category stays distinct."""
 
     family: ClassVar[str] = "forest"
 
@@ -117,18 +132,18 @@ class Forest:
         """How this learner's inputs are encoded."""
         return _tree_encoder(numeric, vocabulary, self.max_bins)
 
-    def fit(self, df: DataFrame, label: str) -> RandomForestClassificationModel:
-        """Fit on encoded rows."""
-        return train_forest(
-            df, label, self.max_bins, self.seed, numTrees=self.num_trees, maxDepth=self.max_depth
-        )
+    def fit(self, df: DataFrame, label: str, known_rows: int) -> RandomForestClassificationModel:
+        """Fit on encoded rows, of which there are at least ``known_rows``."""
+        params = {"numTrees": self.num_trees, "maxDepth": self.max_depth}
+        return train_forest(df, label, self.max_bins, self.seed, known_rows, **params)
 
 
 @dataclass(frozen=True)
 class BoostedTrees:
     """Gradient-boosted trees. Every level of every tree is one pass, so the trees are shallow.
 
-    Given a bin for each rare category, boosting learns their noise; few bins validate far better.
+    Every category stays distinct. Each tree sees only a ``row_share`` of the rows, which keeps
+    boosting from learning the noise of rare ones over and over.
     """
 
     family: ClassVar[str] = "boosted_trees"
@@ -136,17 +151,23 @@ class BoostedTrees:
     num_trees: int = 10
     max_depth: int = 3
     step_size: float = 0.3
-    max_bins: int | None = 64
+    row_share: float = 0.5
+    max_bins: int | None = None
     seed: int = DEFAULT_SEED
 
     def encoder(self, numeric: Sequence[str], vocabulary: Vocabulary) -> FeatureEncoder:
         """How this learner's inputs are encoded."""
         return _tree_encoder(numeric, vocabulary, self.max_bins)
 
-    def fit(self, df: DataFrame, label: str) -> GBTClassificationModel:
-        """Fit on encoded rows."""
-        params = {"maxIter": self.num_trees, "maxDepth": self.max_depth, "stepSize": self.step_size}
-        return train_boosted_trees(df, label, self.max_bins, self.seed, **params)
+    def fit(self, df: DataFrame, label: str, known_rows: int) -> GBTClassificationModel:
+        """Fit on encoded rows, of which there are at least ``known_rows``."""
+        params = {
+            "maxIter": self.num_trees,
+            "maxDepth": self.max_depth,
+            "stepSize": self.step_size,
+            "subsamplingRate": self.row_share,
+        }
+        return train_boosted_trees(df, label, self.max_bins, self.seed, known_rows, **params)
 
 
 @dataclass(frozen=True)
@@ -161,8 +182,8 @@ class Logistic:
         """How this learner's inputs are encoded."""
         return FeatureEncoder(numeric, vocabulary, linear=True)
 
-    def fit(self, df: DataFrame, label: str) -> LogisticRegressionModel:
-        """Fit on encoded rows."""
+    def fit(self, df: DataFrame, label: str, known_rows: int) -> LogisticRegressionModel:
+        """Fit on encoded rows, however few."""
         return train_logistic(df, label, self.penalty)
 
 

@@ -36,6 +36,10 @@ TABLE_SCHEMAS = {
 }
 
 
+class MissingModelError(LookupError):
+    """A registered version has neither a package nor nodes."""
+
+
 @dataclass(frozen=True)
 class ModelVersion:
     """One registered version. ``package`` is its folder, if it is not stored as nodes."""
@@ -107,6 +111,8 @@ class Registry:
         """The model of a version. No version gives a forest of no trees, which scores no rows."""
         if found and found.package:
             return load_package(self.versions.sparkSession, found.package)
+        if found and self.nodes_of(found).isEmpty():
+            raise MissingModelError(f"Version {found.version} is registered without its model.")
         inputs = self.forest_inputs
         forest = StoredForest(self.nodes_of(found), inputs.numeric, inputs.categorical)
         return ModelPackage(forest, inputs.lookups)

@@ -1,4 +1,4 @@
-"""The log of training runs: what was tried, how well it did and where its model lies."""
+"""The log of training runs: what was tried, what it predicted and where its model lies."""
 
 import json
 import uuid
@@ -8,6 +8,8 @@ from datetime import UTC, datetime
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from clickflow.sources.catalog import ensure_table, read_table, save_table
 from clickflow.sources.frames import small_frame
@@ -17,6 +19,11 @@ RUNS_SCHEMA = (
     "run_id bigint, experiment string, run_name string, params string, tags string,"
     " started_at timestamp_ntz, metrics map<string, double>, package string"
 )
+SCORES_TABLE = "run_scores"
+SCORES_SCHEMA = (
+    "impression_id bigint, run_id bigint, label int, probability double, prediction double,"
+    " scored_at timestamp_ntz"
+)
 
 
 def new_id() -> int:
@@ -66,3 +73,26 @@ def read_runs(spark: SparkSession, database: str) -> DataFrame:
     """The database's log of runs, which is empty before the first one."""
     ensure_table(spark, f"{database}.{RUNS_TABLE}", RUNS_SCHEMA)
     return read_table(spark, f"{database}.{RUNS_TABLE}")
+
+
+def log_predictions(
+    scored: DataFrame, id_col: str, label: str, database: str, run_id: int
+) -> DataFrame:
+    """Add a run's predictions to the database's log of scores, and return them as stored there."""
+    rows = scored.select(
+        F.col(id_col).alias("impression_id"),
+        F.lit(run_id).alias("run_id"),
+        F.col(label).alias("label"),
+        "probability",
+        "prediction",
+        F.lit(utc_now().isoformat()).cast("timestamp_ntz").alias("scored_at"),
+    )
+    table = f"{database}.{SCORES_TABLE}"
+    save_table(rows.to(StructType.fromDDL(SCORES_SCHEMA)), table, mode="append")
+    return read_table(scored.sparkSession, table).where(F.col("run_id") == run_id)
+
+
+def read_scores(spark: SparkSession, database: str) -> DataFrame:
+    """The database's log of predictions, which is empty before the first run adds to it."""
+    ensure_table(spark, f"{database}.{SCORES_TABLE}", SCORES_SCHEMA)
+    return read_table(spark, f"{database}.{SCORES_TABLE}")

@@ -4,17 +4,17 @@ import math
 from collections.abc import Sequence
 from threading import Lock
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from clickflow.models.encoding import FEATURES, FeatureEncoder, vector_size
 from clickflow.models.learners import Learner
 from clickflow.models.runs import utc_now
 from clickflow.models.trained import TrainedModel
 from clickflow.operators.partitioning import rebalance
-from clickflow.operators.profile import row_count
 from clickflow.operators.sampling import with_row_ids
 from clickflow.operators.vocabulary import index_categories
-from clickflow.workspace import in_parallel, materialize
+from clickflow.workspace import materialize
 
 # Each task of a fit builds and ships its own statistics, so on a large cluster a small sample is
 # not spread over every core. A task also holds its whole partition, which bounds that from above.
@@ -31,11 +31,12 @@ class NoTrainingRowsError(ValueError):
 
 
 class TrainingData:
-    """Complete rows labelled 0 or 1, stored and spread evenly, with their vocabulary.
+    """Complete rows labelled 0 or 1, with their vocabulary and class sizes from one scan.
 
-    A fit reads its input many times. Storing the rows keeps it from repeating the scans, lookups
-    and sampling behind them, and lets it go on after losing an executor. Learners that encode
-    their inputs alike also share the encoded rows. ``partitions`` overrides `fitting_partitions`.
+    A fit reads its input many times. So the rows are encoded, shuffled once into partitions sized
+    by their count, and stored, where they outlive any executor. Learners that encode their inputs
+    alike share these rows. ``partitions`` overrides `fitting_partitions`, unless that would put
+    more than `MAX_PARTITION_ROWS` in one.
     """
 
     def __init__(
@@ -51,33 +52,31 @@ class TrainingData:
         self.numeric, self.label = tuple(numeric), label
         self.id_col = id_col or "_row_id"
         chosen = df.select(*filter(None, [id_col]), label, *numeric, *categorical)
-        self._partitions = partitions or self.spark.sparkContext.defaultParallelism
-        if id_col:
-            self.rows = materialize(self._spread(chosen, self._partitions))
-        else:
-            self.rows = with_row_ids(rebalance(chosen, self._partitions), self.id_col)
-
-        counts, self.vocabulary = in_parallel(
-            self.spark,
-            [
-                row_count(self.rows, [label]).collect,
-                lambda: index_categories(self.rows, categorical),
-            ],
-        )
-        self.class_sizes: dict[int, int] = {0: 0, 1: 0} | dict(counts)
-        self.n_rows = sum(self.class_sizes.values())
-        if not self.n_rows:
+        self.rows = chosen if id_col else with_row_ids(chosen, self.id_col)
+
+        # The labels are counted in the same pass as the categories, like one more column of them.
+        as_class = F.coalesce(F.col(label).cast("double"), F.lit(-1.0))
+        counted = index_categories(self.rows.withColumn(label, as_class), [*categorical, label])
+        classes = counted.entries.where(F.col("column_name") == label)
+        if counted.sizes[label] == 0:
             raise NoTrainingRowsError("There are no rows to train on.")
-        if len(self.class_sizes) > 2:
+        sizes = {} if counted.sizes[label] > 2 else {r.value: r.n_rows for r in classes.collect()}
+        if not sizes or sizes.keys() - {"0.0", "1.0"}:
             raise ValueError(f"{label} must be 0 or 1 in every training row.")
-        self._fit_partitions = partitions or fitting_partitions(self.n_rows, self._partitions)
+        self.vocabulary = counted.without(label)
+        self.class_sizes: dict[int, int] = {0: sizes.get("0.0", 0), 1: sizes.get("1.0", 0)}
+        self.n_rows = sum(sizes.values())
+
+        cores = self.spark.sparkContext.defaultParallelism
+        wanted = partitions or fitting_partitions(self.n_rows, cores)
+        self.partitions = max(wanted, math.ceil(self.n_rows / MAX_PARTITION_ROWS))
         self._encoded: dict[tuple, DataFrame] = {}
         self._locks: dict[tuple, Lock] = {}
 
     def encode(self, learner: Learner) -> tuple[FeatureEncoder, DataFrame]:
         """The learner's encoder, and the stored id, label and ``features`` of every row."""
         encoder = learner.encoder(self.numeric, self.vocabulary)
-        kind = (encoder.linear, *encoder.vocabulary.sizes.values())
+        kind = (encoder.linear, encoder.slots)
         with self._locks.setdefault(kind, Lock()):
             if kind not in self._encoded:
                 self._encoded[kind] = materialize(self._vectors(encoder))
@@ -86,22 +85,24 @@ class TrainingData:
     def fit(self, learner: Learner) -> TrainedModel:
         """Fit a model on all the rows."""
         encoder, encoded = self.encode(learner)
-        return TrainedModel(encoder, learner.fit(encoded, self.label))
+        return TrainedModel(encoder, learner.fit(encoded, self.label, self.n_rows))
 
-    def _spread(self, rows: DataFrame, partitions: int) -> DataFrame:
-        # Trees draw their rows by position in the partition, so the order is fixed too.
-        return rebalance(rows, partitions, self.id_col).sortWithinPartitions(self.id_col)
+    def fit_part(self, learner: Learner, drawn: Column, share: float) -> TrainedModel:
+        """Fit a model on the rows that a draw by their id picks, each with the chance ``share``."""
+        encoder, encoded = self.encode(learner)
+        expected = self.n_rows * share
+        surely = max(0, int(expected - 10 * math.sqrt(expected)))
+        return TrainedModel(encoder, learner.fit(encoded.where(drawn), self.label, surely))
 
     def _vectors(self, encoder: FeatureEncoder) -> DataFrame:
-        rows = self.rows
-        if self._fit_partitions != self._partitions:
-            rows = self._spread(rows, self._fit_partitions)
-        encoded = encoder.transform(rows).select(self.id_col, self.label, FEATURES)
+        encoded = encoder.transform(self.rows).select(self.id_col, self.label, FEATURES)
         if encoder.linear:
             # The names of thousands of indicators would be sent along with every task.
             size_only = {"ml_attr": {"num_attrs": vector_size(encoded)}}
             encoded = encoded.withMetadata(FEATURES, size_only)
-        return encoded.withMetadata(self.label, _BINARY_LABEL)
+        # Trees draw their rows by position in the partition, so the order is fixed too.
+        spread = rebalance(encoded, self.partitions, self.id_col).sortWithinPartitions(self.id_col)
+        return spread.withMetadata(self.label, _BINARY_LABEL)
 
 
 def fitting_partitions(n_rows: int, cores: int) -> int:

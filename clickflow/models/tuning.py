@@ -83,8 +83,8 @@ def cross_validate(
 
     def held_out_predictions(number: int, learner: Learner, held_out: int) -> DataFrame:
         _, encoded = data.encode(learner)
-        classifier = learner.fit(encoded.where(fold != held_out), data.label)
-        scored = classify(classifier, encoded.where(fold == held_out))
+        model = data.fit_part(learner, fold != held_out, 1 - 1 / folds)
+        scored = classify(model.classifier, encoded.where(fold == held_out))
         tagged = scored.withColumns({"trial": F.lit(number), "fold": F.lit(held_out)})
         return tagged.select("trial", "fold", data.label, "probability", "prediction")
 

@@ -7,7 +7,7 @@ need not fit on any one machine.
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clickflow import settings
@@ -30,6 +30,12 @@ def index_column(name: str) -> str:
     return f"{name}_index"
 
 
+def nominal(index: Column, size: int, name: str) -> Column:
+    """An index below ``size``, or ``size`` for null, marked as a category for ``pyspark.ml``."""
+    metadata = {"ml_attr": {"type": "nominal", "num_vals": max(size + 1, 2)}}
+    return F.coalesce(index, F.lit(float(size))).alias(name, metadata=metadata)
+
+
 @dataclass(frozen=True)
 class Vocabulary:
     """The numbered values of some columns.
@@ -47,10 +53,10 @@ class Vocabulary:
         """The columns that the vocabulary covers."""
         return list(self.sizes)
 
-    def most_frequent(self, n: int) -> "Vocabulary":
-        """The first ``n`` values of each column; the rarer ones then count as unseen."""
-        sizes = {name: min(size, n) for name, size in self.sizes.items()}
-        return Vocabulary(self.entries.where(F.col("category_index") < n), sizes, self.n_bytes)
+    def without(self, column: str) -> "Vocabulary":
+        """The vocabulary of the other columns."""
+        sizes = {name: size for name, size in self.sizes.items() if name != column}
+        return Vocabulary(self.entries.where(F.col("column_name") != column), sizes, self.n_bytes)
 
     def transform(self, df: DataFrame) -> DataFrame:
         """Add ``<column>_index`` for every column, marked as nominal for ``pyspark.ml``.
@@ -60,10 +66,7 @@ class Vocabulary:
         small = self.n_bytes <= settings.BROADCAST_BYTES.of(df.sparkSession)
         joined = self._join_broadcast(df) if small else self._join_by_column(df)
         indices = [
-            F.expr(f"coalesce(_index{place}, {size}D)").alias(
-                index_column(name),
-                metadata={"ml_attr": {"type": "nominal", "num_vals": max(size + 1, 2)}},
-            )
+            nominal(F.col(f"_index{place}"), size, index_column(name))
             for place, (name, size) in enumerate(self.sizes.items())
         ]
         working = set(joined.columns) - set(df.columns)

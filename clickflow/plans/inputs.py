@@ -3,6 +3,7 @@
 from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from clickflow import layout
 from clickflow.features.lookups import FeatureLookup
@@ -10,9 +11,10 @@ from clickflow.jobs.feature_store import build_feature_store, unpublished_lookup
 from clickflow.jobs.prepare import usable_rows
 from clickflow.jobs.score import forest_inputs
 from clickflow.models.registry import TABLE_SCHEMAS, Registry, RegistryStore
+from clickflow.models.runs import RUNS_SCHEMA, RUNS_TABLE, SCORES_SCHEMA, SCORES_TABLE
 from clickflow.operators.rows import stack
 from clickflow.operators.vocabulary import Vocabulary, index_categories
-from clickflow.sources.catalog import scratch_database
+from clickflow.sources.catalog import save_table, scratch_database
 from clickflow.sources.frames import read_dataset
 from clickflow.workspace import in_parallel
 
@@ -84,9 +86,14 @@ class Inputs:
         *tables, lookups = in_parallel(self.spark, [*reads, lambda: self.lookups])
         return Registry(*tables, forest_inputs(lookups))
 
-    def copy_registry(self, *more: str) -> RegistryStore:
-        """A copy of the versions, their requests and ``more`` tables, which the run may change."""
+    def copy_registry(self, models: bool = True) -> RegistryStore:
+        """A copy of the registry that the run may change; with ``models``, one that can score."""
         store = RegistryStore(self.spark, self.database)
-        names = ("model_versions", "stage_requests", *more)
+        names = [name for name in TABLE_SCHEMAS if models or name != "model_nodes"]
         store.add(**{name: self.table(name) for name in names})
         return store
+
+    def copy_run_log(self) -> None:
+        """Copy the earlier runs and their logged predictions into `database`."""
+        for name, schema in {RUNS_TABLE: RUNS_SCHEMA, SCORES_TABLE: SCORES_SCHEMA}.items():
+            save_table(self.table(name).to(StructType.fromDDL(schema)), f"{self.database}.{name}")

@@ -5,8 +5,9 @@ from pyspark.sql import DataFrame, SparkSession
 from clickflow import layout
 from clickflow.jobs import evaluate, score
 from clickflow.jobs.prepare import labelled
+from clickflow.models.forests.importance import input_importance
 from clickflow.models.forests.stored import forest_votes
-from clickflow.models.registry import current_stages
+from clickflow.models.registry import PRODUCTION, current_stages
 from clickflow.plans.inputs import Inputs
 
 PINNED_VERSION = 3
@@ -47,13 +48,14 @@ def model_stage_state(spark: SparkSession, data_dir: str) -> DataFrame:
 def promote_best_version(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every version's stage before and after promoting each model's lowest logged log loss."""
     inputs = Inputs(spark, data_dir)
-    return evaluate.promote_best_versions(inputs.copy_registry(), inputs.table("run_scores"))
+    store = inputs.copy_registry(models=False)
+    return evaluate.promote_best_versions(store, inputs.table("run_scores"))
 
 
 def rescore_after_promotion(spark: SparkSession, data_dir: str) -> DataFrame:
     """A table of predictions, filled by the Production version and refreshed by its successor."""
     inputs = Inputs(spark, data_dir)
-    store, forests = inputs.copy_registry("model_nodes"), score.forest_inputs(inputs.lookups)
+    store, forests = inputs.copy_registry(), score.forest_inputs(inputs.lookups)
     table = f"{inputs.database}.predictions"
     score.refresh_predictions(store.read(forests), inputs.test, table)
     if newest := store.read().find(score.MODEL_NAME):
@@ -65,3 +67,12 @@ def evaluate_model_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accuracy, AUC and log loss of every registered version on the usable test rows."""
     inputs = Inputs(spark, data_dir)
     return evaluate.compare_versions(inputs.registry, labelled(inputs.usable_test))
+
+
+def forest_input_importance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The model inputs, ranked by how far they move the Production forest on the test rows."""
+    inputs = Inputs(spark, data_dir)
+    nodes = inputs.registry.nodes_of(inputs.registry.find(score.MODEL_NAME, stage=PRODUCTION))
+    return input_importance(
+        inputs.usable_test, nodes, layout.NUMERIC_INPUTS, layout.CATEGORICAL_INPUTS
+    )

@@ -1,18 +1,23 @@
 """Fitting, tuning and comparing click models."""
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickflow import layout
 from clickflow.jobs import prepare, search, train
+from clickflow.jobs.experiments import RunPlan, compare_and_promote, train_and_evaluate
+from clickflow.jobs.retrain import retrain, start_training_log
 from clickflow.jobs.score import MODEL_NAME, forest_inputs, score_log
 from clickflow.jobs.timings import time_training
 from clickflow.models.forests.export import forest_nodes
 from clickflow.models.learners import BoostedTrees, Forest, Logistic
+from clickflow.models.portable import fit_portable_forest, score_portable
 from clickflow.models.scoring import predict, score_batch, score_version
 from clickflow.models.training import NoTrainingRowsError
 from clickflow.plans.inputs import Inputs
 from clickflow.sources.frames import small_frame
+from clickflow.workspace import scratch_folder
 
 ROW = (layout.ROW_ID, layout.LABEL)
 
@@ -49,14 +54,13 @@ def logistic_fit_predict(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def forest_large_training(spark: SparkSession, data_dir: str) -> DataFrame:
     """Holdout measures of a saved forest on up to 14 million clicks and 140 million non-clicks."""
-    inputs = Inputs(spark, data_dir, publish=True)
-    return _evaluated(inputs, prepare.largest_sample(inputs.usable_train), "large_forest")
+    return _evaluated(Inputs(spark, data_dir, publish=True), RunPlan("large_forest"))
 
 
 def forest_balanced_training(spark: SparkSession, data_dir: str) -> DataFrame:
     """Holdout measures of a saved forest on equally many clicks and non-clicks."""
-    inputs = Inputs(spark, data_dir, publish=True)
-    return _evaluated(inputs, prepare.balanced_sample(inputs.usable_train), "balanced_forest")
+    plan = RunPlan("balanced_forest", balanced=True)
+    return _evaluated(Inputs(spark, data_dir, publish=True), plan)
 
 
 def forest_bin_experiment(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -130,7 +134,40 @@ def training_scale_timings(spark: SparkSession, data_dir: str) -> DataFrame:
     return time_training(Inputs(spark, data_dir).usable_train)
 
 
-def _evaluated(inputs: Inputs, sample: DataFrame, experiment: str) -> DataFrame:
-    return train.train_and_evaluate(
-        sample, inputs.usable_test, inputs.lookups, inputs.database, experiment
+def train_compare_promote(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The logged test predictions of a balanced and a large forest, and which was promoted."""
+    inputs = Inputs(spark, data_dir, publish=True)
+    inputs.copy_run_log()
+    plans = [
+        RunPlan("balanced", Forest(max_bins=12_000), balanced=True, tags={"sample": "balanced"}),
+        RunPlan("large", tags={"sample": "capped"}),
+    ]
+    rows = inputs.usable_train, inputs.usable_test
+    return compare_and_promote(plans, *rows, inputs.lookups, inputs.copy_registry(), MODEL_NAME)
+
+
+def retrain_on_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The test rows under the Production model and under one retrained with the raw delivery."""
+    inputs = Inputs(spark, data_dir)
+    start_training_log(inputs.train, inputs.database)
+    return retrain(inputs.table("ads_raw"), MODEL_NAME, inputs.test, inputs.copy_registry())
+
+
+def portable_model_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The usable test rows, scored by a stock Spark pipeline before saving and after reloading."""
+    inputs = Inputs(spark, data_dir)
+    pipeline = fit_portable_forest(train.training_data(inputs.usable_train))
+    folder = scratch_folder(spark, "pipeline")
+    pipeline.save(folder)
+    before = score_portable(pipeline, inputs.usable_test).drop("n_unseen", "prediction")
+    before = before.withColumnRenamed("probability", "probability_before")
+    return score_portable(PipelineModel.load(folder), before).select(
+        *ROW, "n_unseen", "probability_before", "probability", "prediction"
     )
+
+
+def _evaluated(inputs: Inputs, plan: RunPlan) -> DataFrame:
+    held_out = prepare.holdout(prepare.labelled(inputs.usable_test))
+    return train_and_evaluate(
+        plan, inputs.usable_train, held_out, inputs.lookups, inputs.database, plan.name
+    ).report

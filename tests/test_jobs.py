@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from clickflow import cli, layout
-from clickflow.jobs import evaluate, feature_store, load, score, search, workflow
+from clickflow.jobs import evaluate, fares, feature_store, load, score, search, workflow
 from clickflow.models.learners import Forest
 from clickflow.models.package import input_example
 from clickflow.models.registry import RegistryStore
@@ -164,6 +164,26 @@ def test_a_search_records_its_trials_and_displaces_the_production_version(spark,
     assert example.columns == [*layout.NUMERIC_INPUTS, *layout.CATEGORICAL_INPUTS]
     assert example.count() == 10
 
+    store.promote(holder)
+    rolled_back = score.score_log(store.read(score.forest_inputs(inputs.lookups)), inputs.test)
+    assert rows_of(rolled_back) == rows_of(score.score_log(inputs.registry, inputs.test)) != []
+
+
+def test_fares_are_predicted_for_located_trips_from_sound_training_trips(spark, database, tmp_path):
+    def trip(n: int, fare: str | None = None, lon: str = "10.0") -> str:
+        return f"{n},{fare or 3 + n % 50 / 2},2024-01-01T10:00:00,z,{lon},50,10,50.{n % 50:03},1\n"
+
+    # Made-up trips, some of them corrupted.
+    unsound = [trip(1, "-5"), trip(1, "1e3"), trip(1, lon="0"), trip(1, lon=" 10"), "7\n"]
+    write(tmp_path / "train/1.csv.gz", "".join([TAXI_HEADER + "\n", *map(trip, range(600)), *unsound]))
+    write(tmp_path / "test/1.csv.gz", "".join([TAXI_HEADER + "\n", *map(trip, range(50)), *unsound]))
+    rows = fares.predict_fares(spark, str(tmp_path), database).collect()
+    assert [(row.fare, row.predicted_fare is None) for row in rows[50:]] == [
+        (-5.0, False), (None, False), (3.5, True), (3.5, True), (None, True)
+    ]
+    rmse = (sum((row.fare - row.predicted_fare) ** 2 for row in rows[:50]) / 50) ** 0.5
+    assert all((row.n_train, row.rmse) == (600, pytest.approx(rmse)) for row in rows) and rmse < 1
+
 
 def test_promoting_and_evaluating_again_change_nothing(spark, awkward_dir):
     inputs = Inputs(spark, awkward_dir)
@@ -210,9 +230,16 @@ def test_the_command_line_goes_from_files_to_scores(spark, database, landing, co
     assert "ads_click_train_silver" in command("load", "--landing", str(landing))
     assert "ads_features_numerical" in command("features")
     assert "test_auc" in command("train", "--balanced", "--partitions", "2")
+    command("train", "--run-name", "tiny", "--tag", "by=me", "--max-clicks", "3", "--bins", "3")
+    runs = {run.run_name: run for run in read_runs(spark, database).collect()}
+    assert json.loads(runs["tiny"].tags).items() >= {"by": "me", "n_clicks": "3"}.items()
+    assert "tiny" in command("report")
     with pytest.raises(SystemExit, match="No version"):
         command("score")
-    assert "Production" in command("promote")
+    command("choose")
+    chosen = RegistryStore(spark, database).read().find(score.MODEL_NAME, stage="Production")
+    assert chosen.package == runs["forest"].package
+    assert "Archived" in command("promote")
     assert "click_model" in command("compare")
     assert "inserted" in command("features", "--source", "ads_click_test", "--refresh")
     command("score", "--output", "scores")

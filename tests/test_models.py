@@ -1,7 +1,10 @@
 """Encoding, fitting, tuning, saving and scoring, on a small table with a planted signal."""
 
+import json
+
 import numpy as np
 import pytest
+from pyspark.ml import PipelineModel
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import StringIndexer
 from pyspark.sql import functions as F
@@ -13,8 +16,9 @@ from clickflow.models.auto import auto_classify
 from clickflow.models.encoding import FeatureEncoder, assemble_features, nominal_slots
 from clickflow.models.forests.export import forest_nodes
 from clickflow.models.forests.stored import StoredForest
-from clickflow.models.learners import BoostedTrees, Forest, Logistic
+from clickflow.models.learners import BoostedTrees, Forest, Logistic, train_forest
 from clickflow.models.package import ModelPackage, input_example, save_package
+from clickflow.models.portable import fit_portable_forest, score_portable
 from clickflow.models.scoring import predict, score_batch
 from clickflow.models.training import NoTrainingRowsError, TrainingData, fit_pipeline
 from clickflow.models.tuning import Trial, best_trial, grid_search, random_search
@@ -147,6 +151,40 @@ def test_partitions_follow_the_sample_and_the_cluster(train, monkeypatch):
     monkeypatch.setattr(training, "MIN_PARTITIONS", 1)
     _, encoded = TrainingData(train, *ROLES, id_col="id").encode(Forest())
     assert (encoded.rdd.getNumPartitions(), encoded.count()) == (1, 1500)
+    monkeypatch.setattr(training, "MAX_PARTITION_ROWS", 400)
+    assert TrainingData(train, *ROLES, id_col="id", partitions=1).partitions == 4
+
+
+def test_training_rows_are_shuffled_and_stored_once(train, monkeypatch):
+    stored = []
+    monkeypatch.setattr(training, "materialize", lambda df: stored.append(plan_of(df)) or df)
+    data = TrainingData(train, *ROLES, id_col="id")
+    for learner in (Forest(), BoostedTrees(), Forest(max_bins=30_000)):
+        data.encode(learner)
+    assert [plan.count(") Exchange") for plan in stored] == [1]
+
+
+@pytest.fixture(scope="module")
+def rare_signal(spark):
+    """Only the 600 rarest of 700 sites tell the label."""
+    rows = spark.range(5600).selectExpr(
+        "id",
+        "STRING(IF(id < 3600, id % 600, 600 + id DIV 20)) AS site",
+        "INT(IF(id < 3600, pmod(hash(id % 600), 2), id % 2)) AS y",
+    )
+    return TrainingData(rows, [], ["site"], "y", id_col="id", partitions=2)
+
+
+@pytest.mark.parametrize(
+    "learner", [Forest(), Forest(max_bins=200), BoostedTrees(), BoostedTrees(max_bins=200)], ids=repr
+)
+def test_trees_learn_a_signal_in_rare_values_within_any_bin_limit(spark, rare_signal, learner):
+    model = rare_signal.fit(learner)
+    assert model.classifier.getMaxBins() == (learner.max_bins or 701)
+    sites = rare_signal.rows.select("site").distinct().union(spark.sql("SELECT 'unseen'"))
+    assert len({tuple(row.features) for row in model.encoder.transform(sites).collect()}) == 701
+    scored = predict(model, rare_signal.rows.where("id < 600")).collect()
+    assert brute_force_auc([(row.y, row.probability) for row in scored]) > 0.97
 
 
 def test_training_needs_rows_with_binary_labels_but_not_both_classes(train, held_out):
@@ -165,6 +203,24 @@ def test_trees_fit_on_fewer_rows_than_they_have_categories(train, learner):
     assert predict(search.model, few).where("probability BETWEEN 0 AND 1").count() == 30
 
 
+def test_filling_up_a_small_sample_adds_no_weight(spark, train, tmp_path):
+    few = train.where("id < 30").withColumn("site", F.col("id").cast("string"))
+    _, encoded = TrainingData(few, *ROLES, id_col="id").encode(Forest())
+    train_forest(encoded, "y", numTrees=1, maxDepth=0, bootstrap=False).save(f"{tmp_path}/m")
+    [(_, root)] = spark.read.parquet(f"{tmp_path}/m/data").collect()
+    assert root.impurityStats == [few.where(F.col("y") == label).count() for label in (0, 1)]
+
+
+def test_a_portable_model_is_made_of_sparks_own_stages(data, forest, held_out, tmp_path):
+    fit_portable_forest(data).save(str(tmp_path / "model"))
+    stages = [json.loads(path.read_text())["class"] for path in tmp_path.rglob("metadata/part-*")]
+    assert len(stages) == 5 and all(name.startswith("org.apache.spark.ml.") for name in stages)
+    rows = held_out.where("amount IS NOT NULL")
+    scored = score_portable(PipelineModel.load(str(tmp_path / "model")), rows)
+    assert probabilities(scored) == probabilities(predict(forest, rows))
+    assert rows_of(scored.where("id <= 0").select("id", "n_unseen")) == [(-2, 2), (-1, 2), (0, 0)]
+
+
 def test_rows_without_the_models_inputs_are_refused(forest, held_out):
     with pytest.raises(ValueError, match="lacks the columns noise, site"):
         predict(forest, held_out.drop("site", "noise"))
@@ -235,7 +291,7 @@ def test_only_published_lookups_can_be_saved(tmp_path, data, forest):
         )
 
 
-@pytest.mark.parametrize("learner", [Forest(), Forest(max_bins=8)], ids=["whole", "pooled"])
+@pytest.mark.parametrize("learner", [Forest(), Forest(max_bins=8)], ids=["whole", "in_slots"])
 def test_exported_nodes_score_as_the_forest_does(spark, tmp_path, data, held_out, learner):
     model, folder = data.fit(learner), str(tmp_path / "package")
     save_package(ModelPackage(model), folder, data.rows)

@@ -5,18 +5,29 @@ import math
 from collections import Counter
 
 import pytest
-
+from pyspark.sql import functions as F
+
+from clickflow import layout
+from clickflow.jobs import retrain
+from clickflow.jobs.experiments import METRICS_TABLE
+from clickflow.models.package import load_package
+from clickflow.models.registry import RegistryStore
+from clickflow.models.runs import read_runs
+from clickflow.operators.metrics import HOLDOUT_METRICS
 from clickflow.plans import (
     evaluation,
     evaluation_sql,
+    inputs,
     preparation,
     preparation_sql,
     profiling,
     profiling_sql,
+    scoring,
     training,
 )
 from clickflow.plans.inputs_sql import IS_COMPLETE, NUMERIC_INPUTS, PREPARED, each
-from tests.support import brute_force_auc, rows_of, sql_rows
+from clickflow.sources.catalog import read_table
+from tests.support import assert_same_rows, brute_force_auc, rows_of, sql_rows
 
 
 @pytest.fixture(params=["sample_dir", "awkward_dir"])
@@ -24,6 +35,39 @@ def data_dir(request) -> str:
     return request.getfixturevalue(request.param)
 
 
+@pytest.fixture
+def plan_database(database, monkeypatch) -> str:
+    """The database that the next plan writes to."""
+    monkeypatch.setattr(inputs, "scratch_database", lambda *arguments: database)
+    return database
+
+
+@pytest.fixture(scope="module")
+def large_dir(spark, tmp_path_factory) -> str:
+    """Logs of 150,000 usable rows, a tenth of them clicks, with 11,000 and 9,000 values in two."""
+    folder, row = tmp_path_factory.mktemp("large"), F.col("id")
+    values = dict.fromkeys(layout.COLUMNS, F.lit(1))
+    values |= {"_c0": row % 10 == 0, "_c14": row % 11_000, "_c15": row % 9_000}
+    kinds = {name: "int" if name in layout.INTEGER_COLUMNS else "string" for name in values}
+    log = spark.range(150_000).select(row, *[values[name].cast(kinds[name]) for name in values])
+    for name in ("ads_train", "ads_test"):
+        log.toDF(layout.ROW_ID, *values).write.parquet(f"{folder}/{name}.parquet")
+    return str(folder)
+
+
+def recorded_bins(spark, database: str) -> list[int]:
+    """The bin limit of each recorded run, which must be that of its saved model."""
+    runs = read_runs(spark, database).collect()
+    limits = [load_package(spark, run.package).model.classifier.getMaxBins() for run in runs]
+    assert limits == [json.loads(run.params)["max_bins"] for run in runs]
+    assert all(json.loads(run.tags)["usecase"] == "classification" for run in runs)
+    return sorted(limits)
+
+
+def mean_log_loss(pairs) -> float:
+    return sum(-math.log(max(p if label else 1 - p, 1e-15)) for label, p in pairs) / len(pairs)
+
+
 def prepared(query: str, data_dir: str) -> list[tuple]:
     return sql_rows(f"WITH {PREPARED} {query}", data_dir)
 
@@ -47,6 +91,15 @@ def test_estimated_cardinalities_are_close(spark, data_dir):
     ]
 
 
+def test_the_limits_take_effect_on_large_logs(spark, large_dir):
+    sample = preparation.cap_per_class(spark, large_dir)
+    assert rows_of(sample.groupBy("_c0").count()) == [(0, 50_000), (1, 15_000)]
+    held_out = preparation.holdout_subset(spark, large_dir)
+    assert rows_of(held_out.agg(F.count("*"), F.max("row_id"))) == [(140_000, 139_999)]
+    estimated = profiling.cardinality_profile_approx(spark, large_dir)
+    assert rows_of(estimated.where("too_many_values").select("column_name")) == [("_c14",)]
+
+
 def test_estimated_aucs_are_close(spark, data_dir):
     assert rows_of(evaluation.roc_auc_approx(spark, data_dir)) == [
         (*counts, auc and pytest.approx(auc, abs=0.005))
@@ -92,6 +145,7 @@ def test_partition_balance_accounts_for_the_rows_of_each_step(spark, sample_dir)
         training.boosted_trees_fit_predict,
         training.logistic_fit_predict,
         training.exported_forest_scoring,
+        training.portable_model_scoring,
     ],
 )
 def test_fitted_models_rank_every_usable_test_row_well(spark, sample_dir, plan):
@@ -103,6 +157,8 @@ def test_fitted_models_rank_every_usable_test_row_well(spark, sample_dir, plan):
         assert all(math.isclose(row.votes / 20, row.probability) for row in rows)
     if "probability_trained" in rows[0]:
         assert all(math.isclose(row.probability_trained, row.probability) for row in rows)
+    if "probability_before" in rows[0]:
+        assert all(row.probability_before == row.probability for row in rows)
 
 
 @pytest.mark.parametrize(
@@ -113,6 +169,8 @@ def test_fitted_models_rank_every_usable_test_row_well(spark, sample_dir, plan):
         preparation.rebalance_training_rows,
         preparation.partition_balance,
         evaluation.roc_auc_approx,
+        evaluation.calibrate_run_scores,
+        scoring.forest_input_importance,
         training.logistic_fit_predict,
     ],
 )
@@ -128,7 +186,7 @@ def test_an_empty_log_has_no_values_to_estimate(spark, empty_dir):
 @pytest.mark.parametrize(
     "plan", [training.forest_large_training, training.forest_balanced_training]
 )
-def test_large_forests_report_their_sample_and_holdout(spark, sample_dir, plan):
+def test_large_forests_report_their_sample_and_holdout(spark, sample_dir, plan_database, plan):
     (run,) = plan(spark, sample_dir).collect()
     train, test = class_sizes(sample_dir), class_sizes(sample_dir, "test")
     n_others = train[1] if plan is training.forest_balanced_training else train[0]
@@ -136,14 +194,18 @@ def test_large_forests_report_their_sample_and_holdout(spark, sample_dir, plan):
     assert (run.tp + run.fn, run.fp + run.tn, run.n_test) == (test[1], test[0], test[0] + test[1])
     assert run.test_accuracy == run.test_recall == (run.tp + run.tn) / run.n_test
     assert run.test_auc > 0.75
+    assert recorded_bins(spark, plan_database) == [30_000]
+    recorded = read_runs(spark, plan_database).first().metrics
+    assert all(recorded[name] == run[name] for name in HOLDOUT_METRICS)
 
 
-def test_the_bin_experiment_copes_with_awkward_rows(spark, awkward_dir):
+def test_the_bin_experiment_copes_with_awkward_rows(spark, awkward_dir, plan_database):
     forests = rows_of(training.forest_bin_experiment(spark, awkward_dir))
     _, (_, n_rows, _, n_usable, _) = sql_rows(profiling_sql.NULL_ATTRITION, awkward_dir)
     counts = (n_rows, n_usable, sum(class_sizes(awkward_dir).values()), 20)
     assert [row[:-1] for row in forests] == [(bins, *counts) for bins in (10_000, 12_000, 30_000)]
     assert all(row[-1] > 0.75 for row in forests)
+    assert recorded_bins(spark, plan_database) == [10_000, 12_000, 30_000]
 
 
 @pytest.mark.parametrize(
@@ -193,3 +255,68 @@ def test_timings_cover_several_sizes_and_partition_counts(spark, awkward_dir):
     assert len({(row.n_rows, row.n_partitions) for row in timings}) == 4
     assert max(row.n_rows for row in timings) == sum(class_sizes(awkward_dir).values())
     assert all(min(row) > 0 for row in timings)
+
+
+def test_two_runs_are_logged_beside_the_earlier_ones_and_the_better_is_promoted(
+    spark, sample_dir, plan_database
+):
+    rows = training.train_compare_promote(spark, sample_dir).collect()
+    sizes = class_sizes(sample_dir)
+    test = prepared("SELECT row_id, _c0 FROM usable WHERE split = 'test' AND _c0 IN (0, 1)", sample_dir)
+    losses = {}
+    for name, n_train in {"balanced": 2 * sizes[1], "large": sizes[0] + sizes[1]}.items():
+        own = sorted(row for row in rows if row.run_name == name)
+        pairs = [(row.label, row.probability) for row in own]
+        assert [row[1:3] for row in own] == test and own[0].n_train == n_train
+        assert own[0].test_auc == pytest.approx(brute_force_auc(pairs)) and own[0].test_auc > 0.75
+        assert own[0].log_loss == pytest.approx(mean_log_loss(pairs))
+        losses[own[0].stage] = own[0].log_loss
+    assert losses["Production"] < losses["None"]
+    report = read_table(spark, f"{plan_database}.{METRICS_TABLE}")
+    assert [(report.count() - 2,)] == sql_rows("SELECT count(*) FROM training_runs", sample_dir)
+    added = report.where("tags LIKE '%n_clicks%'").select("run_name", "n_rows")
+    assert rows_of(added) == [("balanced", len(test)), ("large", len(test))]
+
+
+def test_a_delivery_is_added_once_and_its_model_promoted_only_if_better(
+    spark, sample_dir, plan_database
+):
+    rows = training.retrain_on_delivery(spark, sample_dir).collect()
+    assert_good_scores(rows)
+    assert rows[0].n_train > sum(class_sizes(sample_dir).values())
+    before = {r.row_id: r.probability for r in scoring.score_production_model(spark, sample_dir).collect()}
+    assert all(before[row.row_id] in (None, row.previous_probability) for row in rows)
+    assert any(before[row.row_id] is None for row in rows)
+    new, old = (mean_log_loss([(row._c0, row[k]) for row in rows]) for k in (-3, -2))
+    holder = RegistryStore(spark, plan_database).read().find("click_model", stage="Production")
+    assert rows[0].promoted == (new < old) == (holder.version == rows[0].version)
+
+    given = inputs.Inputs(spark, sample_dir)
+    retrain.add_delivery(given.table("ads_raw").repartition(3), plan_database)
+    log = read_table(spark, f"{plan_database}.{retrain.LOG_TABLE}")
+    assert log.count() == given.train.count() + given.table("ads_raw").count()
+
+
+def test_input_importance_equals_walking_the_trees_by_hand(spark, data_dir):
+    given = inputs.Inputs(spark, data_dir)
+    nodes = given.registry.nodes_of(given.registry.find("click_model", stage="Production")).collect()
+    at = {(node.tree_no, node.node_no): node for node in nodes}
+    roots, rows, totals = [n for n in nodes if n.node_no == 1], given.usable_test.collect(), Counter()
+    for row in rows:
+        credits = Counter()
+        for node in roots:
+            while node.feature:
+                if node.feature in layout.NUMERIC_INPUTS:
+                    left = node.threshold is not None and row[node.feature] <= node.threshold
+                else:
+                    left = str(row[node.feature]) in (node.left_values or ())
+                child = at[node.tree_no, 2 * node.node_no + (not left)]
+                credits[node.feature] += child.click_share - node.click_share
+                node = child
+        totals.update({name: abs(value) / len(roots) / len(rows) for name, value in credits.items()})
+    names = [*layout.NUMERIC_INPUTS, *layout.CATEGORICAL_INPUTS]
+    expected = [
+        (name, sum(node.feature == name for node in nodes), float(totals[name]), rank)
+        for rank, name in enumerate(sorted(names, key=lambda name: -round(totals[name], 9)), 1)
+    ]
+    assert_same_rows(rows_of(scoring.forest_input_importance(spark, data_dir)), expected)

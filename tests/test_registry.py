@@ -10,6 +10,7 @@ from clickflow.models.registry import (
     STAGES,
     TABLE_SCHEMAS,
     ForestInputs,
+    MissingModelError,
     RegistryStore,
     current_stages,
 )
@@ -70,6 +71,13 @@ def test_promotion_archives_the_holder_and_changes_who_scores(spark, database):
         store.promote(first, "production")
 
 
+def test_a_version_without_a_model_is_an_error(spark, database):
+    store = RegistryStore(spark, database)
+    store.promote(store.register("m", one_leaf(spark, 0.5).limit(0)))
+    with pytest.raises(MissingModelError):
+        score_stage(store.read(ForestInputs(["id"])), "m", "Production", spark.range(1))
+
+
 def test_runs_are_added_to_the_log(spark, database):
     assert read_runs(spark, database).isEmpty()
     for number in (1, 2):
