@@ -21,16 +21,15 @@ CACHE_BYTES = 24 << 20
 def word_cuts(data: np.ndarray) -> np.ndarray:
     """Mark the bytes of UTF-8 text at which a new piece starts.
 
-    These are a space or line feed next to a visible ASCII character, and a comma or full stop after
-    a lower-case ASCII letter. No cut falls inside a word or a number.
+    These are a space or line feed that follows a visible ASCII character or precedes an ASCII
+    letter, and a comma or full stop after such a letter. No cut falls inside a word or a number.
     """
-    visible = (data - np.uint8(ord("!"))) <= ord("~") - ord("!")
+    letter = (data | np.uint8(0x20)) - np.uint8(ord("a")) < 26
     cuts = np.zeros(len(data), bool)
-    cuts[1:] = visible[:-1]
-    cuts[:-1] |= visible[1:]
+    cuts[1:] = data[:-1] - np.uint8(ord("!")) <= ord("~") - ord("!")
+    cuts[:-1] |= letter[1:]
     cuts &= (data == ord(" ")) | (data == ord("\n"))
-    letter = (data[:-1] - np.uint8(ord("a"))) < 26
-    cuts[1:] |= letter & ((data[1:] == ord(",")) | (data[1:] == ord(".")))
+    cuts[1:] |= letter[:-1] & ((data[1:] == ord(",")) | (data[1:] == ord(".")))
     return cuts
 
 

@@ -58,7 +58,7 @@ class _Encoder:
         self._tokenizer.encode_special_tokens = specials_as_text
         self._cache = PieceCache(self._encode_each, np.uint32)
         added = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
-        probe = " x ".join([PROBE, *added, PROBE])
+        probe = "  x  ".join([PROBE, *added, PROBE])
         piecewise, _ = self._cache.encode(pa.array([probe]))
         self._may_cut = piecewise.tolist() == self._encode_each([probe])[0]
 
