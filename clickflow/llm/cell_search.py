@@ -1,4 +1,4 @@
-"""Verify the vectors that visit a shard of the multi-index against those in the cells they probe."""
+"""Verify the visitors of a multi-index shard against the vectors in the cells that they probe."""
 
 from itertools import chain, pairwise
 
@@ -24,7 +24,9 @@ def unit_vectors(vectors: pa.Array) -> np.ndarray:
 class _Side:
     def __init__(self, batch: pa.RecordBatch):
         self.unit = unit_vectors(batch["vector"])
-        self.node, self.copies, self.cell = (batch[n].to_numpy() for n in ("node", "copies", "cell"))
+        self.node = batch["node"].to_numpy()
+        self.copies = batch["copies"].to_numpy()
+        self.cell = batch["cell"].to_numpy()
         self.probes = batch["probes"].flatten().to_numpy()
         self.probe_bounds = arrays.bounds_of(batch["probes"].value_lengths().to_numpy())
         self.prober = arrays.owners(self.probe_bounds)

@@ -141,8 +141,9 @@ class CharCnn:
         for shift, part in enumerate(by_characters):
             by_embedded[:, :, shift : shift + codes.shape[1]] += part
         used = _padded(codes).ravel()
+        by_code = [np.bincount(used, axis.ravel(), N_CODES) for axis in by_embedded]
         return {
-            "embedding": np.column_stack([np.bincount(used, x.ravel(), N_CODES) for x in by_embedded]),
+            "embedding": np.column_stack(by_code),
             "kernel": patches.T @ by_maps,
             "kernel_bias": by_maps.sum(axis=0),
             "hidden": pooled.T @ by_hidden,

@@ -139,7 +139,8 @@ def _window_index(benchmark: DataFrame, window: int, id_col: str, text_col: str)
 
 
 def _bloom_filter(index: DataFrame) -> np.ndarray:
-    n_bits = min(64 << (index.count() * FILTER_BITS_PER_WINDOW // 64).bit_length(), MOST_FILTER_BITS)
+    wanted_words = index.count() * FILTER_BITS_PER_WINDOW // 64
+    n_bits = min(64 << wanted_words.bit_length(), MOST_FILTER_BITS)
     bits = [F.shiftright("hash", shift).bitwiseAND(n_bits - 1) for shift in FILTER_SHIFTS]
     filled = (
         index.select(F.explode(F.array(*bits)).alias("bit"))

@@ -47,11 +47,11 @@ def embedding_duplicates(
 ) -> DataFrame:
     """Add ``n_links``, ``component_id`` and ``kept`` by the links of cosine ``threshold`` or more.
 
-    ``n_links`` counts the other rows linked directly, ``component_id`` is the smallest id that links
-    reach, and a row is ``kept`` if that is its own. Every link is verified in double precision.
-    The index is fitted on about ``sample_rows`` distinct vectors and holds all rows. It is searched
-    far enough to find ``target_recall`` of the pairs right at the threshold, and more of closer
-    ones; `link_recall` measures the outcome.
+    ``n_links`` counts the other rows linked directly, ``component_id`` is the smallest id that
+    links reach, and a row is ``kept`` if that is its own. Every link is verified in double
+    precision. The index is fitted on at most ``sample_rows`` distinct vectors and holds all rows.
+    It is searched far enough to find ``target_recall`` of the pairs right at the threshold, and
+    more of closer ones; `link_recall` measures the outcome.
 
     A vector that is null, empty or zero, or has a null or non-finite component, links with nothing.
     Vectors of different lengths do not link. Equal vectors, repeated rows too, always link. Null
@@ -146,7 +146,7 @@ def _search(distinct: DataFrame, index: MultiIndex) -> DataFrame:
 
 
 def _summarize(distinct: DataFrame, findings: DataFrame) -> DataFrame:
-    """Per ``key`` of a vector with links: their number ``n`` and its component's smallest ``id``."""
+    """Per ``key`` that has links: their number ``n`` and its component's smallest ``id``."""
     counts = findings.groupBy("node").agg(F.sum("n_links").alias("n_links"))
     linked = settle(
         distinct.join(counts, "node", "left")

@@ -1,10 +1,8 @@
 """How the corpus operators run Python over Arrow batches and hand results back to their rows."""
 
-import os
 from collections.abc import Callable, Iterator
 from itertools import chain, groupby, pairwise
 from operator import itemgetter
-from pathlib import Path
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -14,7 +12,13 @@ from clickflow import settings
 from clickflow.functions.sql_text import quoted
 from clickflow.llm.arrays import BATCH_BYTES, run_bounds, text_slices
 from clickflow.operators.joins import lookup_join
-from clickflow.workspace import ScratchTable, materialize, releasing_shuffles, unique_name
+from clickflow.workspace import (
+    ScratchTable,
+    materialize,
+    releasing_shuffles,
+    share_library,
+    unique_name,
+)
 
 Batches = Iterator[pa.RecordBatch]
 
@@ -64,7 +68,7 @@ def settle(df: DataFrame) -> DataFrame:
 
 def map_batches(df: DataFrame, function: Callable[[Batches], Batches], schema: str) -> DataFrame:
     """Apply ``function`` to the Arrow batches of each partition."""
-    _share_library(df.sparkSession)
+    share_library(df.sparkSession)
     return df.mapInArrow(function, schema)
 
 
@@ -84,7 +88,7 @@ def text_udf(
         parts = text_slices(inputs[0])
         return pa.concat_arrays([function(*(array[part] for array in inputs)) for part in parts])
 
-    _share_library(spark)
+    share_library(spark)
     # The mark keeps Spark from copying the call into filters on its result.
     return F.arrow_udf(apply, schema).asNondeterministic()
 
@@ -141,7 +145,8 @@ def attach(rows: DataFrame, key: Column, table: DataFrame, may_broadcast: bool =
     kept = rows.drop(*added).columns
     neutral = [f"_{position}" for position in range(len(kept))]
     keyed = rows.select(key, *map(column, kept)).toDF("_key", *neutral)
-    limit = settings.BROADCAST_BYTES.of(rows.sparkSession) // BROADCAST_PARTS if may_broadcast else 0
+    whole_limit = settings.BROADCAST_BYTES.of(rows.sparkSession)
+    limit = whole_limit // BROADCAST_PARTS if may_broadcast else 0
     joined = lookup_join(keyed, [table.toDF("_key", *added)], ["_key"], broadcast_bytes=limit)
     return joined.drop("_key").toDF(*kept, *added)
 
@@ -163,12 +168,3 @@ def distinct_texts(docs: DataFrame, text_col: str, *aggregates: Column) -> Scrat
         F.octet_length("text").alias("n_bytes"),
     )
     return ScratchTable(described, "texts")
-
-
-def _share_library(spark: SparkSession) -> None:
-    """Let Python workers also look for this package where the application found it."""
-    environment = spark.sparkContext.environment
-    paths = environment.get("PYTHONPATH", "").split(os.pathsep)
-    root = str(Path(__file__).resolve().parents[2])
-    if root not in paths:
-        environment["PYTHONPATH"] = os.pathsep.join(filter(None, [*paths, root]))

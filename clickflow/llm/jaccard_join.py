@@ -125,7 +125,7 @@ def _check_settings(percent: int, shingle_words: int) -> None:
 def _text_groups(
     docs: DataFrame, percent: int, shingle_words: int, id_col: str, text_col: str
 ) -> DataFrame:
-    """Per text ``digest``: ``copies``, ``size``, its group's ``smallest_id``, and if it ``leads``."""
+    """Per text ``digest``: ``copies``, ``size``, its group's ``smallest_id``, if it ``leads``."""
     _check_settings(percent, shingle_words)
     with (
         distinct_texts(docs, text_col, F.min(column(id_col)).alias("first_id")) as texts,

@@ -58,7 +58,7 @@ def traverse(codebooks: Codebooks, unit: np.ndarray) -> Iterator[np.ndarray]:
 
 @dataclass(frozen=True)
 class MultiIndex:
-    """The grid's ``codebooks``, the cells that a search visits, and the ``centres`` of the balls."""
+    """The grid's ``codebooks``, the cells that a search visits, and the balls' ``centres``."""
 
     codebooks: Codebooks
     n_probes: int

@@ -139,5 +139,5 @@ def warc_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = scratch_folder(spark, "warc")
     write_warc(read_dataset(spark, data_dir, "pages"), folder)
     return read_warc(spark, folder).select(
-        "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "record_id"
+        "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to"
     )

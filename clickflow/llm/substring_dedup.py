@@ -71,7 +71,8 @@ def remove_repeated_windows(docs: DataFrame, window: int = 35, text_col: str = "
         )
         found = unique_name("repeats")
         affected = repeats.where((F.col("copies") > 1) | F.isnotnull("spans"))
-        table = settle(affected.select("digest", F.struct("copies", "spans", "length").alias(found)))
+        facts = F.struct("copies", "spans", "length").alias(found)
+        table = settle(affected.select("digest", facts))
     # A fixed share of any corpus has repeats, so this table grows with it.
     informed = attach(docs, digest_of(text_of(text_col)), table, may_broadcast=False)
     fields = "n_words bigint, n_removed bigint, kept_text string, repeat_length bigint"
@@ -94,24 +95,22 @@ def _repeats_among(texts: DataFrame, window: int) -> DataFrame:
     buckets = bucket_count(spark, total(texts, "n_bytes") // BYTES_PER_WORD)
     first_level = partial(_first_windows, next(level_lengths(window)), buckets)
     candidates = map_batches(texts.select("node", "text"), first_level, MESSAGE_SCHEMA)
-    next_buckets, reached = buckets, []
+    reached = []
     for length, longer in itertools.pairwise(level_lengths(window)):
-        count = partial(_keep_repeated, next_buckets)
+        keep = partial(_keep_repeated, buckets)
         # Storing the survivors frees the larger shuffle before the next one is written.
-        repeated = settle(deliver(candidates, buckets, count, MESSAGE_SCHEMA))
+        repeated = settle(deliver(candidates, buckets, keep, MESSAGE_SCHEMA))
         n_repeated = total(repeated, "n_records")
         if not n_repeated:
             break
-        buckets = bucket_count(spark, n_repeated)
-        candidates = deliver(
-            repeated, next_buckets, partial(_extend, longer - length, buckets), MESSAGE_SCHEMA
-        )
+        by_text = partial(deliver, repeated, buckets)
         if length >= window:
             describe = partial(_covered_spans, length, length == window)
-            reached.append(deliver(repeated, next_buckets, describe, REPEAT_SCHEMA))
-        next_buckets = buckets
+            reached.append(by_text(describe, REPEAT_SCHEMA))
+        buckets = bucket_count(spark, n_repeated)
+        candidates = by_text(partial(_extend, longer - length, buckets), MESSAGE_SCHEMA)
     levels = reduce(DataFrame.union, reached, small_frame(spark, [], REPEAT_SCHEMA))
-    return levels.groupBy("node").agg(F.max("spans").alias("spans"), F.max("length").alias("length"))
+    return levels.groupBy("node").agg(F.max("spans"), F.max("length")).toDF(*levels.columns)
 
 
 def _first_windows(length: int, buckets: int, batches: Batches) -> Batches:
@@ -134,7 +133,8 @@ def _send_to_be_counted(candidates: Records, buckets: int) -> Batches:
     route = np.where(settled, arrays.scramble(candidates["node"]), name)
     yield from WINDOWS.pack(candidates | {"settled": settled}, route, buckets)
     told = name[examples[settled[examples]]]
-    yield from WINDOWS.pack({"node": NO_NODE, "start": 0, "settled": 0, "name": told}, told, buckets)
+    notices = {"node": NO_NODE, "start": 0, "settled": 0, "name": told}
+    yield from WINDOWS.pack(notices, told, buckets)
 
 
 def _keep_repeated(buckets: int, messages: Batches) -> Batches:

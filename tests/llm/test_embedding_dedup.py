@@ -82,7 +82,8 @@ def test_no_rows(spark):
 
 def test_traversal_gives_the_cells_by_distance():
     random = np.random.default_rng(7)
-    books, unit = (random.normal(size=(5, 3)), random.normal(size=(7, 2))), random.normal(size=(9, 5))
+    books = random.normal(size=(5, 3)), random.normal(size=(7, 2))
+    unit = random.normal(size=(9, 5))
     grid = np.array([[*first, *second] for first in books[0] for second in books[1]])
     by_distance = np.linalg.norm(unit[:, None] - grid, axis=2).argsort(axis=1)
     assert (np.column_stack(list(traverse(books, unit))) == by_distance).all()

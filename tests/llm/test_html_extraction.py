@@ -28,7 +28,7 @@ def own_text(page):
     [
         ("plain &lt;b&gt; &amp;amp; &#233;&#x41;&nbsp; \n text", ["plain <b> &amp; éA text"]),
         ("<p>a<b>b</b> <i>c<br>d<p>e < f<ul><li>g<li>h</ul>i", ["ab c d", "e < f", "g", "h", "i"]),
-        ('<title>t</title><script>"</p>"</script><style>p{}</style><!-- <p>x --><p t="a>b">y', ["y"]),
+        ('<title>t</title><script>"</p>"</script><style>p</style><!--<p>x--><p t="a>b">y', ["y"]),
         ("<table><tr><td>a<td>b<tr><td>c</table></div></span>", ["a", "b", "c"]),
         (f"<nav>{LONG}</nav><header>{LONG}</header><footer>{LONG}</footer>", []),
         (
@@ -92,7 +92,7 @@ def site():
     return rows + [
         rows[0],
         (16, "https://news.example.org/c", site_page(1, "", "only chatter"), ""),
-        (17, "https://news.example.org/d", "<section>unlike the others</section>", "unlike the others"),
+        (17, "https://news.example.org/d", "<section>one of a kind</section>", "one of a kind"),
         (18, "https://other.example.org/", site_page(1, "teaser", long), long),
         (None, None, "<p>no address", "no address"),
         (19, "not a url", None, ""),

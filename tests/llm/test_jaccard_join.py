@@ -74,7 +74,8 @@ def test_components_match_brute_force_on_odd_rows_with_clashing_columns(spark):
 
 def tangled_rows():
     random = Random(4)
-    return [(k, " ".join(random.sample("abcdefghijklmnop", random.randint(3, 9)))) for k in range(160)]
+    sets = [random.sample("abcdefghijklmnop", random.randint(3, 9)) for _ in range(160)]
+    return list(enumerate(map(" ".join, sets)))
 
 
 def test_links_between_tiny_trees_are_all_found_without_broadcasts(spark, monkeypatch):
@@ -90,7 +91,9 @@ def test_similar_pairs_are_all_links_between_different_texts(spark, monkeypatch)
     monkeypatch.setattr(jaccard_join, "TREE_SETS", 7)
     rows = tangled_rows()
     sets = [shingles(text, 1) for _, text in rows]
-    expected = [(i, j, len(sets[i] & sets[j]) / len(sets[i] | sets[j])) for i, j in all_links(sets, 60)]
+    expected = [
+        (i, j, len(sets[i] & sets[j]) / len(sets[i] | sets[j])) for i, j in all_links(sets, 60)
+    ]
     pairs = similar_pairs(documents(spark, [*rows, (500, rows[0][1])]), 60, 1)
     assert_same_rows([tuple(row) for row in pairs.collect()], expected)
 

@@ -28,8 +28,9 @@ def test_every_id_of_odd_rows_lies_in_one_piece_of_gapless_sequences(spark):
     rows = [(k, prose(random, random.randint(1, 80))) for k in range(60)]
     rows += [(100 + k, "one of many copies") for k in range(40)]
     rows += [(200, None), (201, ""), (202, prose(random, 5000)), rows[0], (None, "no id")]
+    docs = with_clashes(documents(spark, rows), "ids")
     with large_scale_plans(spark):
-        packed = pack_along_curve(with_clashes(documents(spark, rows), "ids"), training_tokenizer(), 128)
+        packed = pack_along_curve(docs, training_tokenizer(), 128)
         pieces = packed.orderBy("sequence_id", "offset").collect()
 
     stream, rebuilt = [], []

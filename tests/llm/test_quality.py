@@ -44,7 +44,8 @@ def test_marginals_loss_and_gradient_match_enumeration():
 
 def test_held_out_accuracy(spark, sample_dir, model):
     scored = score_quality(read_dataset(spark, sample_dir, "documents"), model)
-    held_out = scored.where(plans.is_held_out()).join(read_dataset(spark, sample_dir, "labels"), "doc_id")
+    labels = read_dataset(spark, sample_dir, "labels")
+    held_out = scored.where(plans.is_held_out()).join(labels, "doc_id")
     right = F.avg((F.col("predicted") == F.col("quality")).cast("int"))
     by_class = dict(map(tuple, held_out.groupBy("quality").agg(right).collect()))
     assert by_class[1] > 0.97 and by_class[0] > 0.9

@@ -39,8 +39,8 @@ def base_spans(text):
 
 def test_base_findings_match_the_plain_rules_on_odd_rows(spark, model):
     random = Random(13)
-    parts = ["Token", "toKen", "api_key", "passwd", "=", ": ", '"', " ", "😀", "\n", "AKIA", "x"]
-    parts += ["ABCD1234", "0123456789ab"]
+    parts = ["Token", "to\u212aen", "api_key", "passwd", "=", ": ", '"', " ", "😀", "\n"]
+    parts += ["AKIA", "x", "ABCD1234", "0123456789ab"]
     texts = ["".join(random.choices(parts, k=80)) for _ in range(300)]
     texts += [None, "", prose(random, 50_000) + " secret=abcdef", "f" * 200_000]
     rows = [*enumerate(texts), (0, texts[0]), (None, texts[1])]
@@ -53,7 +53,8 @@ def test_base_findings_match_the_plain_rules_on_odd_rows(spark, model):
 
 
 def test_recall_precision_and_calibration_on_fresh_findings(corpus, model):
-    fresh = [row for row in starter_findings(corpus, 3000, 99).collect() if row.kind in model.thresholds]
+    findings = starter_findings(corpus, 3000, seed=99).collect()
+    fresh = [row for row in findings if row.kind in model.thresholds]
     chances = model.probabilities([Snippet(row.before, row.value, row.after) for row in fresh])
     labels = np.array([row.label == 1 for row in fresh])
     flagged = chances >= [model.thresholds[row.kind] for row in fresh]
@@ -68,7 +69,9 @@ def test_the_model_adds_what_the_rules_miss_and_minds_the_context(spark, model):
     cases = {
         f"then use {key} for it": "then use [REDACTED] for it",
         f"and signing_key: {blob} too": "and signing_key: [REDACTED] too",
-        "at postgres://app:Zk81qPw2Lx@db.example.com/a": "at postgres://app:[REDACTED]@db.example.com/a",
+        "at postgres://app:Zk81qPw2Lx@db.example.com/a": (
+            "at postgres://app:[REDACTED]@db.example.com/a"
+        ),
         f'é token = "{"ab12" * 10}" end': 'é [REDACTED]" end',
     }
     harmless = [f"see data:image/png;base64,{blob} here", "mail anna.12@mail.example.org", None, ""]

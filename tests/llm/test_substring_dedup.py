@@ -1,5 +1,5 @@
 from collections import Counter
-from itertools import islice
+from itertools import islice, pairwise
 from random import Random
 
 import numpy as np
@@ -103,12 +103,14 @@ def test_levels_double_through_the_window():
 def test_words_and_their_hashes(texts):
     words = Words.of(pa.array(["skipped", *texts])[1:])
     found = [bytes(words.data[a:b]).decode() for a, b in zip(words.starts, words.stops)]
-    assert [found[a:b] for a, b in zip(words.bounds, words.bounds[1:])] == list(map(words_of, texts))
+    assert [found[a:b] for a, b in pairwise(words.bounds)] == list(map(words_of, texts))
     assert len(set(zip(found, words.hashes()))) == len(set(found)) == len(set(words.hashes()))
 
 
 @settings(max_examples=100)
-@given(st.lists(st.tuples(st.integers(-(2**63), 2**63 - 1), st.integers(0, 255))), st.integers(1, 9))
+@given(
+    st.lists(st.tuples(st.integers(-(2**63), 2**63 - 1), st.integers(0, 255))), st.integers(1, 9)
+)
 def test_records_survive_packing(records, buckets):
     layout = RecordFormat(node="<i8", level="u1")
     node, level = np.array(records, np.int64).reshape(-1, 2).T

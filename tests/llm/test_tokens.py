@@ -18,7 +18,7 @@ VOCABULARY = "word_bpe_49k.json"
 def test_cached_pieces_give_the_ids_of_whole_texts(name, monkeypatch):
     monkeypatch.setattr(pieces, "CACHE_BYTES", 3000)
     random = Random(16)
-    parts = [*" \n\t\r\xa0 \x1c\x85,.'sa1é́Σİ漢😀\0", "  ", " the", "'ll", "<|endoftext|>"]
+    parts = [*" \n\t\r\xa0\u2003\x1c\x85,.'sa1é\u0301Σİ漢😀\0", "  ", " the", "'ll", "<|endoftext|>"]
     tokenizer = DocumentTokenizer.load(name, end_id=2)
     for _ in range(8):
         texts = ["".join(random.choices(parts, k=random.randrange(40))) for _ in range(300)]
@@ -59,8 +59,10 @@ def test_random_access_reads_only_the_blocks_needed_and_notices_damage():
 
 def test_round_trip_in_id_order_over_many_shards(spark, tmp_path):
     random, folder = Random(17), str(tmp_path / "with space")
-    rows = [(k * 7 - 50, prose(random, random.randint(1, 90))) for k in random.sample(range(99), 99)]
-    rows += [(1, None), (2, ""), (3, prose(random, 30_000)), (4, "b"), (4, "b"), (4, "c"), (None, "z")]
+    shuffled = random.sample(range(-50, 650, 7), 100)
+    rows = [(doc_id, prose(random, random.randint(1, 90))) for doc_id in shuffled]
+    rows += [(1, None), (2, ""), (3, prose(random, 30_000))]
+    rows += [(4, "b"), (4, "b"), (4, "c"), (None, "z")]
     tokenizer = DocumentTokenizer.load(VOCABULARY, end_id=2)
     small_batches = {"spark.sql.execution.arrow.maxRecordsPerBatch": 5}
     with large_scale_plans(spark), session_settings(spark, small_batches):

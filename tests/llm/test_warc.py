@@ -54,7 +54,8 @@ def test_the_index_points_into_frames_that_any_zstd_reader_can_stream(spark, arc
     for path in (archive / "bundles").iterdir():
         bundle = FrameReader(task_files.open_file(str(path)))
         frames = [bundle.frame(number) for number in range(bundle.n_frames)]
-        reader = zstandard.ZstdDecompressor().stream_reader(path.read_bytes(), read_across_frames=True)
+        plain = zstandard.ZstdDecompressor()
+        reader = plain.stream_reader(path.read_bytes(), read_across_frames=True)
         assert reader.read() == b"".join(frames)
         for row in (row for row in index if row.bundle == path.name):
             record, end = parse_record(frames[row.frame], row.offset)
@@ -69,8 +70,8 @@ def test_fetching_by_identifier(spark, archive):
 
 
 def test_a_url_cannot_add_headers_and_a_changed_payload_is_noticed():
-    digest = hashlib.sha256(b"page").hexdigest()
-    _, data = format_record(1, "a\r\nWARC-Type: revisit", b"page", digest, None, "2020-01-01T00:00:00Z")
+    digest, date = hashlib.sha256(b"page").hexdigest(), "2020-01-01T00:00:00Z"
+    _, data = format_record(1, "a\r\nWARC-Type: revisit", b"page", digest, None, date)
     record, _ = parse_record(data, 0)
     assert (record.record_type, record.url) == ("response", "a%0D%0AWARC-Type:%20revisit")
     with pytest.raises(ValueError, match="digest"):
