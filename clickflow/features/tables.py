@@ -8,13 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from clickflow.operators.keys import key_violations
-from clickflow.sources.catalog import (
-    ensure_table,
-    read_table,
-    require_absent,
-    save_table,
-    table_properties,
-)
+from clickflow.sources.catalog import ensure_table, require_absent, save_table, table_properties
 from clickflow.sources.segments import Resolver, merge_rows, take_new
 
 KEYS_PROPERTY = "clickflow.primary_keys"

@@ -108,7 +108,9 @@ def compare_and_promote(
     earlier ones. Returns every logged prediction with its run's size, version, measures and stage.
     """
     spark, database = store.spark, store.database
-    outcomes = [train_and_evaluate(p, rows, test_rows, lookups, database, model_name) for p in plans]
+    outcomes = [
+        train_and_evaluate(plan, rows, test_rows, lookups, database, model_name) for plan in plans
+    ]
     runs = [outcome.run for outcome in outcomes]
     scores = read_scores(spark, database)
     record_evaluation(scores, read_runs(spark, database), f"{database}.{METRICS_TABLE}")

@@ -21,8 +21,8 @@ FARES_SCHEMA = "trip_key string, fare double, predicted_fare double, n_train big
 def typed_trips(trips: DataFrame) -> DataFrame:
     """``trip_key``, ``fare``, the model's ``features``, and whether the trip is ``located``.
 
-    Only a plain decimal is a number. A trip is located if its four coordinates are non-zero numbers.
-    Any other missing input enters as -1, which a tree can tell from every real value.
+    Only a plain decimal is a number. A trip is located if its four coordinates are numbers other
+    than 0. Any other missing input enters as -1, which a tree can tell from every real value.
     """
     numbers = {name: _number(name) for name in (*COORDINATES, "passenger_count")}
     typed = trips.withColumns(numbers | {"time": F.col("pickup_time").try_cast("timestamp_ntz")})

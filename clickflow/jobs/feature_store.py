@@ -125,7 +125,7 @@ def extend_feature_store(delivery: DataFrame, database: str, key: str = layout.F
 def merge_features(
     features: DataFrame, database: str, shared: Sequence[str], resolve: Resolver
 ) -> None:
-    """Merge stored `first_occurrences` into both tables, each of which has the ``shared`` columns."""
+    """Merge stored `first_occurrences` into both tables, which have the ``shared`` columns."""
 
     def merge(feature: PublishedFeature) -> None:
         rows = features.select(*shared, feature.column)

@@ -78,7 +78,7 @@ def identified(rows: DataFrame) -> DataFrame:
 
     An id follows from the file's name and the row's place in it alone, so batch and stream loads
     agree at any split size; file names must be unique within a split. For files named by a number
-    below 2**31, ids rise in file order. Rows of other files get a negative hash, which has no order.
+    below 2**31, ids rise in file order. Rows of other files get a negative hash, without order.
     """
     numbered = number_lines(rows, block=F.col("block")).drop("block")
     file_id, row_no = F.col("file_id"), F.col("row_no")
@@ -145,6 +145,7 @@ def load_click_files(
         _require_all_absent(spark, database, raw_table, typed_table)
 
     def read(path: str) -> DataFrame:
+        _require_distinct_names(spark, path)
         return identified(read_tsv(spark, path, layout.RAW_SCHEMA, source_file()))
 
     def load(split: str) -> DataFrame:
@@ -222,6 +223,14 @@ def _require_all_absent(spark: SparkSession, database: str, *tables: Callable[[s
     require_absent(spark, *[f"{database}.{name}" for name in _table_names(*tables)])
 
 
+def _require_distinct_names(spark: SparkSession, path: str) -> None:
+    name = F.substring_index("path", "/", -1)
+    number = F.substring_index(name, ".", 1).try_cast("bigint").cast("string")
+    names = file_manifest(spark, path).groupBy(F.coalesce(number, name)).count()
+    if repeated := names.where("count > 1").first():
+        raise ValueError(f"Several files under {path} are named {repeated[0]}; they have no order.")
+
+
 def _finish(spark: SparkSession, name: str, rows: Callable[[], DataFrame]) -> DataFrame:
     if spark.catalog.tableExists(name):
         log.info("%s is already finished.", name)

@@ -22,7 +22,8 @@ def input_importance(
     to nine decimals rank in the inputs' order. Without trees or rows there is no result.
     """
     inputs = [*numeric, *categorical]
-    tallies = nodes.groupBy("feature").agg(F.count("*"), F.count_if(F.col("node_no") == 1)).collect()
+    n_roots = F.count_if(F.col("node_no") == 1)
+    tallies = nodes.groupBy("feature").agg(F.count("*"), n_roots).collect()
     n_splits, n_trees = {row[0]: row[1] for row in tallies}, sum(row[2] for row in tallies)
     if not n_trees or df.isEmpty():
         return small_frame(df.sparkSession, [], IMPORTANCE_SCHEMA)
@@ -31,7 +32,10 @@ def input_importance(
     means = dict(credited.groupBy("version_id").agg(F.avg(F.abs("votes")) / n_trees).collect())
     importance = {name: means.get(place) or 0.0 for place, name in enumerate(inputs, start=1)}
     ranked = sorted(inputs, key=lambda name: -round(importance[name], 9))
-    rows = [(name, n_splits.get(name, 0), importance[name], ranked.index(name) + 1) for name in inputs]
+    rows = [
+        (name, n_splits.get(name, 0), importance[name], rank)
+        for rank, name in enumerate(ranked, start=1)
+    ]
     return small_frame(df.sparkSession, rows, IMPORTANCE_SCHEMA)
 
 

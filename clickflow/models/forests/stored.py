@@ -44,15 +44,13 @@ def forest_votes(
 
     The nodes are measured first. A forest of the usual size becomes a column expression. Many
     forests at once are six times faster on Arrow batches. Neither way shuffles the rows; only nodes
-    too many to broadcast are joined to them, which a stream does not allow.
+    too many to broadcast are joined to them. Score a stream batch by batch, as `score_stream` does.
     """
     spark, size = df.sparkSession, measured_bytes(nodes)
     if size <= settings.FOREST_BYTES.of(spark):
         vote = votes_by_expression
     elif size <= settings.BROADCAST_BYTES.of(spark):
         vote = votes_in_batches
-    elif df.isStreaming:
-        raise ValueError(f"A stream needs a forest within {settings.BROADCAST_BYTES.key}.")
     else:
         vote = votes_by_joins
     return (

@@ -97,7 +97,7 @@ def _fit_trees(
     max_bins: int | None,
     known_rows: int,
 ) -> RandomForestClassificationModel | GBTClassificationModel:
-    """Spark's trees refuse fewer rows than a slot has categories. Rows of no weight fill them up."""
+    """Spark's trees refuse fewer rows than a slot has categories. Weightless rows fill up."""
     widest = max(nominal_slots(df).values(), default=0)
     trees.setMaxBins(max_bins or max(MIN_DERIVED_BINS, widest))
     if known_rows >= widest:

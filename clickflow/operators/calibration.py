@@ -21,9 +21,9 @@ def calibrate(
     """``n_rows``, ``n_clicks`` and the ``calibrated`` value of each group's distinct probabilities.
 
     That value is the non-decreasing function of the probability with the least squared error to the
-    labels of the valid rows. Neighbours whose rates fall are pooled, which may be done in any order:
-    first within range slices, then among each group's remaining pools. Those are few, since their
-    rates are distinct fractions that rise within a slice.
+    labels of the valid rows. Neighbours whose rates fall are pooled, which may be done in any
+    order: first within range slices, then among each group's remaining pools. Those are few, since
+    their rates are distinct fractions that rise within a slice.
     """
     counts = (
         scored.where(is_valid(scored, label, probability))

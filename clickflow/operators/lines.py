@@ -40,7 +40,8 @@ def number_lines(scan: DataFrame, name: str = "row_no", block: Column | None = N
     in_file = Window.partitionBy("_block.file_path").orderBy("_block.file_block_start")
     counted = materialize(blocks.withColumn("_up_to_here", F.sum("_n").over(in_file)))
     from_end = F.col("_last") - F.col("_serial")
-    number = F.when(from_end.between(0, F.col("_n") - 1), F.col("_up_to_here") - from_end).otherwise(
+    as_counted = from_end.between(0, F.col("_n") - 1)
+    number = F.when(as_counted, F.col("_up_to_here") - from_end).otherwise(
         F.raise_error("The files are no longer split as they were when their lines were counted.")
     )
     return lookup_join(rows, [counted], ["_block"]).select(*scan.columns, number.alias(name))

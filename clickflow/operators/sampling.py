@@ -33,10 +33,10 @@ def with_row_ids(df: DataFrame, name: str) -> DataFrame:
 
 def take_rows(df: DataFrame, n: int, order_by: Sequence[str] | None = None) -> DataFrame:
     """At most ``n`` rows: the first by the non-null columns ``order_by``, or else any."""
-    if not order_by:
-        return df.limit(n)
     if n <= SMALL_LIMIT:
-        return df.orderBy(*order_by).limit(n)
+        return (df.orderBy(*order_by) if order_by else df).limit(n)
+    if not order_by:
+        return take_rows(with_row_ids(df, "_row"), n, ["_row"]).drop("_row")
     leading, *ties = order_by
     if isinstance(df.schema[leading].dataType, IntegralType):
         return first_rows(df, F.lit("all"), F.col(leading), ties, lambda sizes: {"all": n})

@@ -180,7 +180,10 @@ def publish_tables(
 def current_definition(spark: SparkSession, name: str) -> Definition:
     """The definition of a table's last finished edition, which the catalog is made to show."""
     current = _current_edition(spark, name)
-    folder, definition = _last_finished(spark, current.rpartition("/")[0])
+    finished = _last_finished(spark, current.rpartition("/")[0])
+    if finished is None:
+        raise ValueError(f"{name} was not written by this library, so it has no editions.")
+    folder, definition = finished
     if folder != current:
         _point_to(spark, name, folder, definition)
     return definition
@@ -267,8 +270,9 @@ def _create(spark: SparkSession, name: str, folder: str, definition: Definition)
 def _place_segments(
     spark: SparkSession, name: str, folder: str, segments: Mapping[int, tuple[str, int]]
 ) -> None:
+    table_folder = folder.rpartition("/")[0]
     for number, (edition, _) in segments.items():
-        arguments = {"name": name, "to": f"{folder.rpartition('/')[0]}/{edition}/{SEGMENT}={number}"}
+        arguments = {"name": name, "to": f"{table_folder}/{edition}/{SEGMENT}={number}"}
         partition = f"PARTITION ({SEGMENT} = {number})"
         for change in (f"ADD IF NOT EXISTS {partition}", f"{partition} SET"):
             spark.sql(f"ALTER TABLE IDENTIFIER(:name) {change} LOCATION :to", arguments)

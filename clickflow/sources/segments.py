@@ -1,8 +1,8 @@
 """Adding rows to a table and merging rows into it, at a cost that follows the change.
 
-A segmented table (see `ensure_table`) is made of segments of bounded size. New rows fill up the last
-segment and then start new ones, and a changed row stays in its segment. Only those segments are
-written again. ``notes`` are stored in the same step, so a caller can tell what was applied.
+A segmented table comes from `ensure_table`. New rows go to its last segment while that is small,
+and else to new ones; a changed row stays in its segment. Only those segments are written again.
+``notes`` are stored in the same step, so a caller can tell what was applied.
 """
 
 import math

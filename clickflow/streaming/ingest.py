@@ -36,15 +36,17 @@ def ingest_click_stream(
     no_rows = small_frame(spark, [], RAW_COLUMNS)
     ensure_table(spark, raw, no_rows.schema, segmented=True)
     ensure_table(spark, typed, typed_clicks(no_rows).schema, segmented=True)
-    appends = [
-        once_per_batch(raw, lambda rows, notes: append_rows(rows, raw, notes)),
-        once_per_batch(typed, lambda rows, notes: append_rows(typed_clicks(rows), typed, notes), raw),
-    ]
+
+    def append_raw(rows: DataFrame, notes: dict) -> None:
+        append_rows(rows, raw, notes)
+
+    def append_typed(rows: DataFrame, notes: dict) -> None:
+        append_rows(typed_clicks(rows), typed, notes)
 
     def load(batch: DataFrame, batch_id: int) -> None:
         rows = materialize(identified(batch))
-        for append in appends:
-            append(rows, batch_id)
+        once_per_batch(raw, append_raw)(rows, batch_id)
+        once_per_batch(typed, append_typed, stream_of=raw)(rows, batch_id)
 
     lines = file_stream(spark, files_per_batch).text(folder, recursiveFileLookup=True)
     origin = [source_folder().alias("split"), *source_file()]

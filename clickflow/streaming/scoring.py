@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from clickflow import layout
 from clickflow.jobs.prepare import pruned
 from clickflow.jobs.score import MODEL_NAME
 from clickflow.models.registry import PRODUCTION, Registry

@@ -75,7 +75,7 @@ def _last_batch(spark: SparkSession, table: str, stream_of: str) -> int:
     notes = current_definition(spark, table).notes
     if "stream" in notes and notes["stream"] != _stream_id(spark, stream_of):
         folder = progress_folder(spark, stream_of)
-        raise LostProgressError(f"{table} was fed by another stream than the one saved in {folder}.")
+        raise LostProgressError(f"{table} was fed by another stream than that saved in {folder}.")
     return notes.get("batch", -1)
 
 

@@ -175,8 +175,9 @@ def test_fares_are_predicted_for_located_trips_from_sound_training_trips(spark,
 
     # Made-up trips, some of them corrupted.
     unsound = [trip(1, "-5"), trip(1, "1e3"), trip(1, lon="0"), trip(1, lon=" 10"), "7\n"]
-    write(tmp_path / "train/1.csv.gz", "".join([TAXI_HEADER + "\n", *map(trip, range(600)), *unsound]))
-    write(tmp_path / "test/1.csv.gz", "".join([TAXI_HEADER + "\n", *map(trip, range(50)), *unsound]))
+    for split, n_sound in {"train": 600, "test": 50}.items():
+        lines = [TAXI_HEADER + "\n", *map(trip, range(n_sound)), *unsound]
+        write(tmp_path / f"{split}/1.csv.gz", "".join(lines))
     rows = fares.predict_fares(spark, str(tmp_path), database).collect()
     assert [(row.fare, row.predicted_fare is None) for row in rows[50:]] == [
         (-5.0, False), (None, False), (3.5, True), (3.5, True), (None, True)

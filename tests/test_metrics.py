@@ -96,7 +96,7 @@ def test_a_large_group_is_ranked_in_many_slices(spark):
 
 def test_rows_that_cannot_be_evaluated_change_no_measure_and_are_counted(spark):
     clean = scored(spark, TINY)
-    odd = [(1, None, None), (1, None, None), (0, float("nan"), 1.0), (2, 0.9, 1.0), (None, 0.1, 0.0)]
+    odd = [(1, None, None)] * 2 + [(0, float("nan"), 1.0), (2, 0.9, 1.0), (None, 0.1, 0.0)]
     mixed = clean.union(small_frame(spark, odd, clean.schema))
     for measure in (
         lambda df: metrics.binary_metrics(df, "label").drop("n_invalid"),
@@ -120,10 +120,12 @@ def test_calibration_equals_the_min_max_formula_when_a_run_spans_many_slices(spa
         points = sorted({p for own, _, p in rows if own == run})
         labels = [[label for own, label, q in rows if (own, q) == (run, p)] for p in points]
         for k, p in enumerate(points):
-            pooled = [[sum(labels[i:j], []) for j in range(k + 1, len(points) + 1)] for i in range(k + 1)]
+            ends = range(k + 1, len(points) + 1)
+            pooled = [[sum(labels[i:j], []) for j in ends] for i in range(k + 1)]
             value = max(min(sum(pool) / len(pool) for pool in pools) for pools in pooled)
             expected.append((run, p, len(labels[k]), sum(labels[k]), value))
-    df = small_frame(spark, rows + [(1, 2, 0.5), (5, 1, None)], "run int, label int, probability double")
+    rows += [(1, 2, 0.5), (5, 1, None)]
+    df = small_frame(spark, rows, "run int, label int, probability double")
     with large_scale_plans(spark):
         assert_same_rows(rows_of(calibrate(df, "label", by=["run"])), expected)
     assert rows_of(calibrate(df.where("run = 4"), "label")) == [(0.5, 2, 1, 0.5)]

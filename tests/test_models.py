@@ -176,7 +176,9 @@ def rare_signal(spark):
 
 
 @pytest.mark.parametrize(
-    "learner", [Forest(), Forest(max_bins=200), BoostedTrees(), BoostedTrees(max_bins=200)], ids=repr
+    "learner",
+    [Forest(), Forest(max_bins=200), BoostedTrees(), BoostedTrees(max_bins=200)],
+    ids=repr,
 )
 def test_trees_learn_a_signal_in_rare_values_within_any_bin_limit(spark, rare_signal, learner):
     model = rare_signal.fit(learner)

@@ -262,7 +262,8 @@ def test_two_runs_are_logged_beside_the_earlier_ones_and_the_better_is_promoted(
 ):
     rows = training.train_compare_promote(spark, sample_dir).collect()
     sizes = class_sizes(sample_dir)
-    test = prepared("SELECT row_id, _c0 FROM usable WHERE split = 'test' AND _c0 IN (0, 1)", sample_dir)
+    query = "SELECT row_id, _c0 FROM usable WHERE split = 'test' AND _c0 IN (0, 1)"
+    test = prepared(query, sample_dir)
     losses = {}
     for name, n_train in {"balanced": 2 * sizes[1], "large": sizes[0] + sizes[1]}.items():
         own = sorted(row for row in rows if row.run_name == name)
@@ -284,7 +285,8 @@ def test_a_delivery_is_added_once_and_its_model_promoted_only_if_better(
     rows = training.retrain_on_delivery(spark, sample_dir).collect()
     assert_good_scores(rows)
     assert rows[0].n_train > sum(class_sizes(sample_dir).values())
-    before = {r.row_id: r.probability for r in scoring.score_production_model(spark, sample_dir).collect()}
+    production = scoring.score_production_model(spark, sample_dir)
+    before = {row.row_id: row.probability for row in production.collect()}
     assert all(before[row.row_id] in (None, row.previous_probability) for row in rows)
     assert any(before[row.row_id] is None for row in rows)
     new, old = (mean_log_loss([(row._c0, row[k]) for row in rows]) for k in (-3, -2))
@@ -299,9 +301,10 @@ def test_a_delivery_is_added_once_and_its_model_promoted_only_if_better(
 
 def test_input_importance_equals_walking_the_trees_by_hand(spark, data_dir):
     given = inputs.Inputs(spark, data_dir)
-    nodes = given.registry.nodes_of(given.registry.find("click_model", stage="Production")).collect()
+    holder = given.registry.find("click_model", stage="Production")
+    nodes, rows = given.registry.nodes_of(holder).collect(), given.usable_test.collect()
     at = {(node.tree_no, node.node_no): node for node in nodes}
-    roots, rows, totals = [n for n in nodes if n.node_no == 1], given.usable_test.collect(), Counter()
+    roots, totals = [node for node in nodes if node.node_no == 1], Counter()
     for row in rows:
         credits = Counter()
         for node in roots:
@@ -313,7 +316,8 @@ def test_input_importance_equals_walking_the_trees_by_hand(spark, data_dir):
                 child = at[node.tree_no, 2 * node.node_no + (not left)]
                 credits[node.feature] += child.click_share - node.click_share
                 node = child
-        totals.update({name: abs(value) / len(roots) / len(rows) for name, value in credits.items()})
+        for name, credit in credits.items():
+            totals[name] += abs(credit) / len(roots) / len(rows)
     names = [*layout.NUMERIC_INPUTS, *layout.CATEGORICAL_INPUTS]
     expected = [
         (name, sum(node.feature == name for node in nodes), float(totals[name]), rank)

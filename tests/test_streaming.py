@@ -108,7 +108,8 @@ def test_streamed_rows_get_the_ids_of_a_batch_load_and_can_be_trained_on(spark,
     (tmp_path / "in/test").mkdir(parents=True)
     (tmp_path / "in/train").mkdir()
     for file_id in (10, 9):
-        lines = ["\t".join([str(n % 2), *[f"{file_id}{n}"] * 16, str(n % 7), *"x" * 22]) for n in range(200)]
+        fields = [[n % 2, *[f"{file_id}{n}"] * 16, n % 7, *"x" * 22] for n in range(200)]
+        lines = ["\t".join(map(str, values)) for values in fields]
         (tmp_path / f"in/train/{file_id}.tsv").write_text("\n".join(lines))
     loaded = load_click_files(spark, str(tmp_path / "in"), database)["train"]
     with session_settings(spark, {"spark.sql.files.maxPartitionBytes": 5000}):
@@ -179,8 +180,8 @@ def test_unseen_categories_are_counted_once(spark, inputs, deliver):
 @pytest.mark.parametrize("broadcast_bytes", [0, settings.BROADCAST_BYTES.default])
 def test_each_impression_is_scored_once(spark, inputs, deliver, broadcast_bytes):
     table = f"{inputs.database}.scores"
-    limits = dict.fromkeys([settings.BROADCAST_BYTES.key, settings.FOREST_BYTES.key], broadcast_bytes)
-    with session_settings(spark, limits):
+    limits = [settings.BROADCAST_BYTES.key, settings.FOREST_BYTES.key]
+    with session_settings(spark, dict.fromkeys(limits, broadcast_bytes)):
         assert deliver(inputs.test, lambda rows: score_stream(rows, inputs.registry, table))
 
     # What a stopped write leaves behind, which no batch has committed.
