@@ -46,6 +46,8 @@ class PieceCache:
         """The codes of all texts in a row, and their bounds."""
         data, text_bounds = byte_view(texts)
         cuts = np.append(word_cuts(data), True)
+        # What follows a text's last byte belongs to the next text.
+        cuts[text_bounds - 1] = False
         cuts[text_bounds] = True
         piece_bounds = np.flatnonzero(cuts)
         pieces = binaries(data, piece_bounds).dictionary_encode()

@@ -22,6 +22,7 @@ def test_cached_pieces_give_the_ids_of_whole_texts(name, monkeypatch):
     tokenizer = DocumentTokenizer.load(name, end_id=2)
     for _ in range(8):
         texts = ["".join(random.choices(parts, k=random.randrange(40))) for _ in range(300)]
+        texts += ["\n\n", "a\n\n<|endoftext|>"]
         ids, bounds = tokenizer.encode(pa.array(texts))
         assert [part.tolist() for part in np.split(ids, bounds[1:-1])] == plain_ids(name, 2, texts)
 
