@@ -1,6 +1,7 @@
 """Score the containers of one page, and take the text that lies under a path."""
 
 from collections.abc import Sequence
+from itertools import compress
 
 from clickflow.llm.html_page import CONTAINERS, HEADINGS, Page, Role
 
@@ -8,10 +9,15 @@ from clickflow.llm.html_page import CONTAINERS, HEADINGS, Page, Role
 # sections thus beats each of them, while a mere wrapper loses to what it wraps.
 INHERITED_SHARE = 0.7
 
+LANDMARKS = {"h1", "main", "article"}
+
 # A list or container is a menu if it has this many links and they are this much of its text.
 MENU_LINKS = 3
 MENU_LINK_SHARE = 0.8
-MENU_TAGS = CONTAINERS | {"ul", "ol"}
+MENU_TAGS = (CONTAINERS - LANDMARKS) | {"ul", "ol"}
+
+# With less running text than this, an element around a title is a banner rather than a wrapper.
+WRAPPER_CHARS = 100
 
 # Containers without a class or id share a path by chance. Weak ones among them are left out.
 ANONYMOUS_STEPS = ("div", "td")
@@ -24,7 +30,7 @@ class ScoredPage:
     def __init__(self, html: str):
         page = Page(html)
         self._elements, self._blocks = page.elements, page.blocks
-        self._wanted = self._wanted_elements()
+        self._wanted = self._wanted_elements(self._corrected_roles())
         self._scores = [
             max(element.chars - element.link_chars, element.chars / 10) if wanted else 0.0
             for element, wanted in zip(self._elements, self._wanted)
@@ -86,11 +92,9 @@ class ScoredPage:
     def _path_score(self, path: str) -> float:
         return max(self._scores[number] for number in self._containers[path])
 
-    def _wanted_elements(self) -> list[bool]:
+    def _wanted_elements(self, roles: list[Role]) -> list[bool]:
         """Whether each element lies outside all boilerplate. An article's title always does."""
-        roles = self._own_roles()
-        in_article = [False] * len(roles)
-        wanted = []
+        roles, in_article, wanted = list(roles), [False] * len(roles), []
         for number, element in enumerate(self._elements):
             role = roles[number] = max(roles[number], roles[element.parent])
             in_article[number] = in_article[element.parent] or element.tag.name == "article"
@@ -98,36 +102,35 @@ class ScoredPage:
             wanted.append(role is Role.CONTENT or is_title)
         return wanted
 
-    def _own_roles(self) -> list[Role]:
+    def _corrected_roles(self) -> list[Role]:
         """The roles that the markup gives, corrected by what each element holds.
 
-        Lists of links are menus, whatever their name. An element that holds most of the page's text
-        is a layout wrapper, whatever its name, if the title or the main part is in it too.
+        Lists of links are menus, whatever their name. An element around the title or the main part
+        is a layout wrapper, whatever its name, if it has more text than the page would without it.
         """
         elements = self._elements
         roles = [element.tag.role for element in elements]
-        chars = [element.chars for element in elements]
+        running = [element.chars - element.link_chars for element in elements]
         link_chars = [element.link_chars for element in elements]
         links = [element.links for element in elements]
-        has_title, has_article = [False] * len(elements), [False] * len(elements)
-        running_text = sum(chars) - sum(link_chars)
+        landmarks = [LANDMARKS & {element.tag.name} for element in elements]
+        elsewhere = sum(compress(running, self._wanted_elements(roles)))
         for number in range(len(elements) - 1, 0, -1):
             name, parent, role = elements[number].tag.name, elements[number].parent, roles[number]
-            holds_main_part = has_title[number] or name == "main"
-            if role is Role.FURNITURE:
-                holds_main_part |= has_article[number] and name == "form"
-            if role in (Role.FURNITURE, Role.COMMENTS) and holds_main_part:
-                if 2 * (chars[number] - link_chars[number]) > running_text:
+            if role in (Role.FURNITURE, Role.COMMENTS):
+                held = landmarks[number]
+                titled = "h1" in held and running[number] >= WRAPPER_CHARS
+                only_article = "article" in held and role is Role.FURNITURE and not elsewhere
+                if (titled or only_article or "main" in held) and running[number] > elsewhere:
                     roles[number] = Role.CONTENT
-            elif name in MENU_TAGS and links[number] >= MENU_LINKS and name != "article":
-                if link_chars[number] > MENU_LINK_SHARE * chars[number]:
+            elif name in MENU_TAGS and links[number] >= MENU_LINKS:
+                if link_chars[number] > MENU_LINK_SHARE * (link_chars[number] + running[number]):
                     roles[number] = max(role, Role.FURNITURE)
             if roles[number] <= Role.HEADER:
-                chars[parent] += chars[number]
+                running[parent] += running[number]
                 link_chars[parent] += link_chars[number]
                 links[parent] += links[number]
-                has_title[parent] |= has_title[number] or name in ("h1", "main")
-                has_article[parent] |= has_article[number] or name == "article"
+                landmarks[parent] |= landmarks[number]
         return roles
 
 

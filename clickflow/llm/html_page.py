@@ -39,16 +39,19 @@ IMPLIED_ENDS = {
 
 # Words of class names, ids and roles that mark the parts of a page around its article.
 ADVERT_WORDS = _names(
-    "ad ads adv advert adverts advertisement advertising adsbygoogle adslot promo promotion "
-    "sponsor sponsored"
+    "ad adbox ads adsbygoogle adslot adunit adv advert advertisement advertising adverts promo "
+    "promotion sponsor sponsored"
 )
-COMMENT_WORDS = _names("comment comments commentlist discussion disqus replies reply respond")
-HEADER_WORDS = _names("header masthead")
+COMMENT_WORDS = _names(
+    "comment commentlist comments discussion disqus feedback replies reply respond responses"
+)
+HEADER_WORDS = _names("hdr header masthead")
 FURNITURE_WORDS = ADVERT_WORDS | _names(
-    "alert aside banner breadcrumb breadcrumbs complementary consent contentinfo cookie cookies "
-    "copyright dialog disclaimer footer gdpr login menu menubar modal nav navbar navigation "
-    "newsletter notice pager pagination paywall popup recommended related search share sharing "
-    "sidebar signup social subscribe toolbar topbar widget widgets"
+    "alert aside banner breadcrumb breadcrumbs complementary consent contentinfo cookie cookiebar "
+    "cookies copyright dialog disclaimer foot footer ftr gdpr login mainmenu menu menubar modal "
+    "nav navbar navigation newsletter notice overlay pager pagination paywall popular popup "
+    "recommended related search share sharing sidebar sidenav signup social submenu subscribe "
+    "toolbar topbar topnav trending widget widgets"
 )
 # A class that starts with one of these tells a state or topic, and varies from page to page.
 MODIFIER_WORDS = _names("active category current even first has is last no odd tag with without")
@@ -114,6 +117,7 @@ class Page:
         self._open = [("body", 0, False)]
         self._open_names: Counter[str] = Counter()
         self._runs: list[str] = []
+        self._last_break = 0
         parts = MARKUP.split(html.removeprefix("\ufeff"))
         self._text(parts[0])
         for slash, name, attributes, text in zip(*(parts[k::5] for k in (2, 3, 4, 5))):
@@ -142,7 +146,7 @@ class Page:
             while (current := self.elements[self._open[-1][1]].tag.name) == "p" or current in ended:
                 self._end(current)
         elif name == "br":
-            self._text(" ")
+            self._line_break()
         elif name == "a":
             self._end("a")
             if "href" not in attributes.lower():
@@ -159,6 +163,14 @@ class Page:
         self._open.append((name, element, muted or tag.role is Role.NEVER))
         self._open_names[name] += 1
 
+    def _line_break(self) -> None:
+        """One break is white space. A second one right after it ends the block."""
+        if self._last_break and not "".join(self._runs[self._last_break :]).strip():
+            self._end_block()
+        else:
+            self._text(" ")
+            self._last_break = len(self._runs)
+
     def _end(self, name: str) -> None:
         while self._open_names[name]:
             closed, element, _ = self._open[-1]
@@ -176,6 +188,7 @@ class Page:
                 self.blocks.append((element, text))
                 self.elements[element].chars += len(text)
             self._runs.clear()
+            self._last_break = 0
 
 
 @lru_cache(maxsize=4096)

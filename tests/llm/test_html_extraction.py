@@ -47,10 +47,20 @@ def own_text(page):
             f"<div>top</div><article><section><p>{LONG}</section><section><p>b</section></article>",
             [LONG, "b"],
         ),
+        (
+            f"<div class=sidebar-layout><div class=k><h1>T</h1><p>{LONG}</div>"
+            f"<div class=comments><p>{LONG * 9}</div></div>",
+            ["T", LONG],
+        ),
+        (
+            f"<table><tr><td><ul>{LINKS}</ul><td>{LONG}<br>a<br> <br>b<tr><td>(c) us</table>",
+            [f"{LONG} a", "b"],
+        ),
+        ("<div class=banner><h1>Site</h1>Motto</div><article></article>", []),
         ("<div>" * 20_000 + "deep", ["deep"]),
         ("<p>a</p>" + "<b c='" * 20_000, ["a"]),
     ],
-    ids=range(10),
+    ids=range(13),
 )
 def test_single_pages(page, blocks):
     assert own_text(page) == "\n\n".join(blocks)
