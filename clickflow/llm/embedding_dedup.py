@@ -2,11 +2,12 @@
 
 The cells of the index are laid out in shards of bounded size, a large cell over several. A vector
 is sent once to each shard that has cells it probes, and is compared exactly with those cells'
-vectors there. Only counts and a spanning set of links leave a task, never all pairs.
+vectors there. Only counts and a spanning set of links leave a task, never all pairs. The shards are
+searched in waves, so that the copies of the vectors are not all on disk at once.
 """
 
 import math
-from functools import partial, reduce
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -28,6 +29,7 @@ from clickflow.llm.frames import (
     total,
 )
 from clickflow.llm.multi_index import MultiIndex
+from clickflow.operators.rows import union_all
 from clickflow.sources.frames import small_frame
 from clickflow.workspace import unique_name
 
@@ -35,6 +37,9 @@ from clickflow.workspace import unique_name
 SHARD_VALUES = 1 << 19
 ROWS_PER_STEP = 2048
 
+# A wave shuffles about this many copies of each vector.
+COPIES_PER_WAVE = 2
+
 
 def embedding_duplicates(
     vectors: DataFrame,
@@ -80,7 +85,7 @@ def embedding_duplicates(
         findings.append(_search(same, index))
 
     found = unique_name("links")
-    summary = _summarize(distinct, settle(reduce(DataFrame.union, findings)))
+    summary = _summarize(distinct, union_all(*findings))
     informed = attach(vectors, key, summary.select("key", F.struct("n", "id").alias(found)))
     component_id = F.coalesce(F.col(found)["id"], column(id_col))
     return informed.withColumns(
@@ -135,14 +140,19 @@ def _search(distinct: DataFrame, index: MultiIndex) -> DataFrame:
     cell, n_vectors, n_rows, first_node = (values.to_numpy() for values in cells.columns)
     sizes = np.bincount(cell, n_vectors, index.n_grid_cells + len(index.centres)).astype(np.int64)
     shard_rows = max(1, SHARD_VALUES // index.centres.shape[1])
-    route = partial(_route, spark.sparkContext.broadcast(arrays.bounds_of(sizes)), shard_rows)
-    routed = map_batches(placed, route, f"{schema}, home bigint, resident boolean")
-    compared = map_homes(routed, partial(search_shard, index.threshold), FINDING_SCHEMA)
+    layout = spark.sparkContext.broadcast(arrays.bounds_of(sizes))
+    n_copies = total(map_batches(placed, partial(_count_trips, layout, shard_rows), "n long"), "n")
+    n_waves = math.ceil(n_copies / (COPIES_PER_WAVE * sizes.sum()))
+    waves, compare = [], partial(search_shard, index.threshold)
+    for wave in range(n_waves):
+        route = partial(_route, layout, shard_rows, wave, n_waves)
+        routed = map_batches(placed, route, f"{schema}, home bigint, resident boolean")
+        waves.append(settle(map_homes(routed, compare, FINDING_SCHEMA)))
 
     balls = np.column_stack([cell, n_rows, first_node])[cell >= index.n_grid_cells].tolist()
     balls = small_frame(spark, balls, "cell int, n_rows bigint, other bigint")
     members = placed.join(F.broadcast(balls), "cell")
-    return compared.union(members.select("node", F.col("n_rows") - F.col("copies"), "other"))
+    return union_all(*waves, members.select("node", F.col("n_rows") - F.col("copies"), "other"))
 
 
 def _summarize(distinct: DataFrame, findings: DataFrame) -> DataFrame:
@@ -175,23 +185,36 @@ def _place(index: MultiIndex, batches: Batches) -> Batches:
         yield batch.append_column("probes", arrays.lists(probes, bounds))
 
 
-def _route(layout: Broadcast, shard_rows: int, batches: Batches) -> Batches:
-    """One copy of each vector for its own shard and for each other one that it has to visit."""
-    starts, sizes = layout.value[:-1], np.diff(layout.value)
+def _trips(layout: np.ndarray, shard_rows: int, batch: pa.RecordBatch) -> tuple[np.ndarray, ...]:
+    """Each row with each shard that it lives in or has to visit, and whether it lives there."""
+    starts, sizes = layout[:-1], np.diff(layout)
+    cell, node = batch["cell"].to_numpy(), batch["node"].to_numpy()
+    own = (starts[cell] + arrays.scramble(node).view(np.int64) % sizes[cell]) // shard_rows
+    probes = batch["probes"].flatten().to_numpy()
+    first = starts[probes] // shard_rows
+    last = (starts[probes] + sizes[probes] - 1) // shard_rows
+    n_shards = np.where(sizes[probes] > 0, last - first + 1, 0)
+    prober = np.repeat(np.arange(len(batch)), batch["probes"].value_lengths())
+    visits = arrays.ranges(first, n_shards) * len(batch) + np.repeat(prober, n_shards)
+    shard, row = np.divmod(np.union1d(visits, own * len(batch) + np.arange(len(batch))), len(batch))
+    return row, shard, shard == own[row]
+
+
+def _count_trips(layout: Broadcast, shard_rows: int, batches: Batches) -> Batches:
+    for batch in _steps(batches):
+        yield pa.record_batch({"n": [len(_trips(layout.value, shard_rows, batch)[0])]})
+
+
+def _route(
+    layout: Broadcast, shard_rows: int, wave: int, n_waves: int, batches: Batches
+) -> Batches:
+    """One copy of a vector for each of its trips to the shards of one wave."""
     for batch in _steps(batches):
-        cell, node = batch["cell"].to_numpy(), batch["node"].to_numpy()
-        own = (starts[cell] + arrays.scramble(node).view(np.int64) % sizes[cell]) // shard_rows
-        probes = batch["probes"].flatten().to_numpy()
-        first = starts[probes] // shard_rows
-        last = (starts[probes] + sizes[probes] - 1) // shard_rows
-        n_shards = np.where(sizes[probes] > 0, last - first + 1, 0)
-        prober = np.repeat(np.arange(len(batch)), batch["probes"].value_lengths())
-        visits = arrays.ranges(first, n_shards) * len(batch) + np.repeat(prober, n_shards)
-        trips = np.union1d(visits, own * len(batch) + np.arange(len(batch)))
-        for some in np.array_split(trips, math.ceil(len(trips) / ROWS_PER_STEP)):
-            home, row = np.divmod(some, len(batch))
-            copies = batch.take(row).append_column("home", pa.array(home))
-            yield copies.append_column("resident", pa.array(home == own[row]))
+        row, shard, resident = _trips(layout.value, shard_rows, batch)
+        due = np.flatnonzero(shard % n_waves == wave)
+        for some in np.split(due, range(ROWS_PER_STEP, len(due), ROWS_PER_STEP)):
+            copies = batch.take(row[some]).append_column("home", pa.array(shard[some] // n_waves))
+            yield copies.append_column("resident", pa.array(resident[some]))
 
 
 def _count_similar(queries: np.ndarray, threshold: float, batches: Batches) -> Batches:

@@ -5,7 +5,6 @@ product grid. Crowds of near copies, which would overfill a cell, get a cell of
 narrow that all vectors in it are similar to each other without being compared.
 """
 
-import itertools
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -35,15 +34,16 @@ def unit_rows(vectors: np.ndarray) -> np.ndarray:
     return scaled / np.linalg.norm(scaled, axis=1, keepdims=True)
 
 
-def traverse(codebooks: Codebooks, unit: np.ndarray) -> Iterator[np.ndarray]:
+def traverse(codebooks: Codebooks, unit: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """The multi-sequence traversal: every vector's nearest cell, then its second nearest, ...
 
     With both codebooks sorted by distance, the visited cells form a staircase. The next cell is the
-    nearest of those that directly follow it in some row.
+    nearest of those that directly follow it in some row. Each comes with its gap: by how much its
+    squared distance exceeds that of the first.
     """
     distances = [_distances(half, book) for half, book in zip(_halves(unit), codebooks)]
     row_order, column_order = (np.argsort(values, axis=1) for values in distances)
-    by_row, by_column = (np.sort(values, axis=1) for values in distances)
+    by_row, by_column = (np.sort(values) - values.min(1, keepdims=True) for values in distances)
     by_column = np.pad(by_column, ((0, 0), (0, 1)), constant_values=np.inf)
     taken = np.zeros(by_row.shape, np.int32)
     frontier = by_row + by_column[:, :1]
@@ -51,17 +51,17 @@ def traverse(codebooks: Codebooks, unit: np.ndarray) -> Iterator[np.ndarray]:
     for step in range(len(codebooks[0]) * n_columns):
         row = frontier[:, : step + 1].argmin(axis=1)
         column = taken[each, row]
-        yield row_order[each, row] * n_columns + column_order[each, column]
+        yield row_order[each, row] * n_columns + column_order[each, column], frontier[each, row]
         taken[each, row] += 1
         frontier[each, row] = by_row[each, row] + by_column[each, column + 1]
 
 
 @dataclass(frozen=True)
 class MultiIndex:
-    """The grid's ``codebooks``, the cells that a search visits, and the balls' ``centres``."""
+    """The grid's ``codebooks``, the gap at which a search ends, and the balls' ``centres``."""
 
     codebooks: Codebooks
-    n_probes: int
+    max_gap: float
     centres: np.ndarray
     threshold: float
 
@@ -75,9 +75,12 @@ class MultiIndex:
         spread = unit[~(unit @ centres.T >= threshold).any(axis=1)]
         spread = spread if len(spread) else unit
         size = min(math.isqrt(n_vectors // VECTORS_PER_CELL) + 1, MOST_CODEWORDS)
-        first, second = (_kmeans(half, size, random) for half in _halves(spread))
-        n_probes = _probes_needed((first, second), spread, threshold, target_recall, random)
-        return cls((first, second), n_probes, centres, threshold)
+        # Vectors lie closer to codewords that they helped to place, which would flatter the recall.
+        fitted, held_out = np.split(spread, [-(len(spread) // 5) or len(spread)])
+        first, second = (_kmeans(half, size, random) for half in _halves(fitted))
+        held_out = held_out if len(held_out) else fitted
+        max_gap = _gap_needed((first, second), held_out, threshold, target_recall, random)
+        return cls((first, second), max_gap, centres, threshold)
 
     @property
     def n_grid_cells(self) -> int:
@@ -96,15 +99,20 @@ class MultiIndex:
         inside &= inside.cumsum(axis=1) == 1
         member, ball = np.nonzero(inside)
 
-        nearest = itertools.islice(traverse(self.codebooks, unit), self.n_probes)
-        balls = np.broadcast_to(self.n_grid_cells + np.arange(len(self.centres)), angles.shape)
-        cells = np.column_stack([*nearest, balls]).astype(np.int32)
-        visited = np.ones(cells.shape, bool)
-        visited[member] = False
-        visited[:, self.n_probes :] = (angles <= 1.5 * angle + ANGLE_MARGIN) & ~inside
-        own = cells[:, 0].copy()
+        own, _ = next(traverse(self.codebooks, unit))
         own[member] = self.n_grid_cells + ball
-        return own, cells[visited], bounds_of(visited.sum(axis=1))
+
+        caller, ball = np.nonzero((angles <= 1.5 * angle + ANGLE_MARGIN) & ~inside)
+        visits = [(caller, self.n_grid_cells + ball)]
+        outside = np.flatnonzero(own < self.n_grid_cells)
+        for cells, gaps in traverse(self.codebooks, unit[outside]):
+            near = gaps <= self.max_gap
+            if not near.any():
+                break
+            visits.append((outside[near], cells[near]))
+        callers, cells = map(np.concatenate, zip(*visits))
+        bounds = bounds_of(np.bincount(callers, minlength=len(unit)))
+        return own.astype(np.int32), cells[np.argsort(callers)].astype(np.int32), bounds
 
 
 def _halves(vectors: np.ndarray) -> list[np.ndarray]:
@@ -125,7 +133,7 @@ def _kmeans(points: np.ndarray, size: int, random: np.random.Generator) -> np.nd
         np.add.at(sums, nearest, points)
         counts = np.bincount(nearest, minlength=len(codebook))[:, None]
         codebook = np.where(counts > 0, sums / np.maximum(counts, 1), codebook)
-    return codebook
+    return np.unique(codebook, axis=0)
 
 
 def _crowd_centres(unit: np.ndarray, threshold: float) -> np.ndarray:
@@ -139,28 +147,27 @@ def _crowd_centres(unit: np.ndarray, threshold: float) -> np.ndarray:
     return unit_rows(np.reshape(centres, (-1, unit.shape[1])))
 
 
-def _probes_needed(
+def _gap_needed(
     codebooks: Codebooks,
     unit: np.ndarray,
     threshold: float,
     target_recall: float,
     random: np.random.Generator,
-) -> int:
+) -> float:
     """How far to traverse until ``target_recall`` of the hardest pairs meet, from either side.
 
     Such a pair is a sampled vector and its turn towards another one, by just the threshold's angle.
     """
     if unit.shape[1] == 1:
-        return 1
+        return 0.0
     ones, targets = unit[random.integers(len(unit), size=(2, CALIBRATION_PAIRS))]
     targets = targets + random.normal(scale=1e-3, size=targets.shape)
     sideways = unit_rows(targets - ones * (ones * targets).sum(axis=1, keepdims=True))
     others = threshold * ones + math.sqrt(1 - threshold**2) * sideways
-    homes = [next(traverse(codebooks, side)) for side in (ones, others)]
-    met, n_probes = np.zeros(CALIBRATION_PAIRS, bool), 0
-    for from_one, from_other in zip(traverse(codebooks, ones), traverse(codebooks, others)):
-        met |= (from_one == homes[1]) | (from_other == homes[0])
-        n_probes += 1
-        if met.mean() >= target_recall:
-            break
-    return n_probes
+    gaps = np.zeros((2, CALIBRATION_PAIRS))
+    each = np.arange(CALIBRATION_PAIRS)
+    for one, other, codebook in zip(_halves(ones), _halves(others), codebooks):
+        from_one, from_other = _distances(one, codebook), _distances(other, codebook)
+        gaps[0] += from_one[each, from_other.argmin(axis=1)] - from_one.min(axis=1)
+        gaps[1] += from_other[each, from_one.argmin(axis=1)] - from_other.min(axis=1)
+    return float(np.quantile(gaps.min(axis=0), target_recall))

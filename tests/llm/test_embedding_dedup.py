@@ -5,6 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from clickflow.llm import embedding_dedup
+from clickflow.llm.arrays import owners
 from clickflow.llm.embedding_dedup import embedding_duplicates, link_recall
 from clickflow.llm.multi_index import MultiIndex, traverse, unit_rows
 from clickflow.sources.frames import small_frame
@@ -52,9 +53,7 @@ def test_recall_is_high_no_link_is_false_and_it_is_measured_rightly(spark):
 
 def test_counts_are_exact_across_small_shards_when_every_cell_is_probed(spark, monkeypatch):
     monkeypatch.setattr(embedding_dedup, "SHARD_VALUES", 16 * 40)
-    monkeypatch.setattr(
-        "clickflow.llm.multi_index._probes_needed", lambda books, *_: math.prod(map(len, books))
-    )
+    monkeypatch.setattr("clickflow.llm.multi_index._gap_needed", lambda *_: math.inf)
     vectors = planted(300, 16)
     with large_scale_plans(spark):
         result = embedding_duplicates(table(spark, enumerate(vectors.tolist()))).collect()
@@ -85,11 +84,20 @@ def test_traversal_gives_the_cells_by_distance():
     books = random.normal(size=(5, 3)), random.normal(size=(7, 2))
     unit = random.normal(size=(9, 5))
     grid = np.array([[*first, *second] for first in books[0] for second in books[1]])
-    by_distance = np.linalg.norm(unit[:, None] - grid, axis=2).argsort(axis=1)
-    assert (np.column_stack(list(traverse(books, unit))) == by_distance).all()
-
-
-def test_a_higher_target_probes_more_cells_but_only_a_small_part_of_the_grid():
-    unit = unit_rows(np.random.default_rng(8).normal(size=(4000, 64)))
-    low, high = (MultiIndex.fit(unit, 50_000, 0.95, target, 0) for target in (0.8, 0.98))
-    assert low.n_probes < high.n_probes < high.n_grid_cells / 20
+    squares = ((unit[:, None] - grid) ** 2).sum(axis=2)
+    cells, gaps = map(np.column_stack, zip(*traverse(books, unit)))
+    assert (cells == squares.argsort()).all()
+    assert gaps == pytest.approx(np.sort(squares) - squares.min(axis=1, keepdims=True))
+
+
+@pytest.mark.parametrize("target", [0.8, 0.98])
+def test_fresh_pairs_at_the_threshold_meet_as_often_as_asked_in_few_cells(target):
+    random = np.random.default_rng(8)
+    sample, ones = np.split(unit_rows(random.normal(size=(8000, 64))), 2)
+    index = MultiIndex.fit(sample, 500_000, 0.95, target, 0)
+    sides = [index.place(unit) for unit in (ones, turned(ones, np.full(4000, 0.95), random))]
+    met = np.zeros(4000, bool)
+    for (_, probes, bounds), (partner_cells, _, _) in zip(sides, sides[::-1]):
+        met[owners(bounds)[probes == partner_cells[owners(bounds)]]] = True
+    assert met.mean() == pytest.approx(target, abs=(1 - target) / 2)
+    assert len(probes) / 4000 < index.n_grid_cells / 100
