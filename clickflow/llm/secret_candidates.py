@@ -34,7 +34,7 @@ BASE_RULES = {
 }
 
 # Values that are findings if the model says so: anything assigned, the password of a URL, and any
-# long unbroken string.
+# long unbroken string but a plain word or number.
 CANDIDATE_RULES = {
     "value": _rule(r"""[:=] *["']?([^\s"',;]{6,})""", 6),
     "userinfo": _rule(r"://[^\s:/@]+:([^\s/@]+)@", 4),
@@ -42,7 +42,7 @@ CANDIDATE_RULES = {
 }
 RULES = BASE_RULES | CANDIDATE_RULES
 
-PLAIN_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
+WORD_OR_NUMBER = re.compile(r"[A-Z]?[a-z]+|[A-Z]+|[0-9]+")
 
 
 class Candidate(NamedTuple):
@@ -59,7 +59,7 @@ def find_candidates(text: str, kind: str) -> Iterator[Candidate]:
     pattern, least_chars = RULES[kind]
     for match in pattern.finditer(text):
         start, end = match.span(pattern.groups)
-        if end - start < least_chars or kind == "string" and PLAIN_WORD.fullmatch(match[0]):
+        if end - start < least_chars or kind == "string" and WORD_OR_NUMBER.fullmatch(match[0]):
             continue
         before = text[max(0, start - CONTEXT_CHARS) : start]
         snippet = Snippet(before, text[start:end], text[end : end + CONTEXT_CHARS])

@@ -75,6 +75,7 @@ def test_the_model_adds_what_the_rules_miss_and_minds_the_context(spark, model):
         f'é token = "{"ab12" * 10}" end': 'é [REDACTED]" end',
     }
     harmless = [f"see data:image/png;base64,{blob} here", "mail anna.12@mail.example.org", None, ""]
+    harmless += [fill_shape("the number 4{digits:15-15} was", [], random) for _ in range(300)]
     result = redact_secrets(documents(spark, enumerate([*cases, *harmless])), model).collect()
     assert [row.text for row in result] == [*cases.values(), *harmless]
 
