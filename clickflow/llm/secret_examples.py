@@ -11,7 +11,7 @@ from random import Random
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clickflow.llm.frames import text_of
+from clickflow.llm.frames import lowest_draws, text_of
 from clickflow.llm.secret_candidates import RULES, find_candidates
 from clickflow.sources.frames import small_frame
 
@@ -118,7 +118,7 @@ def starter_findings(
     text = text_of(text_col)
     passage = F.make_valid_utf8(F.substring(text, 1, PASSAGE_CHARS))
     drawn = docs.select(passage.alias("passage"), F.xxhash64(text).alias("draw"))
-    passages = [row.passage.split() for row in drawn.orderBy("draw").take(PASSAGES)]
+    passages = [row.passage.split() for row in lowest_draws(drawn, drawn.draw, PASSAGES).collect()]
     passages = [words for words in passages if words] + [LISTS["term"]]
     random = Random(seed)
     findings = [
