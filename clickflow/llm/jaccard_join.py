@@ -6,6 +6,7 @@ nearly all of a group of near copies, in time linear in its size. A set then vis
 only if their prefixes and sizes allow a link that could still change the result.
 """
 
+from enum import Enum, auto
 from functools import partial
 from itertools import chain
 
@@ -41,6 +42,18 @@ HOLDERS_PER_TASK = 2_000
 SHINGLE_BYTES = 8
 
 
+class _Goal(Enum):
+    """What a search of the trees is after.
+
+    To connect, it needs only the links between labels that are still apart. To connect visitors, it
+    also takes the residents as already compared with each other.
+    """
+
+    ALL_LINKS = auto()
+    CONNECT = auto()
+    CONNECT_VISITORS = auto()
+
+
 def jaccard_components(
     docs: DataFrame,
     percent: int = 75,
@@ -108,7 +121,8 @@ def similar_pairs(
         ScratchTable(reduced_sets(texts, shingle_words, percent), "sets") as sets,
     ):
         members = _plant_trees(sets)[0].withColumn("label", F.col("node"))
-        links = settle(_search(sets, members, _visits(sets, members, percent), percent, "all"))
+        visits = _visits(sets, members, percent)
+        links = settle(_search(sets, members, visits, percent, _Goal.ALL_LINKS))
         ends = F.least("one", "other").alias("one"), F.greatest("one", "other").alias("other")
         pairs = settle(links.select(*ends, "similarity").distinct())
         for end in ("one", "other"):
@@ -133,10 +147,10 @@ def _text_groups(
     ):
         placed, hub_visits = _plant_trees(sets)
         members = placed.withColumn("label", F.col("node"))
-        members = _merged(members, _search(sets, members, hub_visits, percent, "connect"))
+        members = _merged(members, _search(sets, members, hub_visits, percent, _Goal.CONNECT))
         visits = _visits(sets, members, percent)
         hosts = members.join(visits.select("home").distinct(), "home", "left_semi")
-        members = _merged(members, _search(sets, hosts, visits, percent, "connect visitors"))
+        members = _merged(members, _search(sets, hosts, visits, percent, _Goal.CONNECT_VISITORS))
 
         described = texts.select("node", "digest", "copies", "first_id")
         described = described.join(sets.select("node", "size"), "node")
@@ -227,9 +241,9 @@ def _merged(members: DataFrame, links: DataFrame) -> DataFrame:
 
 
 def _search(
-    sets: DataFrame, members: DataFrame, visits: DataFrame, percent: int, goal: str
+    sets: DataFrame, members: DataFrame, visits: DataFrame, percent: int, goal: _Goal
 ) -> DataFrame:
-    """Links between the labels ``one`` and ``other``, found in each tree; see `_tree_links`."""
+    """Links between the labels ``one`` and ``other``, found in each tree."""
     present = members.withColumn("resident", F.lit(True)).unionByName(
         visits.withColumn("resident", F.lit(False))
     )
@@ -238,15 +252,11 @@ def _search(
     return map_homes(present.join(linkable, "node"), partial(_tree_links, percent, goal), schema)
 
 
-def _tree_links(percent: int, goal: str, residents: pa.RecordBatch, visitors: Batches) -> Batches:
-    """Traverse the residents' tree against itself and against trees of its visitors.
-
-    The goal "all" asks for every link. "connect" asks only for those that join labels not yet
-    connected, and "connect visitors" also takes the residents as compared with each other.
-    """
+def _tree_links(percent: int, goal: _Goal, residents: pa.RecordBatch, visitors: Batches) -> Batches:
+    """Traverse the residents' tree against itself and against trees of its visitors."""
     home = _tree_of(residents)
     guests = ((batch, _tree_of(batch, home.words)) for batch in bounded(visitors, "shared"))
-    own = [] if goal == "connect visitors" else [(residents, home)]
+    own = [] if goal is _Goal.CONNECT_VISITORS else [(residents, home)]
     home_labels = residents["label"].to_numpy()
     for batch, tree in chain(own, guests):
         # One array for both sides, in which connected labels are made equal.
@@ -263,7 +273,7 @@ def _tree_links(percent: int, goal: str, residents: pa.RecordBatch, visitors: Ba
                 size_sum = home.sizes[a] + tree.sizes[b]
                 if reaches(overlap, size_sum, percent):
                     links.append((one, other, overlap / (size_sum - overlap)))
-                    if goal != "all":
+                    if goal is not _Goal.ALL_LINKS:
                         labels[labels == other] = one
         if links:
             yield pa.record_batch(list(map(list, zip(*links))), ["one", "other", "similarity"])

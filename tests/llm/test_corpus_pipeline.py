@@ -1,9 +1,12 @@
+import re
+from pathlib import Path
 from random import Random
 
 import numpy as np
 from pyspark.sql import functions as F
 
 import corpus_pipeline
+from clickflow import llm
 from clickflow.sources.frames import read_dataset, small_frame
 from clickflow.workspace import materialize
 from tests.llm.support import assert_clashes_untouched, edited, plain_ids, prose, with_clashes
@@ -51,3 +54,19 @@ def test_each_stage_takes_effect_and_keeps_the_clean_documents(spark, sample_dir
 def test_empty_tables_give_no_pieces(spark, sample_dir, tmp_path):
     folder = write_tables({"documents": [], "labels": [], "benchmark": []}, sample_dir, tmp_path)
     assert corpus_pipeline.run(spark, folder).collect() == []
+
+
+def test_the_readme_example_runs(spark, tmp_path):
+    readme = Path(llm.__file__).with_name("README.md").read_text()
+    # The last text is made-up spam.
+    texts = [prose(Random(k % 20), 100) for k in range(30)] + ["BUY!! NOW!!\n" * 20]
+    labels = [(k, int(k < 30)) for k in range(31)]
+    given = {
+        "spark": spark,
+        "docs": small_frame(spark, enumerate(texts), "doc_id bigint, text string"),
+        "labels": small_frame(spark, labels, "doc_id bigint, quality int"),
+        "folder": str(tmp_path),
+    }
+    exec(re.search(r"```python\n(.*?)```", readme, re.DOTALL)[1], given)
+    n_tokens = sum(map(len, plain_ids("byte_bpe_50k.json", 1, texts[:20])))
+    assert sum(row.n_tokens for row in given["sequences"].collect()) == n_tokens
