@@ -39,13 +39,16 @@ def create_feature_table(
     primary_keys: Sequence[str],
     description: str = "",
     tags: Mapping[str, str] | None = None,
+    check_keys: bool = True,
 ) -> None:
     """Publish ``df`` as a new feature table, or write nothing if any key is null or repeated.
 
     ``df`` is read twice, to check and to write, so materialize it if it is dear to compute.
+    ``check_keys`` may be turned off for rows that were grouped by their non-null keys.
     """
     require_absent(df.sparkSession, name)
-    _require_valid_keys(df, name, primary_keys)
+    if check_keys:
+        _require_valid_keys(df, name, primary_keys)
     save_table(df, name, comment=description, properties=_properties(primary_keys, tags))
 
 
@@ -66,7 +69,7 @@ def merge_feature_table(
 ) -> None:
     """Insert new keys, and give known keys the features that ``resolve`` picks: the new ones.
 
-    ``check_keys`` may be turned off for rows that were grouped by their non-null keys.
+    ``check_keys`` is as in `create_feature_table`.
     """
     keys = describe_feature_table(df.sparkSession, name).primary_keys
     if check_keys:

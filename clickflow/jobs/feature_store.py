@@ -95,8 +95,8 @@ def build_feature_store(
         features = materialize(first_occurrences(log, key))
 
         def publish(feature: PublishedFeature) -> None:
-            rows = features.select(key, feature.column)
-            create_feature_table(rows, feature.table_in(database), [key], feature.description, TAGS)
+            rows, name = features.select(key, feature.column), feature.table_in(database)
+            create_feature_table(rows, name, [key], feature.description, TAGS, check_keys=False)
 
         in_parallel(spark, [partial(publish, feature) for feature in missing])
     return published_lookups(database, key)

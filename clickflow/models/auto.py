@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from clickflow.functions.draws import DEFAULT_SEED, draw_fraction
 from clickflow.models.learners import BoostedTrees, Forest, Learner, Logistic
-from clickflow.models.trained import TrainedModel, classify
+from clickflow.models.trained import TrainedModel
 from clickflow.models.training import TrainingData
 from clickflow.models.tuning import METRIC_SIGNS, Search, Trial, best_trial, require_metric
 from clickflow.operators.metrics import binary_metrics
@@ -53,9 +53,8 @@ def auto_classify(
     def validate(learner: Learner, optional: bool) -> dict[str, float | None] | None:
         if optional and time.monotonic() >= deadline:
             return None
-        _, encoded = data.encode(learner)
-        model = models[learner] = data.fit_part(learner, ~held_out, 1 - validation_share)
-        measures = binary_metrics(classify(model.classifier, encoded.where(held_out)), data.label)
+        models[learner], scored = data.fit_part(learner, ~held_out, 1 - validation_share)
+        measures = binary_metrics(scored, data.label)
         return measures.select("n_rows", *METRIC_SIGNS).collect()[0].asDict()
 
     def leader_after(learners: Sequence[Learner], optional: bool) -> Trial:

@@ -9,7 +9,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickflow.functions.numeric import signed_log
-from clickflow.operators.vocabulary import VOCABULARY_SCHEMA, Vocabulary, index_column, nominal
+from clickflow.operators.vocabulary import (
+    RATES,
+    VOCABULARY_SCHEMA,
+    Vocabulary,
+    index_column,
+    nominal,
+)
 from clickflow.sources import files
 
 FEATURES = "features"
@@ -59,7 +65,8 @@ class FeatureEncoder(Transformer):
     For trees, numbers enter as they are and each category as its index. A column with too many
     values for ``max_bins`` is spread over several slots, so no two values are ever merged. With
     ``linear``, numbers enter as their signed logarithm and each known category as an indicator of
-    its own; an unseen category sets none.
+    its own; an unseen category sets none. With a ``prior``, the vocabulary has rates, and each
+    category enters as two numbers: its index, and its click rate or, if it is unseen, the prior.
     """
 
     def __init__(
@@ -68,12 +75,14 @@ class FeatureEncoder(Transformer):
         vocabulary: Vocabulary,
         linear: bool = False,
         max_bins: int | None = None,
+        prior: float | None = None,
     ):
         super().__init__()
         self.numeric = tuple(numeric)
         self.vocabulary = vocabulary
         self.linear = linear
         self.max_bins = max_bins
+        self.prior = prior
         room = (max_bins or 2**31) - 1
         self.slots = tuple(
             Slot(name, first, min(room, size - first))
@@ -89,6 +98,7 @@ class FeatureEncoder(Transformer):
             "numeric": self.numeric,
             "linear": self.linear,
             "max_bins": self.max_bins,
+            "prior": self.prior,
             "sizes": self.vocabulary.sizes,
             "n_bytes": self.vocabulary.n_bytes,
         }
@@ -98,11 +108,27 @@ class FeatureEncoder(Transformer):
     def load(cls, spark: SparkSession, folder: str) -> "FeatureEncoder":
         """Read an encoder written by `save`."""
         saved = files.read_json(spark, f"{folder}/encoder.json")
-        entries = spark.read.schema(VOCABULARY_SCHEMA).parquet(f"{folder}/vocabulary")
+        prior = saved.get("prior")
+        schema = VOCABULARY_SCHEMA + ("" if prior is None else f", {RATES} array<double>")
+        entries = spark.read.schema(schema).parquet(f"{folder}/vocabulary")
         vocabulary = Vocabulary(entries, saved["sizes"], saved["n_bytes"])
-        return cls(saved["numeric"], vocabulary, saved["linear"], saved.get("max_bins"))
+        return cls(saved["numeric"], vocabulary, saved["linear"], saved.get("max_bins"), prior)
+
+    def transform_out_of_fold(self, df: DataFrame, fold: Column) -> DataFrame:
+        """Encode by rates that leave out each row's own ``fold``, or none where that is null."""
+        rows = self.vocabulary.look_up(df, F.struct("category_index", RATES))
+        which, numbers = F.coalesce(fold.cast("int") + 1, F.lit(-1)), {}
+        for name, size in self.vocabulary.sizes.items():
+            entry = F.col(index_column(name))
+            numbers[f"{name}_rank"] = F.coalesce(entry.category_index, F.lit(size))
+            rate = F.element_at(entry[RATES], which)
+            numbers[f"{name}_rate"] = F.coalesce(rate, F.lit(self.prior))
+        assembled = assemble_features(rows.withColumns(numbers), self.numeric, list(numbers), True)
+        return assembled.select(*df.columns, FEATURES)
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
+        if self.prior is not None:
+            return self.transform_out_of_fold(dataset, F.lit(None))
         rows = self.vocabulary.transform(dataset)
         numbers = self.numeric
         categories = [index_column(name) for name in self.vocabulary.columns]

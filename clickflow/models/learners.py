@@ -111,12 +111,6 @@ def _fit_trees(
     return trees.setWeightCol("_weight").fit(filled)
 
 
-def _tree_encoder(
-    numeric: Sequence[str], vocabulary: Vocabulary, max_bins: int | None
-) -> FeatureEncoder:
-    return FeatureEncoder(numeric, vocabulary, max_bins=max_bins or MAX_DERIVED_BINS)
-
-
 @dataclass(frozen=True)
 class Forest:
     """A random forest. Whatever ``max_bins`` is, every category stays distinct."""
@@ -130,7 +124,7 @@ class Forest:
 
     def encoder(self, numeric: Sequence[str], vocabulary: Vocabulary) -> FeatureEncoder:
         """How this learner's inputs are encoded."""
-        return _tree_encoder(numeric, vocabulary, self.max_bins)
+        return FeatureEncoder(numeric, vocabulary, max_bins=self.max_bins or MAX_DERIVED_BINS)
 
     def fit(self, df: DataFrame, label: str, known_rows: int) -> RandomForestClassificationModel:
         """Fit on encoded rows, of which there are at least ``known_rows``."""
@@ -142,8 +136,9 @@ class Forest:
 class BoostedTrees:
     """Gradient-boosted trees. Every level of every tree is one pass, so the trees are shallow.
 
-    Every category stays distinct. Each tree sees only a ``row_share`` of the rows, which keeps
-    boosting from learning the noise of rare ones over and over.
+    Free to group categories, boosting learns the noise of the rare ones. Every category therefore
+    enters by its click rate, which `TrainingData` takes from other rows than the one it encodes.
+    ``max_bins`` is the number of thresholds tried on a rate or number.
     """
 
     family: ClassVar[str] = "boosted_trees"
@@ -151,22 +146,12 @@ class BoostedTrees:
     num_trees: int = 10
     max_depth: int = 3
     step_size: float = 0.3
-    row_share: float = 0.5
-    max_bins: int | None = None
+    max_bins: int = 128
     seed: int = DEFAULT_SEED
 
-    def encoder(self, numeric: Sequence[str], vocabulary: Vocabulary) -> FeatureEncoder:
-        """How this learner's inputs are encoded."""
-        return _tree_encoder(numeric, vocabulary, self.max_bins)
-
     def fit(self, df: DataFrame, label: str, known_rows: int) -> GBTClassificationModel:
         """Fit on encoded rows, of which there are at least ``known_rows``."""
-        params = {
-            "maxIter": self.num_trees,
-            "maxDepth": self.max_depth,
-            "stepSize": self.step_size,
-            "subsamplingRate": self.row_share,
-        }
+        params = {"maxIter": self.num_trees, "maxDepth": self.max_depth, "stepSize": self.step_size}
         return train_boosted_trees(df, label, self.max_bins, self.seed, known_rows, **params)
 
 

@@ -7,10 +7,11 @@ from threading import Lock
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from clickflow.functions.draws import DEFAULT_SEED, draw
 from clickflow.models.encoding import FEATURES, FeatureEncoder, vector_size
-from clickflow.models.learners import Learner
+from clickflow.models.learners import BoostedTrees, Learner
 from clickflow.models.runs import utc_now
-from clickflow.models.trained import TrainedModel
+from clickflow.models.trained import TrainedModel, classify
 from clickflow.operators.partitioning import rebalance
 from clickflow.operators.sampling import with_row_ids
 from clickflow.operators.vocabulary import index_categories
@@ -22,6 +23,10 @@ MIN_PARTITIONS = 8
 MIN_PARTITION_ROWS = 50_000
 MAX_PARTITION_ROWS = 2_000_000
 
+# A row's click rates come from the other folds, with so many more rows at the overall rate.
+RATE_FOLDS = 5
+RATE_PRIOR_ROWS = 10
+
 # Tells the classifiers that there are two classes, even if a sample happens to hold only one.
 _BINARY_LABEL = {"ml_attr": {"type": "nominal", "num_vals": 2}}
 
@@ -70,33 +75,55 @@ class TrainingData:
         cores = self.spark.sparkContext.defaultParallelism
         wanted = partitions or fitting_partitions(self.n_rows, cores)
         self.partitions = max(wanted, math.ceil(self.n_rows / MAX_PARTITION_ROWS))
-        self._encoded: dict[tuple, DataFrame] = {}
+        self._encoded: dict[tuple, tuple[FeatureEncoder, DataFrame]] = {}
         self._locks: dict[tuple, Lock] = {}
 
-    def encode(self, learner: Learner) -> tuple[FeatureEncoder, DataFrame]:
-        """The learner's encoder, and the stored id, label and ``features`` of every row."""
-        encoder = learner.encoder(self.numeric, self.vocabulary)
-        kind = (encoder.linear, encoder.slots)
+    def encode(
+        self, learner: Learner, drawn: Column | None = None
+    ) -> tuple[FeatureEncoder, DataFrame]:
+        """The learner's encoder, and the stored id, label and ``features`` of every row.
+
+        An encoder that learns from labels sees only those of the rows ``drawn``, by default all.
+        """
+        by_rates = isinstance(learner, BoostedTrees)
+        encoder = None if by_rates else learner.encoder(self.numeric, self.vocabulary)
+        kind = (str(drawn),) if by_rates else (encoder.linear, encoder.slots)
         with self._locks.setdefault(kind, Lock()):
             if kind not in self._encoded:
-                self._encoded[kind] = materialize(self._vectors(encoder))
-        return encoder, self._encoded[kind]
+                if by_rates:
+                    encoder, rows = self._by_rates(F.lit(True) if drawn is None else drawn)
+                else:
+                    rows = encoder.transform(self.rows)
+                self._encoded[kind] = encoder, materialize(self._spread(rows, encoder.linear))
+        return self._encoded[kind]
 
     def fit(self, learner: Learner) -> TrainedModel:
         """Fit a model on all the rows."""
         encoder, encoded = self.encode(learner)
         return TrainedModel(encoder, learner.fit(encoded, self.label, self.n_rows))
 
-    def fit_part(self, learner: Learner, drawn: Column, share: float) -> TrainedModel:
-        """Fit a model on the rows that a draw by their id picks, each with the chance ``share``."""
-        encoder, encoded = self.encode(learner)
+    def fit_part(
+        self, learner: Learner, drawn: Column, share: float
+    ) -> tuple[TrainedModel, DataFrame]:
+        """Fit on the rows that a draw by id picks with the chance ``share``, and score the rest."""
+        encoder, encoded = self.encode(learner, drawn)
         expected = self.n_rows * share
         surely = max(0, int(expected - 10 * math.sqrt(expected)))
-        return TrainedModel(encoder, learner.fit(encoded.where(drawn), self.label, surely))
-
-    def _vectors(self, encoder: FeatureEncoder) -> DataFrame:
-        encoded = encoder.transform(self.rows).select(self.id_col, self.label, FEATURES)
-        if encoder.linear:
+        classifier = learner.fit(encoded.where(drawn), self.label, surely)
+        return TrainedModel(encoder, classifier), classify(classifier, encoded.where(~drawn))
+
+    def _by_rates(self, drawn: Column) -> tuple[FeatureEncoder, DataFrame]:
+        fold = F.when(drawn, draw(F.col(self.id_col), "rates", DEFAULT_SEED) % RATE_FOLDS)
+        prior = self.class_sizes[1] / self.n_rows
+        rated = self.vocabulary.with_rates(
+            self.rows, self.label, fold, RATE_FOLDS, prior, RATE_PRIOR_ROWS
+        )
+        encoder = FeatureEncoder(self.numeric, rated, prior=prior)
+        return encoder, encoder.transform_out_of_fold(self.rows, fold)
+
+    def _spread(self, rows: DataFrame, linear: bool) -> DataFrame:
+        encoded = rows.select(self.id_col, self.label, FEATURES)
+        if linear:
             # The names of thousands of indicators would be sent along with every task.
             size_only = {"ml_attr": {"num_attrs": vector_size(encoded)}}
             encoded = encoded.withMetadata(FEATURES, size_only)

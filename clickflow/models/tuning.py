@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from clickflow.functions.draws import DEFAULT_SEED, draw
 from clickflow.models.learners import Learner
-from clickflow.models.trained import TrainedModel, classify
+from clickflow.models.trained import TrainedModel
 from clickflow.models.training import TrainingData
 from clickflow.operators.metrics import binary_metrics
 from clickflow.operators.rows import union_all
@@ -75,16 +75,14 @@ def cross_validate(
     """Measure each learner on every held-out fold, then refit the best on all the rows.
 
     All learners see the same folds, drawn from the row ids, and a trial's measures are the means
-    over its folds. The rows are encoded once: the vocabulary knows nothing of labels, and a
-    category absent from a training fold is learned no more than an unseen one.
+    over its folds. The vocabulary is learned once: it knows nothing of labels, and a category
+    absent from a training fold is learned no more than an unseen one.
     """
     require_metric(metric)
     fold = draw(F.col(data.id_col), "fold", seed) % folds
 
     def held_out_predictions(number: int, learner: Learner, held_out: int) -> DataFrame:
-        _, encoded = data.encode(learner)
-        model = data.fit_part(learner, fold != held_out, 1 - 1 / folds)
-        scored = classify(model.classifier, encoded.where(fold == held_out))
+        _, scored = data.fit_part(learner, fold != held_out, 1 - 1 / folds)
         tagged = scored.withColumns({"trial": F.lit(number), "fold": F.lit(held_out)})
         return tagged.select("trial", "fold", data.label, "probability", "prediction")
 

@@ -26,17 +26,16 @@ class Screening:
     many_valued: bool = False
 
 
-def value_counts(df: DataFrame, cols: Sequence[str], id_col: str | None = None) -> DataFrame:
+def value_counts(df: DataFrame, cols: Sequence[str], *aggregates: Column) -> DataFrame:
     """``column_name``, ``value`` as text and ``n_rows`` for each value of the columns, null too.
 
-    With ``id_col``, ``first_row_id`` gives the lowest id among those rows.
+    Any ``aggregates`` are taken over those same rows, whose columns are in the struct ``row``.
     """
     texts = [f"STRING({quoted(name)})" for name in cols]
-    first_row = [F.min(id_col).alias("first_row_id")] if id_col else []
     counts = (
-        df.select(*filter(None, [id_col]), _one_row_each(texts, "value"))
+        df.select(F.struct("*").alias("row"), _one_row_each(texts, "value"))
         .groupBy("place", "value")
-        .agg(F.count("*").alias("n_rows"), *first_row)
+        .agg(F.count("*").alias("n_rows"), *aggregates)
     )
     return counts.select(_name_at_place(cols), *counts.columns[1:])
 

@@ -20,6 +20,7 @@ from clickflow.workspace import materialize
 
 ENTRY = ["column_name", "value"]
 VOCABULARY_SCHEMA = "column_name string, value string, n_rows bigint, category_index int"
+RATES = "rates"
 
 # Memory that an entry takes in a broadcast hash table, apart from the text of its value.
 ENTRY_OVERHEAD_BYTES = 64
@@ -63,14 +64,37 @@ class Vocabulary:
 
         Null and unseen values share one extra index, the column's vocabulary size.
         """
-        small = self.n_bytes <= settings.BROADCAST_BYTES.of(df.sparkSession)
-        joined = self._join_broadcast(df) if small else self._join_by_column(df)
         indices = [
-            nominal(F.col(f"_index{place}"), size, index_column(name))
-            for place, (name, size) in enumerate(self.sizes.items())
+            nominal(F.col(index_column(name)), size, index_column(name))
+            for name, size in self.sizes.items()
+        ]
+        known = self.look_up(df, F.col("category_index"))
+        return known.select(*map(quoted, df.columns), *indices)
+
+    def look_up(self, df: DataFrame, fact: Column) -> DataFrame:
+        """Add a ``fact`` of each value's entry as ``<column>_index``; null if it has no entry."""
+        small = self.n_bytes <= settings.BROADCAST_BYTES.of(df.sparkSession)
+        return self._join_broadcast(df, fact) if small else self._join_by_column(df, fact)
+
+    def with_rates(
+        self, df: DataFrame, label: str, fold: Column, n_folds: int, prior: float, prior_rows: float
+    ) -> "Vocabulary":
+        """Add `RATES` to the entries: the mean label without each ``fold`` in turn, then with all.
+
+        Each mean counts ``prior_rows`` more rows at ``prior``. Rows with a null fold do not count.
+        """
+        if not self.sizes:
+            return Vocabulary(self.entries.withColumn(RATES, F.array(F.lit(prior))), {}, 0)
+        own_fold, own_label = F.col("row")["_fold"], F.col("row")[label]
+        rates = [
+            (F.count_if((own_fold != k) & (own_label == 1)) + prior * prior_rows)
+            / (F.count_if(own_fold != k) + prior_rows)
+            for k in range(n_folds + 1)
         ]
-        working = set(joined.columns) - set(df.columns)
-        return joined.select("*", *indices).drop(*working)
+        folded = df.withColumn("_fold", fold)
+        rated = value_counts(folded, self.columns, F.array(*rates).alias(RATES)).drop("n_rows")
+        n_bytes = self.n_bytes + 8 * (len(rates) + 4) * sum(self.sizes.values())
+        return Vocabulary(materialize(self.entries.join(rated, ENTRY)), self.sizes, n_bytes)
 
     def unseen_values(self, df: DataFrame, id_col: str) -> DataFrame:
         """The values of ``df`` outside the vocabulary, null among them.
@@ -78,7 +102,7 @@ class Vocabulary:
         Each comes with its ``column_name``, ``n_rows`` and ``first_row_id``. The values are counted
         before they meet the vocabulary, so the join sees a frequent value only once.
         """
-        counts = value_counts(df, self.columns, id_col)
+        counts = value_counts(df, self.columns, F.min(F.col("row")[id_col]).alias("first_row_id"))
         return counts.join(self.entries.select(*ENTRY), ENTRY, "left_anti")
 
     def coverage(self, df: DataFrame, id_col: str) -> DataFrame:
@@ -99,22 +123,20 @@ class Vocabulary:
         )
         return sizes.join(outside, "column_name", "left").fillna(0, list(counts))
 
-    def _join_broadcast(self, df: DataFrame) -> DataFrame:
+    def _join_broadcast(self, df: DataFrame, fact: Column) -> DataFrame:
         # Column and value are fused into one key so that all the joins reuse a single broadcast.
         position = F.array_position(F.lit(self.columns), F.col("column_name"))
-        table = F.broadcast(
-            self.entries.select(F.concat_ws(":", position, "value"), "category_index")
-        )
-        for place, name in enumerate(self.columns):
-            matches = F.expr(f"_key{place} = concat('{place + 1}:', STRING({quoted(name)}))")
-            df = df.join(table.toDF(f"_key{place}", f"_index{place}"), matches, "left")
+        table = F.broadcast(self.entries.select(F.concat_ws(":", position, "value"), fact))
+        for place, name in enumerate(self.columns, start=1):
+            matches = F.expr(f"_key = concat('{place}:', STRING({quoted(name)}))")
+            df = df.join(table.toDF("_key", index_column(name)), matches, "left").drop("_key")
         return df
 
-    def _join_by_column(self, df: DataFrame) -> DataFrame:
+    def _join_by_column(self, df: DataFrame, fact: Column) -> DataFrame:
         joined = df
-        for place, name in enumerate(self.columns):
+        for name in self.columns:
             entries = self.entries.where(F.col("column_name") == name)
-            known = entries.select("value", "category_index").toDF("_value", f"_index{place}")
+            known = entries.select("value", fact).toDF("_value", index_column(name))
             value = F.expr(f"STRING({quoted(name)}) AS _value")
             joined = lookup_join(joined.select("*", value), [known], ["_value"], df.select(value))
             joined = joined.drop("_value")

@@ -20,6 +20,7 @@ from clickflow.models.learners import BoostedTrees, Forest, Logistic, train_fore
 from clickflow.models.package import ModelPackage, input_example, save_package
 from clickflow.models.portable import fit_portable_forest, score_portable
 from clickflow.models.scoring import predict, score_batch
+from clickflow.models.trained import TrainedModel
 from clickflow.models.training import NoTrainingRowsError, TrainingData, fit_pipeline
 from clickflow.models.tuning import Trial, best_trial, grid_search, random_search
 from clickflow.operators.vocabulary import index_categories
@@ -159,7 +160,7 @@ def test_training_rows_are_shuffled_and_stored_once(train, monkeypatch):
     stored = []
     monkeypatch.setattr(training, "materialize", lambda df: stored.append(plan_of(df)) or df)
     data = TrainingData(train, *ROLES, id_col="id")
-    for learner in (Forest(), BoostedTrees(), Forest(max_bins=30_000)):
+    for learner in (Forest(), Forest(num_trees=3), Forest(max_bins=30_000)):
         data.encode(learner)
     assert [plan.count(") Exchange") for plan in stored] == [1]
 
@@ -223,6 +224,28 @@ def test_a_portable_model_is_made_of_sparks_own_stages(data, forest, held_out, t
     assert rows_of(scored.where("id <= 0").select("id", "n_unseen")) == [(-2, 2), (-1, 2), (0, 0)]
 
 
+def test_boosted_trees_are_not_misled_by_rare_values_and_survive_saving(
+    spark, train, held_out, tmp_path
+):
+    train, held_out = (df.withColumn("code", F.hash("id", "amount")) for df in (train, held_out))
+    model = fit_pipeline(train, *ROLES, BoostedTrees(), id_col="id")
+    model.save(spark, f"{tmp_path}/m")
+    with large_scale_plans(spark):
+        scored = predict(TrainedModel.load(spark, f"{tmp_path}/m"), held_out)
+    assert brute_force_auc([(row.y, row.probability) for row in scored.collect()]) > 0.8
+    assert probabilities(scored) == probabilities(predict(model, held_out))
+
+
+def test_click_rates_never_come_from_the_rows_held_out(train):
+    def held_out_features(rows):
+        data = TrainingData(rows, *ROLES, id_col="id")
+        _, encoded = data.encode(BoostedTrees(), F.col("id") >= 500)
+        return {row.id: row.features for row in encoded.where("id < 500").collect()}
+
+    even, odd = (train.withColumn("y", F.expr(f"IF(id < 500, (id + {k}) % 2, y)")) for k in (0, 1))
+    assert held_out_features(even) == held_out_features(odd)
+
+
 def test_rows_without_the_models_inputs_are_refused(forest, held_out):
     with pytest.raises(ValueError, match="lacks the columns noise, site"):
         predict(forest, held_out.drop("site", "noise"))
