@@ -1,8 +1,8 @@
-"""Votes of forests that are small enough to send to every task, taken as the rows are read."""
+"""Votes of stored forests, taken as the rows are read: the trees travel, the rows stay."""
 
 import math
-from collections import defaultdict
-from collections.abc import Mapping, Sequence
+from collections import Counter, defaultdict
+from collections.abc import Iterator, Mapping, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -11,6 +11,8 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from clickflow.functions.sql_text import double_literal, quoted, string_literal
+from clickflow.operators.joins import row_bytes
+from clickflow.workspace import materialize, unique_name
 
 Tree = Mapping[int, Row]
 Forests = Mapping[int, Sequence[Tree]]
@@ -40,15 +42,62 @@ def votes_by_expression(
         for trees in forests.values()
     ]
     inputs = df.withColumns(dict(zip(aliases.values(), _typed(numeric, categorical))))
-    return inputs.select(*df.columns, _row_per_version(forests, F.array(*votes)))
+    return inputs.select(*df.columns, _row_per_version(_tree_counts(forests), F.array(*votes)))
 
 
 def votes_in_batches(
     df: DataFrame, nodes: DataFrame, numeric: Sequence[str], categorical: Sequence[str]
 ) -> DataFrame:
     """The same as `votes_by_expression`, by sending whole batches of rows down each tree."""
+    forests = _collect(nodes, [*numeric, *categorical])
+    votes = _batch_votes(forests, numeric, categorical)
+    return df.select("*", _row_per_version(_tree_counts(forests), votes))
+
+
+def votes_in_passes(
+    df: DataFrame,
+    nodes: DataFrame,
+    numeric: Sequence[str],
+    categorical: Sequence[str],
+    pass_bytes: int,
+) -> DataFrame:
+    """The same as `votes_in_batches`, for more trees than a task can hold at once.
+
+    Each pass over the rows applies trees of at most ``pass_bytes`` together, or one larger tree,
+    and stores the rows with their votes so far. The rows are neither multiplied nor shuffled.
+    """
+    key_type = nodes.select("version_id", "tree_no").schema
+    tree = F.struct(*key_type.names)
+    sizes = sorted(nodes.groupBy(tree).agg(F.sum(row_bytes(nodes))).collect())
+    n_trees = Counter(key.version_id for key, _ in sizes)
+    versions, so_far = list(n_trees), unique_name("votes")
+    rows = df.withColumn(so_far, F.array_repeat(F.lit(0.0), len(versions)))
+    for first, last in _runs_within(sizes, pass_bytes):
+        ends = [F.struct(*map(F.lit, key)).cast(key_type) for key in (first, last)]
+        forests = _collect(nodes.where(tree.between(*ends)), [*numeric, *categorical])
+        earlier_versions = F.array_repeat(F.lit(0.0), versions.index(first.version_id))
+        votes = F.concat(earlier_versions, _batch_votes(forests, numeric, categorical))
+        added = F.zip_with(so_far, votes, lambda old, new: old + F.zeroifnull(new))
+        rows = materialize(rows.withColumn(so_far, added))
+    return rows.select("*", _row_per_version(n_trees, F.col(so_far))).drop(so_far)
+
+
+def _runs_within(sizes: Sequence[tuple[Row, int]], limit: int) -> Iterator[tuple[Row, Row]]:
+    """The first and last key of each run of keys whose sizes add up to at most ``limit``."""
+    run, used = [], 0
+    for key, size in sizes:
+        if run and used + size > limit:
+            yield run[0], run[-1]
+            run, used = [], 0
+        run.append(key)
+        used += size
+    if run:
+        yield run[0], run[-1]
+
+
+def _batch_votes(forests: Forests, numeric: Sequence[str], categorical: Sequence[str]) -> Column:
+    """An array with the summed votes of each forest."""
     names = [*numeric, *categorical]
-    forests = _collect(nodes, names)
     codes: dict[str, dict[str, int]] = {name: {} for name in categorical}
 
     def subtree(tree: Tree, node_no: int = 1) -> float | tuple:
@@ -96,7 +145,7 @@ def votes_in_batches(
         starts = np.arange(len(every_row) + 1, dtype=np.int32) * len(versions)
         return pa.ListArray.from_arrays(starts, totals.T.ravel())
 
-    return df.select("*", _row_per_version(forests, vote(*_typed(numeric, categorical))))
+    return vote(*_typed(numeric, categorical))
 
 
 def _collect(nodes: DataFrame, inputs: Sequence[str]) -> Forests:
@@ -105,7 +154,7 @@ def _collect(nodes: DataFrame, inputs: Sequence[str]) -> Forests:
         if node.feature is not None and node.feature not in inputs:
             raise ValueError(f"A stored tree tests {node.feature}, which is not a model input.")
         forests[node.version_id][node.tree_no][node.node_no] = node
-    return {version: [trees[n] for n in sorted(trees)] for version, trees in forests.items()}
+    return {version: [own[n] for n in sorted(own)] for version, own in sorted(forests.items())}
 
 
 def _left_values(node: Row) -> list[str]:
@@ -117,7 +166,10 @@ def _typed(numeric: Sequence[str], categorical: Sequence[str]) -> list[Column]:
     return numbers + [F.expr(f"STRING({quoted(name)})") for name in categorical]
 
 
-def _row_per_version(forests: Forests, votes: Column) -> Column:
-    sizes = [len(trees) for trees in forests.values()]
-    zipped = F.arrays_zip(F.lit(list(forests)), F.lit(sizes), votes)
+def _tree_counts(forests: Forests) -> dict[int, int]:
+    return {version: len(trees) for version, trees in forests.items()}
+
+
+def _row_per_version(n_trees: Mapping[int, int], votes: Column) -> Column:
+    zipped = F.arrays_zip(F.lit(list(n_trees)), F.lit(list(n_trees.values())), votes)
     return F.inline(zipped.cast("array<struct<version_id: bigint, n_trees: int, votes: double>>"))

@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -9,8 +10,7 @@ from pyspark.sql import functions as F
 from clickflow import settings
 from clickflow.functions.missing import all_present
 from clickflow.functions.numeric import predicted_class
-from clickflow.models.forests.by_joins import votes_by_joins
-from clickflow.models.forests.in_scan import votes_by_expression, votes_in_batches
+from clickflow.models.forests.in_scan import votes_by_expression, votes_in_batches, votes_in_passes
 from clickflow.operators.joins import measured_bytes
 
 NODES_SCHEMA = (
@@ -18,6 +18,9 @@ NODES_SCHEMA = (
     " left_values array<string>, click_share double"
 )
 
+# However low the broadcast limit is set, a pass over the rows may apply this much of the trees.
+LEAST_PASS_BYTES = 1024 * 1024
+
 
 @dataclass(frozen=True)
 class StoredForest:
@@ -43,16 +46,18 @@ def forest_votes(
     mean) and ``prediction``. The last three are null in a row that lacks any numeric input.
 
     The nodes are measured first. A forest of the usual size becomes a column expression. Many
-    forests at once are six times faster on Arrow batches. Neither way shuffles the rows; only nodes
-    too many to broadcast are joined to them. Score a stream batch by batch, as `score_stream` does.
+    forests at once are six times faster on Arrow batches, and trees too many to broadcast are
+    applied in several passes. No way shuffles the rows. Score a stream batch by batch, as
+    `score_stream` does.
     """
     spark, size = df.sparkSession, measured_bytes(nodes)
+    limit = settings.BROADCAST_BYTES.of(spark)
     if size <= settings.FOREST_BYTES.of(spark):
         vote = votes_by_expression
-    elif size <= settings.BROADCAST_BYTES.of(spark):
+    elif size <= limit:
         vote = votes_in_batches
     else:
-        vote = votes_by_joins
+        vote = partial(votes_in_passes, pass_bytes=max(limit, LEAST_PASS_BYTES))
     return (
         vote(df, nodes, numeric, categorical)
         .withColumn("votes", F.when(all_present(df, numeric), F.col("votes")))

@@ -28,8 +28,12 @@ def measured_bytes(df: DataFrame) -> int:
 
     It is counted from the rows, since a compressed file's size says little about it.
     """
-    size = sum(map(_field_bytes, df.schema), F.lit(ROW_OVERHEAD_BYTES).cast("bigint"))
-    return df.agg(F.sum(size)).collect()[0][0] or 0
+    return df.agg(F.sum(row_bytes(df))).collect()[0][0] or 0
+
+
+def row_bytes(df: DataFrame) -> Column:
+    """Each row's part of `measured_bytes`."""
+    return sum(map(_field_bytes, df.schema), F.lit(ROW_OVERHEAD_BYTES).cast("bigint"))
 
 
 def lookup_join(

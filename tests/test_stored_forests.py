@@ -1,8 +1,11 @@
 """The three ways of applying stored forests agree with each other and with walking by hand."""
 
+from unittest import mock
+
 import pytest
 
 from clickflow import settings
+from clickflow.models.forests import in_scan
 from clickflow.models.forests.stored import NODES_SCHEMA, forest_votes
 from clickflow.plans import scoring, scoring_sql
 from clickflow.sources.frames import small_frame
@@ -12,7 +15,7 @@ NAN = float("nan")
 WAYS = {
     "expression": {},
     "batches": {settings.FOREST_BYTES.key: 0},
-    "joins": {settings.FOREST_BYTES.key: 0, settings.BROADCAST_BYTES.key: 0},
+    "passes": {settings.FOREST_BYTES.key: 0, settings.BROADCAST_BYTES.key: 0},
 }
 
 
@@ -54,7 +57,18 @@ def test_votes_of_odd_nodes_on_odd_rows(spark, way):
     ]
 
 
-@pytest.mark.parametrize("way", ["expression", "batches"])
+@pytest.mark.parametrize("pass_bytes, n_passes", [(0, 6), (1400, 2), (10**6, 1)])
+def test_passes_add_up_to_the_votes_of_all_trees_and_shuffle_no_rows(spark, pass_bytes, n_passes):
+    rows = small_frame(spark, ROWS * 2, "id int, n int, code int, text string")
+    given = rows, small_frame(spark, NODES[::-1], NODES_SCHEMA), ["n"], ["code", "text"]
+    with mock.patch.object(in_scan, "materialize", wraps=in_scan.materialize) as store:
+        voted = in_scan.votes_in_passes(*given, pass_bytes)
+    assert rows_of(voted) == rows_of(in_scan.votes_by_expression(*given))
+    assert store.call_count == n_passes
+    assert not any("Exchange" in plan_of(*call.args) for call in store.call_args_list)
+
+
+@pytest.mark.parametrize("way", WAYS)
 def test_awkward_forests_match_their_sql(spark, awkward_dir, way):
     with session_settings(spark, WAYS[way]):
         measured = scoring.evaluate_model_versions(spark, awkward_dir)
