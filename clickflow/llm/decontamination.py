@@ -27,14 +27,10 @@ from clickflow.llm.frames import (
     text_of,
 )
 from clickflow.llm.templates import forms_of
+from clickflow.llm.window_join import WINDOW_SCHEMA, join_windows
 from clickflow.llm.words import sliding_hashes
 from clickflow.workspace import unique_name
 
-WINDOW_SCHEMA = (
-    "digest binary, verbatim boolean, n_tokens bigint, start bigint, hash bigint, "
-    "slots array<bigint>"
-)
-
 # A Bloom filter of the benchmark's windows, at most 16 MiB, keeps the corpus out of the shuffle.
 FILTER_BITS_PER_WINDOW = 256
 MOST_FILTER_BITS = 1 << 27
@@ -56,6 +52,10 @@ class MatchRule:
     enough_share: float = 0.8
     min_consistency: float = 0.9
 
+    def is_enough(self, covered: Column, n_tokens: Column) -> Column:
+        """Whether so many ``covered`` tokens are enough of an item that has ``n_tokens``."""
+        return (covered >= self.enough_tokens) | (covered / n_tokens >= self.enough_share)
+
 
 def flag_contamination(
     docs: DataFrame,
@@ -106,13 +106,14 @@ def _leaks(
     item_text_col: str,
 ) -> DataFrame:
     """One stored row per ``digest`` of a contaminated text."""
-    index = _window_index(benchmark, rule.window, item_id_col, item_text_col)
-    bloom = docs.sparkSession.sparkContext.broadcast(_bloom_filter(index))
+    items = _item_windows(benchmark, rule.window, item_id_col, item_text_col)
+    bloom = docs.sparkSession.sparkContext.broadcast(_bloom_filter(items))
     texts = docs.select(digest_of(text_of(text_col)), text_of(text_col)).toDF("digest", "text")
-    suspects = settle(map_batches(texts, partial(_windows, rule.window, bloom), WINDOW_SCHEMA))
-    matches = attach(suspects, F.col("hash"), index).withColumn("entry", F.explode("items"))
+    passing = map_batches(texts, partial(_windows, rule.window, bloom), WINDOW_SCHEMA)
+    # Exact copies have the same windows, and are aligned once.
+    matches = join_windows(settle(passing.distinct()), items, rule.window, rule.is_enough)
     accepted = _alignments(matches).where(
-        ((F.col("covered") >= rule.enough_tokens) | (F.col("share") >= rule.enough_share))
+        rule.is_enough(F.col("covered"), F.col("n_tokens"))
         & (F.col("consistency") >= rule.min_consistency)
     )
     order = F.struct((-F.col("share")).alias("gap"), (~F.col("verbatim")).alias("changed"), "id")
@@ -128,22 +129,20 @@ def _leaks(
     )
 
 
-def _window_index(benchmark: DataFrame, window: int, id_col: str, text_col: str) -> DataFrame:
-    """For each window's ``hash``, the ``items`` that have it, with its place and slots in each."""
+def _item_windows(benchmark: DataFrame, window: int, id_col: str, text_col: str) -> DataFrame:
+    """The stored windows of each distinct item, with its smallest ``id``."""
     items = benchmark.groupBy(text_of(text_col)).agg(F.min(column(id_col))).toDF("text", "id")
     items = items.withColumn("digest", digest_of(F.col("text")))
     found = map_batches(items.drop("id"), partial(_windows, window, None), WINDOW_SCHEMA)
-    entry = F.struct("digest", "id", "n_tokens", "start", "slots")
-    named = found.join(items.drop("text"), "digest")
-    return settle(named.groupBy("hash").agg(F.collect_list(entry).alias("items")))
+    return settle(found.join(items.drop("text"), "digest"))
 
 
-def _bloom_filter(index: DataFrame) -> np.ndarray:
-    wanted_words = index.count() * FILTER_BITS_PER_WINDOW // 64
+def _bloom_filter(windows: DataFrame) -> np.ndarray:
+    wanted_words = windows.count() * FILTER_BITS_PER_WINDOW // 64
     n_bits = min(64 << wanted_words.bit_length(), MOST_FILTER_BITS)
     bits = [F.shiftright("hash", shift).bitwiseAND(n_bits - 1) for shift in FILTER_SHIFTS]
     filled = (
-        index.select(F.explode(F.array(*bits)).alias("bit"))
+        windows.select(F.explode(F.array(*bits)).alias("bit"))
         .groupBy(F.shiftright("bit", 6).alias("word"))
         .agg(F.expr("bit_or(shiftleft(1L, int(bit % 64))) AS ones"))
         .toArrow()

@@ -41,6 +41,11 @@ def digest_of(text: Column) -> Column:
     return F.unhex(F.substring(F.sha2(text, 256), 1, 32))
 
 
+def each_below(count: str) -> Column:
+    """One row for each number from 0 to below a positive ``count``, and none if that is null."""
+    return F.explode(F.sequence(F.lit(0).cast("bigint"), F.col(count) - 1))
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """The session's number of shuffle partitions."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))

@@ -12,7 +12,7 @@ from itertools import chain
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clickflow.llm.arrays import byte_view
@@ -24,6 +24,7 @@ from clickflow.llm.frames import (
     column,
     digest_of,
     distinct_texts,
+    each_below,
     map_homes,
     settle,
     text_of,
@@ -182,7 +183,7 @@ def _plant_trees(sets: DataFrame) -> tuple[DataFrame, DataFrame]:
     placed = settle(attach(followers, F.col("hub"), hubs).select("node", home))
     hub_visits = (
         hubs.join(sets.select("node", F.col("rank").alias("hub")), "hub")
-        .withColumn("tree", _each_below("n_trees"))
+        .withColumn("tree", each_below("n_trees"))
         .select("node", F.xxhash64("hub", "tree").alias("home"), F.col("node").alias("label"))
     )
     return placed, hub_visits
@@ -221,7 +222,7 @@ def _visits(sets: DataFrame, members: DataFrame, percent: int) -> DataFrame:
     strays = holders.where(F.col("label") != F.col("leading"))
     return settle(
         strays.withColumn("part", F.pmod(F.xxhash64("node"), "n_parts"))
-        .join(trees.withColumn("part", _each_below("n_parts")), ["shingle", "part"])
+        .join(trees.withColumn("part", each_below("n_parts")), ["shingle", "part"])
         .where("tree != home AND NOT label <=> only_label")
         .where("smallest <= reach AND size <= widest_reach")
         .select("node", F.col("tree").alias("home"), "label")
@@ -229,10 +230,6 @@ def _visits(sets: DataFrame, members: DataFrame, percent: int) -> DataFrame:
     )
 
 
-def _each_below(count: str) -> Column:
-    return F.explode(F.sequence(F.lit(0).cast("bigint"), F.col(count) - 1))
-
-
 def _merged(members: DataFrame, links: DataFrame) -> DataFrame:
     """The members with one label for all the labels that ``links`` connect."""
     components = connected_components(links.select("one", "other"))

@@ -1,12 +1,14 @@
 from random import Random
+from unittest import mock
 
 import pytest
 
+from clickflow.llm import decontamination, window_join
 from clickflow.llm.decontamination import MatchRule, drop_contaminated, flag_contamination
 from clickflow.llm.templates import Kind, canonical_tokens
 from clickflow.sources.frames import read_dataset, small_frame
 from tests.llm.support import assert_clashes_untouched, documents, prose, with_clashes
-from tests.support import large_scale_plans
+from tests.support import assert_same_rows, large_scale_plans, rows_of
 
 # A made-up exam question, in which no six words in a row are free of parameters.
 QUESTION = (
@@ -80,6 +82,54 @@ def test_only_slot_consistency_spares_the_muddled_question(docs, benchmark):
     assert sorted(row.doc_id for row in kept.collect()) == [7, 9, 10, 11, 12]
 
 
+def items_of(spark, texts):
+    return small_frame(spark, enumerate(texts), "item_id bigint, text string")
+
+
+def test_a_stock_phrase_pairs_nothing_but_still_counts_in_a_leak(spark):
+    random, phrase = Random(11), "which of the following statements is the most accurate"
+    questions = [f"{phrase} {'q' * (k + 1)} {prose(random, 4).lower()}" for k in range(200)]
+    texts = [f"{prose(random, 20)} {phrase} then" for _ in range(200)] + [questions[7]] * 100
+    docs = documents(spark, enumerate(texts))
+    spy = mock.Mock(wraps=decontamination._alignments)
+    with mock.patch.object(decontamination, "_alignments", spy):
+        leaks = flag_contamination(docs, items_of(spark, questions)).where("contaminated")
+    expected = [(k, 1, 7, 1.0) for k in range(200, 300)]
+    assert rows_of(leaks.select("doc_id", "n_items", "item_id", "item_share")) == expected
+    [matches] = spy.call_args.args
+    # The nine windows of the one leaked question, in both forms.
+    assert matches.count() == 18
+
+
+def best_share(text, item, rule):
+    """The largest share of an item in an alignment that counts, by trying every offset."""
+    words, asked, best = text.split(), item.split(), 0
+    for offset in range(-len(asked), len(words)):
+        covered = set()
+        for k in range(max(0, -offset), len(asked) - rule.window + 1):
+            if asked[k:][: rule.window] == words[offset + k :][: rule.window]:
+                covered.update(range(k, k + rule.window))
+        best = max(best, len(covered))
+    counts = best >= rule.enough_tokens or best / len(asked) >= rule.enough_share
+    return best / len(asked) if counts else None
+
+
+def test_items_that_share_most_windows_match_brute_force(spark, monkeypatch):
+    monkeypatch.setattr(window_join, "ANCHORS_PER_PART", 2)
+    random, rule = Random(12), MatchRule(window=3, enough_tokens=8)
+
+    def drawn(n):
+        return sorted({" ".join(random.choices("xyz", k=random.randint(5, 16))) for _ in range(n)})
+
+    items, texts, expected = drawn(30), drawn(120), []
+    for doc_id, text in enumerate(texts):
+        shares = list(filter(None, (best_share(text, item, rule) for item in items)))
+        expected.append((doc_id, len(shares), max(shares, default=None)))
+    result = flag_contamination(documents(spark, enumerate(texts)), items_of(spark, items), rule)
+    assert_same_rows(rows_of(result.select("doc_id", "n_items", "item_share")), expected)
+    assert {0, 1, 2} <= {n_items for _, n_items, _ in expected}
+
+
 def test_empty_tables(docs, benchmark):
     assert flag_contamination(docs.limit(0), benchmark).collect() == []
     assert drop_contaminated(docs, benchmark.limit(0)).count() == docs.count()
