@@ -2,16 +2,22 @@
 
 As a Spark row such a record would cost several times its content. Here a task sends each bucket one
 message, which holds all the records that it has for it, at about ten bytes a record.
+
+Buckets grow in number with the corpus, so messages would in the end hold one record each. Many
+buckets are therefore reached in two steps, each with the square root of that fan-out: a task sends
+one message per group of buckets, and a relay in the group merges these and deals them out.
 """
 
 import math
 from collections.abc import Callable, Mapping
 from itertools import pairwise
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import zstandard
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from clickflow.llm.arrays import run_bounds
 from clickflow.llm.frames import Batches, map_batches, shuffle_partitions
@@ -26,19 +32,28 @@ MOST_BUCKET_RECORDS = 2_000_000
 # Every bucket writes to every other, and a message is only worth packing with so many records.
 MESSAGE_RECORDS = 1_000
 
+# More buckets than this are reached through relays.
+MOST_DIRECT_BUCKETS = 4_096
 
-def bucket_count(spark: SparkSession, n_records: int) -> int:
-    """Enough buckets for each to fit a task, and as many of the shuffle partitions as pay."""
-    worthwhile = min(shuffle_partitions(spark), math.isqrt(n_records // MESSAGE_RECORDS))
-    return max(1, worthwhile, math.ceil(n_records / MOST_BUCKET_RECORDS))
 
+class Buckets(NamedTuple):
+    """So many ``groups`` of ``group_size`` neighbouring buckets. Groups of one need no relay."""
 
-def deliver(
-    messages: DataFrame, buckets: int, function: Callable[[Batches], Batches], schema: str
-) -> DataFrame:
-    """Apply ``function`` to the messages of each bucket, in a task of its own."""
-    dealt = messages.select("bucket", "payload").repartitionById(buckets, "bucket")
-    return map_batches(dealt, function, schema)
+    groups: int
+    group_size: int = 1
+
+    @property
+    def total(self) -> int:
+        """The number of buckets."""
+        return self.groups * self.group_size
+
+
+def buckets_for(spark: SparkSession, n_records: int) -> Buckets:
+    """Enough buckets for each to fit a task, and as many of the shuffle partitions as pay."""
+    worthwhile = min(shuffle_partitions(spark), math.isqrt(n_records // MESSAGE_RECORDS))
+    wanted = max(1, worthwhile, math.ceil(n_records / MOST_BUCKET_RECORDS))
+    group_size = math.isqrt(wanted) if wanted > MOST_DIRECT_BUCKETS else 1
+    return Buckets(math.ceil(wanted / group_size), group_size)
 
 
 def pick(records: Records, which: np.ndarray) -> Records:
@@ -53,11 +68,61 @@ class RecordFormat:
         self._dtypes = {name: np.dtype(dtype) for name, dtype in dtypes.items()}
         self._first = next(iter(dtypes))
 
-    def pack(self, records: Mapping, hashes: np.ndarray, buckets: int) -> Batches:
+    def pack(self, records: Mapping, hashes: np.ndarray, buckets: Buckets) -> Batches:
         """The messages that send each record to the bucket of its hash. Scalars are repeated."""
-        if not len(hashes):
+        bucket = (hashes >> 32) * np.uint64(buckets.total) >> 32
+        bucket = bucket.astype(np.min_scalar_type(buckets.total))
+        if buckets.group_size == 1:
+            return self._messages(records, bucket)
+        in_group = bucket % buckets.group_size
+        return self._relayed()._messages({**records, "in_group": in_group}, bucket - in_group)
+
+    def deliver(
+        self,
+        messages: DataFrame,
+        buckets: Buckets,
+        function: Callable[[Batches], Batches],
+        schema: str,
+    ) -> DataFrame:
+        """Apply ``function`` to the packed ``messages`` of each bucket, in a task of its own."""
+        if buckets.group_size > 1:
+            # The sender's number picks the relay, so a retried task sends each record the same way.
+            relay = F.col("bucket") + F.spark_partition_id() % buckets.group_size
+            routed = messages.select("bucket", "payload", relay.alias("relay"))
+            routed = routed.repartitionById(buckets.total, "relay")
+            messages = map_batches(routed, self._relay, MESSAGE_SCHEMA)
+        dealt = messages.select("bucket", "payload").repartitionById(buckets.total, "bucket")
+        return map_batches(dealt, function, schema)
+
+    def unpack(self, messages: Batches) -> Records:
+        """All the records in some messages."""
+        decompressor = zstandard.ZstdDecompressor()
+        record_bytes = sum(dtype.itemsize for dtype in self._dtypes.values())
+        parts = {name: [np.zeros(0, dtype)] for name, dtype in self._dtypes.items()}
+        for batch in messages:
+            for payload in batch["payload"]:
+                content = decompressor.decompress(payload.as_buffer())
+                planes = np.frombuffer(content, np.uint8).reshape(record_bytes, -1)
+                for name, dtype in self._dtypes.items():
+                    values = planes[: dtype.itemsize].T.ravel().view(dtype)
+                    parts[name].append(values.cumsum() if name == self._first else values.copy())
+                    planes = planes[dtype.itemsize :]
+        return {name: np.concatenate(parts.pop(name)) for name in self._dtypes}
+
+    def _relayed(self) -> "RecordFormat":
+        """The format on the way to a relay, in which each record names its bucket in the group."""
+        return RecordFormat(**self._dtypes, in_group="<u2")
+
+    def _relay(self, messages: Batches) -> Batches:
+        """Merge messages to one group, addressed to its first bucket, into one per bucket."""
+        if received := list(messages):
+            records = self._relayed().unpack(iter(received))
+            first_bucket = received[0]["bucket"][0].as_py()
+            yield from self._messages(records, records["in_group"].astype(np.int32) + first_bucket)
+
+    def _messages(self, records: Mapping, bucket: np.ndarray) -> Batches:
+        if not len(bucket):
             return
-        bucket = ((hashes >> 32) * np.uint64(buckets) >> 32).astype(np.min_scalar_type(buckets))
         order = np.argsort(bucket, kind="stable")
         bounds = run_bounds(bucket[order])
         planes = []
@@ -81,18 +146,3 @@ class RecordFormat:
                 "payload": payloads,
             }
         )
-
-    def unpack(self, messages: Batches) -> Records:
-        """All the records in some messages."""
-        decompressor = zstandard.ZstdDecompressor()
-        record_bytes = sum(dtype.itemsize for dtype in self._dtypes.values())
-        parts = {name: [np.zeros(0, dtype)] for name, dtype in self._dtypes.items()}
-        for batch in messages:
-            for payload in batch["payload"]:
-                content = decompressor.decompress(payload.as_buffer())
-                planes = np.frombuffer(content, np.uint8).reshape(record_bytes, -1)
-                for name, dtype in self._dtypes.items():
-                    values = planes[: dtype.itemsize].T.ravel().view(dtype)
-                    parts[name].append(values.cumsum() if name == self._first else values.copy())
-                    planes = planes[dtype.itemsize :]
-        return {name: np.concatenate(parts.pop(name)) for name in self._dtypes}

@@ -13,7 +13,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from clickflow.llm import arrays
-from clickflow.llm.exchange import MESSAGE_SCHEMA, RecordFormat, bucket_count, deliver, pick
+from clickflow.llm.exchange import MESSAGE_SCHEMA, Buckets, RecordFormat, buckets_for, pick
 from clickflow.llm.frames import Batches, bounded, map_batches, total
 from clickflow.llm.words import BYTES_PER_WORD, Words, windows
 
@@ -56,14 +56,14 @@ def reduced_sets(texts: DataFrame, width: int, percent: int) -> DataFrame:
     many of the first that two linked sets always meet in their prefixes. Both are empty for a set
     that cannot link. ``rank`` is higher the more widely its shingles are shared.
     """
-    buckets = bucket_count(texts.sparkSession, total(texts, "n_bytes") // BYTES_PER_WORD)
+    buckets = buckets_for(texts.sparkSession, total(texts, "n_bytes") // BYTES_PER_WORD)
     send = partial(_send_shingles, width, buckets)
     sent = map_batches(texts.select("node", "text"), send, MESSAGE_SCHEMA)
-    shared = deliver(sent, buckets, partial(_keep_shared, buckets), MESSAGE_SCHEMA)
-    return deliver(shared, buckets, partial(_assemble, percent), SET_SCHEMA)
+    shared = SHINGLES.deliver(sent, buckets, partial(_keep_shared, buckets), MESSAGE_SCHEMA)
+    return SHINGLES.deliver(shared, buckets, partial(_assemble, percent), SET_SCHEMA)
 
 
-def _send_shingles(width: int, buckets: int, batches: Batches) -> Batches:
+def _send_shingles(width: int, buckets: Buckets, batches: Batches) -> Batches:
     """Common shingles travel by their text, so no bucket gets more than a few of one per batch."""
     for batch in bounded(batches, "text"):
         nodes = batch["node"].to_numpy()
@@ -79,7 +79,7 @@ def _send_shingles(width: int, buckets: int, batches: Batches) -> Batches:
         yield from SHINGLES.pack({"node": nodes, "level": SIZE, "name": sizes}, homes, buckets)
 
 
-def _keep_shared(buckets: int, messages: Batches) -> Batches:
+def _keep_shared(buckets: Buckets, messages: Batches) -> Batches:
     records = SHINGLES.unpack(messages)
     uncounted = records["level"] == UNCOUNTED
     name = records["name"][uncounted]

@@ -17,14 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clickflow.llm import arrays
-from clickflow.llm.exchange import (
-    MESSAGE_SCHEMA,
-    RecordFormat,
-    Records,
-    bucket_count,
-    deliver,
-    pick,
-)
+from clickflow.llm.exchange import MESSAGE_SCHEMA, Buckets, RecordFormat, Records, buckets_for, pick
 from clickflow.llm.frames import (
     Batches,
     attach,
@@ -92,28 +85,28 @@ def level_lengths(window: int) -> Iterator[int]:
 def _repeats_among(texts: DataFrame, window: int) -> DataFrame:
     """Per ``node`` with a repeat: its word ``spans`` (start, stop, ...) and its top ``length``."""
     spark = texts.sparkSession
-    buckets = bucket_count(spark, total(texts, "n_bytes") // BYTES_PER_WORD)
+    buckets = buckets_for(spark, total(texts, "n_bytes") // BYTES_PER_WORD)
     first_level = partial(_first_windows, next(level_lengths(window)), buckets)
     candidates = map_batches(texts.select("node", "text"), first_level, MESSAGE_SCHEMA)
     reached = []
     for length, longer in itertools.pairwise(level_lengths(window)):
         keep = partial(_keep_repeated, buckets)
         # Storing the survivors frees the larger shuffle before the next one is written.
-        repeated = settle(deliver(candidates, buckets, keep, MESSAGE_SCHEMA))
+        repeated = settle(WINDOWS.deliver(candidates, buckets, keep, MESSAGE_SCHEMA))
         n_repeated = total(repeated, "n_records")
         if not n_repeated:
             break
-        by_text = partial(deliver, repeated, buckets)
+        by_text = partial(WINDOWS.deliver, repeated, buckets)
         if length >= window:
             describe = partial(_covered_spans, length, length == window)
             reached.append(by_text(describe, REPEAT_SCHEMA))
-        buckets = bucket_count(spark, n_repeated)
+        buckets = buckets_for(spark, n_repeated)
         candidates = by_text(partial(_extend, longer - length, buckets), MESSAGE_SCHEMA)
     levels = reduce(DataFrame.union, reached, small_frame(spark, [], REPEAT_SCHEMA))
     return levels.groupBy("node").agg(F.max("spans"), F.max("length")).toDF(*levels.columns)
 
 
-def _first_windows(length: int, buckets: int, batches: Batches) -> Batches:
+def _first_windows(length: int, buckets: Buckets, batches: Batches) -> Batches:
     for batch in bounded(batches, "text"):
         words = Words.of(batch["text"])
         text, position, name = windows(words.hashes(), words.bounds, length)
@@ -121,7 +114,7 @@ def _first_windows(length: int, buckets: int, batches: Batches) -> Batches:
         yield from _send_to_be_counted({"node": node, "start": start, "name": name}, buckets)
 
 
-def _send_to_be_counted(candidates: Records, buckets: int) -> Batches:
+def _send_to_be_counted(candidates: Records, buckets: Buckets) -> Batches:
     """Send windows to the bucket of their name, which gets one record at most from this call.
 
     Windows that repeat right here need no count. They travel by their text instead, and a single
@@ -137,7 +130,7 @@ def _send_to_be_counted(candidates: Records, buckets: int) -> Batches:
     yield from WINDOWS.pack(notices, told, buckets)
 
 
-def _keep_repeated(buckets: int, messages: Batches) -> Batches:
+def _keep_repeated(buckets: Buckets, messages: Batches) -> Batches:
     candidates = WINDOWS.unpack(messages)
     counts, _ = arrays.occurrences(candidates["name"])
     repeats = (counts > 1) | (candidates["settled"] == 1)
@@ -151,7 +144,7 @@ def _in_text_order(messages: Batches) -> tuple[np.ndarray, np.ndarray, np.ndarra
     return found["node"][order], found["start"][order].astype(np.int64), found["name"][order]
 
 
-def _extend(step: int, buckets: int, messages: Batches) -> Batches:
+def _extend(step: int, buckets: Buckets, messages: Batches) -> Batches:
     """Join each window with the one ``step`` words on, if these and all between them repeat."""
     node, start, name = _in_text_order(messages)
     left = np.flatnonzero((node[:-step] == node[step:]) & (start[:-step] + step == start[step:]))

@@ -2,13 +2,16 @@
 
 import os
 import re
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager
 from random import Random
+from unittest import mock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from clickflow.llm import exchange
 from clickflow.sources.frames import small_frame
 
 # Names that the operators use for their own columns, and some that need quoting.
@@ -58,6 +61,14 @@ def assert_clashes_untouched(rows: Sequence) -> None:
     assert all(row[name] == name for row in rows for name in CLASHING_NAMES)
 
 
+@contextmanager
+def relayed_buckets(spark: SparkSession) -> Iterator[None]:
+    """Make some thousand words travel like those of a huge corpus: in many buckets, by relays."""
+    with mock.patch.multiple(exchange, MOST_BUCKET_RECORDS=2_000, MOST_DIRECT_BUCKETS=1):
+        assert exchange.buckets_for(spark, 20_000) == (4, 3)
+        yield
+
+
 def in_order(rows: Iterable[Sequence]) -> list[tuple]:
     """Rows in an order that does not mind nulls."""
     return sorted(map(tuple, rows), key=repr)

@@ -19,6 +19,7 @@ from tests.llm.support import (
     edited,
     in_order,
     prose,
+    relayed_buckets,
     smallest_linked,
     with_clashes,
     words_of,
@@ -72,6 +73,13 @@ def test_components_match_brute_force_on_odd_rows_with_clashing_columns(spark):
     assert_clashes_untouched(result)
 
 
+def test_components_match_brute_force_when_shingles_travel_through_relays(spark):
+    rows = planted_rows()
+    with relayed_buckets(spark):
+        result = jaccard_components(documents(spark, rows)).drop("text").collect()
+    assert in_order(result) == brute_force(rows)
+
+
 def tangled_rows():
     random = Random(4)
     sets = [random.sample("abcdefghijklmnop", random.randint(3, 9)) for _ in range(160)]

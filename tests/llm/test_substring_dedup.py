@@ -9,7 +9,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from clickflow.llm.arrays import scramble
-from clickflow.llm.exchange import RecordFormat
+from clickflow.llm.exchange import Buckets, RecordFormat, buckets_for
 from clickflow.llm.substring_dedup import level_lengths, remove_repeated_windows
 from clickflow.llm.words import Words
 from tests.llm.support import (
@@ -18,6 +18,7 @@ from tests.llm.support import (
     edited,
     in_order,
     prose,
+    relayed_buckets,
     with_clashes,
     words_of,
 )
@@ -87,6 +88,13 @@ def test_matches_brute_force_with_a_hot_passage_and_no_broadcasts(spark):
     assert in_order(result) == brute_force(rows, 13)
 
 
+def test_matches_brute_force_when_windows_travel_through_relays(spark):
+    rows = planted_rows()
+    with relayed_buckets(spark):
+        result = remove_repeated_windows(documents(spark, rows)).select(COLUMNS).collect()
+    assert in_order(result) == brute_force(rows, 35)
+
+
 def test_no_rows_and_bad_window(spark):
     assert remove_repeated_windows(documents(spark, [])).collect() == []
     with pytest.raises(ValueError):
@@ -114,5 +122,15 @@ def test_words_and_their_hashes(texts):
 def test_records_survive_packing(records, buckets):
     layout = RecordFormat(node="<i8", level="u1")
     node, level = np.array(records, np.int64).reshape(-1, 2).T
-    back = layout.unpack(layout.pack({"node": node, "level": level}, scramble(level), buckets))
+    sent = layout.pack({"node": node, "level": level}, scramble(level), Buckets(buckets))
+    back = layout.unpack(sent)
     assert sorted(zip(back["node"].tolist(), back["level"].tolist())) == sorted(records)
+
+
+@pytest.mark.parametrize("corpus_words", [10**8, 10**10, 10**13])
+def test_a_record_costs_about_ten_bytes_however_large_the_corpus(spark, corpus_words):
+    name = scramble(np.arange(300_000))
+    records = {"node": np.arange(len(name)) // 500, "name": name}
+    layout = RecordFormat(node="<i8", name="<u8")
+    [messages] = layout.pack(records, name, buckets_for(spark, corpus_words))
+    assert messages.nbytes < 13 * len(name)
