@@ -32,8 +32,8 @@ def join_windows(
     Both tables are stored and hold each window once. ``is_enough(covered, n_tokens)`` says whether
     an alignment covers enough of its item; the matches of those that cannot may be left out.
     """
-    form = F.xxhash64("digest", "verbatim").alias("form")
-    entries = items.select(form, "hash", "start", "n_tokens", F.struct("*", form).alias("entry"))
+    entries = items.withColumn("entry", F.struct(*items.drop("hash", "verbatim").columns))
+    entries = entries.select(_form(), "hash", "start", "n_tokens", "entry")
     entries = attach(entries, F.col("form"), _stock_tokens(entries, width, is_enough))
     own_tokens = F.array_except(_tokens_from(F.col("start"), width), "stock")
     is_anchor = F.isnull("stock") | (F.size(own_tokens) > 0)
@@ -42,6 +42,11 @@ def join_windows(
     return anchored.unionByName(suspects.join(expected, ["digest", "start", "hash"]))
 
 
+def _form() -> Column:
+    """A key for the verbatim or the template form of an entry's item."""
+    return F.xxhash64("entry.digest", "verbatim").alias("form")
+
+
 def _tokens_from(start: Column, width: int) -> Column:
     return F.sequence(start, start + width - 1)
 
@@ -84,12 +89,13 @@ def _anchor_matches(suspects: DataFrame, anchors: DataFrame) -> DataFrame:
 
 def _expected_windows(anchored: DataFrame, set_aside: DataFrame) -> DataFrame:
     """Where in its document each anchored alignment would have each ``entry`` set aside."""
-    by_form = settle(set_aside.groupBy("form").agg(F.collect_list("entry").alias("entries")))
+    windows = F.collect_list(F.struct("hash", "entry")).alias("windows")
+    by_form = settle(set_aside.groupBy("form").agg(windows))
     offset = (F.col("start") - F.col("entry.start")).alias("offset")
     start = (F.col("offset") + F.col("entry.start")).alias("start")
     return (
-        attach(anchored.select("digest", "entry.form", offset), F.col("form"), by_form)
-        .withColumn("entry", F.explode("entries"))
-        .select("digest", start, "entry.hash", "entry")
+        attach(anchored.select("digest", _form(), offset), F.col("form"), by_form)
+        .select("digest", "offset", F.inline("windows"))
+        .select("digest", start, "hash", "entry")
         .distinct()
     )
