@@ -82,6 +82,10 @@ class Form(NamedTuple):
 
 def canonical_tokens(text: str) -> list[tuple[str, Kind]]:
     """The case-folded text and the kind of each token."""
+    # Most calls are for one plain word, which needs neither normalizing nor splitting.
+    word = text.lstrip(" ")
+    if word.isascii() and word.isalpha() and word.islower():
+        return [KNOWN_WORDS.get(word) or (word, Kind.WORD)]
     tokens = []
     for token in TOKEN.findall(unicodedata.normalize("NFKC", text)):
         folded = token.casefold()
@@ -118,10 +122,10 @@ def _piece_cache() -> PieceCache:
 
 
 def _encode_pieces(pieces: list[str]) -> tuple[list[int], list[int]]:
-    tokenized = list(map(canonical_tokens, pieces))
-    codes = [
-        xxhash.xxh3_64_intdigest(text) & ~KIND_MASK | kind
-        for tokens in tokenized
-        for text, kind in tokens
-    ]
-    return codes, list(map(len, tokenized))
+    codes, lengths = [], []
+    for piece in pieces:
+        tokens = canonical_tokens(piece)
+        lengths.append(len(tokens))
+        for text, kind in tokens:
+            codes.append(xxhash.xxh3_64_intdigest(text) & ~KIND_MASK | kind)
+    return codes, lengths

@@ -130,6 +130,11 @@ def test_items_that_share_most_windows_match_brute_force(spark, monkeypatch):
     assert {0, 1, 2} <= {n_items for _, n_items, _ in expected}
 
 
+@pytest.mark.parametrize("word", ["sea", " sea", " miles", " she", " ten", " Tom", " ﬁne", "a1"])
+def test_a_word_alone_gives_the_same_tokens_as_in_a_sentence(word):
+    assert canonical_tokens(word) == canonical_tokens(f"and {word}.")[1:-1]
+
+
 def test_empty_tables(docs, benchmark):
     assert flag_contamination(docs.limit(0), benchmark).collect() == []
     assert drop_contaminated(docs, benchmark.limit(0)).count() == docs.count()
