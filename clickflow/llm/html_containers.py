@@ -35,13 +35,19 @@ class ScoredPage:
             max(element.chars - element.link_chars, element.chars / 10) if wanted else 0.0
             for element, wanted in zip(self._elements, self._wanted)
         ]
+        # Whatever holds a title can be the article, also a list item or a custom element.
+        self._titled = {
+            element.parent
+            for element in compress(self._elements, self._wanted)
+            if element.tag.name == "h1"
+        }
         self._containers: dict[str, list[int]] = {"body": [0]}
         for number in range(len(self._elements) - 1, 0, -1):
             element, score = self._elements[number], self._scores[number]
-            if element.tag.name in CONTAINERS:
+            is_container = element.tag.name in CONTAINERS
+            if is_container or number in self._titled:
                 self._containers.setdefault(element.path, []).append(number)
-                score *= INHERITED_SHARE
-            self._scores[element.parent] += score
+            self._scores[element.parent] += score * INHERITED_SHARE if is_container else score
 
     def paths(self) -> list[str]:
         """The paths of the containers that hold wanted text."""
@@ -56,13 +62,8 @@ class ScoredPage:
         around = [best]
         while around[-1]:
             around.append(self._elements[around[-1]].parent)
-        titled = {
-            element.parent
-            for element, wanted in zip(self._elements, self._wanted)
-            if wanted and element.tag.name == "h1"
-        }
-        if not titled.isdisjoint(around[:-1][:2]):
-            best = next(number for number in around if number in titled)
+        if not self._titled.isdisjoint(around[:-1][:2]):
+            best = next(number for number in around if number in self._titled)
         articles = (number for number in around if self._elements[number].tag.name == "article")
         return self._elements[next(articles, best)].path
 

@@ -57,16 +57,21 @@ def own_text(page):
             [f"{LONG} a", "b"],
         ),
         ("<div class=banner><h1>Site</h1>Motto</div><article></article>", []),
+        (f"<p>top</p><app-post><h1>T</h1><div><p>{LONG}</div></app-post>", ["T", LONG]),
+        (f"<ul><li><h1>T</h1><section><p>{LONG}</section></ul>", ["T", LONG]),
         ("<div>" * 20_000 + "deep", ["deep"]),
         ("<p>a</p>" + "<b c='" * 20_000, ["a"]),
     ],
-    ids=range(13),
+    ids=range(15),
 )
 def test_single_pages(page, blocks):
     assert own_text(page) == "\n\n".join(blocks)
 
 
-FRAGMENTS = "<p> </p> <div> </div> <li> <td> <tr> <a <a/href=x> </a> <nav> <!-- --> > x &# <main>"
+FRAGMENTS = """
+    <p> </p> <div> </div> <li> <td> <tr> <a <a/href=x> </a> <nav> <!-- --> > x &# <main>
+    <h1>x</h1> <header> <article> <x-y> <div>xxxxxxxx</div>
+"""
 
 
 @settings(max_examples=300)
