@@ -49,6 +49,10 @@ class ScoredPage:
                 self._containers.setdefault(element.path, []).append(number)
             self._scores[element.parent] += score * INHERITED_SHARE if is_container else score
 
+    def all_paths(self) -> list[str]:
+        """The paths of all containers, empty ones too."""
+        return list(self._containers)
+
     def paths(self) -> list[str]:
         """The paths of the containers that hold wanted text."""
         return [path for path in self._containers if self._path_score(path)]

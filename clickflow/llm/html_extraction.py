@@ -8,16 +8,30 @@ then extracted by the paths that won.
 from collections import Counter
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clickflow.llm.arrays import strings, structs
-from clickflow.llm.frames import Batches, attach, bounded, map_batches, settle, text_of, with_fields
+from clickflow.llm.frames import (
+    Batches,
+    attach,
+    bounded,
+    digest_of,
+    map_batches,
+    settle,
+    text_of,
+    text_udf,
+    with_fields,
+)
 from clickflow.llm.html_containers import ScoredPage
 from clickflow.workspace import unique_name
 
 HOST_IN_URL = r"^\s*(?:[a-z][a-z0-9+.-]*:)?//(?:[^/?#@]*@)?(?:www\.)?([^/?#:\s]+)"
 
+# Up to this many winning paths go to each page of their host as one list. The pages of a host with
+# more look up their own paths among them, which gives the same result.
+LISTED_PATHS = 16
+
 
 def host_of(url_col: str) -> Column:
     """A URL's host in lower case, without ``www.`` and port; null if it has none."""
@@ -26,30 +40,22 @@ def host_of(url_col: str) -> Column:
 
 
 def vote_on_paths(
-    pages: DataFrame,
-    min_votes: int = 2,
-    paths_per_host: int = 16,
-    url_col: str = "url",
-    html_col: str = "html",
+    pages: DataFrame, min_votes: int = 2, url_col: str = "url", html_col: str = "html"
 ) -> DataFrame:
-    """For each ``host``, its winning ``paths``, the one with the most votes first.
+    """One row for each winning ``path`` of a ``host``, with its ``votes``.
 
     A path wins if it has ``min_votes`` and is the choice of more than half of the pages that have
-    text under it, so a host gets a winner for each of its commonest templates. Ties go by the
-    path's text. Every row with a host votes, and tasks add up their votes before the shuffle.
+    text under it, so a host gets a winner for each of its templates, however many. Every row with a
+    host votes, and tasks add up their votes before the shuffle.
     """
     voters = pages.select(host_of(url_col).alias("host"), text_of(html_col).alias("html"))
     schema = "host string, path string, pages bigint, votes bigint"
-    by_votes = Window.partitionBy("host").orderBy(F.desc("votes"), "path")
     return (
         map_batches(voters.where(F.isnotnull("host")), _count_votes, schema)
         .groupBy("host", "path")
         .agg(F.sum("pages").alias("pages"), F.sum("votes").alias("votes"))
         .where((F.col("votes") >= min_votes) & (2 * F.col("votes") > F.col("pages")))
-        .withColumn("rank", F.row_number().over(by_votes))
-        .where(F.col("rank") <= paths_per_host)
-        .groupBy("host")
-        .agg(F.array_sort(F.collect_list(F.struct("rank", "path")))["path"].alias("paths"))
+        .select("host", "path", "votes")
     )
 
 
@@ -66,6 +72,7 @@ def extract_main_text(
     references are decoded, white space within a block becomes one space, and an empty line
     separates blocks.
 
+    Of several winning paths a page takes that with the most votes, and ties go by the path's text.
     A page without a host, or without any of its host's winning paths, uses its own best container.
     A null or empty page gives an empty text and no path. Pages of any length and depth are read
     whole. Every row stays, repeated ones too, with its columns; those named like the added ones
@@ -73,11 +80,54 @@ def extract_main_text(
     """
     if host_paths is None:
         host_paths = vote_on_paths(pages, url_col=url_col, html_col=html_col)
-    winners = unique_name("winners")
-    table = settle(host_paths.select("host", F.col("paths").alias(winners)))
-    informed = attach(pages, host_of(url_col), table)
+    winners, html = unique_name("winners"), text_of(html_col)
+    informed = _with_winners(pages, host_of(url_col), html, settle(host_paths), winners)
     fields = "text string, path string, by_consensus boolean"
-    return with_fields(informed, _extract, fields, text_of(html_col), F.col(winners)).drop(winners)
+    return with_fields(informed, _extract, fields, html, F.col(winners)).drop(winners)
+
+
+def _with_winners(
+    pages: DataFrame, host: Column, html: Column, host_paths: DataFrame, name: str
+) -> DataFrame:
+    """Add as ``name`` a ranked list of the host's winning paths, with all that the page has."""
+    crowded = settle(host_paths.groupBy("host").count().where(F.col("count") > LISTED_PATHS))
+    by_host = (
+        attach(host_paths, F.col("host"), crowded)
+        .withColumn("votes", F.when(F.isnull("count"), F.col("votes")))
+        .groupBy("host")
+        .agg(_ranked_paths().alias(name))
+    )
+    informed = attach(pages, host, settle(by_host))
+    if crowded.isEmpty():
+        return informed
+
+    # Only the crowded hosts were given an empty list.
+    unlisted = F.size(name).eqNullSafe(0)
+    page, key = digest_of(F.concat_ws(" ", host, html)), F.concat_ws(" ", "host", "path")
+    paths_of = text_udf(pages.sparkSession, _all_paths, "array<string>")
+    own_paths = settle(
+        informed.where(unlisted)
+        .select(page.alias("page"), host.alias("host"), paths_of(html).alias("paths"))
+        .dropDuplicates(["page"])
+        .select("page", "host", F.explode("paths").alias("path"))
+    )
+    by_page = (
+        attach(own_paths, key, host_paths.select(key.alias("key"), "votes"))
+        .groupBy("page")
+        .agg(_ranked_paths().alias(name))
+    )
+    return informed.where(~unlisted).union(attach(informed.where(unlisted), page, settle(by_page)))
+
+
+def _ranked_paths() -> Column:
+    """A group's paths that have ``votes``, those with the most first."""
+    entry = F.when(F.isnotnull("votes"), F.struct(-F.col("votes"), "path"))
+    return F.array_sort(F.collect_list(entry))["path"]
+
+
+def _all_paths(pages: pa.Array) -> pa.Array:
+    paths = [ScoredPage(html).all_paths() for html in strings(pages)]
+    return pa.array(paths, pa.list_(pa.string()))
 
 
 def _count_votes(batches: Batches) -> Batches:

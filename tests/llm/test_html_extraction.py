@@ -1,5 +1,6 @@
 import html
 import re
+from contextlib import nullcontext
 from random import Random
 
 import pytest
@@ -8,10 +9,10 @@ from hypothesis import strategies as st
 
 from clickflow.llm import plans
 from clickflow.llm.html_containers import ScoredPage
-from clickflow.llm.html_extraction import extract_main_text, vote_on_paths
+from clickflow.llm.html_extraction import LISTED_PATHS, extract_main_text, vote_on_paths
 from clickflow.sources.frames import read_dataset, small_frame
 from tests.llm.support import assert_clashes_untouched, prose, with_clashes
-from tests.support import large_scale_plans
+from tests.support import large_scale_plans, rows_of
 
 SCHEMA = "page_id bigint, url string, html string"
 LONG = "A sentence of some length, as articles have them. " * 4 + "End."
@@ -117,8 +118,10 @@ def site():
 
 def test_the_host_outvotes_misleading_pages_on_odd_rows(spark):
     pages = small_frame(spark, site(), SCHEMA + ", expected string")
-    votes = dict(map(tuple, vote_on_paths(pages).collect()))
-    assert votes == {"news.example.org": ["body>div.c.w>div.k.post", "body>main"]}
+    assert rows_of(vote_on_paths(pages)) == [
+        ("news.example.org", "body>div.c.w>div.k.post", 9),
+        ("news.example.org", "body>main", 4),
+    ]
     assert own_text(site()[0][2]) != site()[0][3]
     with large_scale_plans(spark):
         result = extract_main_text(with_clashes(pages, "text", "host")).collect()
@@ -127,6 +130,22 @@ def test_the_host_outvotes_misleading_pages_on_odd_rows(spark):
     assert_clashes_untouched(result)
 
 
+@pytest.mark.parametrize("sized_plans", [nullcontext, large_scale_plans])
+def test_every_template_of_a_crowded_host_gets_its_consensus(spark, sized_plans):
+    rows = site()
+    for theme in range(1, 3 * LISTED_PATHS):
+        for article, chatter in [(LONG, "hi"), (f"{LONG} More.", "hi"), ("short", LONG)]:
+            page = f"<div class={'t' * theme}>{site_page(0, article, chatter)}</div>"
+            rows.append((100 + len(rows), "https://news.example.org/blog", page, article))
+    pages = small_frame(spark, rows, SCHEMA + ", expected string")
+    with sized_plans(spark):
+        result = extract_main_text(with_clashes(pages, "page", "votes", "count", "host")).collect()
+    assert len(result) == len(rows)
+    assert [row.text for row in result] == [row.expected for row in result]
+    assert all(row.by_consensus for row in result if row.expected == "short")
+    assert_clashes_untouched(result)
+
+
 def test_sample_pages_give_their_articles(spark, sample_dir):
     pages = {row.page_id: row.html for row in read_dataset(spark, sample_dir, "pages").collect()}
     for row in plans.page_main_text(spark, sample_dir).collect():
