@@ -19,8 +19,9 @@ FIELD_BYTES = 8
 # A key that just fills one task shows up about this often when key frequencies are estimated.
 SIGHTINGS_PER_TASK = 200
 
-# Keys that are split over several tasks. Any other key holds under a 10,000th of the rows.
-MAX_SPLIT_KEYS = 10_000
+# So many of the frequent keys are split, or one per shuffle partition if that is more. Any further
+# key then holds fewer rows than an average partition, and splitting it would gain nothing.
+SPLIT_KEYS = 10_000
 
 
 def measured_bytes(df: DataFrame) -> int:
@@ -102,6 +103,7 @@ def _key_splits(rows: DataFrame, keys: list[str]) -> DataFrame:
     spark = rows.sparkSession
     task_rows = settings.GROUP_ROWS.of(spark)
     fraction = min(1.0, SIGHTINGS_PER_TASK / task_rows)
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
     frequent = (
         rows.select(F.xxhash64(*keys).alias("_key_hash"))
         .sample(fraction=fraction, seed=0)
@@ -109,7 +111,7 @@ def _key_splits(rows: DataFrame, keys: list[str]) -> DataFrame:
         .agg((F.count("*") / (fraction * task_rows)).alias("tasks"))
         .where(F.col("tasks") > 1)
         .orderBy(F.desc("tasks"))
-        .take(MAX_SPLIT_KEYS)
+        .take(max(SPLIT_KEYS, partitions))
     )
     splits = [(key_hash, math.ceil(tasks)) for key_hash, tasks in frequent]
     return small_frame(spark, splits, "_key_hash bigint, _parts bigint")

@@ -1,5 +1,7 @@
 """Feature tables and lookups."""
 
+from unittest import mock
+
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
@@ -106,6 +108,20 @@ def test_a_hot_key_and_null_keys_are_spread_over_tasks(spark):
     assert sum(sizes) == 90_000 and max(sizes) < 2 * 3000
 
 
+def test_the_number_of_split_keys_grows_with_the_partitions(spark):
+    rows = spark.range(0, 90_000, 1, 4).selectExpr("id", "id % 6 AS key")
+    table = spark.range(6).selectExpr("id AS key", "id AS value")
+    spread = {settings.GROUP_ROWS.key: 200, "spark.sql.shuffle.partitions": 30}
+    with (
+        large_scale_plans(spark),
+        session_settings(spark, spread),
+        mock.patch("clickflow.operators.joins.SPLIT_KEYS", 1),
+    ):
+        profile = partition_profile(lookup_join(rows, [table], ["key"]))
+        sizes = [n_rows for _, n_rows in profile.collect()]
+    assert sum(sizes) == 90_000 and max(sizes) < 2 * 3000
+
+
 def test_the_broadcast_check_sees_through_compression(spark, tmp_path):
     spark.range(1000).selectExpr("id AS key", "array(repeat('x', 3000)) AS v").write.parquet(
         str(tmp_path / "t")
