@@ -42,9 +42,10 @@ class MatchRule:
     """When an alignment counts.
 
     Its windows of ``window`` tokens must cover ``enough_tokens`` of the item, or ``enough_share``
-    of it. A template window needs half of its tokens to be plain words, and items with fewer tokens
-    than a window match nothing. Consistency is 1 if the slots' values in the item and in the
-    document correspond one to one, and falls with each value that has a second partner.
+    of it. The tokens covered must include at least `min_plain` plain words, so one list of numbers
+    does not match another. Items with fewer tokens than a window match nothing. Consistency is 1 if
+    the slots' values in the item and in the document correspond one to one, and falls with each
+    value that has a second partner.
     """
 
     window: int = 6
@@ -52,6 +53,11 @@ class MatchRule:
     enough_share: float = 0.8
     min_consistency: float = 0.9
 
+    @property
+    def min_plain(self) -> int:
+        """The fewest tokens of a whole alignment that are no placeholders: half a window."""
+        return (self.window + 1) // 2
+
     def is_enough(self, covered: Column, n_tokens: Column) -> Column:
         """Whether so many ``covered`` tokens are enough of an item that has ``n_tokens``."""
         return (covered >= self.enough_tokens) | (covered / n_tokens >= self.enough_share)
@@ -111,9 +117,11 @@ def _leaks(
     texts = docs.select(digest_of(text_of(text_col)), text_of(text_col)).toDF("digest", "text")
     passing = map_batches(texts, partial(_windows, rule.window, bloom), WINDOW_SCHEMA)
     # Exact copies have the same windows, and are aligned once.
-    matches = join_windows(settle(passing.distinct()), items, rule.window, rule.is_enough)
+    suspects = settle(passing.distinct())
+    matches = join_windows(suspects, items, rule.window, rule.is_enough, rule.min_plain)
     accepted = _alignments(matches).where(
         rule.is_enough(F.col("covered"), F.col("n_tokens"))
+        & (F.col("n_plain") >= rule.min_plain)
         & (F.col("consistency") >= rule.min_consistency)
     )
     order = F.struct((-F.col("share")).alias("gap"), (~F.col("verbatim")).alias("changed"), "id")
@@ -161,7 +169,8 @@ def _windows(window: int, bloom: Broadcast | None, batches: Batches) -> Batches:
             text = np.searchsorted(form.bounds, at, "right") - 1
             slots = form.slots.view(np.int64)[at[:, None] + np.arange(window)]
             usable = at + window <= form.bounds[text + 1]
-            usable &= 2 * np.count_nonzero(slots, axis=1) <= window
+            # No alignment counts without a plain word, so bare tables of numbers are not shuffled.
+            usable &= np.isin(text, text[usable & ~slots.all(axis=1)])
             at, text, slots = at[usable], text[usable], slots[usable]
             yield pa.record_batch(
                 {
@@ -185,7 +194,10 @@ def _passing(hashes: np.ndarray, words: np.ndarray) -> np.ndarray:
 
 
 def _alignments(matches: DataFrame) -> DataFrame:
-    """The tokens ``covered``, the item's ``share`` and the ``consistency`` of each alignment."""
+    """The tokens ``covered``, the item's ``share`` and the ``consistency`` of each alignment.
+
+    ``n_plain`` of those tokens are plain words.
+    """
     tokens = matches.select(
         "digest",
         "verbatim",
@@ -213,6 +225,7 @@ def _alignments(matches: DataFrame) -> DataFrame:
     )
     return tokens.groupBy("digest", "verbatim", "item", "id", "n_tokens", "offset").agg(
         F.count("*").alias("covered"),
+        F.count_if(F.col("asked") == 0).alias("n_plain"),
         (F.count("*") / F.col("n_tokens")).alias("share"),
         F.coalesce(one_to_one, F.lit(1.0)).alias("consistency"),
     )

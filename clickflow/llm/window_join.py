@@ -1,10 +1,11 @@
 """Hash-join the windows of documents and of benchmark items, without pairing on stock phrases.
 
 A phrase such as "which of the following is the" can stand in thousands of items and in millions of
-documents, and a plain join would pair them all. Each item therefore sets aside its most widely
-shared windows, as many as together are too short to count. The others are its anchors, and an
-alignment that counts must hold one. Only anchors are joined; the windows set aside are then looked
-up at the places where those alignments expect them. No alignment that counts loses a window.
+documents, and a plain join would pair them all. So it is with windows that are mostly placeholders.
+Each item therefore sets aside its windows without a plain word, then its most widely shared ones,
+then those richest in placeholders, as many as together cannot count. The others are its anchors,
+and an alignment that counts must hold one. Only anchors are joined; the windows set aside are then
+looked up where those alignments expect them. No alignment that counts loses a window.
 """
 
 from collections.abc import Callable
@@ -23,20 +24,24 @@ WINDOW_SCHEMA = (
 # The anchors that share a hash are listed in parts of about this many.
 ANCHORS_PER_PART = 256
 
+IsEnough = Callable[[Column, Column], Column]
+
 
 def join_windows(
-    suspects: DataFrame, items: DataFrame, width: int, is_enough: Callable[[Column, Column], Column]
+    suspects: DataFrame, items: DataFrame, width: int, is_enough: IsEnough, min_plain: int
 ) -> DataFrame:
     """The windows of ``suspects``, each beside an ``entry`` that it matches: a row of ``items``.
 
     Both tables are stored and hold each window once. ``is_enough(covered, n_tokens)`` says whether
-    an alignment covers enough of its item; the matches of those that cannot may be left out.
+    an alignment covers enough of its item, and it needs ``min_plain`` plain words, at least one.
+    The matches of alignments that cannot meet both may be left out.
     """
     entries = items.withColumn("entry", F.struct(*items.drop("hash", "verbatim").columns))
-    entries = entries.select(_form(), "hash", "start", "n_tokens", "entry")
-    entries = attach(entries, F.col("form"), _stock_tokens(entries, width, is_enough))
-    own_tokens = F.array_except(_tokens_from(F.col("start"), width), "stock")
-    is_anchor = F.isnull("stock") | (F.size(own_tokens) > 0)
+    n_plain = F.size(F.filter("slots", lambda value: value == 0)).alias("n_plain")
+    entries = entries.select(_form(), "hash", "start", "n_tokens", n_plain, "entry")
+    entries = attach(entries, F.col("form"), _stock_tokens(entries, width, is_enough, min_plain))
+    own_tokens = F.array_except(_tokens(), "stock")
+    is_anchor = (F.col("n_plain") > 0) & (F.isnull("stock") | (F.size(own_tokens) > 0))
     anchored = _anchor_matches(suspects, entries.where(is_anchor))
     expected = _expected_windows(anchored, entries.where(~is_anchor))
     return anchored.unionByName(suspects.join(expected, ["digest", "start", "hash"]))
@@ -47,28 +52,42 @@ def _form() -> Column:
     return F.xxhash64("entry.digest", "verbatim").alias("form")
 
 
-def _tokens_from(start: Column, width: int) -> Column:
-    return F.sequence(start, start + width - 1)
+def _tokens() -> Column:
+    """The ``position`` of each token of an entry, and whether it is a ``plain`` word."""
+    return F.transform(
+        "entry.slots",
+        lambda value, k: F.struct(
+            (F.col("entry.start") + k).alias("position"), (value == 0).alias("plain")
+        ),
+    )
 
 
-def _stock_tokens(
-    entries: DataFrame, width: int, is_enough: Callable[[Column, Column], Column]
-) -> DataFrame:
-    """Per ``form`` of an item that shares windows, the ``stock`` positions that it sets aside."""
+def _stock_tokens(entries: DataFrame, width: int, is_enough: IsEnough, min_plain: int) -> DataFrame:
+    """Per ``form`` of an item with common windows, the ``stock`` tokens that it sets aside.
+
+    Windows without a plain word are set aside in any case. Their tokens are counted, not listed,
+    so the stock stays short; counting a token twice only makes for more anchors.
+    """
 
-    def widen(stock: Column, start: Column) -> Column:
-        wider = F.array_union(stock, _tokens_from(start, width))
-        return F.when(is_enough(F.size(wider), F.col("n_tokens")), stock).otherwise(wider)
+    def widen(stock: Column, tokens: Column) -> Column:
+        wider = F.array_union(stock, tokens)
+        is_long = is_enough(F.size(wider) + F.col("n_bare"), F.col("n_tokens"))
+        has_words = F.size(F.filter(wider, lambda token: token["plain"])) >= min_plain
+        return F.when(is_long & has_words, stock).otherwise(wider)
 
     shared = settle(entries.groupBy("hash").count().where("count > 1"))
-    commonest_first = F.sort_array(F.collect_list(F.struct("count", "start")), asc=False)["start"]
-    stock = F.aggregate("starts", F.array().cast("array<bigint>"), widen)
+    is_bare, n_slots = F.col("n_plain") == 0, width - F.col("n_plain")
+    ranked = F.when(~is_bare, F.struct(F.zeroifnull("count"), n_slots, "tokens"))
+    commonest_first = F.sort_array(F.collect_list(ranked), asc=False)["tokens"]
+    bare = F.array_distinct(F.flatten(F.collect_list(F.when(is_bare, F.col("tokens.position")))))
+    no_tokens = F.array().cast("array<struct<position: bigint, plain: boolean>>")
     return settle(
         attach(entries, F.col("hash"), shared)
-        .where(F.isnotnull("count"))
+        .where(F.isnotnull("count") | (2 * n_slots > width))
+        .withColumn("tokens", _tokens())
         .groupBy("form", "n_tokens")
-        .agg(commonest_first.alias("starts"))
-        .select("form", stock.alias("stock"))
+        .agg(commonest_first.alias("windows"), F.size(bare).alias("n_bare"))
+        .select("form", F.aggregate("windows", no_tokens, widen).alias("stock"))
     )
 
 
@@ -93,9 +112,9 @@ def _expected_windows(anchored: DataFrame, set_aside: DataFrame) -> DataFrame:
     by_form = settle(set_aside.groupBy("form").agg(windows))
     offset = (F.col("start") - F.col("entry.start")).alias("offset")
     start = (F.col("offset") + F.col("entry.start")).alias("start")
+    alignments = anchored.select("digest", _form(), offset).distinct()
     return (
-        attach(anchored.select("digest", _form(), offset), F.col("form"), by_form)
+        attach(alignments, F.col("form"), by_form)
         .select("digest", "offset", F.inline("windows"))
         .select("digest", start, "hash", "entry")
-        .distinct()
     )

@@ -1,11 +1,12 @@
 from random import Random
 from unittest import mock
 
+import pyarrow as pa
 import pytest
 
 from clickflow.llm import decontamination, window_join
 from clickflow.llm.decontamination import MatchRule, drop_contaminated, flag_contamination
-from clickflow.llm.templates import Kind, canonical_tokens
+from clickflow.llm.templates import Kind, canonical_tokens, forms_of
 from clickflow.sources.frames import read_dataset, small_frame
 from tests.llm.support import assert_clashes_untouched, documents, prose, with_clashes
 from tests.support import assert_same_rows, large_scale_plans, rows_of
@@ -130,6 +131,61 @@ def test_items_that_share_most_windows_match_brute_force(spark, monkeypatch):
     assert {0, 1, 2} <= {n_items for _, n_items, _ in expected}
 
 
+def test_questions_dense_in_parameters_are_caught_whole(spark):
+    # Made-up questions. Every window of the second has four placeholders or more.
+    speed = "{} drives {} {u} in {} hours and {} {u} in {} hours. What is his average speed?"
+    mixture = "{} mixes {} {u}, {} {u} and {} {u}, {} {u} with {} {u}, {} {u}"
+    median = "find the median of " + ", ".join(["{}"] * 20)
+    items = [
+        speed.format("Tom", 60, 2, 90, 3, u="miles"),
+        mixture.format("Ann", *range(6), u="cups"),
+        median.format(*range(20)),
+    ]
+    texts = [
+        speed.format("Raj", 80, 4, 50, 5, u="km"),
+        mixture.format("Sue", *range(10, 16), u="ml"),
+        median.format(*range(30, 50)),
+        speed.format("Raj", 7, 7, 7, 7, u="km"),
+        median.format(*range(30, 50)).replace("find the median", "a row"),
+    ]
+    result = flag_contamination(documents(spark, enumerate(texts)), items_of(spark, items))
+    leaks = result.where("contaminated").select("doc_id", "item_id", "item_share", "match_kind")
+    assert rows_of(leaks) == [(k, k, 1.0, "template") for k in range(3)]
+
+
+def best_template_share(text, item, rule):
+    """Like `best_share` for the template forms, whatever fills their slots."""
+    given, asked = (forms_of(pa.array([each]))[1] for each in (text, item))
+    words, symbols, shares = given.symbols.tolist(), asked.symbols.tolist(), []
+    for offset in range(-len(symbols), len(words)):
+        covered = set()
+        for k in range(max(0, -offset), len(symbols) - rule.window + 1):
+            if symbols[k:][: rule.window] == words[offset + k :][: rule.window]:
+                covered.update(range(k, k + rule.window))
+        share = len(covered) / len(symbols)
+        is_long = len(covered) >= rule.enough_tokens or share >= rule.enough_share
+        if is_long and 2 * sum(asked.slots[k] == 0 for k in covered) >= rule.window:
+            shares.append(share)
+    return max(shares, default=None)
+
+
+def test_items_full_of_placeholders_match_brute_force(spark):
+    random, rule = Random(13), MatchRule(min_consistency=0)
+
+    def drawn(n, number):
+        tokens = ["x", "y", f"{number},"]
+        lengths = [random.randint(6, 30) for _ in range(n)]
+        return sorted({" ".join(random.choices(tokens, [3, 1, 9], k=k)) for k in lengths})
+
+    items, texts, expected = drawn(30, 1), drawn(100, 2), []
+    for doc_id, text in enumerate(texts):
+        shares = list(filter(None, (best_template_share(text, item, rule) for item in items)))
+        expected.append((doc_id, len(shares), max(shares, default=None)))
+    result = flag_contamination(documents(spark, enumerate(texts)), items_of(spark, items), rule)
+    assert_same_rows(rows_of(result.select("doc_id", "n_items", "item_share")), expected)
+    assert {0, 1, 2} <= {n_items for _, n_items, _ in expected}
+
+
 @pytest.mark.parametrize("word", ["sea", " sea", " miles", " she", " ten", " Tom", " ﬁne", "a1"])
 def test_a_word_alone_gives_the_same_tokens_as_in_a_sentence(word):
     assert canonical_tokens(word) == canonical_tokens(f"and {word}.")[1:-1]
