@@ -1,6 +1,5 @@
 """A forest with its encoding as one ``PipelineModel``, which Spark loads without this library."""
 
-from collections import defaultdict
 from dataclasses import replace
 
 from pyspark.ml import PipelineModel
@@ -9,32 +8,36 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from clickflow import settings
 from clickflow.functions.numeric import predicted_class
 from clickflow.models.encoding import FEATURES
 from clickflow.models.learners import MIN_DERIVED_BINS, Forest
 from clickflow.models.training import TrainingData
-from clickflow.operators.vocabulary import index_column
+from clickflow.operators.vocabulary import Vocabulary, index_column
 
 
 def fit_portable_forest(data: TrainingData, forest: Forest = Forest()) -> PipelineModel:
     """Fit a pipeline of Spark's own indexers, assembler and forest, for unencoded inputs.
 
     Such an indexer has one slot per column and keeps its values within the model. The forest thus
-    gets as many bins as the widest column needs, and the vocabulary has to fit on one machine; for
-    larger ones use a `ModelPackage`, whose vocabulary stays a table.
+    gets as many bins as the widest column needs, and the vocabulary has to fit on one machine. One
+    beyond `settings.PORTABLE_BYTES` is refused before fitting, never shortened; for such use a
+    `ModelPackage`, whose vocabulary stays a table.
     """
-    vocabulary = data.vocabulary
+    vocabulary, limit = data.vocabulary, settings.PORTABLE_BYTES.of(data.spark)
+    if vocabulary.n_bytes > limit:
+        raise ValueError(
+            f"The vocabulary takes {vocabulary.n_bytes:,} bytes, and a portable model may hold "
+            f"{limit:,}. Raise {settings.PORTABLE_BYTES.key} or use a ModelPackage."
+        )
     widest = max(vocabulary.sizes.values(), default=0)
     bins = max(forest.max_bins or MIN_DERIVED_BINS, widest + 1)
     classifier = data.fit(replace(forest, max_bins=bins)).classifier
     indexed = [index_column(name) for name in vocabulary.columns]
     assembler = VectorAssembler(inputCols=[*data.numeric, *indexed], outputCol=FEATURES)
-    values = defaultdict(list)
-    for entry in sorted(vocabulary.entries.collect(), key=lambda entry: entry.category_index):
-        values[entry.column_name].append(entry.value)
     indexers = [
-        StringIndexerModel.from_labels(values[name], name, index_column(name), "keep")
-        for name in vocabulary.columns
+        StringIndexerModel.from_labels(labels, name, index_column(name), "keep")
+        for name, labels in _labels(vocabulary).items()
     ]
     return PipelineModel([*indexers, assembler, classifier])
 
@@ -52,3 +55,10 @@ def score_portable(pipeline: PipelineModel, df: DataFrame) -> DataFrame:
         probability.alias("probability"),
         predicted_class(probability).alias("prediction"),
     )
+
+
+def _labels(vocabulary: Vocabulary) -> dict[str, list[str]]:
+    """Each column's values in the order of their indices. Only these strings leave Spark."""
+    in_order = F.sort_array(F.collect_list(F.struct("category_index", "value")))["value"]
+    found = dict(vocabulary.entries.groupBy("column_name").agg(in_order).collect())
+    return {name: found.get(name, []) for name in vocabulary.columns}

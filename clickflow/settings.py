@@ -1,6 +1,7 @@
 """Size limits that choose between a cheap plan for small inputs and one that holds at any size.
 
 Each limit is a Spark setting, so it can be given with ``--conf``. None of them changes a result.
+`PORTABLE_BYTES` alone has no other plan to choose, so work beyond it is refused.
 """
 
 from dataclasses import dataclass
@@ -28,3 +29,6 @@ GROUP_ROWS = Limit("spark.clickflow.groupRows", 300_000)
 
 # Largest set of stored forests, in measured bytes, that is written out as column expressions.
 FOREST_BYTES = Limit("spark.clickflow.forestBytes", 512 * 1024)
+
+# Largest vocabulary, in measured bytes, that a portable model holds within itself.
+PORTABLE_BYTES = Limit("spark.clickflow.portableBytes", 256 * 1024 * 1024)

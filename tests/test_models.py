@@ -1,6 +1,7 @@
 """Encoding, fitting, tuning, saving and scoring, on a small table with a planted signal."""
 
 import json
+from unittest import mock
 
 import numpy as np
 import pytest
@@ -25,7 +26,14 @@ from clickflow.models.training import NoTrainingRowsError, TrainingData, fit_pip
 from clickflow.models.tuning import Trial, best_trial, grid_search, random_search
 from clickflow.operators.vocabulary import index_categories
 from clickflow.sources.frames import small_frame
-from tests.support import assert_same_rows, brute_force_auc, large_scale_plans, plan_of, rows_of
+from tests.support import (
+    assert_same_rows,
+    brute_force_auc,
+    large_scale_plans,
+    plan_of,
+    rows_of,
+    session_settings,
+)
 
 SCHEMA = "id bigint, y int, amount int, noise int, site string, code int"
 ROLES = (["amount", "noise"], ["site", "code"], "y")
@@ -224,6 +232,20 @@ def test_a_portable_model_is_made_of_sparks_own_stages(data, forest, held_out, t
     assert rows_of(scored.where("id <= 0").select("id", "n_unseen")) == [(-2, 2), (-1, 2), (0, 0)]
 
 
+def test_a_portable_model_takes_its_vocabulary_whole_or_is_refused_before_fitting(spark, data):
+    key, vocabulary = "spark.clickflow.portableBytes", data.vocabulary
+    with session_settings(spark, {key: vocabulary.n_bytes - 1}):
+        with mock.patch.object(data, "fit") as fit, pytest.raises(ValueError, match=key):
+            fit_portable_forest(data)
+    fit.assert_not_called()
+
+    with session_settings(spark, {key: vocabulary.n_bytes}):
+        *indexers, _, _ = fit_portable_forest(data).stages
+    labels = [(each.getInputCol(), *label) for each in indexers for label in enumerate(each.labels)]
+    entries = vocabulary.entries.select("column_name", "category_index", "value")
+    assert sorted(labels) == rows_of(entries)
+
+
 def test_boosted_trees_are_not_misled_by_rare_values_and_survive_saving(
     spark, train, held_out, tmp_path
 ):
