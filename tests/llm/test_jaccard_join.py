@@ -116,6 +116,14 @@ def test_exactly_one_row_of_each_group_stays(spark):
     assert sorted((row.doc_id for row in kept.collect()), key=str) == [10, 11, 2, 7, 8, 9, None]
 
 
+def test_one_row_of_each_group_stays_when_the_groups_are_too_many_to_broadcast(spark):
+    a, b = (run_of(letter, 0, 60) for letter in "ab")
+    rows = [(5, a), (2, a + " z"), *[(k, b) for k in range(10, 20)], (8, None), (9, "alone")]
+    with large_scale_plans(spark):
+        kept = drop_near_duplicates(documents(spark, rows)).collect()
+    assert sorted(map(tuple, kept)) == [(2, a + " z"), (8, None), (9, "alone"), (10, b)]
+
+
 def test_no_rows_and_bad_threshold(spark):
     assert jaccard_components(documents(spark, [])).collect() == []
     with pytest.raises(ValueError):

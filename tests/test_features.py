@@ -19,6 +19,7 @@ from clickflow.operators.joins import lookup_join, measured_bytes
 from clickflow.operators.partitioning import partition_profile
 from clickflow.sources.catalog import TableExistsError, read_table, save_table
 from clickflow.sources.frames import small_frame
+from clickflow.workspace import materialize
 from tests.support import assert_same_rows, large_scale_plans, plan_of, rows_of, session_settings
 
 KEYED = "key string, value int"
@@ -96,6 +97,16 @@ def test_the_shuffled_join_gives_each_row_its_keys_value(spark, keys, values):
     assert_same_rows(joined, [(id, key, values.get(key)) for id, key in enumerate(keys)])
 
 
+@pytest.mark.parametrize("n_keys", [2, 12], ids=["frequent keys", "rare keys"])
+def test_some_fields_of_a_struct_can_be_read_after_the_shuffled_join(spark, n_keys):
+    rows = spark.range(12).selectExpr("id", f"id % {n_keys} AS key")
+    facts = "named_struct('a', id, 'b', id + 10, 'c', id + 20) AS facts"
+    table = materialize(spark.range(12).selectExpr("id AS key", facts))
+    with large_scale_plans(spark):
+        joined = rows_of(lookup_join(rows, [table], ["key"]).select("id", "facts.b", "facts.c"))
+    assert joined == [(id, id % n_keys + 10, id % n_keys + 20) for id in range(12)]
+
+
 def test_a_hot_key_and_null_keys_are_spread_over_tasks(spark):
     key = "CASE id % 3 WHEN 0 THEN 0 WHEN 1 THEN NULL ELSE id END AS key"
     rows = spark.range(0, 90_000, 1, 4).selectExpr("id", key)
