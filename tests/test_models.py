@@ -24,6 +24,7 @@ from clickflow.models.scoring import predict, score_batch
 from clickflow.models.trained import TrainedModel
 from clickflow.models.training import NoTrainingRowsError, TrainingData, fit_pipeline
 from clickflow.models.tuning import Trial, best_trial, grid_search, random_search
+from clickflow.operators.partitioning import partition_profile
 from clickflow.operators.vocabulary import index_categories
 from clickflow.sources.frames import small_frame
 from tests.support import (
@@ -164,6 +165,14 @@ def test_partitions_follow_the_sample_and_the_cluster(train, monkeypatch):
     assert TrainingData(train, *ROLES, id_col="id", partitions=1).partitions == 4
 
 
+def test_boosting_takes_more_partitions_for_more_rows_instead_of_larger_ones(spark):
+    rows = spark.range(600_000).selectExpr("id", "INT(id % 2) AS y", "id % 7 AS amount")
+    data = TrainingData(rows, ["amount"], [], "y", id_col="id", partitions=2)
+    sizes = [row.n_rows for row in partition_profile(data.encode(BoostedTrees())[1]).collect()]
+    assert (len(sizes), sum(sizes)) == (4, 600_000) and max(sizes) <= 250_000
+    assert data.encode(Forest())[1].rdd.getNumPartitions() == 2
+
+
 def test_training_rows_are_shuffled_and_stored_once(train, monkeypatch):
     stored = []
     monkeypatch.setattr(training, "materialize", lambda df: stored.append(plan_of(df)) or df)
