@@ -1,9 +1,9 @@
 """Timing the steps of forest training at several sizes, to decide how large a cluster to use."""
 
-import itertools
 import math
 import time
 from collections.abc import Callable, Sequence
+from contextlib import nullcontext
 from typing import TypeVar
 
 from pyspark.sql import DataFrame
@@ -15,6 +15,7 @@ from clickflow.models.learners import Learner
 from clickflow.models.training import fitting_partitions
 from clickflow.operators.profile import row_count
 from clickflow.sources.frames import small_frame
+from clickflow.workspace import ScratchTable
 
 T = TypeVar("T")
 
@@ -35,25 +36,30 @@ def time_training(
     Both classes are cut to the same share. By default the partition counts are the one that suits
     all the rows and twice that. ``index_seconds`` covers learning the vocabulary,
     ``vectorize_seconds`` encoding and storing the sample; ``rows_per_second`` is over all steps.
+    The rows are prepared once and each sample is drawn once, before any step is timed.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    sizes = dict(row_count(labelled(rows), [layout.LABEL]).collect())
-    suited = max(1, fitting_partitions(sum(sizes.values()), cores))
-    partition_counts = partition_counts or (suited, 2 * suited)
-
-    def measure(share: float, partitions: int) -> tuple:
-        caps = [math.ceil(share * sizes.get(value, 0)) for value in layout.CLASSES]
-        sample = capped_sample(rows, *caps)
-        data, indexing = _timed(lambda: training_data(sample, partitions))
-        _, vectorizing = _timed(lambda: data.encode(learner))
-        _, training = _timed(lambda: data.fit(learner))
-        speed = data.n_rows / (indexing + vectorizing + training)
-        return share, data.partitions, data.n_rows, indexing, vectorizing, training, speed
-
-    timings = itertools.starmap(measure, itertools.product(shares, partition_counts))
+    timings = []
+    with ScratchTable(labelled(rows), "labelled") as stored:
+        sizes = dict(row_count(stored, [layout.LABEL]).collect())
+        suited = max(1, fitting_partitions(sum(sizes.values()), cores))
+        partition_counts = partition_counts or (suited, 2 * suited)
+        for share in shares:
+            caps = [math.ceil(share * sizes.get(value, 0)) for value in layout.CLASSES]
+            drawn = capped_sample(stored, *caps)
+            with ScratchTable(drawn, "sample") if share < 1 else nullcontext(drawn) as sample:
+                timings += [(share, *_measure(sample, n, learner)) for n in partition_counts]
     return small_frame(rows.sparkSession, timings, TIMINGS_SCHEMA)
 
 
+def _measure(sample: DataFrame, partitions: int, learner: Learner) -> tuple:
+    data, indexing = _timed(lambda: training_data(sample, partitions))
+    _, vectorizing = _timed(lambda: data.encode(learner))
+    _, training = _timed(lambda: data.fit(learner))
+    speed = data.n_rows / (indexing + vectorizing + training)
+    return data.partitions, data.n_rows, indexing, vectorizing, training, speed
+
+
 def _timed(step: Callable[[], T]) -> tuple[T, float]:
     start = time.perf_counter()
     result = step()
