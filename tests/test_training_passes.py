@@ -4,7 +4,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from clickflow import layout
+from clickflow.features.lookups import TrainingSet
 from clickflow.jobs.timings import time_training
+from clickflow.jobs.train import compare_bin_limits
 from clickflow.models.learners import Forest
 from tests.support import rows_of
 
@@ -31,3 +33,10 @@ def test_timings_prepare_the_rows_once_for_all_runs(rows, reads):
     runs = [(0.25, 1, 50), (0.25, 2, 50), (1.0, 1, N_ROWS), (1.0, 2, N_ROWS)]
     assert [row[:3] for row in rows_of(timings)] == runs
     assert reads.value == N_ROWS
+
+
+def test_bin_limits_are_compared_without_drawing_the_sample_again(rows, reads, database):
+    report = compare_bin_limits(TrainingSet(rows, (), layout.LABEL), database, (16, 32), cap=50)
+    assert rows_of(report) == [(bins, N_ROWS, N_ROWS, 100, 20, 1.0) for bins in (16, 32)]
+    # One pass counts the usable rows, one finds where the caps cut, and two draw the sample.
+    assert reads.value <= 4 * N_ROWS
